@@ -1,58 +1,45 @@
-"""Impurity measures and the gain of a split.
+"""Impurity measures.
 
-An impurity is any function from a Column holding an array of class counts to a numeric Column. The counts are
-doubles; some can be zero, but never all. Pass your own wherever ``entropy`` or ``gini`` is accepted.
+An impurity is any function from ``ClassCounts`` to a numeric Column. Pass your own wherever ``entropy`` or ``gini``
+is accepted.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Impurity = Callable[[Column], Column]
 
+class ClassCounts(NamedTuple):
+    """How many of some rows have each class, as doubles. A count can be zero, but never the ``total``."""
 
-def array_total(counts: Column | str) -> Column:
-    """The sum of an array of counts, as a bigint."""
-    return F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + count.cast("bigint"))
+    counts: Sequence[Column]
+    total: Column
 
+    @property
+    def shares(self) -> list[Column]:
+        return [count / self.total for count in self.counts]
 
-def sum_over_shares(counts: Column, term: Callable[[Column], Column]) -> Column:
-    """The sum of ``term(p)`` over the share ``p`` of every class that is present."""
-    start = F.struct(array_total(counts).alias("rows"), F.lit(0.0).alias("sum"))
 
-    def add(state: Column, count: Column) -> Column:
-        added = state.withField("sum", state["sum"] + term(count / state["rows"]))
-        return F.when(count > 0, added).otherwise(state)
+Impurity = Callable[[ClassCounts], Column]
 
-    return F.aggregate(counts, start, add, lambda state: state["sum"])
 
+def add_up(terms: Iterable[Column]) -> Column:
+    """Like ``sum``, but the expression stays shallow however many classes there are."""
+    terms = list(terms)
+    half = len(terms) // 2
+    return add_up(terms[:half]) + add_up(terms[half:]) if half else terms[0]
 
-def entropy(counts: Column) -> Column:
+
+def entropy(classes: ClassCounts) -> Column:
     """Shannon entropy in bits."""
-    return sum_over_shares(counts, lambda share: -share * F.log2(share))
+    return add_up(F.when(share > 0, -share * F.log2(share)).otherwise(0.0) for share in classes.shares)
 
 
-def gini(counts: Column) -> Column:
+def gini(classes: ClassCounts) -> Column:
     """Gini impurity: the chance that two rows drawn with replacement differ in class."""
-    return sum_over_shares(counts, lambda share: share * (1 - share))
+    return add_up(share * (1 - share) for share in classes.shares)
 
 
 CRITERIA: dict[str, Impurity] = {"entropy": entropy, "gini": gini}
-
-
-def remaining_counts(counts: Column | str, taken: Column | str) -> Column:
-    return F.zip_with(counts, taken, lambda whole, part: whole - part)
-
-
-def split_gain(impurity: Impurity, counts: str = "counts", true_counts: str = "true_counts") -> Column:
-    """A group's impurity minus that of its two sides, each weighted by its share. An empty side weighs nothing."""
-
-    def weighted(side: Column) -> Column:
-        return F.when(F.array_max(side) > 0, array_total(side) * impurity(side)).otherwise(0.0)
-
-    sides = F.array(counts, true_counts, remaining_counts(counts, true_counts)).cast("array<array<double>>")
-    masses = F.transform(sides, weighted)
-    # The one-element array names ``masses`` so that it is evaluated once. Adding the two sides before
-    # subtracting gives a test and its mirror image the very same gain.
-    return F.transform(F.array(masses), lambda mass: mass[0] - (mass[1] + mass[2]))[0] / array_total(counts)

@@ -26,13 +26,3 @@ def sigmoid(z: Column) -> Column:
 def softplus(z: Column) -> Column:
     """``ln(1 + e^z)`` without overflow."""
     return F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
-
-
-def edges_reached(edges: Column, value: Column, longest: int) -> Column:
-    """How many of the ascending ``edges``, at most ``longest``, are at or below ``value``; a binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(max(longest, 1).bit_length()))])
-
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.get(edges, found + stride - 1) <= value, found + stride).otherwise(found)
-
-    return F.aggregate(strides, F.lit(0), advance)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from labelgrove.jobs.catalog import CLASS_NAMES, CODE_BOOK, FEATURES, FUNGI, SPECIMEN_LINES, SPECIMENS, TRAITS
 from labelgrove.jobs.registry import job
 from labelgrove.operators import prepare
-from labelgrove.operators.quality import with_violations
+from labelgrove.operators.quality import check_categories
 from labelgrove.plans.lineage import stage
 from labelgrove.sources.delimited import LINE_KEY, accepted_rows, parse_lines, read_lines, rejected_lines
 from labelgrove.sources.outputs import Outputs
@@ -48,10 +48,8 @@ def load_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = No
 @job
 def validate_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report feature values that the code book does not declare; write ``valid`` rows and ``quarantine`` the rest."""
-    checked = with_violations(SPECIMENS.read(spark, data_dir), FEATURES, CODE_BOOK.read(spark, data_dir))
-    written = Outputs.at(spark, output_dir).write_all(
-        valid=checked.where("size(violations) = 0").drop("violations"), quarantine=checked.where("size(violations) > 0")
-    )
+    valid, invalid = check_categories(SPECIMENS.read(spark, data_dir), FEATURES, CODE_BOOK.read(spark, data_dir))
+    written = Outputs.at(spark, output_dir).write_all(valid=valid, quarantine=invalid)
     return (
         written["quarantine"]
         .select("specimen_id", F.inline("violations"))

@@ -1,15 +1,25 @@
 """The list of jobs that the command line offers."""
 
+import importlib
+import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from labelgrove import jobs
+
 Job = Callable[..., DataFrame]
 
-JOBS: dict[str, Job] = {}
+_JOBS: dict[str, Job] = {}
 
 
 def job(function: Job) -> Job:
     """Offer a function on the command line under its own name."""
-    JOBS[function.__name__] = function
+    _JOBS[function.__name__] = function
     return function
+
+
+def all_jobs() -> dict[str, Job]:
+    for module in pkgutil.iter_modules(jobs.__path__, prefix=f"{jobs.__name__}."):
+        importlib.import_module(module.name)
+    return dict(sorted(_JOBS.items()))

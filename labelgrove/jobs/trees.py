@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelgrove.features import Features
-from labelgrove.functions.impurity import Impurity, entropy, gini, split_gain, sum_over_shares
+from labelgrove.functions.impurity import ClassCounts, Impurity, add_up, entropy, gini
 from labelgrove.jobs import catalog
 from labelgrove.jobs.catalog import CLASS_NAMES, FEATURES, FUNGI, MISSING, MIXED_FEATURES, SIZE_FEATURES, SIZES, TRAITS
 from labelgrove.jobs.registry import job
@@ -34,13 +34,13 @@ def shown_gain(gain: Column) -> Column:
 def split_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every test of the form feature equals category by its entropy gain and its Gini gain."""
     rows = with_label_counts(catalog.labelled_specimens(spark, data_dir))
-    return gains.with_overall_counts(gains.category_tests(rows, FEATURES), rows).select(
+    return gains.with_overall_sizes(gains.category_tests(rows, FEATURES), rows).select(
         FEATURES.name_of().alias("feature"),
         "category",
         "n_true",
         "n_false",
-        shown_gain(split_gain(entropy)).alias("entropy_gain"),
-        shown_gain(split_gain(gini)).alias("gini_gain"),
+        shown_gain(gains.split_gain(entropy)).alias("entropy_gain"),
+        shown_gain(gains.split_gain(gini)).alias("gini_gain"),
     )
 
 
@@ -86,7 +86,7 @@ def _labelled_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored_thresholds(rows: DataFrame) -> DataFrame:
     tests = gains.threshold_tests(rows, SIZE_FEATURES, gains.value_buckets(rows, SIZE_FEATURES))
-    return gains.with_overall_counts(tests, rows).withColumn("gain", split_gain(entropy))
+    return gains.with_overall_sizes(tests, rows).withColumn("gain", gains.split_gain(entropy))
 
 
 @job
@@ -95,9 +95,9 @@ def tree_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return tree_fit_custom_score(spark, data_dir, output_dir, entropy)
 
 
-def root_impurity(counts: Column) -> Column:
+def root_impurity(classes: ClassCounts) -> Column:
     """The sum of ``sqrt(p * (1 - p))`` over the class shares; it reacts more to a rare class than entropy does."""
-    return sum_over_shares(counts, lambda share: F.sqrt(share * (1 - share)))
+    return add_up(F.sqrt(share * (1 - share)) for share in classes.shares)
 
 
 @job

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from labelgrove.features import CATEGORIES, MEASURES, Features
 from labelgrove.functions.sql import array_sql
+from labelgrove.plans.codegen import with_fenced_column
 from labelgrove.plans.joins import lookup
 from labelgrove.plans.limits import INLINE_ROWS, collect_if_small
 from labelgrove.plans.lineage import materialize
@@ -46,13 +47,13 @@ def look_up_categories(rows: DataFrame, features: Features, table: DataFrame, va
         for index in range(len(features.categorical)):
             keys = array_sql(by_feature[index], "string")
             items = array_sql(by_feature[index].values(), value_type)
-            values.append(f"map_from_arrays({keys}, {items})[{CATEGORIES}[{index}]]")
-            covered.append(f"array_contains({keys}, {CATEGORIES}[{index}])")
+            values.append(f"map_from_arrays({keys}, {items})[get({CATEGORIES}, {index})]")
+            covered.append(f"array_contains({keys}, get({CATEGORIES}, {index}))")
         return f"CAST(array({', '.join(values)}) AS array<{value_type}>)", " AND ".join(covered)
 
     everything = collect_if_small(entries)
     if everything is not None and all(len(found) <= _INLINE_CATEGORIES for found in _by_feature(everything).values()):
-        return rows.withColumn(output, F.expr(constants(everything)[0]))
+        return with_fenced_column(rows, output, constants(everything)[0])
 
     entries = materialize(entries)
     if rows.isStreaming:
@@ -62,7 +63,7 @@ def look_up_categories(rows: DataFrame, features: Features, table: DataFrame, va
     pairs = features.category_pairs(materialize(unusual.select(CATEGORIES).distinct()), CATEGORIES)
     in_feature_order = F.expr("array_sort(collect_list(struct(feature_index, value))).value").alias(output)
     found = materialize(lookup(pairs, entries, PAIR).groupBy(CATEGORIES).agg(in_feature_order))
-    return rows.where(covered).withColumn(output, F.expr(values)).unionByName(lookup(unusual, found, [CATEGORIES]))
+    return with_fenced_column(rows.where(covered), output, values).unionByName(lookup(unusual, found, [CATEGORIES]))
 
 
 def _look_up_in_stream(rows: DataFrame, width: int, entries: DataFrame, output: str) -> DataFrame:
@@ -93,13 +94,19 @@ def _commonest_pairs(rows: DataFrame, features: Features) -> DataFrame:
 def with_positions(rows: DataFrame, features: Features, vocabulary: DataFrame) -> DataFrame:
     """Add ``positions``, the ascending one-hot columns that are 1, and ``n_unseen``, the categories that have none."""
     found = look_up_categories(rows, features, vocabulary, "position", "positions")
-    known = found.withColumn("positions", F.array_compact("positions"))
+    # Compacting is slow and few rows need it. A vain search is null exactly if the array holds a null.
+    has_unseen = F.array_contains("positions", -1).isNull()
+    known = found.withColumn("positions", F.when(has_unseen, F.array_compact("positions")).otherwise(F.col("positions")))
     return known.withColumn("n_unseen", len(features.categorical) - F.size("positions"))
 
 
 def design_entries(rows: DataFrame, features: Features, vocabulary: DataFrame, *keep: str) -> DataFrame:
     """The non-zero entries ``position``, ``x`` of the design matrix. Measures come first; a missing one is null."""
-    measures = f"transform({MEASURES}, (x, position) -> named_struct('position', bigint(position), 'x', x))"
-    ones = f"transform(positions, position -> named_struct('position', position + {len(features.numeric)}, 'x', 1D))"
-    entries = with_positions(rows, features, vocabulary).selectExpr(*keep, f"inline(concat({measures}, {ones}))")
+    measures = len(features.numeric)
+    slots = f"concat(array_repeat(bigint(NULL), {measures}), positions)"
+    entries = (
+        with_positions(rows, features, vocabulary)
+        .selectExpr(*keep, MEASURES, f"posexplode({slots}) AS (slot, hot)")
+        .selectExpr(*keep, f"coalesce(hot + {measures}, slot) AS position", f"IF(hot IS NULL, {MEASURES}[slot], 1) AS x")
+    )
     return entries.where("x IS DISTINCT FROM 0")

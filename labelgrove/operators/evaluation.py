@@ -112,7 +112,7 @@ def threshold_for_recall(scored: DataFrame, recall: Fraction) -> DataFrame:
     by_score = scored.groupBy("model_id", "z").agg(
         *[F.expr(f"sum(IF(split = '{split}', counts[{label}], 0)) AS {name}") for name, (split, label) in amounts.items()]
     )
-    cuts = running_totals(by_score, list(amounts), order=[F.desc("z")], by=["model_id"]).where(
+    cuts = running_totals(by_score, list(amounts), order=["-z"], by=["model_id"]).where(
         f"caught > 0 AND running_caught * {recall.denominator} >= total_caught * {recall.numerator}"
     )
     strictest = F.expr(

@@ -5,13 +5,14 @@ pass the size check are broadcast; beyond it they stay in a table that is joined
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from labelgrove.features import MEASURES
 from labelgrove.functions.sql import sum_arrays
@@ -24,7 +25,7 @@ from labelgrove.plans.lineage import cached, materialize
 # Maps weights, shaped terms by samples by any further axes, to the gradient at each of them.
 Gradient = Callable[[np.ndarray], np.ndarray]
 
-_PILOT_ROWS = 4096
+_PILOT_ROWS = 3000
 # A drafted pass is accepted if no weight is further than this from where the true gradient would have put it.
 _DRAFT_TOLERANCE = 1e-14
 # Drafts that have not settled after this many scans never will; descent then goes on one pass per scan.
@@ -102,7 +103,7 @@ def _descend_by_broadcast(
     given = design.terms.where("start != 0").select("position", "start").toArrow()
     start[given["position"].to_numpy()] = given["start"].to_numpy()[:, None, None]
 
-    gradient = partial(_full_gradient, blocks)
+    gradient = _full_gradient(blocks)
     scans_are_short = size * samples * len(rates) <= LOOKAHEAD_ROWS.of(spark) * spark.sparkContext.defaultParallelism
     if scans_are_short and start.nbytes * passes <= BROADCAST_BYTES.of(spark):
         path = _drafted_passes(gradient, _pilot_gradient(design, size), start, rates, passes)
@@ -171,26 +172,26 @@ def _pilot_gradient(design: Design, size: int) -> Gradient:
     return estimate
 
 
-def _full_gradient(blocks: DataFrame, weights: np.ndarray) -> np.ndarray:
-    """One Spark job over every row. Each task returns one sum; if these are too much to collect, Spark adds them."""
+def _full_gradient(blocks: DataFrame) -> Gradient:
+    """The true gradient, by one Spark job. Each task returns one sum; if these are too much to collect, Spark adds them."""
     spark = blocks.sparkSession
-    shared = spark.sparkContext.broadcast(weights.reshape(len(weights), -1))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(shared.value)
-        for batch in batches:
-            for stored in batch["block"]:
-                block = Block.from_bytes(stored.as_py())
-                total[block.positions] += block.gradient(shared.value[block.positions])
-        yield pa.record_batch({"sums": [total.ravel()]})
-
-    tasks = 2 * spark.sparkContext.defaultParallelism
-    partials = blocks.select("block").coalesce(tasks).mapInArrow(add_up, "sums array<double>")
-    try:
-        if tasks * weights.nbytes <= BROADCAST_BYTES.of(spark):
+    tasks, most_bytes = 2 * spark.sparkContext.defaultParallelism, BROADCAST_BYTES.of(spark)
+    stored, schema = blocks.select("block").coalesce(tasks), StructType.fromDDL("sums array<double>")
+
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        flat = weights.reshape(len(weights), -1)
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros_like(flat)
+            for block in (Block.from_bytes(packed.as_py()) for batch in batches for packed in batch["block"]):
+                total[block.positions] += block.gradient(flat[block.positions])
+            yield pa.record_batch({"sums": [total.ravel()]})
+
+        partials = stored.mapInArrow(add_up, schema)
+        if tasks * weights.nbytes <= most_bytes:
             return matrix(partials.toArrow()["sums"]).sum(axis=0).reshape(weights.shape)
         cells = partials.selectExpr("posexplode(sums) AS (cell, amount)").where("amount != 0")
         sums = cells.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
         return np.bincount(sums["cell"].to_numpy(), sums["amount"].to_numpy(), weights.size).reshape(weights.shape)
-    finally:
-        shared.destroy()
+
+    return gradient

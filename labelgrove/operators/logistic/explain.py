@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelgrove.features import CATEGORIES, Features
-from labelgrove.functions.sql import array_sql
+from labelgrove.functions.sql import array_sql, text_sql
 from labelgrove.operators.encoding import look_up_categories
 from labelgrove.operators.logistic.design import INTERCEPT, TERM
 from labelgrove.operators.logistic.predict import predict_with_weights
 from labelgrove.operators.patterns import Patterns
+from labelgrove.plans.codegen import unfused
 from labelgrove.plans.ranks import numbered
 
 # How each ranking orders the weights. They are compared at 12 decimals, and the smaller name wins a tie.
@@ -27,7 +28,7 @@ REPORT_LENGTHS = {"ascending": None, "highest": 5, "lowest": 5, "magnitude": 15}
 def rank_weights(model: DataFrame, ranking: str, top: int | None = None) -> DataFrame:
     """One model's weights, without the intercept, as ``ranking``, ``rank``, ``name`` and ``weight``."""
     named = model.where(F.col("feature") != INTERCEPT).withColumn("name", F.concat_ws("_", *TERM))
-    order = [F.expr(RANKINGS[ranking]), "name", "feature"]
+    named, order = named.withColumn("key", F.expr(RANKINGS[ranking])), ["key", "name", "feature"]
     if top is None:
         ranked = numbered(named, "rank", order)
     else:
@@ -42,13 +43,18 @@ def weight_rankings(model: DataFrame) -> DataFrame:
 
 def strongest_reasons(rows: DataFrame, model: DataFrame, features: Features, top: int = 3) -> DataFrame:
     """Each row once for each of its ``top`` highest category weights in one model: ``rank``, ``name``, ``weight``."""
-    name = f"concat({array_sql(features.categorical, 'string')}[index], '_', {CATEGORIES}[index])"
-    reasons = f"transform(_own, (weight, index) -> IF(weight IS NULL, NULL, struct(-weight, {name} AS name, weight AS weight)))"
+    # A category without a weight sorts last, and is dropped afterwards.
+    reasons = ", ".join(
+        f"struct(coalesce(-get(_own, {index}), double('inf')), concat({text_sql(name + '_')}, get({CATEGORIES}, {index})))"
+        for index, name in enumerate(features.categorical)
+    )
     return (
         look_up_categories(rows, features, model, "weight", "_own")
-        .selectExpr("*", f"posexplode(slice(sort_array(array_compact({reasons})), 1, {top})) AS (_place, _reason)")
-        .selectExpr("*", "_place + 1 AS rank", "_reason.name", "_reason.weight")
-        .drop("_own", "_place", "_reason")
+        .withColumn("_reasons", unfused(F.expr(f"slice(sort_array(array({reasons})), 1, {top})")))
+        .selectExpr("*", "posexplode_outer(_reasons) AS (_place, _reason)")
+        .selectExpr("*", "_place + 1 AS rank", "_reason.col2 AS name", "-_reason.col1 AS weight")
+        .where("weight > double('-inf')")
+        .drop("_own", "_reasons", "_place", "_reason")
     )
 
 

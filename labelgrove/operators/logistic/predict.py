@@ -10,6 +10,7 @@ from labelgrove.functions.sql import array_sql
 from labelgrove.operators.encoding import look_up_categories
 from labelgrove.operators.logistic.design import INTERCEPT, TERM
 from labelgrove.operators.patterns import for_each_model
+from labelgrove.plans.codegen import with_fenced_column
 from labelgrove.plans.limits import DISTINCT_KEYS, collect_at_most
 
 
@@ -35,11 +36,11 @@ def predict_with_weights(rows: DataFrame, weights: DataFrame, features: Features
     addends = [
         by_slot(INTERCEPT),
         *(f"{by_slot(name)} * {MEASURES}[{index}]" for index, name in enumerate(features.numeric)),
-        *(f"coalesce(_weights[{index}][_slot], 0)" for index in range(len(features.categorical))),
+        *(f"coalesce(get(get(_weights, {index}), _slot), 0)" for index in range(len(features.categorical))),
     ]
+    paired = for_each_model(look_up_categories(rows, features, table, "weights", "_weights"), model_ids)
     return (
-        for_each_model(look_up_categories(rows, features, table, "weights", "_weights"), model_ids)
-        .withColumn("z", F.expr(" + ".join(addends)))
+        with_fenced_column(paired, "z", " + ".join(addends))
         .withColumn("probability", sigmoid(F.col("z")))
         .withColumn("prediction", (F.col("probability") > threshold).cast("int"))
         .drop("_weights", "_slot")

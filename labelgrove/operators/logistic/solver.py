@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,9 +13,11 @@ from labelgrove.features import MEASURES
 from labelgrove.operators.logistic.design import TERM, Design
 from labelgrove.operators.patterns import Patterns
 from labelgrove.plans.limits import BROADCAST_BYTES
+from labelgrove.plans.lineage import materialize
 
 # With one class the best intercept is infinite. At this size the loss is below 1e-13.
 _CERTAIN = 30.0
+_BALLAST_VALUE = 1e6
 
 
 def fit_to_convergence(
@@ -41,8 +43,9 @@ def fit_to_convergence(
             tol=tolerance,
             maxIter=max_iterations,
         )
-        model = solver.fit(_weighted_vectors(design, len(patterns.features.categorical)))
-        weights[:] = model.intercept, *model.coefficients.toArray()
+        model = solver.fit(materialize(_weighted_vectors(design, patterns, penalty)))
+        weights[:] = model.coefficients.toArray()
+        weights[0] = model.intercept
     else:
         weights[0] = _CERTAIN if positives else -_CERTAIN
 
@@ -52,14 +55,29 @@ def fit_to_convergence(
     return design.terms.join(fitted, "position").join(support, "position").selectExpr("0L AS model_id", *TERM, "n", "weight")
 
 
-def _weighted_vectors(design: Design, categorical: int) -> DataFrame:
-    # Spark has no expression that builds a sparse vector, but it does parse one from JSON.
-    sparse = F.expr(
-        f"""named_struct('vector', named_struct(
-                'type', 0, 'size', {design.width - 1},
-                'indices', transform(array_remove(positions, 0L), position -> position - 1),
-                'values', concat({MEASURES}, array_repeat(1D, {categorical}))))"""
+def _weighted_vectors(design: Design, patterns: Patterns, penalty: float) -> DataFrame:
+    """One row per pattern and label, with its weight ``n``. MLlib has its own intercept, so position 0 stays empty."""
+    values = f"concat({MEASURES}, array_repeat(1D, {len(patterns.features.categorical)}))"
+    vector = _sparse_vector(design.width, "array_remove(positions, 0L)", values)
+    by_label = F.expr("posexplode(CAST(sample_counts[0] AS array<double>)) AS (label, n)")
+    examples = design.rows.select(vector, by_label).where("n > 0")
+    if not penalty:
+        return examples
+
+    # MLlib divides each column by its deviation, even with ``standardization`` off. That inflates the penalty on a
+    # rare category, and the iterations needed would grow with the table. One nearly weightless row of huge values
+    # gives every column a variance of at least 8 times the penalty, and moves the gradient by a millionth of that.
+    terms = design.width - 1
+    ballast = design.rows.sparkSession.range(1, numPartitions=1).select(
+        _sparse_vector(design.width, f"sequence(1, {terms})", f"array_repeat({_BALLAST_VALUE}D, {terms})"),
+        F.lit(0),
+        F.lit(8 * penalty * int(patterns.totals.sum()) / _BALLAST_VALUE**2),
     )
-    vector = F.from_json(F.to_json(sparse), StructType().add("vector", VectorUDT()), {"mode": "FAILFAST"})["vector"]
-    by_label = design.rows.select(vector.alias("features"), F.expr("posexplode(sample_counts[0]) AS (label, n)"))
-    return by_label.where("n > 0")
+    return examples.union(ballast)
+
+
+def _sparse_vector(size: int, indices_sql: str, values_sql: str) -> Column:
+    # Spark has no expression that builds a sparse vector, but it does parse one from JSON.
+    fields = f"named_struct('type', 0, 'size', {size}, 'indices', {indices_sql}, 'values', {values_sql})"
+    text = F.expr(f"to_json(named_struct('features', {fields}))")
+    return F.from_json(text, StructType().add("features", VectorUDT()), {"mode": "FAILFAST"})["features"].alias("features")

@@ -21,7 +21,7 @@ def fit_by_sgd(
     id_column: str,
     schedule: Schedule = DEFAULT_SCHEDULE,
     start: DataFrame | None = None,
-    batch_size: int = 32,
+    batch_size: int = 128,
     passes_per_mix: int = 26,
     seed: int = 12345,
 ) -> DataFrame:
@@ -58,6 +58,7 @@ def fit_by_sgd(
 
 def _mix(blocks: DataFrame, weights: DataFrame, rate: float, passes: int, batch_size: int) -> DataFrame:
     def train_alone(block: Block, before: np.ndarray) -> np.ndarray:
+        block = block._replace(dense=block.dense.astype(np.float64))
         own, size = before.copy(), len(block.dense)
         for _ in range(passes):
             for first in range(0, size, batch_size):

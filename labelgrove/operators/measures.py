@@ -1,13 +1,15 @@
 """Descriptions of numeric features. Null, NaN and infinite values count as missing."""
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelgrove.features import MEASURES, Features
-from labelgrove.functions.numeric import edges_reached, is_finite
-from labelgrove.functions.sql import array_sql, constant_array, quote
+from labelgrove.functions.numeric import is_finite
+from labelgrove.functions.sql import array_sql, quote
 from labelgrove.plans.lineage import local_table
 from labelgrove.plans.ranks import running_totals
 
@@ -71,7 +73,8 @@ def estimate_percentiles(
 def quantile_edges(rows: DataFrame, features: Features, bins: int) -> list[list[float]]:
     """For each measure, at most ``bins + 1`` ascending values, least and greatest included, that cut it evenly."""
     shares = array_sql((edge / bins for edge in range(bins + 1)), "double")
-    edges = F.expr(f"array_distinct(percentile_approx(value, {shares}, {_SKETCH_RESOLUTION * bins}))")
+    # Adding 0 turns a negative zero, which sorts before zero in a binary search, into zero.
+    edges = F.expr(f"array_distinct(percentile_approx(value + 0, {shares}, {_SKETCH_RESOLUTION * bins}))")
     pairs = features.measure_pairs(rows).where(is_finite("value"))
     found = dict(pairs.groupBy("feature_index").agg(edges).collect())
     return [found.get(index, []) for index in range(len(features.categorical), len(features.names))]
@@ -82,12 +85,14 @@ def snap_to_quantiles(rows: DataFrame, features: Features, bins: int) -> DataFra
 
     A value reaches an edge exactly if its lowered value does, so counts for these thresholds remain exact.
     """
-    all_edges = constant_array(quantile_edges(rows, features, bins), "array<double>")
-
-    def lowered(value: Column, edges: Column) -> Column:
-        return F.get(edges, edges_reached(edges, value, bins + 1) - 1)
-
-    return features.pack(rows).withColumn(MEASURES, F.zip_with(MEASURES, all_edges, lowered))
+    packed, lowered = features.pack(rows), []
+    binned = packed
+    for index, edges in enumerate(quantile_edges(rows, features, bins)):
+        value, place = f"_value_{index}", f"_bin_{index}"
+        binner = Bucketizer(splits=[-math.inf, *(edges or [0.0]), math.inf], inputCol=value, outputCol=place)
+        binned = binner.transform(binned.selectExpr("*", f"{MEASURES}[{index}] + 0 AS {value}"))
+        lowered.append(f"get({array_sql(edges, 'double')}, int({place}) - 1)")
+    return binned.withColumn(MEASURES, F.expr(f"array({', '.join(lowered)})")).selectExpr(*map(quote, packed.columns))
 
 
 def all_finite(features: Features) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from labelgrove.errors import NoTrainingRowsError
 from labelgrove.features import CATEGORIES, MEASURES, Features
 from labelgrove.functions.sql import array_sql, column, quote
+from labelgrove.plans.codegen import with_fenced_column
 from labelgrove.plans.lineage import materialize, stage
 
 BINARY = (0, 1)
@@ -78,16 +79,13 @@ class Patterns:
     def leaving_out(self, *samples: object) -> Patterns:
         """For each named sample, a sample of the same name that holds all the other rows."""
         places = [self.samples.index(sample) for sample in samples]
-
-        def others(place: int) -> str:
-            counts = (
-                f"aggregate(sample_counts, -sample_counts[{place}][{index}], (total, counts) -> total + counts[{index}])"
-                for index in range(len(self.classes))
-            )
-            return f"array({', '.join(counts)})"
-
-        rest = self._resampled(samples, [others(place) for place in places], self.totals.sum(0) - self.totals[places])
-        return replace(rest, table=stage(rest.table))
+        overall = [
+            f"aggregate(sample_counts, 0L, (total, counts) -> total + counts[{index}])" for index in range(len(self.classes))
+        ]
+        summed = replace(self, table=with_fenced_column(self.table, "overall", f"array({', '.join(overall)})"))
+        others = [f"zip_with(overall, sample_counts[{place}], (whole, own) -> whole - own)" for place in places]
+        rest = summed._resampled(samples, others, self.totals.sum(axis=0) - self.totals[places])
+        return replace(rest, table=stage(rest.table.drop("overall")))
 
     def _resampled(self, samples: tuple, counts_sql: list[str], totals: np.ndarray) -> Patterns:
         table = self.table.withColumn("sample_counts", F.expr(f"array({', '.join(counts_sql)})"))

@@ -19,7 +19,7 @@ def category_counts(rows: DataFrame, features: Features, by: Sequence[str] = (),
 
 def rank_categories(counts: DataFrame) -> DataFrame:
     """Add ``rank`` to category counts: from 1 within each feature, commonest first."""
-    return numbered(counts, "rank", order=[F.desc("n"), "category"], by=["feature"])
+    return numbered(counts, "rank", order=["-n", "category"], by=["feature"])
 
 
 def summarize_categories(counts: DataFrame, features: Features) -> DataFrame:
@@ -61,7 +61,7 @@ def distinct_targets(rows: DataFrame, target: str) -> DataFrame:
 def class_distribution(rows: DataFrame, target: str) -> DataFrame:
     """``distinct_targets`` with ``pct``, rounded to two decimals with halves to even, and ``rank`` by size."""
     counted = distinct_targets(rows, target).withColumn("one", F.lit(1))
-    return running_totals(counted, ["n", "one"], order=[F.desc("n"), "target"]).selectExpr(
+    return running_totals(counted, ["n", "one"], order=["-n", "target"]).selectExpr(
         "target", "n", "bround(100D * n / total_n, 2) AS pct", "running_one AS rank", "sort_position"
     )
 

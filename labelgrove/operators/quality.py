@@ -6,23 +6,25 @@ from pyspark.sql import functions as F
 from labelgrove.features import CATEGORIES, MEASURES, Features
 from labelgrove.functions.sql import quote, text_sql
 from labelgrove.operators.encoding import look_up_categories
+from labelgrove.operators.prepare import Sides, partition
 from labelgrove.operators.profile import category_counts
+from labelgrove.plans.codegen import with_fenced_column
 from labelgrove.plans.joins import lookup
 from labelgrove.plans.lineage import materialize
 
 
-def with_violations(rows: DataFrame, features: Features, code_book: DataFrame) -> DataFrame:
-    """Add ``violations``: the row's (``feature``, ``category``) pairs that ``code_book`` lacks. Null is allowed."""
+def check_categories(rows: DataFrame, features: Features, code_book: DataFrame) -> Sides:
+    """The rows whose non-null categories are all in ``code_book``, and the others, each with its ``violations``."""
     declared = code_book.select("feature", "category", F.lit(True).alias("declared"))
     checked = look_up_categories(rows, features, declared, "declared", "_declared")
-    violations = ", ".join(
-        f"IF({quote(name)} IS NOT NULL AND _declared[{index}] IS NULL,"
-        f" named_struct('feature', {text_sql(name)}, 'category', {quote(name)}), NULL)"
-        for index, name in enumerate(features.categorical)
-    )
-    return checked.withColumn("violations", F.expr(f"array_compact(array({violations}))")).drop(
-        "_declared", CATEGORIES, MEASURES
-    )
+    tests, pairs = [], []
+    for index, name in enumerate(features.categorical):
+        tests.append(f"get(_declared, {index}) IS NULL AND {quote(name)} IS NOT NULL")
+        pairs.append(f"IF({tests[-1]}, named_struct('feature', {text_sql(name)}, 'category', {quote(name)}), NULL)")
+    judged = with_fenced_column(checked.drop(CATEGORIES, MEASURES), "_valid", f"NOT ({' OR '.join(tests)})")
+    valid, invalid = partition(judged, F.col("_valid"))
+    invalid = invalid.withColumn("violations", F.expr(f"array_compact(array({', '.join(pairs)}))"))
+    return Sides(valid.drop("_declared", "_valid"), invalid.drop("_declared", "_valid"))
 
 
 def unseen_categories(rows: DataFrame, known: DataFrame, features: Features, **aggregates: Column) -> DataFrame:

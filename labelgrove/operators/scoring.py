@@ -19,8 +19,8 @@ def newest_model(models: DataFrame) -> DataFrame:
 
 def predict_with_both(rows: DataFrame, nodes: DataFrame, weights: DataFrame, features: Features) -> DataFrame:
     """Add ``PREDICTION_COLUMNS``, for every ``model_id`` that has both a tree and a logistic model."""
-    routed = predict_with_trees(rows, nodes, features).withColumnRenamed("prediction", "tree_prediction")
-    return predict_with_weights(routed, weights, features).withColumnRenamed("prediction", "logistic_prediction")
+    scored = predict_with_weights(rows, weights, features).withColumnRenamed("prediction", "logistic_prediction")
+    return predict_with_trees(scored, nodes, features).withColumnRenamed("prediction", "tree_prediction")
 
 
 def one_row_per_kind(scored: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from labelgrove.errors import InputError
-from labelgrove.functions.sql import column
+from labelgrove.functions.sql import column, quote
+from labelgrove.plans.codegen import with_fenced_column
 from labelgrove.plans.limits import GROUP_ROWS, collect_at_most
 from labelgrove.plans.lineage import local_table, shuffle_partitions
 from labelgrove.plans.ranks import numbered
@@ -30,9 +31,9 @@ _DIGITS_PER_SCAN = 3
 _MOST_STRATA = 256
 
 
-def shuffle_digest(id_column: str, seed: int) -> Column:
-    """The MD5 digest of ``seed:id`` in hexadecimal, by which rows are shuffled."""
-    return F.md5(F.concat(F.lit(f"{seed}:"), column(id_column).cast("string")))
+def _with_digest(rows: DataFrame, id_column: str, seed: int) -> DataFrame:
+    """Add ``_digest``, the MD5 of ``seed:id`` in hexadecimal, by which rows are shuffled."""
+    return with_fenced_column(rows, "_digest", f"md5(concat('{seed}:', string({quote(id_column)})))")
 
 
 def apportion(sizes: Mapping[object, int], share: Fraction) -> dict:
@@ -61,8 +62,8 @@ def stratified_split(
     """
     if not (0 <= test and 0 <= validation and test + validation < 1):
         raise ValueError("the test and validation shares must leave rows to train on")
-    key = F.struct(shuffle_digest(id_column, seed).alias("digest"), column(id_column).alias("id"))
-    keyed = rows.select("label", key.alias("key")).select("label", "key.*")
+    digested = _with_digest(rows, id_column, seed)
+    keyed = digested.selectExpr("label", "_digest AS digest", f"{quote(id_column)} AS id")
 
     buckets = _bucket_sizes(keyed, _DIGITS_PER_SCAN)
     sizes = {label: sum(size for _, size in counted) for label, counted in buckets.items()}
@@ -78,9 +79,9 @@ def stratified_split(
     for (label, split, _), row in zip(ends, last_rows, strict=True):
         found = F.struct(F.lit(row.digest).alias("digest"), F.lit(row.id).cast(id_type).alias("id"))
         last_key[split] = F.when(F.col("label") == label, found).otherwise(last_key[split])
-    own = F.col("_shuffle_key")
+    own = F.struct(F.col("_digest").alias("digest"), column(id_column).alias("id"))
     split = F.when(own <= last_key["test"], "test").when(own <= last_key["validation"], "validation").otherwise("train")
-    return rows.withColumn("_shuffle_key", key).withColumn("split", split).drop("_shuffle_key")
+    return digested.withColumn("split", split).drop("_digest")
 
 
 class _Place(NamedTuple):
@@ -144,19 +145,19 @@ def stable_split(
     validation: Fraction = HELD_OUT_SHARE,
 ) -> DataFrame:
     """Add ``split`` from each row's own id. Sizes are approximate, but no row ever moves when others come or go."""
-    draw = F.col("_draw")
-    split = F.when(draw < float(test), "test").when(draw < float(test + validation), "validation").otherwise("train")
-    uniform = F.conv(F.substring(shuffle_digest(id_column, seed), 1, 12), 16, 10).cast("bigint") / 16**12
-    return rows.withColumn("_draw", uniform).withColumn("split", split).drop("_draw")
+    test_end, validation_end = (f"{int(share * 16**_DIGEST_DIGITS):032x}" for share in (test, test + validation))
+    digest = F.col("_digest")
+    split = F.when(digest < test_end, "test").when(digest < validation_end, "validation").otherwise("train")
+    return _with_digest(rows, id_column, seed).withColumn("split", split).drop("_digest")
 
 
 def stratified_folds(rows: DataFrame, id_column: str, folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``fold``: the rows, by label and then shuffled, are dealt out in turn. Takes one shuffle of the rows."""
     digits = math.ceil(math.log(16 * shuffle_partitions(rows.sparkSession), 16))
     dealt = numbered(
-        rows.withColumn("_digest", shuffle_digest(id_column, seed)),
+        _with_digest(rows, id_column, seed),
         "_turn",
-        order=["_digest", column(id_column)],
+        order=["_digest", quote(id_column)],
         bucket=F.struct("label", F.substring("_digest", 1, digits).alias("prefix")),
     )
     return dealt.withColumn("fold", ((F.col("_turn") - 1) % folds).cast("int")).drop("_digest", "_turn")

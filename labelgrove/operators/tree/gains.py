@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelgrove.features import Features
-from labelgrove.functions.impurity import Impurity, array_total, split_gain
-from labelgrove.functions.numeric import edges_reached
-from labelgrove.functions.sql import constant_array, sum_arrays
+from labelgrove.functions.impurity import ClassCounts, Impurity
+from labelgrove.functions.sql import array_sql, sum_arrays, total_sql
 from labelgrove.operators.measures import quantile_edges
+from labelgrove.operators.tree.nodes import TEST
+from labelgrove.plans.codegen import unfused
 from labelgrove.plans.joins import join_on, lookup
 from labelgrove.plans.lineage import materialize, shuffle_partitions
 from labelgrove.plans.ranks import running_totals
@@ -36,14 +37,18 @@ def category_tests(rows: DataFrame, features: Features, by: Sequence[str] = (),
 def value_buckets(rows: DataFrame, features: Features) -> Column:
     """The ``bucket`` for ``threshold_tests``: it spreads each measure of these rows, or of any subset, over tasks."""
     buckets = min(shuffle_partitions(rows.sparkSession), _MOST_VALUE_BUCKETS)
-    edges = constant_array(quantile_edges(rows, features, buckets), "array<double>")
-    return -edges_reached(edges[F.col("feature_index") - len(features.categorical)], F.col("value"), buckets + 1)
+    edges = array_sql(quantile_edges(rows, features, buckets), "array<double>")
+    own_edges = f"get({edges}, feature_index - {len(features.categorical)})"
+    # A binary search for the number of edges at or below the value.
+    strides = array_sql((1 << bit for bit in reversed(range((buckets + 1).bit_length()))), "int")
+    advance = f"(found, stride) -> IF(get({own_edges}, found + stride - 1) <= value, found + stride, found)"
+    return F.expr(f"-aggregate({strides}, 0, {advance})")
 
 
 def threshold_tests(
     rows: DataFrame, features: Features, bucket: Column, by: Sequence[str] = (), classes: int = 2
 ) -> DataFrame:
-    """One test per group and distinct finite value of each measure in it."""
+    """One test per group and distinct finite value of each measure in it; ``equal_counts`` are the rows of that value."""
     amounts = [f"class_{index}" for index in range(classes)]
     values = (
         features.measure_pairs(rows, *by, "counts")
@@ -51,40 +56,58 @@ def threshold_tests(
         .groupBy(*by, "feature_index", "value")
         .agg(*[F.expr(f"sum(counts[{index}]) AS {name}") for index, name in enumerate(amounts)])
     )
-    at_or_above = running_totals(values, amounts, [F.desc("value")], [*by, "feature_index"], bucket)
+    at_or_above = running_totals(values, amounts, ["-value"], [*by, "feature_index"], bucket)
     return at_or_above.where("abs(value) < double('inf')").selectExpr(
         *by,
         "feature_index",
         "string(NULL) AS category",
         "value AS threshold",
         f"array({', '.join(f'running_{name}' for name in amounts)}) AS true_counts",
+        f"array({', '.join(amounts)}) AS equal_counts",
     )
 
 
-def with_overall_counts(tests: DataFrame, rows: DataFrame, classes: int = 2) -> DataFrame:
-    """For tests on the whole of ``rows``: add its class ``counts``, and the side sizes ``n_true`` and ``n_false``."""
+def with_sizes(tests: DataFrame, classes: int = 2) -> DataFrame:
+    """Add ``n``, ``n_true`` and ``n_false`` to tests that have ``counts`` and ``true_counts``."""
+    whole, passing = total_sql("counts", classes), total_sql("true_counts", classes)
+    return tests.selectExpr("*", f"{whole} AS n", f"{passing} AS n_true", f"{whole} - {passing} AS n_false")
+
+
+def with_overall_sizes(tests: DataFrame, rows: DataFrame, classes: int = 2) -> DataFrame:
+    """``with_sizes`` for tests on the whole of ``rows``, whose ``counts`` are added first."""
     counts = [count or 0 for count in rows.agg(sum_arrays("counts", classes)).first()[0]]
-    sized = tests.withColumns({"counts": constant_array(counts, "bigint"), "n_true": array_total("true_counts")})
-    return sized.withColumn("n_false", sum(counts) - F.col("n_true"))
+    return with_sizes(tests.selectExpr("*", f"{array_sql(counts, 'bigint')} AS counts"), classes)
+
+
+def split_gain(impurity: Impurity, classes: int = 2) -> Column:
+    """For tests ``with_sizes``: the group's impurity minus that of each non-empty side times its share of the rows."""
+
+    def mass(count: str, size: str) -> Column:
+        side = ClassCounts([F.expr(f"double({count.format(index)})") for index in range(classes)], F.expr(f"double({size})"))
+        return F.when(side.total > 0, side.total * impurity(side)).otherwise(0.0)
+
+    # Adding the two sides first gives a test and its mirror image the very same gain.
+    sides = mass("get(true_counts, {0})", "n_true") + mass("get(counts, {0}) - get(true_counts, {0})", "n_false")
+    return unfused((mass("get(counts, {0})", "n") - sides) / F.col("n"))
 
 
-def strongest(tests: DataFrame, by: Sequence[str]) -> DataFrame:
+def strongest(tests: DataFrame, by: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Each group's test with the greatest positive ``gain``; the earlier feature, then the smaller value, wins ties."""
-    order = [name for name in ("feature_index", "category", "threshold") if name not in by]
-    best = f"min(struct(-round(gain, {GAIN_DECIMALS}) AS loss, {', '.join(order)}, gain, counts, true_counts)) AS best"
-    return tests.groupBy(*by).agg(F.expr(best)).where("best.loss < 0").select(*by, "best.*").drop("loss")
+    fields = ", ".join(name for name in (*TEST, "gain", "true_counts", *keep) if name not in by)
+    best = F.expr(f"min(struct(-rint(gain * 1e{GAIN_DECIMALS}) AS loss, {fields})) AS best")
+    return tests.groupBy(*by).agg(best).where("best.loss < 0").selectExpr(*by, "best.* EXCEPT (loss)")
 
 
 def best_rules(tests: DataFrame, features: Features, by: Sequence[str], impurity: Impurity) -> DataFrame:
     """From two-class ``category_tests``: each group's ``n`` and its best rule, which is null if nothing gains."""
     tests = materialize(tests)
     groups = tests.where("feature_index = 0").groupBy(*by).agg(sum_arrays("true_counts", 2).alias("counts"))
-    winners = strongest(lookup(tests, groups, by).withColumn("gain", split_gain(impurity)), by)
-    return join_on(groups, winners.drop("counts"), by, "left").select(
+    winners = strongest(with_sizes(lookup(tests, groups, by)).withColumn("gain", split_gain(impurity)), by)
+    return join_on(groups, winners, by, "left").select(
         *by,
-        array_total("counts").alias("n"),
+        F.expr(total_sql("counts", 2)).alias("n"),
         features.name_of().alias("feature"),
         "category",
-        array_total("true_counts").alias("n_true"),
+        F.expr(total_sql("true_counts", 2)).alias("n_true"),
         "gain",
     )

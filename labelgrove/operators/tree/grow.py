@@ -1,17 +1,25 @@
-"""Growing trees level by level: one counting query finds the best test of every open node of every tree."""
+"""Growing trees level by level: one counting query finds the best test of every open node of every tree.
 
-from collections.abc import Sequence
+Rows are not copied per tree. They belong to numbered *cells*, and the nodes of different trees that are reached by
+the same tests share a cell. Trees of related samples and criteria mostly agree near the root, where nearly all the
+work is, so ten of them cost little more than one (Blockeel and Struyf 2002).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelgrove.features import Features
-from labelgrove.functions.impurity import Impurity, array_total, entropy, remaining_counts, split_gain
-from labelgrove.functions.sql import column, constant_array
+from labelgrove.features import CATEGORIES, MEASURES, Features
+from labelgrove.functions.impurity import ClassCounts, Impurity, entropy
+from labelgrove.functions.sql import array_sql, column, constant_array, total_sql
 from labelgrove.operators.patterns import Patterns
-from labelgrove.operators.tree.gains import category_tests, strongest, threshold_tests, value_buckets
+from labelgrove.operators.tree import gains
 from labelgrove.operators.tree.nodes import NODE, ROOT, TEST, branch_sql
 from labelgrove.plans.joins import lookup
 from labelgrove.plans.limits import collect_if_small, distinct_keys
@@ -20,6 +28,75 @@ from labelgrove.plans.lineage import local_table, materialize, stage
 # The rows that are still open are rewritten at least this often. That bounds the plan and sheds finished rows.
 _LEVELS_PER_REWRITE = 6
 
+# A level has one row per node: the test in its parent's cell, the side of that test, and the node itself.
+_LEVEL_COLUMNS = {
+    "parent_cell": "bigint",
+    "feature_index": "int",
+    "category": "string",
+    "threshold": "double",
+    "side": "int",
+    "gain": "double",
+    "model_id": "bigint",
+    "node_id": "string",
+    "counts": "array<bigint>",
+    "is_open": "boolean",
+    "cell": "bigint",
+}
+_ROUTE = ("parent_cell", *TEST, "side")
+
+
+@dataclass(frozen=True)
+class _Level:
+    """The nodes at one depth: ``collected`` while they are few, and otherwise a stored ``table``."""
+
+    collected: list[dict] | None
+    table: DataFrame | None = None
+
+    @classmethod
+    def of_roots(cls, root_counts: list[list[int]]) -> _Level:
+        root = {"node_id": ROOT, "is_open": True, "cell": 0}
+        return cls([root | {"model_id": model_id, "counts": counts} for model_id, counts in enumerate(root_counts)])
+
+    def split_by(self, winners: DataFrame) -> _Level:
+        """The next level, given the winning tests of this one."""
+        sides = "array(true_counts, zip_with(counts, true_counts, (whole, part) -> whole - part))"
+        children = winners.selectExpr("*", f"posexplode({sides}) AS (side, own)").selectExpr(
+            "cell AS parent_cell",
+            *TEST,
+            "side",
+            "gain",
+            "model_id",
+            "concat(node_id, side) AS node_id",
+            "own AS counts",
+            "size(array_remove(own, 0L)) > 1 AS is_open",
+        )
+        collected = collect_if_small(children) if self.table is None else None
+        if collected is None:
+            return _Level(None, stage(children.withColumn("cell", F.monotonically_increasing_id())))
+        cells = {}
+        return _Level([row.asDict() | {"cell": cells.setdefault(row[: len(_ROUTE)], len(cells))} for row in collected])
+
+    def has_open_nodes(self) -> bool:
+        if self.table is not None:
+            return not self.table.where("is_open").isEmpty()
+        return any(node["is_open"] for node in self.collected)
+
+    def join(self, rows: DataFrame, key: str, *names: str) -> DataFrame:
+        """Pair each row with the distinct values that the open nodes with its ``key`` have in the named columns."""
+        if self.table is not None:
+            return lookup(rows, self.table.where("is_open").select(key, *names), [key], "inner")
+        matches = [[] for _ in range(max(node[key] for node in self.collected) + 1)]
+        for node in self.collected:
+            values = {name: node[name] for name in names}
+            if node["is_open"] and values not in matches[node[key]]:
+                matches[node[key]].append(values)
+        constants = array_sql(matches, f"array<struct<{_schema(names)}>>")
+        return rows.selectExpr("*", f"inline(get({constants}, int({key})))")
+
+
+def _schema(names: Iterable[str]) -> str:
+    return ", ".join(f"{name} {_LEVEL_COLUMNS[name]}" for name in names)
+
 
 def fit_tree(
     rows: DataFrame, features: Features, label: str = "label", impurity: Impurity = entropy, max_depth: int | None = None
@@ -36,38 +113,37 @@ def grow_trees(patterns: Patterns, criteria: Sequence[Impurity] = (entropy,), ma
     have ``depth``, ``gain``, ``n`` and the ``counts`` of the ``classes``. They predict the commonest, the first on a tie.
     """
     patterns.require_rows()
-    spark, features, classes = patterns.table.sparkSession, patterns.features, len(patterns.classes)
-    gain = split_gain(_by_model(criteria))
-    false_counts = remaining_counts("counts", "true_counts")
-    bucket = value_buckets(patterns.table, features) if features.numeric else None
-
-    root_counts = [counts for counts in patterns.totals.tolist() for _ in criteria]
-    roots = local_table(
-        spark,
-        [(model_id, ROOT, counts) for model_id, counts in enumerate(root_counts)],
-        "model_id bigint, node_id string, counts array<bigint>",
-    )
-    rows = patterns.per_model(len(criteria)).withColumn("node_id", F.lit(ROOT))
-    frontier, is_small, levels = roots, True, []
-    for depth in count(1) if max_depth is None else range(1, max_depth + 1):
-        if not is_small or depth % _LEVELS_PER_REWRITE == 1 < depth:
-            rows = stage(rows)
-        candidates = category_tests(rows, features, NODE, classes)
+    features, classes = patterns.features, len(patterns.classes)
+    width = len(patterns.samples) * classes
+    gain = gains.split_gain(_by_model(criteria), classes)
+    bucket = gains.value_buckets(patterns.table, features) if features.numeric else None
+    of_own_sample = f"slice({{}}, int(model_id div {len(criteria)}) * {classes} + 1, {classes})".format
+
+    levels = [_Level.of_roots([counts for counts in patterns.totals.tolist() for _ in criteria])]
+    rows = patterns.table.selectExpr("0L AS cell", CATEGORIES, MEASURES, "flatten(sample_counts) AS counts")
+    for depth in count():
+        level = levels[-1]
+        if depth == max_depth or not level.has_open_nodes():
+            return materialize(_node_table(levels, patterns))
+        if depth:
+            rows = _move_down(rows, level, features)
+            if level.table is not None or depth % _LEVELS_PER_REWRITE == 0:
+                rows = stage(rows)
+
+        tests = gains.category_tests(rows, features, ["cell"], width).selectExpr("*", "true_counts AS equal_counts")
         if features.numeric:
-            candidates = candidates.unionByName(threshold_tests(rows, features, bucket, NODE, classes))
-        scored = lookup(candidates, frontier, NODE, "inner", is_small).withColumn("gain", gain)
-        tests, is_small = _keep(strongest(scored, NODE).withColumn("false_counts", false_counts), is_small)
-        levels.append(tests)
-
-        routes = tests.selectExpr(*NODE, *TEST, f"array({_mixed('true_counts')}, {_mixed('false_counts')}) AS open")
-        if routes.where("open[0] OR open[1]").isEmpty():
-            break
-        rows, frontier = _to_open_children(rows, routes, features, is_small), _children(tests)
-    return materialize(_node_table(roots, levels, patterns))
+            tests = tests.unionByName(gains.threshold_tests(rows, features, bucket, ["cell"], width))
+        candidates = (
+            level.join(tests, "cell", *NODE, "counts")
+            .where(f"array_max({of_own_sample('equal_counts')}) > 0")
+            .withColumn("true_counts", F.expr(of_own_sample("true_counts")))
+        )
+        scored = gains.with_sizes(candidates, classes).withColumn("gain", gain)
+        levels.append(level.split_by(gains.strongest(scored, ["cell", "model_id"], keep=["node_id", "counts"])))
 
 
 def _by_model(criteria: Sequence[Impurity]) -> Impurity:
-    def impurity(counts: Column) -> Column:
+    def impurity(counts: ClassCounts) -> Column:
         chosen = criteria[0](counts)
         for index, criterion in enumerate(criteria[1:], start=1):
             chosen = F.when(F.col("model_id") % len(criteria) == index, criterion(counts)).otherwise(chosen)
@@ -76,51 +152,27 @@ def _by_model(criteria: Sequence[Impurity]) -> Impurity:
     return impurity
 
 
-def _mixed(counts: str) -> str:
-    return f"size(array_remove({counts}, 0L)) > 1"
-
-
-def _keep(tests: DataFrame, may_be_small: bool) -> tuple[DataFrame, bool]:
-    """Compute a level's tests: into the plan while levels are small, and from then on into the shared folder."""
-    collected = collect_if_small(tests) if may_be_small else None
-    if collected is None:
-        return stage(tests), False
-    return local_table(tests.sparkSession, collected, tests.schema), True
+def _move_down(rows: DataFrame, level: _Level, features: Features) -> DataFrame:
+    """Put each row into every open cell of the level to which a test of its present cell sends it."""
+    offered = level.join(rows.withColumnRenamed("cell", "parent_cell"), *_ROUTE, "cell")
+    return offered.where(f"side = {branch_sql(features, *TEST)}").select(rows.columns)
 
 
-def _children(tests: DataFrame) -> DataFrame:
-    return tests.selectExpr(
-        "model_id", "stack(2, concat(node_id, '0'), true_counts, concat(node_id, '1'), false_counts) AS (node_id, counts)"
-    )
-
-
-def _to_open_children(rows: DataFrame, routes: DataFrame, features: Features, is_small: bool) -> DataFrame:
-    """Move each row down one level, and drop it if its new node holds a single class."""
-    branch = branch_sql(features, *TEST)
-    moving = lookup(rows, routes, NODE, "inner", is_small).where(f"open[{branch}]")
-    return moving.withColumn("node_id", F.expr(f"concat(node_id, {branch})")).select(rows.columns)
-
-
-def _node_table(roots: DataFrame, levels: list[DataFrame], patterns: Patterns) -> DataFrame:
-    no_tests = local_table(
-        roots.sparkSession,
-        [],
-        "model_id bigint, node_id string, feature_index int, category string, threshold double, gain double,"
-        " counts array<bigint>, true_counts array<bigint>, false_counts array<bigint>",
-    )
-    tests = reduce(DataFrame.unionByName, levels, no_tests)
-    nodes = roots.unionByName(_children(tests)).join(tests.select(*NODE, *TEST, "gain"), list(NODE), "left")
+def _node_table(levels: list[_Level], patterns: Patterns) -> DataFrame:
+    collected = [[node.get(name) for name in _LEVEL_COLUMNS] for level in levels for node in level.collected or []]
+    stored = [level.table for level in levels if level.table is not None]
+    nodes = reduce(DataFrame.unionByName, stored, local_table(patterns.table.sparkSession, collected, _schema(_LEVEL_COLUMNS)))
+    tests = nodes.where("side = 0").selectExpr("model_id", "left(node_id, length(node_id) - 1) AS node_id", *TEST, "gain")
     classes = constant_array(patterns.classes, patterns.class_type)
-    commonest = F.expr("int(array_position(counts, array_max(counts))) - 1")
-    return nodes.select(
+    return nodes.select(*NODE, "counts").join(tests, list(NODE), "left").select(
         *NODE,
         F.expr("length(node_id) - 1 AS depth"),
         patterns.features.name_of().alias("feature"),
         "category",
         "threshold",
         "gain",
-        array_total("counts").alias("n"),
+        F.expr(total_sql("counts", len(patterns.classes))).alias("n"),
         classes.alias("classes"),
         "counts",
-        classes[commonest].alias("prediction"),
+        classes[F.expr("int(array_position(counts, array_max(counts))) - 1")].alias("prediction"),
     )

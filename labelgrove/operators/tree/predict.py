@@ -1,37 +1,38 @@
 """Routing rows to the leaves of trees of any size."""
 
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from labelgrove.errors import NoModelError
-from labelgrove.features import Features
-from labelgrove.functions.sql import array_sql, column
+from labelgrove.features import CATEGORIES, MEASURES, Features
+from labelgrove.functions.sql import array_sql, column, text_sql
 from labelgrove.operators.patterns import for_each_model
 from labelgrove.operators.tree.nodes import NODE, ROOT, branch_sql
+from labelgrove.plans.codegen import unfused
 from labelgrove.plans.joins import lookup
 from labelgrove.plans.limits import collect_if_small, distinct_keys, fits_broadcast
 from labelgrove.plans.lineage import stage
 
-_STEPS_PER_STRIDE = 8
-_LEVELS_PER_REWRITE = 8
+_LEVELS_PER_REWRITE = 12
 
 
 def predict_with_trees(rows: DataFrame, nodes: DataFrame, features: Features) -> DataFrame:
     """Add ``leaf_id`` and ``prediction``. Rows that have no ``model_id`` are repeated for every tree.
 
-    Small trees become constants, and the result a plain projection. Large trees are joined level by level. Works
-    on streams too.
+    Small trees become a ``CASE`` expression, and the result a plain projection. Large trees are joined level by
+    level. Works on streams too.
     """
     rows = features.pack(rows)
-    nodes = nodes.select(
+    nodes = nodes.withColumn("_index", features.index_of()).selectExpr(
         *NODE,
-        F.expr("feature IS NOT NULL AS _is_test"),
-        features.index_of().alias("_index"),
-        F.expr("category AS _category"),
-        F.expr("threshold AS _threshold"),
-        F.expr("prediction AS _prediction"),
+        "feature IS NOT NULL AS _is_test",
+        "_index",
+        "category AS _category",
+        "threshold AS _threshold",
+        "prediction AS _prediction",
     )
     collected = collect_if_small(nodes)
     if collected is None:
@@ -41,38 +42,66 @@ def predict_with_trees(rows: DataFrame, nodes: DataFrame, features: Features) ->
         model_ids = sorted(node.model_id for node in collected if node.node_id == ROOT)
     if not model_ids:
         raise NoModelError("there is no tree to predict with")
-    rows = for_each_model(rows, model_ids)
     if collected is None:
-        return _walk_by_joins(rows.drop("_slot"), nodes, features)
-    return _walk(rows, collected, features, dict(nodes.dtypes)["_prediction"]).drop("_slot")
+        return _route_by_joins(for_each_model(rows, model_ids).drop("_slot"), nodes, features)
+    return _route_by_case(rows, collected, model_ids, features, dict(nodes.dtypes)["_prediction"])
 
 
-def _walk(rows: DataFrame, nodes: list[Row], features: Features, prediction_type: str) -> DataFrame:
-    """Follow child pointers through constant arrays; unlike nested ``CASE``, the expression has a fixed size."""
-    tests = [node for node in nodes if node._is_test]
+def _route_by_case(rows: DataFrame, nodes: list[Row], model_ids: list[int], features: Features, class_type: str) -> DataFrame:
     leaves = [node for node in nodes if not node._is_test]
-    place = {(node.model_id, node.node_id): index for index, node in enumerate(tests + leaves)}
-    children = array_sql((place[test.model_id, test.node_id + side] for test in tests for side in "01"), "int")
-    branch = branch_sql(
-        features,
-        array_sql((test._index for test in tests), "int") + "[_at]",
-        array_sql((test._category for test in tests), "string") + "[_at]",
-        array_sql((test._threshold for test in tests), "double") + "[_at]",
+    cases = _case_expressions(nodes, leaves, model_ids)
+    if "model_id" in rows.columns:
+        cases = [f"IF(model_id = {model_id}, {case}, NULL)" for model_id, case in zip(model_ids, cases, strict=True)]
+
+    values = [f"{CATEGORIES}[{index}]" for index in range(len(features.categorical))]
+    values += [f"{MEASURES}[{index}]" for index in range(len(features.numeric))]
+    names = [f"_value_{index}" for index in range(len(values))]
+    return (
+        rows.selectExpr("*", *[f"{value} AS {name}" for name, value in zip(names, values, strict=True)])
+        .withColumn("_leaves", unfused(F.expr(f"array({', '.join(cases)})")))
+        .selectExpr("*", "posexplode_outer(_leaves) AS (_slot, _leaf)")
+        .where("_leaf IS NOT NULL")
+        .drop("model_id", "_leaves", *names)
+        .selectExpr(
+            "* EXCEPT (_slot, _leaf)",
+            f"{array_sql(model_ids, 'bigint')}[_slot] AS model_id",
+            f"{array_sql((leaf.node_id for leaf in leaves), 'string')}[_leaf] AS leaf_id",
+            f"{array_sql((leaf._prediction for leaf in leaves), class_type)}[_leaf] AS prediction",
+        )
     )
-    # A fold cannot stop early, but a row that has reached its leaf skips a whole stride at a time.
-    step = f"(_at, _step) -> IF(_at < {len(tests)}, {children}[2 * _at + {branch}], _at)"
-    stride = f"aggregate(sequence(1, {_STEPS_PER_STRIDE}), _from, {step})"
-    strides = -(-max((len(test.node_id) for test in tests), default=1) // _STEPS_PER_STRIDE)
-    root = array_sql((place[key] for key in sorted(place) if key[1] == ROOT), "int") + "[_slot]"
-    end = f"aggregate(sequence(1, {strides}), {root}, (_from, _stride) -> IF(_from < {len(tests)}, {stride}, _from))"
 
-    leaf_ids = array_sql((leaf.node_id for leaf in leaves), "string")
-    predictions = array_sql((leaf._prediction for leaf in leaves), prediction_type)
-    arrived = rows.selectExpr("*", f"{end} - {len(tests)} AS _leaf")
-    return arrived.selectExpr("*", f"{leaf_ids}[_leaf] AS leaf_id", f"{predictions}[_leaf] AS prediction").drop("_leaf")
+
+def _case_expressions(nodes: list[Row], leaves: list[Row], model_ids: list[int]) -> list[str]:
+    """For each tree, SQL for the index in ``leaves`` of the leaf that a row reaches.
+
+    A test's larger branch continues the current ``CASE`` and only the smaller opens a new one, so the nesting
+    is logarithmic in the size of the tree, however deep that is.
+    """
+    tests = {node[:2]: node for node in nodes if node._is_test}
+    leaf_indexes = {leaf[:2]: index for index, leaf in enumerate(leaves)}
+    sizes = Counter((leaf.model_id, leaf.node_id[:end]) for leaf in leaves for end in range(1, len(leaf.node_id) + 1))
+
+    def case(model_id: int, node_id: str) -> str:
+        clauses = []
+        while test := tests.get((model_id, node_id)):
+            smaller, node_id = sorted((node_id + "0", node_id + "1"), key=lambda child: sizes[model_id, child])
+            condition = _holds_sql(test) if smaller.endswith("0") else f"({_holds_sql(test)}) IS NOT TRUE"
+            clauses.append(f"WHEN {condition} THEN {case(model_id, smaller)}")
+        end = leaf_indexes[model_id, node_id]
+        return f"CASE {' '.join(clauses)} ELSE {end} END" if clauses else str(end)
+
+    return [case(model_id, ROOT) for model_id in model_ids]
+
+
+def _holds_sql(test: Row) -> str:
+    if test._index is None:
+        return "false"
+    if test._threshold is None:
+        return f"_value_{test._index} = {text_sql(test._category)}"
+    return f"_value_{test._index} >= {test._threshold!r}D"
 
 
-def _walk_by_joins(rows: DataFrame, nodes: DataFrame, features: Features) -> DataFrame:
+def _route_by_joins(rows: DataFrame, nodes: DataFrame, features: Features) -> DataFrame:
     branch = branch_sql(features, "_index", "_category", "_threshold")
     step = {
         "node_id": F.expr(f"IF(_is_test, concat(node_id, {branch}), node_id)"),

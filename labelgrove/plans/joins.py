@@ -20,7 +20,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", known_small: bool = False
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per key; ``how`` is a left, inner, semi or anti join.
+    """Join ``rows`` to a ``table`` that has one or a few rows per key; ``how`` is a left, inner, semi or anti join.
 
     The table is measured, unless the caller has already bounded it, and broadcast if it fits. Otherwise only
     the entries of the busiest keys are broadcast and the other rows are shuffled, so that no shuffled key holds

@@ -6,62 +6,65 @@ extra row that carries the total of the buckets before it, and the window runs w
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelgrove.plans.lineage import materialize
 
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+
 
 def running_totals(
-    rows: DataFrame,
-    amounts: Sequence[str],
-    order: Sequence[Column | str],
-    by: Sequence[str] = (),
-    bucket: Column | None = None,
+    rows: DataFrame, amounts: Sequence[str], order: Sequence[str], by: Sequence[str] = (), bucket: Column | None = None
 ) -> DataFrame:
     """Add ``running_X``, which includes the row itself, and the group's ``total_X`` for each amount ``X``.
 
-    ``order`` must be unique within a group. ``bucket`` is an expression that never falls along that order.
-    Without one, Spark samples the rows for range boundaries, which costs a further shuffle and a checkpoint.
+    ``order`` lists SQL expressions, all ascending, that together are unique within a group. ``bucket`` never falls
+    along that order. Without it, Spark samples the rows for range boundaries, at the cost of one more shuffle.
     """
+    group = f"PARTITION BY {', '.join(by)}" if by else ""
     if bucket is None:
-        rows = materialize(rows.repartitionByRange(*by, *order).withColumn("_bucket", F.spark_partition_id()))
+        ranges = rows.repartitionByRange(*by, *map(F.expr, order))
+        rows = materialize(ranges.selectExpr("*", "spark_partition_id() AS _bucket"))
+        if rows.rdd.getNumPartitions() == 1:
+            # Spark has measured the rows and found them too few to divide, so there is nothing to carry.
+            return rows.coalesce(1).selectExpr(
+                "* EXCEPT (_bucket)",
+                *[f"sum({name}) OVER ({group} ORDER BY {', '.join(order)} {_SO_FAR}) AS running_{name}" for name in amounts],
+                *[f"sum({name}) OVER ({group}) AS total_{name}" for name in amounts],
+            )
     else:
         rows = rows.withColumn("_bucket", bucket)
 
-    # These two windows see one row per bucket, not the rows themselves.
-    group = Window.partitionBy(*by)
-    earlier_buckets = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # The windows over a whole group see one row per bucket, not the rows themselves.
+    earlier_buckets = f"{group} ORDER BY _bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     carried = (
         rows.groupBy(*by, "_bucket")
-        .agg(*[F.sum(name).alias(name) for name in amounts])
-        .select(
+        .agg(*[F.expr(f"sum({name}) AS {name}") for name in amounts])
+        .selectExpr(
             *by,
             "_bucket",
-            F.lit(True).alias("_carried"),
-            *[F.sum(name).over(group).alias(f"total_{name}") for name in amounts],
-            *[F.sum(name).over(earlier_buckets).alias(name) for name in amounts],
+            "true AS _carried",
+            *[f"sum({name}) OVER ({group}) AS _total_{name}" for name in amounts],
+            *[f"sum({name}) OVER ({earlier_buckets}) AS {name}" for name in amounts],
         )
     )
-    so_far = (
-        Window.partitionBy(*by, "_bucket")
-        .orderBy(F.desc_nulls_last("_carried"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = f"PARTITION BY {', '.join([*by, '_bucket'])} ORDER BY _carried NULLS LAST, {', '.join(order)} {_SO_FAR}"
     return (
         rows.unionByName(carried, allowMissingColumns=True)
-        .withColumns(
-            {f"running_{name}": F.sum(name).over(so_far) for name in amounts}
-            | {f"total_{name}": F.max(f"total_{name}").over(so_far) for name in amounts}
+        .selectExpr(
+            "*",
+            *[f"sum({name}) OVER ({so_far}) AS running_{name}" for name in amounts],
+            *[f"max(_total_{name}) OVER ({so_far}) AS total_{name}" for name in amounts],
         )
         .where("_carried IS NULL")
-        .drop("_bucket", "_carried")
+        .drop("_bucket", "_carried", *[f"_total_{name}" for name in amounts])
     )
 
 
 def numbered(
-    rows: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = (), bucket: Column | None = None
+    rows: DataFrame, name: str, order: Sequence[str], by: Sequence[str] = (), bucket: Column | None = None
 ) -> DataFrame:
     """Add a bigint column that numbers each group's rows from 1, like ``row_number``."""
-    counted = running_totals(rows.withColumn("_one", F.lit(1)), ["_one"], order, by, bucket)
+    counted = running_totals(rows.selectExpr("*", "1 AS _one"), ["_one"], order, by, bucket)
     return counted.withColumnRenamed("running__one", name).drop("_one", "total__one")

@@ -14,6 +14,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Training repeats a few plan shapes many times; keep their generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM leaves longer methods uncompiled; tables with many features can produce them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams remember every key that they have seen, which outgrows the heap.

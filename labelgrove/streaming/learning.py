@@ -16,6 +16,7 @@ from labelgrove.streaming.runner import RunningStream, start
 
 # How much each batch is trained on.
 BATCH_SCHEDULE = Schedule(0.1, 5)
+_ROWS_PER_UPDATE = 32
 
 
 def track_best_rules(
@@ -50,6 +51,6 @@ def keep_training(
         with cached(batch):
             if not batch.isEmpty():
                 before = weights.read(as_of=batch_id - 1)
-                weights.commit(fit_by_sgd(batch, features, id_column, schedule, start=before), batch_id)
+                weights.commit(fit_by_sgd(batch, features, id_column, schedule, before, _ROWS_PER_UPDATE), batch_id)
 
     return start(labelled.writeStream.foreachBatch(train), outputs, interval, weights.read)

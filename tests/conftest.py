@@ -1,16 +1,20 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from labelgrove import build_session
 from labelgrove.plans import limits
+from labelgrove.plans.lineage import local_table
+from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -22,12 +26,36 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return odd_tables.write_tables(tmp_path_factory.mktemp("odd"), odd_tables.make_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """Sites, codes and saved models, but no finds."""
+    tables = odd_tables.make_tables() | dict.fromkeys(odd_tables.GROWING, [])
+    return odd_tables.write_tables(tmp_path_factory.mktemp("empty"), tables)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     """The sample tables; ``TEST_DATA_SET`` picks another of the folders in ``TEST_DATA_DIR``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_DATA_SET", "sf0.001"))
 
 
+@pytest.fixture(scope="session")
+def table(spark):
+    """Build a DataFrame from rows and a DDL schema."""
+    return partial(local_table, spark)
+
+
+@pytest.fixture(scope="session")
+def tiny(table):
+    rows = zip(range(1, 9), [*"aaabbcc", None], "slssllss", [1, 1, 1, 0, 0, 1, 0, 0])
+    return table(rows, "row_id bigint, color string, size string, label int")
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings until the test ends."""

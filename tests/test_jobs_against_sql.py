@@ -1,4 +1,4 @@
-"""Every job that SQL can state returns what its SQL returns."""
+"""Every job that SQL can state returns what its SQL returns, on sample, awkward and empty tables."""
 
 import pytest
 
@@ -83,6 +83,8 @@ STATED_IN_SQL = {
 }
 
 
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("job", STATED_IN_SQL, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, STATED_IN_SQL[job])
+def test_job_matches_its_sql(spark, request, job, tables):
+    folder = request.getfixturevalue(tables)
+    assert_matches_sql(job(spark, folder), folder, STATED_IN_SQL[job])
