@@ -43,7 +43,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     spark.sparkContext.setLogLevel("WARN")
     try:
-        result = job(spark, **{name: value for name, value in arguments.items() if name in inspect.signature(job).parameters})
+        accepted = arguments.keys() & inspect.signature(job).parameters.keys()
+        result = job(spark, **{name: arguments[name] for name in accepted})
         if arguments["output_dir"]:
             result = Outputs(spark, arguments["output_dir"]).write("result", result)
         result.show(truncate=80)

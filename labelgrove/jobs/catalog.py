@@ -58,15 +58,18 @@ MEASUREMENTS = Table(
     " gill_count int",
 )
 SIGHTINGS = Table(
-    "sightings", f"sighting_id bigint, site_id bigint, observed_at timestamp_ntz, received_at timestamp_ntz, {TRAIT_COLUMNS}"
+    "sightings",
+    f"sighting_id bigint, site_id bigint, observed_at timestamp_ntz, received_at timestamp_ntz, {TRAIT_COLUMNS}",
 )
 LAB_RESULTS = Table(
-    "lab_results", "result_id bigint, sighting_id bigint, tested_at timestamp_ntz, received_at timestamp_ntz, poisonous string"
+    "lab_results",
+    "result_id bigint, sighting_id bigint, tested_at timestamp_ntz, received_at timestamp_ntz, poisonous string",
 )
 SITES = Table("sites", "site_id bigint, region_name string")
 CODE_BOOK = Table("code_book", "feature string, category string")
 SAVED_TREES = Table(
-    "saved_trees", "model_id bigint, node_id string, feature string, category string, class_if_true int, class_if_false int"
+    "saved_trees",
+    "model_id bigint, node_id string, feature string, category string, class_if_true int, class_if_false int",
 )
 SAVED_WEIGHTS = Table("saved_weights", "model_id bigint, feature string, category string, weight double")
 EMBEDDINGS = Table("embeddings", "embedding array<double>, label int")

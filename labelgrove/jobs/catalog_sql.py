@@ -10,7 +10,8 @@ ALL_SPECIMENS = f"(SELECT specimen_id, site_id, {FILLED_TRAITS}, poisonous FROM
 LABELLED = f"(SELECT *, CAST(poisonous = 'p' AS INTEGER) AS label FROM {ALL_SPECIMENS} WHERE poisonous IS NOT NULL)"
 SIGHTINGS = f"(SELECT DISTINCT sighting_id, site_id, observed_at, received_at, {FILLED_TRAITS} FROM sightings)"
 MEASUREMENTS = f"""(
-    SELECT DISTINCT specimen_id, {", ".join(f"CAST({name} AS DOUBLE) AS {name}" for name in SIZES)} FROM measurements)"""
+    SELECT DISTINCT specimen_id, {", ".join(f"CAST({name} AS DOUBLE) AS {name}" for name in SIZES)}
+    FROM measurements)"""
 MEASURE_VALUES = f"""(
     SELECT specimen_id, measure, CASE WHEN NOT isnan(amount) THEN amount END AS amount
     FROM {MEASUREMENTS} UNPIVOT INCLUDE NULLS (amount FOR measure IN ({", ".join(SIZES)})))"""

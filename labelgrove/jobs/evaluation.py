@@ -33,11 +33,13 @@ def _scored_by_every_model(labelled: DataFrame, data_dir: str, *keep: str) -> Da
 
 def _scored_by_model_pairs(rows: DataFrame, data_dir: str) -> DataFrame:
     spark = rows.sparkSession
-    return predict_with_both(rows, catalog.saved_trees(spark, data_dir), catalog.saved_weights(spark, data_dir), FEATURES)
+    nodes, weights = catalog.saved_trees(spark, data_dir), catalog.saved_weights(spark, data_dir)
+    return predict_with_both(rows, nodes, weights, FEATURES)
 
 
 def _probabilities(labelled: DataFrame, data_dir: str) -> DataFrame:
-    return predict_with_weights(with_label_counts(labelled), catalog.saved_weights(labelled.sparkSession, data_dir), FEATURES)
+    weights = catalog.saved_weights(labelled.sparkSession, data_dir)
+    return predict_with_weights(with_label_counts(labelled), weights, FEATURES)
 
 
 def _logistic_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +58,8 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, and precision, recall and F1 of the poisonous class, for every saved model in every region."""
     regional = catalog.with_region(catalog.labelled_specimens(spark, data_dir), data_dir)
-    counts = evaluation.confusion_counts(_scored_by_every_model(regional, data_dir, "region_name"), [*_MODEL, "region_name"])
+    scored = _scored_by_every_model(regional, data_dir, "region_name")
+    counts = evaluation.confusion_counts(scored, [*_MODEL, "region_name"])
     return evaluation.with_metrics(counts).select(*_MODEL, "region_name", "n", *METRICS)
 
 
@@ -112,19 +115,19 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def threshold_for_recall(spark: SparkSession, data_dir: str, recall: Fraction = Fraction(99, 100)) -> DataFrame:
-    """The strictest threshold that still catches 99% of poisonous validation specimens, and its effect on the test split."""
+    """The strictest threshold that keeps the wanted recall on the validation split, and how it does on test."""
     held_out = catalog.split_specimens(spark, data_dir).where("split != 'train'")
     return evaluation.threshold_for_recall(_probabilities(held_out, data_dir), recall)
 
 
 @job
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each saved logistic model's probabilities match the observed share of poisonous specimens, in ten bins."""
+    """Whether each saved logistic model's probabilities match the observed share of poisonous specimens."""
     return evaluation.calibration(_probabilities(catalog.labelled_specimens(spark, data_dir), data_dir))
 
 
 @job
 def probability_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each saved logistic model apart from any threshold: log loss, squared error and area under the ROC curve."""
+    """Judge each saved logistic model apart from any threshold: log loss, squared error and ROC area."""
     scored = _probabilities(catalog.labelled_specimens(spark, data_dir), data_dir)
     return evaluation.probability_quality(scored, _logistic_ids(spark, data_dir))

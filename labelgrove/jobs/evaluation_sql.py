@@ -33,7 +33,9 @@ LEFT JOIN (
 BINARY_METRICS = f"""
 SELECT model, model_id, region_name, n, (tp + tn) / n AS accuracy,
        {PRECISION} AS "precision", {RECALL} AS recall, {F1} AS f1
-FROM (SELECT model, model_id, region_name, count(*) AS n, {CONFUSION_COUNTS} FROM {regional(_PREDICTIONS)} GROUP BY ALL)"""
+FROM (
+    SELECT model, model_id, region_name, count(*) AS n, {CONFUSION_COUNTS}
+    FROM {regional(_PREDICTIONS)} GROUP BY ALL)"""
 
 MODEL_VERDICT = f"""
 SELECT model_id, site_id,
@@ -61,7 +63,8 @@ GROUP BY model_id, leaf_id, tree_prediction
 HAVING n_disagree > 0"""
 
 THRESHOLD_SWEEP = f"""
-WITH steps AS (SELECT model_id, CAST(step AS INTEGER) AS threshold_pct FROM {_LOGISTIC_IDS}, range(1, 100) AS grid(step)),
+WITH steps AS (
+    SELECT model_id, CAST(step AS INTEGER) AS threshold_pct FROM {_LOGISTIC_IDS}, range(1, 100) AS grid(step)),
 judged AS (
     SELECT model_id, threshold_pct, label, CAST(probability > threshold_pct / 100 AS INTEGER) AS prediction
     FROM steps LEFT JOIN {_SCORED} USING (model_id))
@@ -93,7 +96,8 @@ GROUP BY ALL"""
 PROBABILITY_QUALITY = f"""
 WITH ranked AS (
     SELECT *, if(label = 1, -z, z) AS miss,
-           rank() OVER (PARTITION BY model_id ORDER BY z) + (count(*) OVER (PARTITION BY model_id, z) - 1) / 2 AS mid_rank
+           rank() OVER (PARTITION BY model_id ORDER BY z)
+           + (count(*) OVER (PARTITION BY model_id, z) - 1) / 2 AS mid_rank
     FROM {_SCORED})
 SELECT model_id, count(label) AS n, avg(if(miss > 40, miss, ln(1 + exp(miss)))) AS log_loss,
        avg(pow(probability - label, 2)) AS brier,

@@ -64,7 +64,7 @@ def logistic_fit_penalised(
 
 @job
 def logistic_fit_mixed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit measures and categories together; write ``logistic_model``, and ``quarantine`` rows with an unusable measure."""
+    """Fit measures and categories together; write ``logistic_model``, and ``quarantine`` unusable rows."""
     outputs = Outputs.at(spark, output_dir)
     labelled = stage(FUNGI.labelled(catalog.measured_specimens(spark, data_dir)))
     usable, unusable = prepare.partition(labelled, all_finite(MIXED_FEATURES))
@@ -73,7 +73,9 @@ def logistic_fit_mixed(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 @job
-def logistic_fit_dense(spark: SparkSession, data_dir: str, output_dir: str | None = None, length: int = 64) -> DataFrame:
+def logistic_fit_dense(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, length: int = 64
+) -> DataFrame:
     """Fit the table ``embeddings`` by gradient descent, its greatest label against the rest; -1 is the intercept."""
     outputs = Outputs.at(spark, output_dir)
     complete = (F.size("embedding") == length) & F.forall("embedding", is_finite) & F.isnotnull("label")
@@ -115,13 +117,14 @@ def logistic_predict(spark: SparkSession, data_dir: str, threshold: float = 0.5)
 def prediction_reasons(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """For each sighting that the current model calls poisonous, the categories that push it most that way."""
     model = newest_model(catalog.saved_weights(spark, data_dir))
-    poisonous = predict_with_weights(catalog.distinct_sightings(spark, data_dir), model, FEATURES).where("prediction = 1")
-    return strongest_reasons(poisonous, model, FEATURES, top).select("sighting_id", "rank", "name", "weight", "probability")
+    scored = predict_with_weights(catalog.distinct_sightings(spark, data_dir), model, FEATURES)
+    reasons = strongest_reasons(scored.where("prediction = 1"), model, FEATURES, top)
+    return reasons.select("sighting_id", "rank", "name", "weight", "probability")
 
 
 @job
 def logistic_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean log-loss gradient of each saved model over the labelled specimens, which shows the weights that are off."""
+    """The mean log-loss gradient of each saved model over the labelled specimens: which weights are off."""
     gradients = mean_gradient(_specimen_patterns(spark, data_dir), catalog.saved_weights(spark, data_dir))
     return gradients.selectExpr("model_id", "feature", "category", "n", "round(gradient, 12) AS gradient")
 
@@ -134,7 +137,7 @@ def logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def top_signed_weights(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
-    """Fit as ``logistic_fit`` does, and list the categories that push most towards poisonous and most towards edible."""
+    """Fit as ``logistic_fit`` does, and list the categories that push most towards poisonous and towards edible."""
     model = fit_by_descent(_specimen_patterns(spark, data_dir))
     both_ends = rank_weights(model, "highest", top).union(rank_weights(model, "lowest", top))
     return both_ends.withColumnRenamed("ranking", "direction")

@@ -2,7 +2,8 @@
 
 from labelgrove.jobs.catalog_sql import ALL_SPECIMENS, CURRENT_WEIGHTS, LABELLED, SIGHTINGS, class_name, pairs, scored
 
-LOGISTIC_PREDICT_PROBA = f"SELECT specimen_id, z, probability FROM {scored(ALL_SPECIMENS, 'specimen_id', CURRENT_WEIGHTS)}"
+LOGISTIC_PREDICT_PROBA = f"""
+SELECT specimen_id, z, probability FROM {scored(ALL_SPECIMENS, "specimen_id", CURRENT_WEIGHTS)}"""
 
 LOGISTIC_PREDICT = f"""
 SELECT model_id, sighting_id, probability, prediction, {class_name("prediction")} AS class_name
@@ -10,7 +11,8 @@ FROM {scored(SIGHTINGS, "sighting_id")}"""
 
 PREDICTION_REASONS = f"""
 SELECT sighting_id,
-       CAST(row_number() OVER (PARTITION BY sighting_id ORDER BY weight DESC, feature || '_' || category) AS INTEGER) AS rank,
+       CAST(row_number() OVER (
+           PARTITION BY sighting_id ORDER BY weight DESC, feature || '_' || category) AS INTEGER) AS rank,
        feature || '_' || category AS name, weight, probability
 FROM {pairs(scored(SIGHTINGS, "sighting_id", CURRENT_WEIGHTS))} JOIN {CURRENT_WEIGHTS} USING (feature, category)
 WHERE prediction = 1

@@ -18,7 +18,8 @@ FILL_MISSING = f"SELECT * EXCLUDE (site_id) FROM {ALL_SPECIMENS}"
 ENCODE_TARGET = """
 SELECT *, CAST(target = positive_class AS INTEGER) AS label
 FROM (
-    SELECT specimen_id, habitat AS target, if(bool_or(habitat = 'p') OVER (), 'p', max(habitat) OVER ()) AS positive_class
+    SELECT specimen_id, habitat AS target,
+           if(bool_or(habitat = 'p') OVER (), 'p', max(habitat) OVER ()) AS positive_class
     FROM specimens WHERE habitat IS NOT NULL)"""
 
 DECODE_LABELS = f"SELECT specimen_id, label, {class_name('label')} AS class_name FROM {LABELLED}"

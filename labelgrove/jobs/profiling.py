@@ -63,7 +63,8 @@ def label_impurity(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entropy of the 0/1 label in each region: how much there is for a model to explain there."""
     regional = catalog.with_region(catalog.labelled_specimens(spark, data_dir), data_dir)
-    return profile.label_impurity(regional, "label", ["region_name"]).selectExpr("region_name", "n", "entropy AS impurity")
+    impurities = profile.label_impurity(regional, "label", ["region_name"])
+    return impurities.selectExpr("region_name", "n", "entropy AS impurity")
 
 
 @job
@@ -110,8 +111,8 @@ def approx_frequent_patterns(spark: SparkSession, data_dir: str, min_share: floa
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories in new sightings that the labelled specimens lack; both models pass over them silently."""
     sightings = catalog.distinct_sightings(spark, data_dir, "received_at")
-    first_day = F.to_date(F.min("received_at"))
-    return quality.unseen_categories(sightings, catalog.labelled_specimens(spark, data_dir), FEATURES, first_day=first_day)
+    known = catalog.labelled_specimens(spark, data_dir)
+    return quality.unseen_categories(sightings, known, FEATURES, first_day=F.to_date(F.min("received_at")))
 
 
 @job

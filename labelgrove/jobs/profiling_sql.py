@@ -22,7 +22,8 @@ DATASET_SHAPE = f"""
 SELECT count(*) AS n_rows, 22 AS n_features, '{TRAIT_NAMES.replace(" ", "")}' AS feature_names FROM specimens"""
 
 DISTINCT_LABELS = f"""
-SELECT row_number() OVER (ORDER BY poisonous) AS sort_position, poisonous AS target FROM {LABELLED} GROUP BY poisonous"""
+SELECT row_number() OVER (ORDER BY poisonous) AS sort_position, poisonous AS target
+FROM {LABELLED} GROUP BY poisonous"""
 
 CLASS_DISTRIBUTION = f"""
 WITH classes AS (

@@ -53,7 +53,7 @@ def stream_feature_profile(
 def stream_daily_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Count per day and region the sightings that the current logistic model calls poisonous; late ones correct their day."""
+    """Count per day and region the sightings that the current logistic model calls poisonous, late ones included."""
     sightings = catalog.with_region(SIGHTINGS.read_stream(spark, data_dir), data_dir)
     model, outputs = newest_model(catalog.saved_weights(spark, data_dir)), Outputs.at(spark, output_dir)
     days = scoring.daily_positives(sightings, "sighting_id", "region_name", model, FEATURES, outputs, interval).finish()
@@ -64,7 +64,7 @@ def stream_daily_risk(
 def stream_confusion_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Match sightings with their laboratory results, in either order, and keep both current models' confusion matrices."""
+    """Match sightings with laboratory results, in either order, and keep the current models' confusion matrices."""
     scored = predict_with_both(SIGHTINGS.read_stream(spark, data_dir), *_current_models(spark, data_dir), FEATURES)
     results, outputs = FUNGI.labelled(LAB_RESULTS.read_stream(spark, data_dir)), Outputs.at(spark, output_dir)
     return monitoring.track_confusion(scored, results, "sighting_id", RESULT_PRECEDENCE, outputs, interval).finish()
@@ -76,7 +76,8 @@ def stream_best_split(
 ) -> DataFrame:
     """Keep each region's best single separating rule current as labelled specimens stream in."""
     labelled = catalog.with_region(FUNGI.labelled(SPECIMENS.read_stream(spark, data_dir)), data_dir)
-    rules = learning.track_best_rules(labelled, "region_name", FEATURES, Outputs.at(spark, output_dir), interval).finish()
+    outputs = Outputs.at(spark, output_dir)
+    rules = learning.track_best_rules(labelled, "region_name", FEATURES, outputs, interval).finish()
     return rules.withColumn("gain", shown_gain(F.col("gain")))
 
 

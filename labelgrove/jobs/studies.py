@@ -118,7 +118,8 @@ def region_holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     patterns = Patterns.of(regional, FEATURES, sample_column="region_name", samples=[*names, None])
     regions = [name for name, counts in zip(names, patterns.totals) if counts.sum() < patterns.totals.sum()]
     if not regions:
-        return local_table(spark, [], "region_name string, model string, n bigint, accuracy double, recall double, f1 double")
+        schema = "region_name string, model string, n bigint, accuracy double, recall double, f1 double"
+        return local_table(spark, [], schema)
 
     train, held_out = patterns.leaving_out(*regions), patterns.only(*regions)
     trees, logistic = run_together(
@@ -136,7 +137,7 @@ def region_holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the features by what a tree and a logistic model each learned, to see whether both point to the same ones."""
+    """Rank the features by what a tree and a logistic model each learned, to see whether the two agree."""
     patterns = Patterns.of(catalog.labelled_specimens(spark, data_dir), FEATURES)
     tree, model = run_together(spark, lambda: grow_trees(patterns), lambda: fit_by_descent(patterns))
     return selection.feature_importance(tree, model, FEATURES)

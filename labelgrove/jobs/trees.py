@@ -69,7 +69,8 @@ def threshold_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def approx_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """A nearly best threshold for each measure, chosen among quantiles; its counts and gain are exact."""
-    tests = _scored_thresholds(stage(snap_to_quantiles(_labelled_sizes(spark, data_dir), SIZE_FEATURES, _THRESHOLD_BINS)))
+    snapped = snap_to_quantiles(_labelled_sizes(spark, data_dir), SIZE_FEATURES, _THRESHOLD_BINS)
+    tests = _scored_thresholds(stage(snapped))
     best = tests.groupBy("feature_index").agg(F.expr("min(struct(-gain, threshold, n_true, n_false, gain)) AS best"))
     return best.select(
         SIZE_FEATURES.name_of().alias("measure"),
@@ -127,7 +128,7 @@ def tree_fit_mixed(spark: SparkSession, data_dir: str, output_dir: str | None =
 def approx_tree_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_depth: int = 6, bins: int = 128
 ) -> DataFrame:
-    """Like ``tree_fit_mixed``, with thresholds taken from quantiles, so that a level shuffles a bounded number of counts."""
+    """Like ``tree_fit_mixed``, with thresholds from quantiles, so that a level shuffles a bounded number of counts."""
     labelled = stage(FUNGI.labelled(catalog.measured_specimens(spark, data_dir)))
     return _keep_tree(_mixed_tree(snap_to_quantiles(labelled, MIXED_FEATURES, bins), max_depth), output_dir)
 
@@ -177,7 +178,8 @@ def tree_fit_multiclass(
 @job
 def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify new sightings with each saved tree, and tell which leaf decided."""
-    routed = predict_with_trees(catalog.distinct_sightings(spark, data_dir), catalog.saved_trees(spark, data_dir), FEATURES)
+    sightings = catalog.distinct_sightings(spark, data_dir)
+    routed = predict_with_trees(sightings, catalog.saved_trees(spark, data_dir), FEATURES)
     class_name = decode_labels("prediction", CLASS_NAMES).alias("class_name")
     return routed.select("model_id", "sighting_id", "leaf_id", "prediction", class_name)
 
@@ -192,7 +194,7 @@ def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def tree_prune(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cut the saved trees back against the labelled specimens; write ``pruned_trees`` in the form of ``saved_trees``."""
+    """Cut the saved trees back against the labelled specimens; write ``pruned_trees``, shaped like ``saved_trees``."""
     pruned = materialize(prune_trees(*_saved_trees_with_specimens(spark, data_dir)))
     Outputs.at(spark, output_dir).write("pruned_trees", tests_from_nodes(pruned))
     return pruned.where("feature IS NULL").selectExpr("model_id", "node_id AS leaf_id", "prediction", "n", "n_errors")

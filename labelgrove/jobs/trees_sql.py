@@ -42,7 +42,8 @@ BEST_SPLIT = best_rule(LABELLED, "site_id")
 
 THRESHOLD_GAINS = f"""
 WITH tests AS (
-    SELECT DISTINCT measure, amount AS threshold, count(*) OVER reached AS n_true, sum(label) OVER reached AS positive_true,
+    SELECT DISTINCT measure, amount AS threshold,
+           count(*) OVER reached AS n_true, sum(label) OVER reached AS positive_true,
            count(*) OVER (PARTITION BY measure) AS n, sum(label) OVER (PARTITION BY measure) AS positive
     FROM {MEASURE_VALUES} JOIN {LABELLED} USING (specimen_id)
     WINDOW reached AS (PARTITION BY measure ORDER BY amount DESC NULLS LAST)),

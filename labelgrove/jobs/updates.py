@@ -51,7 +51,8 @@ class ConfirmedSightings:
 
 
 def _winning_results(results: DataFrame, sightings: DataFrame) -> DataFrame:
-    conclusive = FUNGI.labelled(results).selectExpr("sighting_id", *RESULT_PRECEDENCE, f"{FUNGI.target} AS target", "label")
+    labelled = FUNGI.labelled(results).withColumnRenamed(FUNGI.target, "target")
+    conclusive = labelled.select("sighting_id", *RESULT_PRECEDENCE, "target", "label")
     found = fill_missing(sightings, FEATURES).select("sighting_id", *TRAITS, month_of("received_at").alias("month"))
     return greatest_per_key(conclusive, "sighting_id", RESULT_PRECEDENCE).join(found, "sighting_id")
 
@@ -73,8 +74,9 @@ class CategoryCounts:
         new_files = materialize(lines.select("file_name").distinct().join(self.files.read(), "file_name", "left_anti"))
         new_lines = lookup(lines, new_files, ["file_name"], "left_semi").select(*LINE_KEY, "line_text").distinct()
         rows = accepted_rows(parse_lines(new_lines, FEATURES, FUNGI.target))
-        per_file = category_counts(rows, FEATURES, ["file_name"], n_positive=F.count_if(F.col("target") == FUNGI.positive))
-        merge_sums(self.counts, per_file.drop("file_name").withColumn("n_files", F.lit(1)), ["feature", "category"], version)
+        poisonous = F.count_if(F.col("target") == FUNGI.positive)
+        per_file = category_counts(rows, FEATURES, ["file_name"], n_positive=poisonous, n_files=F.lit(1))
+        merge_sums(self.counts, per_file.drop("file_name"), ["feature", "category"], version)
         self.files.commit(new_files, version)
 
     def read(self) -> DataFrame:
@@ -93,7 +95,9 @@ def merge_lab_results(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 @job
-def merge_category_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def merge_category_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Add the delivered files that are not yet counted to the stored category counts, some files at a time."""
     store = CategoryCounts(Outputs.at(spark, output_dir))
     for lines in _in_batches(SPECIMEN_LINES.read(spark, data_dir), F.hash("file_name"), batches):
@@ -114,13 +118,14 @@ def _in_batches(rows: DataFrame, key: Column, batches: int) -> Iterator[DataFram
 def refit_with_lab_results(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rate: float = 0.1, passes: int = 51
 ) -> DataFrame:
-    """Train the current logistic model further on confirmed sightings; write it, under a new id, as ``logistic_model``."""
+    """Train the current logistic model further on confirmed sightings; write ``logistic_model`` under a new id."""
     saved = catalog.saved_weights(spark, data_dir)
     current = saved.agg(F.max("model_id")).first()[0]
     if current is None:
         raise NoModelError("there is no logistic model to train further")
-    rows = _winning_results(LAB_RESULTS.read(spark, data_dir), catalog.distinct_sightings(spark, data_dir, "received_at"))
-    refitted = continue_descent(Patterns.of(rows, FEATURES), saved.where(f"model_id = {current}"), Schedule(rate, passes))
+    sightings = catalog.distinct_sightings(spark, data_dir, "received_at")
+    patterns = Patterns.of(_winning_results(LAB_RESULTS.read(spark, data_dir), sightings), FEATURES)
+    refitted = continue_descent(patterns, saved.where(F.col("model_id") == current), Schedule(rate, passes))
     successor = refitted.withColumn("model_id", F.col("model_id") + 1)
     stored = Outputs.at(spark, output_dir).write("logistic_model", successor)
     return stored.select("feature", "category", "old_weight", "weight")

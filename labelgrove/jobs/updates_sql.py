@@ -10,6 +10,7 @@ WHERE poisonous IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY sighting_id ORDER BY tested_at DESC NULLS LAST, result_id DESC) = 1"""
 
 DELIVERED_CATEGORY_COUNTS = f"""
-SELECT feature, category, count(*) AS n, count(*) FILTER (target = 'p') AS n_positive, count(DISTINCT file_name) AS n_files
+SELECT feature, category, count(*) AS n, count(*) FILTER (target = 'p') AS n_positive,
+       count(DISTINCT file_name) AS n_files
 FROM {pairs(f"({INGEST_SPECIMEN_FILES})")}
 GROUP BY feature, category"""

@@ -96,7 +96,8 @@ def with_positions(rows: DataFrame, features: Features, vocabulary: DataFrame) -
     found = look_up_categories(rows, features, vocabulary, "position", "positions")
     # Compacting is slow and few rows need it. A vain search is null exactly if the array holds a null.
     has_unseen = F.array_contains("positions", -1).isNull()
-    known = found.withColumn("positions", F.when(has_unseen, F.array_compact("positions")).otherwise(F.col("positions")))
+    compacted = F.when(has_unseen, F.array_compact("positions")).otherwise(F.col("positions"))
+    known = found.withColumn("positions", compacted)
     return known.withColumn("n_unseen", len(features.categorical) - F.size("positions"))
 
 
@@ -107,6 +108,10 @@ def design_entries(rows: DataFrame, features: Features, vocabulary: DataFrame, *
     entries = (
         with_positions(rows, features, vocabulary)
         .selectExpr(*keep, MEASURES, f"posexplode({slots}) AS (slot, hot)")
-        .selectExpr(*keep, f"coalesce(hot + {measures}, slot) AS position", f"IF(hot IS NULL, {MEASURES}[slot], 1) AS x")
+        .selectExpr(
+            *keep,
+            f"coalesce(hot + {measures}, slot) AS position",
+            f"IF(hot IS NULL, {MEASURES}[slot], 1) AS x",
+        )
     )
     return entries.where("x IS DISTINCT FROM 0")

@@ -66,9 +66,15 @@ def threshold_sweep(scored: DataFrame, models: DataFrame) -> DataFrame:
     ladder = Window.partitionBy("model_id").orderBy("threshold_pct")
     above = ladder.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     below = ladder.rowsBetween(Window.unboundedPreceding, -1)
-    cells = {"tp": ("positives", above), "fp": ("negatives", above), "fn": ("positives", below), "tn": ("negatives", below)}
-    counted = steps.withColumns({cell: F.coalesce(F.sum(name).over(frame), F.lit(0)) for cell, (name, frame) in cells.items()})
-    return with_metrics(counted.where("threshold_pct BETWEEN 1 AND 99").drop("negatives", "positives"))
+    counted = steps.select(
+        "model_id",
+        "threshold_pct",
+        F.sum("positives").over(above).alias("tp"),
+        F.sum("negatives").over(above).alias("fp"),
+        F.sum("positives").over(below).alias("fn"),
+        F.sum("negatives").over(below).alias("tn"),
+    )
+    return with_metrics(counted.where("threshold_pct BETWEEN 1 AND 99").fillna(0, list(CELLS)))
 
 
 def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
@@ -86,7 +92,9 @@ def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
 
 def probability_quality(scored: DataFrame, models: DataFrame) -> DataFrame:
     """``n``, ``log_loss``, ``brier`` and the exact ``auc`` per ``model_id``; the area comes from ranks, not pairs."""
-    by_score = scored.groupBy("model_id", "z").agg(F.expr("sum(counts[0]) AS negatives"), F.expr("sum(counts[1]) AS positives"))
+    by_score = scored.groupBy("model_id", "z").agg(
+        F.expr("sum(counts[0]) AS negatives"), F.expr("sum(counts[1]) AS positives")
+    )
     ranked = running_totals(by_score, ["negatives"], order=["z"], by=["model_id"])
     z, negatives, positives = F.col("z"), F.col("negatives"), F.col("positives")
     n = F.coalesce(F.sum(negatives + positives), F.lit(0))
@@ -109,9 +117,8 @@ def threshold_for_recall(scored: DataFrame, recall: Fraction) -> DataFrame:
     Rows at or above the cut count as predicted 1. The ``test_`` columns give the effect on the test split.
     """
     amounts = {"caught": ("validation", 1), "tp": ("test", 1), "fp": ("test", 0)}
-    by_score = scored.groupBy("model_id", "z").agg(
-        *[F.expr(f"sum(IF(split = '{split}', counts[{label}], 0)) AS {name}") for name, (split, label) in amounts.items()]
-    )
+    sums = [f"sum(IF(split = '{split}', counts[{label}], 0)) AS {name}" for name, (split, label) in amounts.items()]
+    by_score = scored.groupBy("model_id", "z").agg(*map(F.expr, sums))
     cuts = running_totals(by_score, list(amounts), order=["-z"], by=["model_id"]).where(
         f"caught > 0 AND running_caught * {recall.denominator} >= total_caught * {recall.numerator}"
     )

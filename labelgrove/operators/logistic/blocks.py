@@ -69,7 +69,10 @@ class Block(NamedTuple):
         return block
 
     def add_gradient(self, into: np.ndarray, weights: np.ndarray, start: int, stop: int, scale: float = 1.0) -> None:
-        """Add ``scale`` times the log-loss gradient of some rows. The matrices are terms by models, sample by sample."""
+        """Add ``scale`` times the log-loss gradient of the rows from ``start`` up to ``stop``.
+
+        Both matrices have one row per term and one column per model, the models of each sample side by side.
+        """
         dense = self.dense[start:stop].astype(np.float64, copy=False)
         width = dense.shape[1]
         rare = slice(*self.rare_rows.searchsorted((start, stop)))

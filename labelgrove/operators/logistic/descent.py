@@ -173,7 +173,7 @@ def _pilot_gradient(design: Design, size: int) -> Gradient:
 
 
 def _full_gradient(blocks: DataFrame) -> Gradient:
-    """The true gradient, by one Spark job. Each task returns one sum; if these are too much to collect, Spark adds them."""
+    """The true gradient, by one Spark job. Each task returns one sum; Spark adds them if they are too big to fetch."""
     spark = blocks.sparkSession
     tasks, most_bytes = 2 * spark.sparkContext.defaultParallelism, BROADCAST_BYTES.of(spark)
     stored, schema = blocks.select("block").coalesce(tasks), StructType.fromDDL("sums array<double>")

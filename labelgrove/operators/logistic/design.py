@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from labelgrove.errors import InputError
 from labelgrove.features import MEASURES, Features
+from labelgrove.functions.sql import constant_array
 from labelgrove.operators.encoding import learn_vocabulary, look_up_categories
 from labelgrove.operators.logistic.blocks import Block, matrix
 from labelgrove.operators.patterns import Patterns
@@ -53,11 +54,13 @@ class Design:
         terms = materialize(local_table(rows.sparkSession, leading, vocabulary.schema).union(vocabulary))
         width = terms.count()
         if frozen is None:
-            terms = terms.withColumn("start", F.lit(0.0))
+            terms, trained = terms.withColumn("start", F.lit(0.0)), range(len(plain))
         else:
             terms = materialize(terms.join(frozen.selectExpr(*TERM, "weight AS start"), list(TERM)))
+            trained = [term.position for term in terms.where(F.col("position") < len(plain)).collect()]
 
-        positions = F.expr(f"concat(sequence(0L, {len(plain) - 1}L), positions)")
+        first_positions = constant_array((place if place in trained else None for place in range(len(plain))), "bigint")
+        positions = F.concat(first_positions, "positions")
         found = look_up_categories(rows, features, terms, "position", "positions")
         return cls(terms, found.withColumn("positions", positions), width)
 
@@ -89,7 +92,9 @@ def require_finite_measures(packed: DataFrame, features: Features) -> None:
         raise InputError("a logistic model needs a finite value for every measure; set the other rows aside")
 
 
-def block_changes(blocks: DataFrame, weights: DataFrame, change: Callable[[Block, np.ndarray], np.ndarray]) -> DataFrame:
+def block_changes(
+    blocks: DataFrame, weights: DataFrame, change: Callable[[Block, np.ndarray], np.ndarray]
+) -> DataFrame:
     """Hand each block just its own terms' rows of ``weights`` (``position``, ``weights``), by a join.
 
     Returns the ``change`` that each block asks for at each of its positions, and the block's ``n_rows``. Nothing

@@ -45,7 +45,8 @@ def strongest_reasons(rows: DataFrame, model: DataFrame, features: Features, top
     """Each row once for each of its ``top`` highest category weights in one model: ``rank``, ``name``, ``weight``."""
     # A category without a weight sorts last, and is dropped afterwards.
     reasons = ", ".join(
-        f"struct(coalesce(-get(_own, {index}), double('inf')), concat({text_sql(name + '_')}, get({CATEGORIES}, {index})))"
+        f"struct(coalesce(-get(_own, {index}), double('inf')),"
+        f" concat({text_sql(name + '_')}, get({CATEGORIES}, {index})))"
         for index, name in enumerate(features.categorical)
     )
     return (
@@ -59,7 +60,7 @@ def strongest_reasons(rows: DataFrame, model: DataFrame, features: Features, top
 
 
 def mean_gradient(patterns: Patterns, weights: DataFrame) -> DataFrame:
-    """Add to the intercept and each category weight ``n``, the rows it applies to, and its mean log-loss ``gradient``."""
+    """Add to each intercept and category weight ``n``, the rows it applies to, and its mean log-loss ``gradient``."""
     features = patterns.features
     scored = predict_with_weights(patterns.per_model().drop("model_id"), weights, features)
     names = array_sql((INTERCEPT, *features.categorical), "string")

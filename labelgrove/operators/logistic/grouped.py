@@ -65,10 +65,12 @@ def _fit_in_tasks(rows: DataFrame, features: Features, schedule: Schedule) -> Da
 
 def _fit_together(rows: DataFrame, large: DataFrame, features: Features, schedule: Schedule) -> DataFrame:
     groups = materialize(numbered(large, "number", order=["key"]))
+    # Ranges spread a group over many tasks, yet keep the groups in a block few, and so its matrix dense.
     patterns = stage(
         lookup(rows, groups, ["key"], "inner")
         .groupBy(*groups.columns, CATEGORIES, MEASURES)
         .agg(F.expr("array(count(*) / n_group) AS shares"), F.expr("array(sum(label) / n_group) AS positive_shares"))
+        .repartitionByRange("number", F.xxhash64(CATEGORIES, MEASURES))
         .sortWithinPartitions("number")
     )
     common = Design.of(patterns, features)

@@ -24,7 +24,7 @@ def predict_with_weights(rows: DataFrame, weights: DataFrame, features: Features
     most = DISTINCT_KEYS.of(rows.sparkSession) * len(plain)
     listed = collect_at_most(weights.where(F.col("feature").isin(*plain)), most, "intercepts and weights of measures")
     plain_weights = {(row.model_id, row.feature): row.weight for row in listed}
-    model_ids = sorted(row.model_id for row in listed if row.feature == INTERCEPT)
+    model_ids = sorted(model_id for model_id, feature in plain_weights if feature == INTERCEPT)
     if not model_ids:
         raise NoModelError("there is no logistic model to predict with")
 

@@ -30,7 +30,8 @@ def fit_to_convergence(
     design = Design.of_patterns(patterns)
     spark = design.rows.sparkSession
     if 8 * design.width > BROADCAST_BYTES.of(spark):
-        raise TooLargeError(f"{design.width} weights exceed {BROADCAST_BYTES.setting}; use fit_by_sgd or fit_by_descent")
+        advice = f"raise {BROADCAST_BYTES.setting}, or use fit_by_sgd or fit_by_descent"
+        raise TooLargeError(f"{design.width} weights are too many to broadcast; {advice}")
 
     negatives, positives = patterns.totals[0]
     weights = np.zeros(design.width)
@@ -50,9 +51,10 @@ def fit_to_convergence(
         weights[0] = _CERTAIN if positives else -_CERTAIN
 
     fitted = spark.createDataFrame(pa.table({"position": np.arange(design.width), "weight": weights}))
-    uses = design.rows.selectExpr("explode_outer(positions) AS position", "sample_counts[0][0] + sample_counts[0][1] AS n")
-    support = uses.groupBy("position").agg(F.sum("n").alias("n"))
-    return design.terms.join(fitted, "position").join(support, "position").selectExpr("0L AS model_id", *TERM, "n", "weight")
+    uses = design.rows.selectExpr("explode_outer(positions) AS position", "sample_counts[0] AS counts")
+    support = uses.groupBy("position").agg(F.expr("sum(counts[0] + counts[1]) AS n"))
+    complete = design.terms.join(fitted, "position").join(support, "position")
+    return complete.selectExpr("0L AS model_id", *TERM, "n", "weight")
 
 
 def _weighted_vectors(design: Design, patterns: Patterns, penalty: float) -> DataFrame:
@@ -80,4 +82,5 @@ def _sparse_vector(size: int, indices_sql: str, values_sql: str) -> Column:
     # Spark has no expression that builds a sparse vector, but it does parse one from JSON.
     fields = f"named_struct('type', 0, 'size', {size}, 'indices', {indices_sql}, 'values', {values_sql})"
     text = F.expr(f"to_json(named_struct('features', {fields}))")
-    return F.from_json(text, StructType().add("features", VectorUDT()), {"mode": "FAILFAST"})["features"].alias("features")
+    parsed = F.from_json(text, StructType().add("features", VectorUDT()), {"mode": "FAILFAST"})
+    return parsed["features"].alias("features")

@@ -44,7 +44,8 @@ def fit_by_sgd(
     shuffled = design.rows.select(*ROW_COLUMNS, "turn").repartition("turn").sortWithinPartitions("turn")
 
     uniform = f"pmod(xxhash64({seed}, feature, category), {2**32}) / {2**32}"
-    terms = design.terms.withColumn("start", F.expr(f"IF(feature = '{INTERCEPT}', 0, {uniform} / sqrt({design.width}))"))
+    random_start = F.expr(f"IF(feature = '{INTERCEPT}', 0, {uniform} / sqrt({design.width}))")
+    terms = design.terms.withColumn("start", random_start)
     if start is not None:
         terms = terms.join(start, list(TERM), "left").withColumn("start", F.coalesce("weight", "start"))
     weights = terms.selectExpr("position", "array(start) AS weights")
@@ -67,4 +68,5 @@ def _mix(blocks: DataFrame, weights: DataFrame, rate: float, passes: int, batch_
 
     mean_change = F.expr("sum(change[0] * n_rows) / sum(n_rows) AS change")
     changes = block_changes(blocks, weights, train_alone).groupBy("position").agg(mean_change)
-    return materialize(weights.join(changes, "position").selectExpr("position", "array(weights[0] + change) AS weights"))
+    mixed = weights.join(changes, "position").selectExpr("position", "array(weights[0] + change) AS weights")
+    return materialize(mixed)

@@ -66,7 +66,8 @@ def estimate_percentiles(
         .groupBy("feature_index", *by)
         .agg(F.count("*").alias("n"), F.percentile_approx("value", shares, accuracy).alias("estimates"))
         .select("*", F.posexplode("estimates").alias("place", "estimate"))
-        .select(features.name_of().alias("measure"), *by, F.lit(list(percents))[F.col("place")].alias("pct"), "n", "estimate")
+        .withColumns({"measure": features.name_of(), "pct": F.lit(list(percents))[F.col("place")]})
+        .select("measure", *by, "pct", "n", "estimate")
     )
 
 

@@ -80,7 +80,8 @@ class Patterns:
         """For each named sample, a sample of the same name that holds all the other rows."""
         places = [self.samples.index(sample) for sample in samples]
         overall = [
-            f"aggregate(sample_counts, 0L, (total, counts) -> total + counts[{index}])" for index in range(len(self.classes))
+            f"aggregate(sample_counts, 0L, (total, counts) -> total + counts[{index}])"
+            for index in range(len(self.classes))
         ]
         summed = replace(self, table=with_fenced_column(self.table, "overall", f"array({', '.join(overall)})"))
         others = [f"zip_with(overall, sample_counts[{place}], (whole, own) -> whole - own)" for place in places]
@@ -145,8 +146,8 @@ def estimate_distinct_patterns(rows: DataFrame, features: Features, by: Sequence
         features.pack(rows)
         .select(*by, F.xxhash64(CATEGORIES).alias("_hash"))
         .groupBy(*by)
-        .agg(F.count("*").alias("n"), F.hll_sketch_estimate(F.hll_sketch_agg("_hash", _SKETCH_BITS)).alias("n_patterns"))
-        .withColumn("n_patterns", F.expr("greatest(1, least(n, n_patterns))"))
+        .agg(F.count("*").alias("n"), F.hll_sketch_agg("_hash", _SKETCH_BITS).alias("sketch"))
+        .selectExpr(*by, "n", "greatest(1, least(n, hll_sketch_estimate(sketch))) AS n_patterns")
     )
 
 

@@ -67,7 +67,7 @@ def class_distribution(rows: DataFrame, target: str) -> DataFrame:
 
 
 def label_impurity(rows: DataFrame, target: str, by: Sequence[str] = ()) -> DataFrame:
-    """``n``, ``n_classes``, ``entropy`` and ``gini`` per group. Sums over classes suffice, so there may be any number."""
+    """``n``, ``n_classes``, ``entropy`` and ``gini`` per group, from plain sums over any number of classes."""
     classes = rows.where(column(target).isNotNull()).groupBy(*by, column(target)).agg(F.count("*").alias("_rows"))
     entropy = "log2(sum(_rows)) - sum(_rows * log2(_rows)) / sum(_rows)"
     gini = "1 - sum(pow(_rows, 2)) / pow(sum(_rows), 2)"

@@ -45,9 +45,12 @@ def try_trees(train: Patterns, held_out: Patterns, criteria: Mapping[str, Impuri
     """Grow a full tree per criterion. The scores also have ``criterion``, ``n_leaves`` and ``depth``."""
     nodes = grow_trees(train, list(criteria.values()))
     scored = predict_with_trees(held_out.per_model(len(criteria)), nodes, train.features)
-    shapes = nodes.groupBy("model_id").agg(F.expr("count_if(feature IS NULL) AS n_leaves"), F.expr("max(depth) AS depth"))
+    shapes = nodes.groupBy("model_id").agg(
+        F.count_if(F.isnull("feature")).alias("n_leaves"), F.max("depth").alias("depth")
+    )
     scores = _scores(scored, len(train.samples), len(criteria)).join(shapes, "model_id")
-    return Trial(nodes, materialize(_with_settings(scores, [{"criterion": name} for name in criteria], "criterion string")))
+    settings = [{"criterion": name} for name in criteria]
+    return Trial(nodes, materialize(_with_settings(scores, settings, "criterion string")))
 
 
 def try_schedules(train: Patterns, held_out: Patterns, schedules: Sequence[Schedule] = SCHEDULE_GRID) -> Trial:
@@ -83,8 +86,8 @@ def feature_importance(tree: DataFrame, model: DataFrame, features: Features) ->
     table = listed.join(gain_by_feature(tree), "feature", "left").join(largest, "feature", "left").fillna(0)
     # The windows see one row per feature.
     tree_rank, logistic_rank = (
-        F.row_number().over(Window.orderBy(F.round(name, 9).desc(), "feature_index")) for name in ("tree_gain", "max_weight")
-    )
-    return table.select(
-        "feature", "n_tests", "tree_gain", tree_rank.alias("tree_rank"), "max_weight", logistic_rank.alias("logistic_rank")
+        F.row_number().over(Window.orderBy(F.round(name, 9).desc(), "feature_index"))
+        for name in ("tree_gain", "max_weight")
     )
+    ranked = table.withColumns({"tree_rank": tree_rank, "logistic_rank": logistic_rank})
+    return ranked.select("feature", "n_tests", "tree_gain", "tree_rank", "max_weight", "logistic_rank")

@@ -42,7 +42,8 @@ def apportion(sizes: Mapping[object, int], share: Fraction) -> dict:
     wanted = math.ceil(total * share)
     exact = {label: Fraction(wanted * size, total or 1) for label, size in sizes.items()}
     quotas = {label: math.floor(value) for label, value in exact.items()}
-    for label in sorted(sizes, key=lambda label: (quotas[label] - exact[label], label))[: wanted - sum(quotas.values())]:
+    by_remainder = sorted(sizes, key=lambda label: (quotas[label] - exact[label], label))
+    for label in by_remainder[: wanted - sum(quotas.values())]:
         quotas[label] += 1
     return quotas
 

@@ -48,7 +48,7 @@ def value_buckets(rows: DataFrame, features: Features) -> Column:
 def threshold_tests(
     rows: DataFrame, features: Features, bucket: Column, by: Sequence[str] = (), classes: int = 2
 ) -> DataFrame:
-    """One test per group and distinct finite value of each measure in it; ``equal_counts`` are the rows of that value."""
+    """One test per group and distinct finite value of each measure; ``equal_counts`` are the rows of that value."""
     amounts = [f"class_{index}" for index in range(classes)]
     values = (
         features.measure_pairs(rows, *by, "counts")
@@ -83,7 +83,8 @@ def split_gain(impurity: Impurity, classes: int = 2) -> Column:
     """For tests ``with_sizes``: the group's impurity minus that of each non-empty side times its share of the rows."""
 
     def mass(count: str, size: str) -> Column:
-        side = ClassCounts([F.expr(f"double({count.format(index)})") for index in range(classes)], F.expr(f"double({size})"))
+        counts = [F.expr(f"double({count.format(index)})") for index in range(classes)]
+        side = ClassCounts(counts, F.expr(f"double({size})"))
         return F.when(side.total > 0, side.total * impurity(side)).otherwise(0.0)
 
     # Adding the two sides first gives a test and its mirror image the very same gain.

@@ -22,7 +22,7 @@ from labelgrove.operators.patterns import Patterns
 from labelgrove.operators.tree import gains
 from labelgrove.operators.tree.nodes import NODE, ROOT, TEST, branch_sql
 from labelgrove.plans.joins import lookup
-from labelgrove.plans.limits import collect_if_small, distinct_keys
+from labelgrove.plans.limits import collect_if_small, distinct_keys, fits_broadcast
 from labelgrove.plans.lineage import local_table, materialize, stage
 
 # The rows that are still open are rewritten at least this often. That bounds the plan and sheds finished rows.
@@ -51,6 +51,7 @@ class _Level:
 
     collected: list[dict] | None
     table: DataFrame | None = None
+    needs_shuffle: bool = False
 
     @classmethod
     def of_roots(cls, root_counts: list[list[int]]) -> _Level:
@@ -72,7 +73,8 @@ class _Level:
         )
         collected = collect_if_small(children) if self.table is None else None
         if collected is None:
-            return _Level(None, stage(children.withColumn("cell", F.monotonically_increasing_id())))
+            table = stage(children.withColumn("cell", F.monotonically_increasing_id()))
+            return _Level(None, table, needs_shuffle=not fits_broadcast(table.where("is_open")))
         cells = {}
         return _Level([row.asDict() | {"cell": cells.setdefault(row[: len(_ROUTE)], len(cells))} for row in collected])
 
@@ -84,7 +86,8 @@ class _Level:
     def join(self, rows: DataFrame, key: str, *names: str) -> DataFrame:
         """Pair each row with the distinct values that the open nodes with its ``key`` have in the named columns."""
         if self.table is not None:
-            return lookup(rows, self.table.where("is_open").select(key, *names), [key], "inner")
+            open_nodes = self.table.where("is_open").select(key, *names)
+            return lookup(rows, open_nodes, [key], "inner", known_small=not self.needs_shuffle)
         matches = [[] for _ in range(max(node[key] for node in self.collected) + 1)]
         for node in self.collected:
             values = {name: node[name] for name in names}
@@ -99,18 +102,25 @@ def _schema(names: Iterable[str]) -> str:
 
 
 def fit_tree(
-    rows: DataFrame, features: Features, label: str = "label", impurity: Impurity = entropy, max_depth: int | None = None
+    rows: DataFrame,
+    features: Features,
+    label: str = "label",
+    impurity: Impurity = entropy,
+    max_depth: int | None = None,
 ) -> DataFrame:
     """Grow one tree on the rows that have a label, of which there may be any number of classes."""
     labelled = rows.where(column(label).isNotNull())
     return grow_trees(Patterns.of(labelled, features, label, distinct_keys(labelled, label)), [impurity], max_depth)
 
 
-def grow_trees(patterns: Patterns, criteria: Sequence[Impurity] = (entropy,), max_depth: int | None = None) -> DataFrame:
+def grow_trees(
+    patterns: Patterns, criteria: Sequence[Impurity] = (entropy,), max_depth: int | None = None
+) -> DataFrame:
     """Grow one tree per sample and criterion, and return their node table.
 
     A node is a leaf if it holds one class, lies at ``max_depth``, or has no test with a positive gain. Nodes also
-    have ``depth``, ``gain``, ``n`` and the ``counts`` of the ``classes``. They predict the commonest, the first on a tie.
+    have ``depth``, ``gain``, ``n`` and the ``counts`` of the ``classes``. They predict the commonest class, the first
+    on a tie.
     """
     patterns.require_rows()
     features, classes = patterns.features, len(patterns.classes)
@@ -127,7 +137,7 @@ def grow_trees(patterns: Patterns, criteria: Sequence[Impurity] = (entropy,), ma
             return materialize(_node_table(levels, patterns))
         if depth:
             rows = _move_down(rows, level, features)
-            if level.table is not None or depth % _LEVELS_PER_REWRITE == 0:
+            if level.needs_shuffle or depth % _LEVELS_PER_REWRITE == 0:
                 rows = stage(rows)
 
         tests = gains.category_tests(rows, features, ["cell"], width).selectExpr("*", "true_counts AS equal_counts")
@@ -161,8 +171,10 @@ def _move_down(rows: DataFrame, level: _Level, features: Features) -> DataFrame:
 def _node_table(levels: list[_Level], patterns: Patterns) -> DataFrame:
     collected = [[node.get(name) for name in _LEVEL_COLUMNS] for level in levels for node in level.collected or []]
     stored = [level.table for level in levels if level.table is not None]
-    nodes = reduce(DataFrame.unionByName, stored, local_table(patterns.table.sparkSession, collected, _schema(_LEVEL_COLUMNS)))
-    tests = nodes.where("side = 0").selectExpr("model_id", "left(node_id, length(node_id) - 1) AS node_id", *TEST, "gain")
+    top = local_table(patterns.table.sparkSession, collected, _schema(_LEVEL_COLUMNS))
+    nodes = reduce(DataFrame.unionByName, stored, top)
+    parent = "left(node_id, length(node_id) - 1) AS node_id"
+    tests = nodes.where("side = 0").selectExpr("model_id", parent, *TEST, "gain")
     classes = constant_array(patterns.classes, patterns.class_type)
     return nodes.select(*NODE, "counts").join(tests, list(NODE), "left").select(
         *NODE,

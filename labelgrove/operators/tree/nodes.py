@@ -45,8 +45,8 @@ def tests_from_nodes(nodes: DataFrame) -> DataFrame:
     """The reverse of ``nodes_from_tests``."""
     branches = (
         nodes.where(F.col("node_id") != ROOT)
-        .selectExpr("model_id", "left(node_id, length(node_id) - 1) AS node_id", "right(node_id, 1) AS side", "prediction")
-        .groupBy(*NODE)
+        .withColumn("side", F.expr("right(node_id, 1)"))
+        .groupBy("model_id", F.expr("left(node_id, length(node_id) - 1) AS node_id"))
         .agg(
             F.expr("max(IF(side = '0', prediction, NULL)) AS class_if_true"),
             F.expr("max(IF(side = '1', prediction, NULL)) AS class_if_false"),

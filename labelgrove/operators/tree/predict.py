@@ -47,7 +47,9 @@ def predict_with_trees(rows: DataFrame, nodes: DataFrame, features: Features) ->
     return _route_by_case(rows, collected, model_ids, features, dict(nodes.dtypes)["_prediction"])
 
 
-def _route_by_case(rows: DataFrame, nodes: list[Row], model_ids: list[int], features: Features, class_type: str) -> DataFrame:
+def _route_by_case(
+    rows: DataFrame, nodes: list[Row], model_ids: list[int], features: Features, class_type: str
+) -> DataFrame:
     leaves = [node for node in nodes if not node._is_test]
     cases = _case_expressions(nodes, leaves, model_ids)
     if "model_id" in rows.columns:

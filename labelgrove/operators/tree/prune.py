@@ -53,5 +53,6 @@ def prune_trees(nodes: DataFrame, routed: DataFrame, band_height: int = BAND_HEI
         handed_up = settled.where(depth == top).withColumn("is_test", F.lit(False))
 
     marked = nodes.join(kept_tests.select(*NODE, "is_test"), list(NODE), "left")
-    cut = marked.withColumns({name: F.when(F.col("is_test"), F.col(name)) for name in ("feature", "category", "threshold")})
+    test_columns = ("feature", "category", "threshold")
+    cut = marked.withColumns({name: F.when(F.col("is_test"), F.col(name)) for name in test_columns})
     return with_paths(materialize(cut.drop("is_test"))).drop("path")

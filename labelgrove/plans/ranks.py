@@ -28,9 +28,10 @@ def running_totals(
         rows = materialize(ranges.selectExpr("*", "spark_partition_id() AS _bucket"))
         if rows.rdd.getNumPartitions() == 1:
             # Spark has measured the rows and found them too few to divide, so there is nothing to carry.
+            so_far = f"{group} ORDER BY {', '.join(order)} {_SO_FAR}"
             return rows.coalesce(1).selectExpr(
                 "* EXCEPT (_bucket)",
-                *[f"sum({name}) OVER ({group} ORDER BY {', '.join(order)} {_SO_FAR}) AS running_{name}" for name in amounts],
+                *[f"sum({name}) OVER ({so_far}) AS running_{name}" for name in amounts],
                 *[f"sum({name}) OVER ({group}) AS total_{name}" for name in amounts],
             )
     else:

@@ -30,7 +30,8 @@ class Outputs:
 
     def write(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as read back, so that later steps use the stored copy."""
-        table.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
+        writer = table.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
         return self.spark.read.schema(table.schema).parquet(self.path(name))
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:

@@ -62,7 +62,9 @@ class AppendTable(_Versions):
 class SnapshotTable(_Versions):
     """A table whose every version replaces it, or, given a whole number ``partition`` per row, just some partitions."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: Column | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, partition: Column | None = None
+    ) -> None:
         super().__init__(spark, path, schema)
         self.partition = partition
         self._written_here: set[int] = set()

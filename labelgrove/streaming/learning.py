@@ -24,7 +24,8 @@ def track_best_rules(
 ) -> RunningStream:
     """Keep the table ``rules`` at each group's best single test. The state is the class counts of every candidate."""
     tests = category_tests(with_label_counts(labelled), features, [group])
-    schema = f"{group} {dict(labelled.dtypes)[group]}, n bigint, feature string, category string, n_true bigint, gain double"
+    key = f"{group} {dict(labelled.dtypes)[group]}"
+    schema = f"{key}, n bigint, feature string, category string, n_true bigint, gain double"
     rules = SnapshotTable(outputs.spark, outputs.path("rules"), schema)
 
     def store(all_tests: DataFrame, batch_id: int) -> None:

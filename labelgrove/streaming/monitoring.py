@@ -61,7 +61,8 @@ def track_confusion(
     kinds = local_table(spark, [(kind,) for kind in KINDS], "model string")
 
     def cells(rows: DataFrame) -> DataFrame:
-        return confusion_matrix(confusion_counts(one_row_per_kind(with_label_counts(rows)), ["model"], kinds), ["model"])
+        judged = one_row_per_kind(with_label_counts(rows))
+        return confusion_matrix(confusion_counts(judged, ["model"], kinds), ["model"])
 
     def store(changed: DataFrame, batch_id: int) -> None:
         with cached(changed):

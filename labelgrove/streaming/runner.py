@@ -22,7 +22,9 @@ class RunningStream:
         return self.result()
 
 
-def start(writer: DataStreamWriter, outputs: Outputs, interval: str | None, result: Callable[[], DataFrame]) -> RunningStream:
+def start(
+    writer: DataStreamWriter, outputs: Outputs, interval: str | None, result: Callable[[], DataFrame]
+) -> RunningStream:
     """Run a batch every ``interval``, such as ``'1 minute'``, or, without one, catch up with the input and stop."""
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return RunningStream(writer.option("checkpointLocation", outputs.path("stream_state")).start(), result)

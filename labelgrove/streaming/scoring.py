@@ -23,7 +23,8 @@ def classify_rows(
     interval: str | None = None,
 ) -> RunningStream:
     """Append both models' predictions to the table ``predictions``, once per id."""
-    scored = predict_with_both(feed.dropDuplicates([id_column]), tree, model, features).select(id_column, *PREDICTION_COLUMNS)
+    first_arrivals = feed.dropDuplicates([id_column])
+    scored = predict_with_both(first_arrivals, tree, model, features).select(id_column, *PREDICTION_COLUMNS)
     path = outputs.path("predictions")
     writer = scored.writeStream.format("parquet").option("path", path)
     return start(writer, outputs, interval, lambda: outputs.spark.read.schema(scored.schema).parquet(path))

@@ -72,7 +72,11 @@ class Study:
         """Run every stage and return the summary, which is written last."""
         self.patterns.only("train").require_rows()
         run_together(
-            self.outputs.spark, lambda: self.tree_listing, lambda: self.ranked_weights, lambda: self.profile, self._account
+            self.outputs.spark,
+            lambda: self.tree_listing,
+            lambda: self.ranked_weights,
+            lambda: self.profile,
+            self._account,
         )
         return self.summary
 
@@ -106,7 +110,8 @@ class Study:
 
     @cached_property
     def tree(self) -> Tuned:
-        return self._keep("tree", try_trees(self.patterns.only("train"), self.patterns.only("validation"), self.criteria))
+        trial = try_trees(self.patterns.only("train"), self.patterns.only("validation"), self.criteria)
+        return self._keep("tree", trial)
 
     @cached_property
     def logistic(self) -> Tuned:

@@ -1,7 +1,11 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 
 from labelgrove import build_session
@@ -14,8 +18,8 @@ from tests import odd_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "2",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -56,6 +60,34 @@ def tiny(table):
     return table(rows, "row_id bigint, color string, size string, label int")
 
 
+class Run(NamedTuple):
+    result: pa.Table
+    data_dir: str
+    output_dir: Path
+
+
+@pytest.fixture(scope="module")
+def started_jobs(request, spark, tmp_path_factory):
+    """The jobs that a module's tests are marked with. Small jobs mostly plan, so several run at once."""
+
+    def run_job(job, data_dir, output_dir):
+        options = {"output_dir": str(output_dir)} if "output_dir" in inspect.signature(job).parameters else {}
+        return Run(job(spark, data_dir, **options).toArrow(), data_dir, output_dir)
+
+    def start(job, tables="data_dir"):
+        return pool.submit(run_job, job, request.getfixturevalue(tables), tmp_path_factory.mktemp("job") / "output")
+
+    with ThreadPoolExecutor(4) as pool:
+        own_tests = [test for test in request.session.items if test.module is request.module]
+        yield {test.nodeid: start(*marker.args) for test in own_tests for marker in test.iter_markers("job")}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(request, started_jobs):
+    return started_jobs[request.node.nodeid].result()
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings until the test ends."""
@@ -84,6 +116,7 @@ def as_if_huge(configure):
             limits.INLINE_ROWS: 2,
             limits.GROUP_ROWS: 2,
             limits.LOOKAHEAD_ROWS: 0,
+            "spark.sql.shuffle.partitions": 4,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }

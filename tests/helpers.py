@@ -49,9 +49,10 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-10) -> None:
         assert len(found) == len(wanted) and all(map(same, found, wanted)), f"{found} is not {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
     """Equal column names, types and rows."""
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(data_dir, sql)
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(actual, expected)
 

@@ -19,7 +19,8 @@ _TRAIT_TYPES = dict.fromkeys(TRAITS, "string")
 SCHEMAS = {
     "specimens": {"specimen_id": "int64", "site_id": "int64", **_TRAIT_TYPES, "poisonous": "string"},
     "measurements": {"specimen_id": "int64", **dict.fromkeys(SIZES, "float64"), "gill_count": "int32"},
-    "sightings": {"sighting_id": "int64", "site_id": "int64", "observed_at": _TIME, "received_at": _TIME, **_TRAIT_TYPES},
+    "sightings": {"sighting_id": "int64", "site_id": "int64", "observed_at": _TIME, "received_at": _TIME}
+    | _TRAIT_TYPES,
     "lab_results": {"result_id": "int64", "sighting_id": "int64", "tested_at": _TIME, "received_at": _TIME}
     | {"poisonous": "string"},
     "specimen_lines": {"file_name": "string", "line_no": "int64", "line_text": "string"},
@@ -38,7 +39,7 @@ def make_tables(seed: int = 7) -> dict[str, list[tuple]]:
     new_year = datetime(2025, 1, 1)
 
     def traits() -> list:
-        return [draw.choice(ODD_TEXTS + ["long " * 700]) if draw.random() < 0.04 else draw.choice("aaabm") for _ in TRAITS]
+        return [draw.choice([*ODD_TEXTS, "long " * 700] if draw.random() < 0.04 else "aaabm") for _ in TRAITS]
 
     def site() -> int | None:
         return draw.choice([1, 1, 1, 2, 3, 4, 99, None])
@@ -62,17 +63,20 @@ def make_tables(seed: int = 7) -> dict[str, list[tuple]]:
         return draw.choice(ODD_NUMBERS) if draw.random() < 0.15 else float(draw.randrange(50, 70))
 
     measured = [row[0] for row in specimens[:120]] + [77]
-    measurements = [(key, number(), number(), number(), number(), draw.choice([None, 0, 3, 4, 5, 6])) for key in measured]
+    gill_counts = [None, 0, 3, 4, 5, 6]
+    measurements = [(key, number(), number(), number(), number(), draw.choice(gill_counts)) for key in measured]
 
     def sighting(key: int) -> tuple:
         observed = new_year + timedelta(hours=12 * draw.randrange(150))
-        delay = draw.choice([timedelta(hours=-1), timedelta(days=1), timedelta(days=1, microseconds=1), timedelta(days=40)])
+        day = timedelta(days=1)
+        delay = draw.choice([timedelta(hours=-1), day, day + timedelta(microseconds=1), 40 * day])
         return key, site(), None if key % 9 == 4 else observed, observed + delay, *traits()
 
     def result(key: int) -> tuple:
         tested = draw.choice([None, new_year, new_year, new_year + timedelta(days=draw.randrange(9))])
         about = draw.choice([None, 500, 7, 7, *draw.sample(range(60), 4)])
-        return key, about, tested, new_year + timedelta(days=draw.randrange(90)), draw.choice(["p", "p", "e", "P", None])
+        received = new_year + timedelta(days=draw.randrange(90))
+        return key, about, tested, received, draw.choice(["p", "p", "e", "P", None])
 
     def line() -> str | None:
         fields = ",".join(value or "" for value in traits())
@@ -80,7 +84,8 @@ def make_tables(seed: int = 7) -> dict[str, list[tuple]]:
         return draw.choice(good + [None, "", "\r", " ", fields, "﻿" + good[0], good[0].replace(",", ";")])
 
     chain = [(9, "r" + "1" * depth, TRAITS[depth % 22], ODD_TEXTS[1 + depth % 14], 1, 0) for depth in range(70)]
-    bush = [(9, key, TRAITS[len(key)], "a", draw.randrange(2), draw.randrange(2)) for key in ("r0", "r00", "r01", "r010")]
+    branching = ("r0", "r00", "r01", "r010")
+    bush = [(9, key, TRAITS[len(key)], "a", draw.randrange(2), draw.randrange(2)) for key in branching]
     # Tree 2 tests a column that is no feature, and has tests that are cut off from its root.
     stray = [(2, "r", "odor", "a", 1, 0), (2, "r1", "poisonous", "p", 0, 1), (2, "r000", "odor", "b", 0, 0)]
     stray += [(2, key, "odor", "a", 0, 1) for key in ("r00", "r01", "x", "r2")] + [(3, "r", "stalk_root", "m", 0, 1)]

@@ -16,6 +16,8 @@ from tests.helpers import as_tuples, assert_same_rows, run_sql, sql_frame
 GRID = [(0.01, 51), (0.01, 101), (0.1, 51), (0.1, 101), (0.5, 51), (0.5, 101)]
 CRITERIA = ["entropy", "gini"]
 
+runs = pytest.mark.job.with_args
+
 
 @pytest.fixture(scope="module")
 def rows(data_dir):
@@ -26,7 +28,8 @@ def rows(data_dir):
 
 @pytest.fixture(scope="module")
 def all_measured(data_dir):
-    joined = sql_frame(data_dir, f"FROM {catalog_sql.ALL_SPECIMENS} JOIN {catalog_sql.MEASUREMENTS} USING (specimen_id)")
+    sql = f"FROM {catalog_sql.ALL_SPECIMENS} JOIN {catalog_sql.MEASUREMENTS} USING (specimen_id)"
+    joined = sql_frame(data_dir, sql)
     return joined.assign(label=(joined.poisonous == "p").astype(int))
 
 
@@ -77,58 +80,65 @@ def judge_model(rows, model):
 
 def node_rows(tree, *tests):
     return [
-        (node_id, len(node_id) - 1, *(node[name] for name in tests), sum(node["counts"]), node["counts"][1], node["prediction"])
+        (node_id, len(node_id) - 1, *map(node.get, tests), sum(node["counts"]), node["counts"][1], node["prediction"])
         for node_id, node in tree.items()
     ]
 
 
 def ranked(model, key, top=None):
-    named = [(f"{feature}_{category}", weight) for (feature, category), weight in model.items() if feature != "intercept"]
+    named = [("_".join(term), weight) for term, weight in model.items() if term[0] != "intercept"]
     named.sort(key=lambda item: (key(round(item[1], 12)), item[0]))
     return [(rank, name, weight) for rank, (name, weight) in enumerate(named[:top], start=1)]
 
 
 def weights_of(table):
-    return {(row.feature, row.category): row.weight for row in table.collect()}
+    return {(row["feature"], row["category"]): row["weight"] for row in table.to_pylist()}
 
 
-def test_tree_fit(spark, data_dir, full_tree):
-    assert_same_rows(trees.tree_fit(spark, data_dir), node_rows(full_tree, "feature", "category"))
+@runs(trees.tree_fit)
+def test_tree_fit(run, full_tree):
+    assert_same_rows(run.result, node_rows(full_tree, "feature", "category"))
 
 
-def test_tree_fit_custom_score(spark, data_dir, rows):
+@runs(trees.tree_fit_custom_score)
+def test_tree_fit_custom_score(run, rows):
     expected = node_rows(direct.grow(rows, TRAITS, criterion="root"), "feature", "category")
-    assert_same_rows(trees.tree_fit_custom_score(spark, data_dir), expected)
+    assert_same_rows(run.result, expected)
 
 
-def test_tree_fit_first_label(spark, data_dir, rows, full_tree):
+@runs(trees.tree_fit_first_label)
+def test_tree_fit_first_label(run, rows, full_tree):
     firsts = rows.sort_values("specimen_id").groupby(direct.leaves_reached(rows, full_tree)).label.first()
     tree = {key: node | {"prediction": firsts.get(key, node["prediction"])} for key, node in full_tree.items()}
-    assert_same_rows(trees.tree_fit_first_label(spark, data_dir), node_rows(tree, "feature", "category"))
+    assert_same_rows(run.result, node_rows(tree, "feature", "category"))
 
 
-def test_tree_fit_mixed(spark, data_dir, mixed_tree):
-    assert_same_rows(trees.tree_fit_mixed(spark, data_dir), node_rows(mixed_tree, "feature", "category", "threshold"))
+@runs(trees.tree_fit_mixed)
+def test_tree_fit_mixed(run, mixed_tree):
+    assert_same_rows(run.result, node_rows(mixed_tree, "feature", "category", "threshold"))
 
 
-def test_tree_predict_mixed(spark, data_dir, all_measured, mixed_tree):
+@runs(trees.tree_predict_mixed)
+def test_tree_predict_mixed(run, all_measured, mixed_tree):
     leaves = direct.leaves_reached(all_measured, mixed_tree)
     expected = zip(all_measured.specimen_id, leaves, direct.tree_predictions(all_measured, mixed_tree))
-    assert_same_rows(trees.tree_predict_mixed(spark, data_dir), expected)
+    assert_same_rows(run.result, expected)
 
 
-def test_tree_fit_multiclass(spark, data_dir):
+@runs(trees.tree_fit_multiclass)
+def test_tree_fit_multiclass(run, data_dir):
     rows = sql_frame(data_dir, f"SELECT {catalog_sql.FILLED_TRAITS} FROM specimens WHERE specimens.habitat IS NOT NULL")
     expected = [
         (key, len(key) - 1, node["feature"], node["category"])
         + (sum(node["counts"]), np.count_nonzero(node["counts"]), node["prediction"], max(node["counts"]))
         for key, node in direct.grow(rows, TRAITS[:-1], max_depth=6, label="habitat").items()
     ]
-    assert_same_rows(trees.tree_fit_multiclass(spark, data_dir), expected)
+    assert_same_rows(run.result, expected)
 
 
-def test_approx_tree_has_exact_counts_and_is_nearly_as_accurate(spark, data_dir, measured, mixed_tree):
-    tree = {row.node_id: row.asDict() for row in trees.approx_tree_fit(spark, data_dir).collect()}
+@runs(trees.approx_tree_fit)
+def test_approx_tree_has_exact_counts_and_is_nearly_as_accurate(run, measured, mixed_tree):
+    tree = {node["node_id"]: node for node in run.result.to_pylist()}
     leaves = direct.leaves_reached(measured, tree)
     for node_id, node in tree.items():
         labels = measured.label[leaves.str.startswith(node_id)]
@@ -137,9 +147,10 @@ def test_approx_tree_has_exact_counts_and_is_nearly_as_accurate(spark, data_dir,
     assert judge_tree(measured, tree)["accuracy"] >= judge_tree(measured, mixed_tree)["accuracy"] - 0.02
 
 
-def test_approx_best_threshold_has_its_true_gain_and_is_nearly_best(spark, data_dir, measured):
+@runs(trees.approx_best_threshold)
+def test_approx_best_threshold_has_its_true_gain_and_is_nearly_best(run, data_dir, measured):
     exact = sql_frame(data_dir, THRESHOLD_GAINS).set_index(["measure", "threshold"]).sort_index()
-    found = trees.approx_best_threshold(spark, data_dir).collect()
+    found = list(run.result.to_pandas().itertuples())
     assert sorted(row.measure for row in found) == sorted(SIZES)
     for row in found:
         same_test = exact.loc[row.measure, row.threshold]
@@ -147,116 +158,145 @@ def test_approx_best_threshold_has_its_true_gain_and_is_nearly_best(spark, data_
         assert row.gain >= exact.gain[row.measure].max() - 0.005
 
 
-def test_tree_prune(spark, data_dir, rows, tmp_path):
+@runs(trees.tree_prune)
+def test_tree_prune(run, spark, data_dir, rows):
     expected = [
         (model_id, *leaf)
         for model_id, tests in sql_frame(data_dir, "FROM saved_trees").groupby("model_id")
         for leaf in direct.pruned_leaves(rows, tests.set_index("node_id").to_dict("index"))
     ]
-    assert_same_rows(trees.tree_prune(spark, data_dir, str(tmp_path)), expected)
+    assert_same_rows(run.result, expected)
 
     kept = {(model_id, leaf_id[:end]) for model_id, leaf_id, *_ in expected for end in range(1, len(leaf_id))}
     saved = as_tuples(spark.read.parquet(f"{data_dir}/saved_trees.parquet"))
-    assert_same_rows(spark.read.parquet(str(tmp_path / "pruned_trees")), [test for test in saved if test[:2] in kept])
+    written = spark.read.parquet(str(run.output_dir / "pruned_trees"))
+    assert_same_rows(written, [test for test in saved if test[:2] in kept])
+
+
+@runs(logistic.logistic_fit)
+def test_logistic_fit(run, full_model):
+    assert weights_of(run.result) == pytest.approx(full_model, abs=1e-12)
+
 
+@runs(logistic.logistic_weights)
+def test_logistic_weights(run, full_model):
+    assert_same_rows(run.result, ranked(full_model, lambda weight: weight))
 
-def test_logistic_fit(spark, data_dir, full_model):
-    assert weights_of(logistic.logistic_fit(spark, data_dir)) == pytest.approx(full_model, abs=1e-12)
 
+@runs(logistic.top_absolute_weights)
+def test_top_absolute_weights(run, full_model):
+    assert_same_rows(run.result, ranked(full_model, lambda weight: -abs(weight), 15))
 
-def test_weight_lists(spark, data_dir, full_model):
-    assert_same_rows(logistic.logistic_weights(spark, data_dir), ranked(full_model, lambda weight: weight))
-    assert_same_rows(logistic.top_absolute_weights(spark, data_dir), ranked(full_model, lambda weight: -abs(weight), 15))
+
+@runs(logistic.top_signed_weights)
+def test_top_signed_weights(run, full_model):
     ends = [("highest", *row) for row in ranked(full_model, lambda weight: -weight, 5)]
     ends += [("lowest", *row) for row in ranked(full_model, lambda weight: weight, 5)]
-    assert_same_rows(logistic.top_signed_weights(spark, data_dir), ends)
+    assert_same_rows(run.result, ends)
 
 
-def test_logistic_fit_dense(spark, data_dir):
+@runs(logistic.logistic_fit_dense)
+def test_logistic_fit_dense(run, data_dir):
     usable = "label IS NOT NULL AND len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64"
     elements = ", ".join(f'CAST(embedding[{index + 1}] AS DOUBLE) AS "{index}"' for index in range(64))
     rows = sql_frame(data_dir, f"SELECT CAST(label AS VARCHAR) AS label, {elements} FROM embeddings WHERE {usable}")
     model = direct.fit(rows.assign(label=rows.label == rows.label.max()), (), [str(index) for index in range(64)])
-    assert_same_rows(logistic.logistic_fit_dense(spark, data_dir), enumerate(model.values(), start=-1), 1e-12)
+    assert_same_rows(run.result, enumerate(model.values(), start=-1), 1e-12)
 
 
-def test_logistic_fit_per_site(spark, data_dir, rows):
+@runs(logistic.logistic_fit_per_site)
+def test_logistic_fit_per_site(run, rows):
     expected = [
         (int(site_id), *term, weight)
         for site_id, own in rows.groupby("site_id")
         for term, weight in direct.fit(own, TRAITS).items()
     ]
-    assert_same_rows(logistic.logistic_fit_per_site(spark, data_dir), expected, tolerance=5.01e-10)
+    assert_same_rows(run.result, expected, tolerance=5.01e-10)
 
 
 def assert_nearly_optimal(result, rows, terms, slack, penalty=0.0):
     support = np.count_nonzero(direct.design_matrix(rows.assign(**dict.fromkeys(SIZES, 1)), terms), axis=0)
-    assert_same_rows(result.drop("weight"), [(*term, n) for term, n in zip(terms, support)])
+    assert_same_rows(result.drop_columns("weight"), [(*term, n) for term, n in zip(terms, support)])
     weights = weights_of(result)
     assert all(map(math.isfinite, weights.values()))
     assert direct.objective(rows, weights, penalty) <= direct.lowest_objective(rows, terms, penalty) + slack
 
 
-def test_logistic_fit_converged(spark, data_dir, rows):
-    assert_nearly_optimal(logistic.logistic_fit_converged(spark, data_dir), rows, direct.terms_of(rows, TRAITS), 5e-4)
+@runs(logistic.logistic_fit_converged)
+def test_logistic_fit_converged(run, rows):
+    assert_nearly_optimal(run.result, rows, direct.terms_of(rows, TRAITS), 5e-4)
 
 
-def test_logistic_fit_penalised(spark, data_dir, rows):
+@runs(logistic.logistic_fit_penalised)
+def test_logistic_fit_penalised(run, rows):
     terms = direct.terms_of(rows, TRAITS)
-    assert_nearly_optimal(logistic.logistic_fit_penalised(spark, data_dir), rows, terms, 2e-4, penalty=0.0005)
+    assert_nearly_optimal(run.result, rows, terms, 2e-4, penalty=0.0005)
 
 
-def test_logistic_fit_mixed(spark, data_dir, measured, tmp_path):
+@runs(logistic.logistic_fit_mixed)
+def test_logistic_fit_mixed(run, spark, measured):
     usable = measured[np.isfinite(measured[list(SIZES)]).all(axis=1)]
-    result = logistic.logistic_fit_mixed(spark, data_dir, str(tmp_path))
-    assert_nearly_optimal(result, usable, direct.terms_of(usable, TRAITS, SIZES), 1e-3)
-    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == len(measured) - len(usable)
+    assert_nearly_optimal(run.result, usable, direct.terms_of(usable, TRAITS, SIZES), 1e-3)
+    assert spark.read.parquet(str(run.output_dir / "quarantine")).count() == len(measured) - len(usable)
+
+
+@runs(logistic.logistic_fit_stochastic)
+def test_stochastic_descent_comes_close_to_the_lowest_loss(run, rows, full_model):
+    weights, lowest = weights_of(run.result), direct.lowest_objective(rows, list(full_model))
+    assert weights.keys() == full_model.keys()
+    assert direct.objective(rows, weights) - lowest < (direct.objective(rows, full_model) - lowest) / 3
 
 
-@pytest.mark.parametrize("job", [logistic.logistic_fit_stochastic, streams.stream_logistic_update])
-def test_stochastic_fits_beat_full_batch_descent(spark, data_dir, rows, full_model, job):
-    weights = weights_of(job(spark, data_dir))
+@runs(streams.stream_logistic_update)
+def test_training_on_a_stream_beats_full_batch_descent(run, rows, full_model):
+    weights = weights_of(run.result)
     assert weights.keys() == full_model.keys()
     assert direct.objective(rows, weights) < direct.objective(rows, full_model)
 
 
-def test_refit_with_lab_results(spark, data_dir):
+@runs(updates.refit_with_lab_results)
+def test_refit_with_lab_results(run, data_dir):
     saved = sql_frame(data_dir, catalog_sql.CURRENT_WEIGHTS).set_index(["feature", "category"]).weight.to_dict()
     refitted = direct.descend(sql_frame(data_dir, CONFIRMED_SIGHTINGS), saved, passes=51)
     expected = [(*term, saved[term], weight) for term, weight in refitted.items()]
-    assert_same_rows(updates.refit_with_lab_results(spark, data_dir), expected, 1e-12)
+    assert_same_rows(run.result, expected, 1e-12)
 
 
-def test_tune_tree(spark, data_dir, study):
+@runs(studies.tune_tree)
+def test_tune_tree(run, study):
     expected = [
         (index + 1, CRITERIA[index], (len(tree) + 1) // 2, max(map(len, tree)) - 1, accuracy, index == study.tree_index)
         for index, (tree, accuracy) in enumerate(zip(study.trees, study.tree_scores))
     ]
-    assert_same_rows(studies.tune_tree(spark, data_dir), expected)
+    assert_same_rows(run.result, expected)
 
 
-def test_tune_logistic(spark, data_dir, study):
+@runs(studies.tune_logistic)
+def test_tune_logistic(run, study):
     scores = enumerate(study.model_scores)
     expected = [(index + 1, *GRID[index], accuracy, index == study.model_index) for index, accuracy in scores]
-    assert_same_rows(studies.tune_logistic(spark, data_dir), expected)
+    assert_same_rows(run.result, expected)
 
 
-def test_compare_models(spark, data_dir, study):
-    result = studies.compare_models(spark, data_dir)
-    assert_same_rows(result, [(kind, *(found[name] for name in result.columns[1:])) for kind, found in study.tested.items()])
+@runs(studies.compare_models)
+def test_compare_models(run, study):
+    names = ["tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1"]
+    assert_same_rows(run.result, [(kind, *map(found.get, names)) for kind, found in study.tested.items()])
 
 
-def test_weight_report(spark, data_dir, study):
+@runs(studies.weight_report)
+def test_weight_report(run, study):
     lists = {
         "ascending": ranked(study.model, lambda weight: weight),
         "lowest": ranked(study.model, lambda weight: weight, 5),
         "highest": ranked(study.model, lambda weight: -weight, 5),
         "magnitude": ranked(study.model, lambda weight: -abs(weight), 15),
     }
-    assert_same_rows(studies.weight_report(spark, data_dir), [(name, *row) for name in lists for row in lists[name]])
+    assert_same_rows(run.result, [(name, *row) for name in lists for row in lists[name]])
 
 
-def test_export_tree_listing(spark, data_dir, study, tmp_path):
+@runs(studies.export_tree_listing)
+def test_export_tree_listing(run, study):
     lines = []
     for node_id, node in sorted(study.tree.items()):
         if node_id != "r":
@@ -266,14 +306,14 @@ def test_export_tree_listing(spark, data_dir, study, tmp_path):
     texts = ["   " * (len(node_id) - 1) + text for node_id, text in lines]
     criterion = CRITERIA[study.tree_index]
 
-    result = studies.export_tree_listing(spark, data_dir, str(tmp_path / "new"))
-    assert_same_rows(result, [(index + 1, criterion, lines[index][0], text) for index, text in enumerate(texts)])
-    parts = sorted((tmp_path / "new" / "tree_listing_text").glob("part-*"))
+    assert_same_rows(run.result, [(index + 1, criterion, lines[index][0], text) for index, text in enumerate(texts)])
+    parts = sorted((run.output_dir / "tree_listing_text").glob("part-*"))
     heading, *written = "".join(part.read_text("utf-8") for part in parts).splitlines()
     assert criterion in heading and written == texts
 
 
-def test_classification_study(spark, data_dir, study, tmp_path):
+@runs(studies.classification_study)
+def test_classification_study(run, study):
     gap = study.tested["tree"]["f1"] - study.tested["logistic"]["f1"]
     findings = (
         "tie" if abs(gap) < 1e-4 else "tree" if gap > 0 else "logistic",
@@ -284,8 +324,8 @@ def test_classification_study(spark, data_dir, study, tmp_path):
         (kind, index + 1, len(study.test), study.tested[kind]["accuracy"], study.tested[kind]["f1"], *findings)
         for kind, index in (("tree", study.tree_index), ("logistic", study.model_index))
     ]
-    assert_same_rows(studies.classification_study(spark, data_dir, str(tmp_path)), expected)
-    assert {path.parent.name for path in tmp_path.glob("*/_SUCCESS")} == {
+    assert_same_rows(run.result, expected)
+    assert {path.parent.name for path in run.output_dir.glob("*/_SUCCESS")} == {
         *("shape", "class_distribution", "category_frequencies", "feature_profile", "split_sizes", "unlabelled"),
         *("tree_scores", "tree_model", "tree_listing", "tree_listing_text"),
         *("logistic_scores", "logistic_model", "ranked_weights"),
@@ -293,16 +333,18 @@ def test_classification_study(spark, data_dir, study, tmp_path):
     }
 
 
-def test_classify_new_sightings_and_again_from_the_stored_models(spark, data_dir, study, tmp_path):
+@runs(studies.classify_new_sightings)
+def test_classify_new_sightings_and_again_from_the_stored_models(run, spark, data_dir, study):
     sightings = sql_frame(data_dir, catalog_sql.SIGHTINGS)
     probabilities = direct.probabilities(sightings, study.model)
     leaves, predictions = direct.leaves_reached(sightings, study.tree), direct.tree_predictions(sightings, study.tree)
     expected = list(zip(sightings.sighting_id, leaves, predictions, probabilities, (probabilities > 0.5).astype(int)))
-    assert_same_rows(studies.classify_new_sightings(spark, data_dir, str(tmp_path)), expected)
-    assert_same_rows(studies.classify_new_sightings(spark, data_dir, models_dir=str(tmp_path)), expected)
+    assert_same_rows(run.result, expected)
+    assert_same_rows(studies.classify_new_sightings(spark, data_dir, models_dir=str(run.output_dir)), expected)
 
 
-def test_tree_depth_curve(spark, data_dir, study):
+@runs(studies.tree_depth_curve)
+def test_tree_depth_curve(run, study):
     tree = study.trees[0]
     depths = range(max(map(len, tree)))
     validation = [judge_tree(study.validation, tree, depth)["accuracy"] for depth in depths]
@@ -312,7 +354,7 @@ def test_tree_depth_curve(spark, data_dir, study):
         + (validation[depth], depth == np.argmax(validation))
         for depth in depths
     ]
-    assert_same_rows(studies.tree_depth_curve(spark, data_dir), expected)
+    assert_same_rows(run.result, expected)
 
 
 def cross_validated(rows, candidates, judge):
@@ -321,36 +363,41 @@ def cross_validated(rows, candidates, judge):
     pooled = [sum(found["tp"] + found["tn"] for found in folds) / len(rows) for folds in results]
     for index, folds in enumerate(results):
         for fold, found in enumerate(folds):
-            yield index, fold, (found["n"], found["accuracy"], found["recall"], pooled[index], index == np.argmax(pooled))
+            selected = index == np.argmax(pooled)
+            yield index, fold, (found["n"], found["accuracy"], found["recall"], pooled[index], selected)
 
 
-def test_cross_validate_tree(spark, data_dir, rows):
+@runs(studies.cross_validate_tree)
+def test_cross_validate_tree(run, rows):
     def judge(train, held_out, criterion):
         return judge_tree(held_out, direct.grow(train, TRAITS, criterion=criterion))
 
     expected = [(CRITERIA[index], fold, *scores) for index, fold, scores in cross_validated(rows, CRITERIA, judge)]
-    assert_same_rows(studies.cross_validate_tree(spark, data_dir), expected)
+    assert_same_rows(run.result, expected)
 
 
-def test_cross_validate_logistic(spark, data_dir, rows):
+@runs(studies.cross_validate_logistic)
+def test_cross_validate_logistic(run, rows):
     def judge(train, held_out, schedule):
         return judge_model(held_out, direct.fit(train, TRAITS, (), *schedule))
 
     expected = [(index + 1, fold, *GRID[index], *scores) for index, fold, scores in cross_validated(rows, GRID, judge)]
-    assert_same_rows(studies.cross_validate_logistic(spark, data_dir), expected)
+    assert_same_rows(run.result, expected)
 
 
-def test_region_holdout_validation(spark, data_dir, rows):
+@runs(studies.region_holdout_validation)
+def test_region_holdout_validation(run, rows):
     expected = []
     for region, held_out in rows.groupby("region_name"):
         train = rows[rows.region_name != region]
         tree, model = judge_tree(held_out, direct.grow(train, TRAITS)), judge_model(held_out, direct.fit(train, TRAITS))
         for kind, found in (("tree", tree), ("logistic", model)):
             expected.append((region, kind, found["n"], found["accuracy"], found["recall"], found["f1"]))
-    assert_same_rows(studies.region_holdout_validation(spark, data_dir), expected)
+    assert_same_rows(run.result, expected)
 
 
-def test_feature_importance(spark, data_dir, rows, full_tree, full_model):
+@runs(studies.feature_importance)
+def test_feature_importance(run, rows, full_tree, full_model):
     tests = {name: [node for node in full_tree.values() if node["feature"] == name] for name in TRAITS}
     gains = {name: sum(node["gain"] * sum(node["counts"]) for node in tests[name]) / len(rows) for name in TRAITS}
     largest = {name: max(abs(weight) for term, weight in full_model.items() if term[0] == name) for name in TRAITS}
@@ -359,21 +406,24 @@ def test_feature_importance(spark, data_dir, rows, full_tree, full_model):
         (name, len(tests[name]), gains[name], by_gain.index(name) + 1, largest[name], by_weight.index(name) + 1)
         for name in TRAITS
     ]
-    assert_same_rows(studies.feature_importance(spark, data_dir), expected)
+    assert_same_rows(run.result, expected)
 
 
-def test_approx_distinct_patterns_is_within_five_percent(spark, data_dir):
+@runs(profiling.approx_distinct_patterns)
+def test_approx_distinct_patterns_is_within_five_percent(run, data_dir):
     counts = f"count(*), count(DISTINCT ({catalog_sql.TRAIT_NAMES}))"
     exact = as_tuples(run_sql(data_dir, f"SELECT site_id, {counts} FROM {catalog_sql.ALL_SPECIMENS} GROUP BY site_id"))
-    found = {row.site_id: row for row in profiling.approx_distinct_patterns(spark, data_dir).collect()}
+    found = {site_id: counts for site_id, *counts in as_tuples(run.result)}
     assert len(found) == len(exact)
     for site_id, n, distinct in exact:
-        assert found[site_id].n == n and 1 <= found[site_id].n_patterns <= n
-        assert abs(found[site_id].n_patterns - distinct) <= max(2, 0.05 * distinct)
+        counted, estimate = found[site_id]
+        assert counted == n and 1 <= estimate <= n
+        assert abs(estimate - distinct) <= max(2, 0.05 * distinct)
 
 
-def test_approx_quartiles_are_within_half_a_point_of_rank(spark, data_dir, measured):
-    found = profiling.approx_measurement_quartiles(spark, data_dir).collect()
+@runs(profiling.approx_measurement_quartiles)
+def test_approx_quartiles_are_within_half_a_point_of_rank(run, measured):
+    found = as_tuples(run.result)
     assert len({row[:3] for row in found}) == len(SIZES) * 2 * 3
     for measure, label, pct, n, estimate in found:
         values = measured[measure][(measured.label == label) & np.isfinite(measured[measure])]

@@ -83,8 +83,13 @@ STATED_IN_SQL = {
 }
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("job", STATED_IN_SQL, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, request, job, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, folder), folder, STATED_IN_SQL[job])
+@pytest.mark.parametrize(
+    "sql",
+    [
+        pytest.param(sql, marks=pytest.mark.job(job, tables), id=f"{job.__name__}-{tables}")
+        for job, sql in STATED_IN_SQL.items()
+        for tables in ("data_dir", "odd_dir", "empty_dir")
+    ],
+)
+def test_job_matches_its_sql(run, sql):
+    assert_matches_sql(run.result, run.data_dir, sql)
