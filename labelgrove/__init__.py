@@ -1,8 +1,15 @@
 """Profiling, decision trees and logistic models for labelled tables of any size, as Spark DataFrame operators."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from labelgrove.features import Features
 from labelgrove.session import build_session
 from labelgrove.sources.outputs import Outputs
 from labelgrove.study import Dataset, Study, classify
 
 __all__ = ["Dataset", "Features", "Outputs", "Study", "build_session", "classify"]
+
+# The few functions that run in tasks travel with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1 +1 @@
-"""Column expressions. They all run in the JVM and start no Spark job."""
+"""Column expressions and small conversions. None of them starts a Spark job."""

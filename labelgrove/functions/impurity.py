@@ -7,37 +7,62 @@ is accepted.
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Numbers = Column | np.ndarray
+
 
 class ClassCounts(NamedTuple):
     """How many of some rows have each class, as doubles. A count can be zero, but never the ``total``."""
 
-    counts: Sequence[Column]
-    total: Column
+    counts: Sequence[Numbers]
+    total: Numbers
 
     @property
-    def shares(self) -> list[Column]:
+    def shares(self) -> list[Numbers]:
         return [count / self.total for count in self.counts]
 
 
-Impurity = Callable[[ClassCounts], Column]
+Impurity = Callable[[ClassCounts], Numbers]
+
+
+def arithmetic(impurity: Impurity) -> Impurity:
+    """Mark an impurity that uses only operators, ``add_up`` and ``log2``, and so also works on NumPy arrays.
+
+    Small subtrees can then be finished inside tasks, which saves one Spark query for each of their levels.
+    """
+    impurity.is_arithmetic = True
+    return impurity
 
 
-def add_up(terms: Iterable[Column]) -> Column:
+def is_arithmetic(impurity: Impurity) -> bool:
+    return getattr(impurity, "is_arithmetic", False)
+
+
+def add_up(terms: Iterable[Numbers]) -> Numbers:
     """Like ``sum``, but the expression stays shallow however many classes there are."""
     terms = list(terms)
     half = len(terms) // 2
     return add_up(terms[:half]) + add_up(terms[half:]) if half else terms[0]
 
 
-def entropy(classes: ClassCounts) -> Column:
+def log2(share: Numbers) -> Numbers:
+    """The base-2 logarithm, taken to be 0 at 0."""
+    if isinstance(share, np.ndarray):
+        return np.log2(np.where(share > 0, share, 1))
+    return F.coalesce(F.log2(share), F.lit(0.0))
+
+
+@arithmetic
+def entropy(classes: ClassCounts) -> Numbers:
     """Shannon entropy in bits."""
-    return add_up(F.when(share > 0, -share * F.log2(share)).otherwise(0.0) for share in classes.shares)
+    return -add_up(share * log2(share) for share in classes.shares)
 
 
-def gini(classes: ClassCounts) -> Column:
+@arithmetic
+def gini(classes: ClassCounts) -> Numbers:
     """Gini impurity: the chance that two rows drawn with replacement differ in class."""
     return add_up(share * (1 - share) for share in classes.shares)
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelgrove.features import Features
-from labelgrove.functions.impurity import ClassCounts, Impurity, add_up, entropy, gini
+from labelgrove.functions.impurity import ClassCounts, Impurity, Numbers, add_up, arithmetic, entropy, gini
 from labelgrove.jobs import catalog
 from labelgrove.jobs.catalog import CLASS_NAMES, FEATURES, FUNGI, MISSING, MIXED_FEATURES, SIZE_FEATURES, SIZES, TRAITS
 from labelgrove.jobs.registry import job
@@ -96,9 +96,10 @@ def tree_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return tree_fit_custom_score(spark, data_dir, output_dir, entropy)
 
 
-def root_impurity(classes: ClassCounts) -> Column:
+@arithmetic
+def root_impurity(classes: ClassCounts) -> Numbers:
     """The sum of ``sqrt(p * (1 - p))`` over the class shares; it reacts more to a rare class than entropy does."""
-    return add_up(F.sqrt(share * (1 - share)) for share in classes.shares)
+    return add_up((share * (1 - share)) ** 0.5 for share in classes.shares)
 
 
 @job

@@ -3,15 +3,9 @@
 from __future__ import annotations
 
 import pickle
-import sys
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-
-# This module travels with the tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A term that occurs in more than one in this many rows of a block gets a column in the dense matrix.
 _DENSE_ONE_IN = 64
@@ -19,13 +13,6 @@ _DENSE_ONE_IN = 64
 _CELLS_PER_SLICE = 2**17
 
 
-def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """An Arrow column of equally long lists as a matrix. Null elements become -1."""
-    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    flat = lists.flatten().fill_null(-1).to_numpy()
-    return flat.reshape(len(lists), len(flat) // len(lists))
-
-
 class Block(NamedTuple):
     """Rows of a design matrix. Its own terms, common ones first, are the model's terms at ``positions``."""
 

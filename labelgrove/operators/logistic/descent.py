@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from labelgrove.features import MEASURES
+from labelgrove.functions.arrays import list_column, matrix
 from labelgrove.functions.sql import sum_arrays
-from labelgrove.operators.logistic.blocks import Block, matrix
+from labelgrove.operators.logistic.blocks import Block
 from labelgrove.operators.logistic.design import ROW_COLUMNS, TERM, Design, block_changes
 from labelgrove.operators.patterns import Patterns
 from labelgrove.plans.limits import BROADCAST_BYTES, LOOKAHEAD_ROWS
@@ -26,6 +27,8 @@ from labelgrove.plans.lineage import cached, materialize
 Gradient = Callable[[np.ndarray], np.ndarray]
 
 _PILOT_ROWS = 3000
+# Sending a larger draft to every task, and adding up the answers, costs more than the jobs that it saves.
+_MOST_DRAFT_BYTES = 4 * 2**20
 # A drafted pass is accepted if no weight is further than this from where the true gradient would have put it.
 _DRAFT_TOLERANCE = 1e-14
 # Drafts that have not settled after this many scans never will; descent then goes on one pass per scan.
@@ -105,15 +108,13 @@ def _descend_by_broadcast(
 
     gradient = _full_gradient(blocks)
     scans_are_short = size * samples * len(rates) <= LOOKAHEAD_ROWS.of(spark) * spark.sparkContext.defaultParallelism
-    if scans_are_short and start.nbytes * passes <= BROADCAST_BYTES.of(spark):
+    if scans_are_short and start.nbytes * passes <= min(_MOST_DRAFT_BYTES, BROADCAST_BYTES.of(spark)):
         path = _drafted_passes(gradient, _pilot_gradient(design, size), start, rates, passes)
     else:
         path = _plain_passes(gradient, start, rates, passes)
 
     def as_table(weights: np.ndarray) -> DataFrame:
-        ends = np.arange(0, weights.size + 1, weights[0].size, dtype=np.int32)
-        listed = pa.ListArray.from_arrays(ends, weights.ravel())
-        return spark.createDataFrame(pa.table({"position": np.arange(design.width), "weights": listed}))
+        return spark.createDataFrame(pa.table({"position": np.arange(design.width), "weights": list_column(weights)}))
 
     return {done: as_table(weights) for done, weights in enumerate(path, start=1) if done in stops}
 
@@ -175,8 +176,9 @@ def _pilot_gradient(design: Design, size: int) -> Gradient:
 def _full_gradient(blocks: DataFrame) -> Gradient:
     """The true gradient, by one Spark job. Each task returns one sum; Spark adds them if they are too big to fetch."""
     spark = blocks.sparkSession
-    tasks, most_bytes = 2 * spark.sparkContext.defaultParallelism, BROADCAST_BYTES.of(spark)
-    stored, schema = blocks.select("block").coalesce(tasks), StructType.fromDDL("sums array<double>")
+    stored = blocks.select("block").coalesce(2 * spark.sparkContext.defaultParallelism)
+    tasks, most_bytes = stored.rdd.getNumPartitions(), BROADCAST_BYTES.of(spark)
+    schema = StructType.fromDDL("sums array<double>")
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         flat = weights.reshape(len(weights), -1)

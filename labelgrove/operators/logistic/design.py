@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from labelgrove.errors import InputError
 from labelgrove.features import MEASURES, Features
+from labelgrove.functions.arrays import list_column, matrix
 from labelgrove.functions.sql import constant_array
 from labelgrove.operators.encoding import learn_vocabulary, look_up_categories
-from labelgrove.operators.logistic.blocks import Block, matrix
+from labelgrove.operators.logistic.blocks import Block
 from labelgrove.operators.patterns import Patterns
 from labelgrove.plans.joins import lookup
 from labelgrove.plans.lineage import local_table, materialize
@@ -109,14 +110,8 @@ def block_changes(
             for stored, own in zip(*batch.columns, strict=True):
                 block = Block.from_bytes(stored.as_py())
                 changes = change(block, own.values.to_numpy().reshape(len(block.positions), -1))
-                ends = np.arange(0, changes.size + 1, changes.shape[1], dtype=np.int32)
-                yield pa.record_batch(
-                    {
-                        "position": block.positions,
-                        "change": pa.ListArray.from_arrays(ends, changes.ravel()),
-                        "n_rows": np.full(len(changes), len(block.dense)),
-                    }
-                )
+                n_rows = np.full(len(changes), len(block.dense))
+                yield pa.record_batch({"position": block.positions, "change": list_column(changes), "n_rows": n_rows})
 
     paired = blocks.join(delivered, "block_id", "left").select("block", "weights")
     return paired.mapInArrow(run, "position bigint, change array<double>, n_rows bigint")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelgrove.features import CATEGORIES, MEASURES, Features
+from labelgrove.functions.arrays import matrix
 from labelgrove.functions.sql import quote
-from labelgrove.operators.logistic.blocks import Block, matrix
+from labelgrove.operators.logistic.blocks import Block
 from labelgrove.operators.logistic.descent import DEFAULT_SCHEDULE, Schedule, descend
 from labelgrove.operators.logistic.design import INTERCEPT, TERM, Design, require_finite_measures
 from labelgrove.plans.joins import lookup

@@ -2,31 +2,35 @@
 
 Rows are not copied per tree. They belong to numbered *cells*, and the nodes of different trees that are reached by
 the same tests share a cell. Trees of related samples and criteria mostly agree near the root, where nearly all the
-work is, so ten of them cost little more than one (Blockeel and Struyf 2002).
+work is, so ten of them cost little more than one (Blockeel and Struyf 2002). Once every open cell is small, the
+rest of the trees is grown cell by cell, inside tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelgrove.features import CATEGORIES, MEASURES, Features
-from labelgrove.functions.impurity import ClassCounts, Impurity, entropy
+from labelgrove.functions.impurity import ClassCounts, Impurity, entropy, is_arithmetic
 from labelgrove.functions.sql import array_sql, column, constant_array, total_sql
 from labelgrove.operators.patterns import Patterns
 from labelgrove.operators.tree import gains
 from labelgrove.operators.tree.nodes import NODE, ROOT, TEST, branch_sql
+from labelgrove.operators.tree.subtrees import finish_in_tasks
 from labelgrove.plans.joins import lookup
-from labelgrove.plans.limits import collect_if_small, distinct_keys, fits_broadcast
+from labelgrove.plans.limits import GROUP_ROWS, collect_if_small, distinct_keys, fits_broadcast
 from labelgrove.plans.lineage import local_table, materialize, stage
 
 # The rows that are still open are rewritten at least this often. That bounds the plan and sheds finished rows.
 _LEVELS_PER_REWRITE = 6
+# However small the table, no task is handed a cell that holds more than this share of it.
+_LARGEST_TASK_SHARE = 0.4
 
 # A level has one row per node: the test in its parent's cell, the side of that test, and the node itself.
 _LEVEL_COLUMNS = {
@@ -40,6 +44,7 @@ _LEVEL_COLUMNS = {
     "node_id": "string",
     "counts": "array<bigint>",
     "is_open": "boolean",
+    "cell_size": "bigint",
     "cell": "bigint",
 }
 _ROUTE = ("parent_cell", *TEST, "side")
@@ -54,8 +59,8 @@ class _Level:
     needs_shuffle: bool = False
 
     @classmethod
-    def of_roots(cls, root_counts: list[list[int]]) -> _Level:
-        root = {"node_id": ROOT, "is_open": True, "cell": 0}
+    def of_roots(cls, root_counts: list[list[int]], patterns: int) -> _Level:
+        root = {"node_id": ROOT, "is_open": True, "cell_size": patterns, "cell": 0}
         return cls([root | {"model_id": model_id, "counts": counts} for model_id, counts in enumerate(root_counts)])
 
     def split_by(self, winners: DataFrame) -> _Level:
@@ -70,6 +75,7 @@ class _Level:
             "concat(node_id, side) AS node_id",
             "own AS counts",
             "size(array_remove(own, 0L)) > 1 AS is_open",
+            "IF(side = 0, true_size, cell_size - true_size) AS cell_size",
         )
         collected = collect_if_small(children) if self.table is None else None
         if collected is None:
@@ -78,10 +84,11 @@ class _Level:
         cells = {}
         return _Level([row.asDict() | {"cell": cells.setdefault(row[: len(_ROUTE)], len(cells))} for row in collected])
 
-    def has_open_nodes(self) -> bool:
+    def largest_open_cell(self) -> int:
+        """The most patterns that the cell of an open node holds; 0 if no node is open."""
         if self.table is not None:
-            return not self.table.where("is_open").isEmpty()
-        return any(node["is_open"] for node in self.collected)
+            return self.table.where("is_open").agg(F.max("cell_size")).first()[0] or 0
+        return max((node["cell_size"] for node in self.collected if node["is_open"]), default=0)
 
     def join(self, rows: DataFrame, key: str, *names: str) -> DataFrame:
         """Pair each row with the distinct values that the open nodes with its ``key`` have in the named columns."""
@@ -123,33 +130,59 @@ def grow_trees(
     on a tie.
     """
     patterns.require_rows()
+    spark, features = patterns.table.sparkSession, patterns.features
+    best_tests = _test_search(patterns, criteria)
+    # The 1 after the class counts of all samples counts the pattern itself.
+    counts = "array_append(flatten(sample_counts), 1L) AS counts"
+    rows = patterns.table.selectExpr("0L AS cell", CATEGORIES, MEASURES, counts)
+    size = rows.count()
+    task_limit = min(GROUP_ROWS.of(spark), _LARGEST_TASK_SHARE * size) if all(map(is_arithmetic, criteria)) else 0
+
+    levels = [_Level.of_roots([counts for counts in patterns.totals.tolist() for _ in criteria], size)]
+    for depth in count() if max_depth is None else range(max_depth):
+        level = levels[-1]
+        largest = level.largest_open_cell()
+        if not largest:
+            break
+        if depth:
+            rows = _move_down(rows, level, features)
+        if largest <= task_limit:
+            open_nodes = _union(spark, [level]).where("is_open")
+            levels.append(_Level(None, materialize(finish_in_tasks(rows, open_nodes, criteria, max_depth))))
+            break
+        if depth and (level.needs_shuffle or depth % _LEVELS_PER_REWRITE == 0):
+            rows = stage(rows)
+        levels.append(level.split_by(best_tests(rows, level)))
+    return materialize(_node_table(_union(spark, levels), patterns))
+
+
+def _test_search(patterns: Patterns, criteria: Sequence[Impurity]) -> Callable[[DataFrame, _Level], DataFrame]:
+    """A function from the rows and nodes of a level to the winning test of each open node that has one."""
     features, classes = patterns.features, len(patterns.classes)
-    width = len(patterns.samples) * classes
+    width = len(patterns.samples) * classes + 1
     gain = gains.split_gain(_by_model(criteria), classes)
     bucket = gains.value_buckets(patterns.table, features) if features.numeric else None
-    of_own_sample = f"slice({{}}, int(model_id div {len(criteria)}) * {classes} + 1, {classes})".format
 
-    levels = [_Level.of_roots([counts for counts in patterns.totals.tolist() for _ in criteria])]
-    rows = patterns.table.selectExpr("0L AS cell", CATEGORIES, MEASURES, "flatten(sample_counts) AS counts")
-    for depth in count():
-        level = levels[-1]
-        if depth == max_depth or not level.has_open_nodes():
-            return materialize(_node_table(levels, patterns))
-        if depth:
-            rows = _move_down(rows, level, features)
-            if level.needs_shuffle or depth % _LEVELS_PER_REWRITE == 0:
-                rows = stage(rows)
+    def of_own_sample(counts: str) -> str:
+        return f"slice({counts}, int(model_id div {len(criteria)}) * {classes} + 1, {classes})"
 
+    def best_tests(rows: DataFrame, level: _Level) -> DataFrame:
         tests = gains.category_tests(rows, features, ["cell"], width).selectExpr("*", "true_counts AS equal_counts")
         if features.numeric:
             tests = tests.unionByName(gains.threshold_tests(rows, features, bucket, ["cell"], width))
         candidates = (
-            level.join(tests, "cell", *NODE, "counts")
+            level.join(tests, "cell", *NODE, "counts", "cell_size")
             .where(f"array_max({of_own_sample('equal_counts')}) > 0")
-            .withColumn("true_counts", F.expr(of_own_sample("true_counts")))
+            .selectExpr(
+                "* EXCEPT (true_counts)",
+                f"{of_own_sample('true_counts')} AS true_counts",
+                f"true_counts[{width - 1}] AS true_size",
+            )
         )
         scored = gains.with_sizes(candidates, classes).withColumn("gain", gain)
-        levels.append(level.split_by(gains.strongest(scored, ["cell", "model_id"], keep=["node_id", "counts"])))
+        return gains.strongest(scored, ["cell", "model_id"], keep=["node_id", "counts", "cell_size", "true_size"])
+
+    return best_tests
 
 
 def _by_model(criteria: Sequence[Impurity]) -> Impurity:
@@ -168,11 +201,13 @@ def _move_down(rows: DataFrame, level: _Level, features: Features) -> DataFrame:
     return offered.where(f"side = {branch_sql(features, *TEST)}").select(rows.columns)
 
 
-def _node_table(levels: list[_Level], patterns: Patterns) -> DataFrame:
+def _union(spark: SparkSession, levels: list[_Level]) -> DataFrame:
     collected = [[node.get(name) for name in _LEVEL_COLUMNS] for level in levels for node in level.collected or []]
     stored = [level.table for level in levels if level.table is not None]
-    top = local_table(patterns.table.sparkSession, collected, _schema(_LEVEL_COLUMNS))
-    nodes = reduce(DataFrame.unionByName, stored, top)
+    return reduce(DataFrame.unionByName, stored, local_table(spark, collected, _schema(_LEVEL_COLUMNS)))
+
+
+def _node_table(nodes: DataFrame, patterns: Patterns) -> DataFrame:
     parent = "left(node_id, length(node_id) - 1) AS node_id"
     tests = nodes.where("side = 0").selectExpr("model_id", parent, *TEST, "gain")
     classes = constant_array(patterns.classes, patterns.class_type)

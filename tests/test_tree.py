@@ -9,6 +9,7 @@ from labelgrove import Features
 from labelgrove.errors import NoModelError, NoTrainingRowsError
 from labelgrove.functions.impurity import entropy, gini
 from labelgrove.operators.patterns import Patterns, with_label_counts
+from labelgrove.operators.tree import grow
 from labelgrove.operators.tree import nodes as node_tables
 from labelgrove.operators.tree.explain import leaf_rules, listing
 from labelgrove.operators.tree.grow import fit_tree, grow_trees
@@ -104,9 +105,15 @@ def test_a_tree_handles_many_classes(table):
     assert_same_rows(tree.select("node_id", *columns), listed)
 
 
-@pytest.mark.parametrize(("inline_rows", "max_depth"), [(5000, 8), (12, 3)], ids=["collected", "stored"])
-def test_trees_grown_together_equal_trees_grown_alone(noisy, noisy_rows, configure, inline_rows, max_depth):
-    configure({limits.INLINE_ROWS: inline_rows})
+@pytest.mark.parametrize(
+    ("settings", "max_depth"),
+    [({limits.GROUP_ROWS: 0}, 8), ({limits.INLINE_ROWS: 12}, 3), ({}, None)],
+    ids=["levels-collected", "levels-stored", "finished-in-tasks"],
+)
+def test_trees_grown_together_equal_trees_grown_alone(noisy, noisy_rows, configure, monkeypatch, settings, max_depth):
+    configure(settings)
+    if not settings:
+        monkeypatch.setattr(grow, "_LARGEST_TASK_SHARE", 0.99)
     patterns = Patterns.of(noisy_rows, NOISY, sample_column="fold", samples=[0, 1, 2]).leaving_out(0, 1, 2)
     columns = ["feature", "category", "threshold", "counts", "prediction"]
     expected = [
