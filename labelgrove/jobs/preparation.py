@@ -1,5 +1,7 @@
 """From the labelled table to training data: labels, splits, folds, partitions and one-hot encoding."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,14 +113,17 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def prepare_training_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the ``vocabulary`` and the ``examples``: one folder per split, with labels, categories and positions."""
+    """Write the ``vocabulary``, and each split as its own table of labels, categories and one-hot positions."""
     outputs = Outputs.at(spark, output_dir)
     split_rows = catalog.split_specimens(spark, data_dir)
     vocabulary = outputs.write("vocabulary", _train_vocabulary(split_rows))
     encoded = encoding.with_positions(prepare.fill_missing(split_rows, FEATURES), FEATURES, vocabulary)
-    outputs.write("unlabelled", FUNGI.unlabelled(SPECIMENS.read(spark, data_dir)))
-    examples = encoded.select("specimen_id", "label", *TRAITS, "positions", "n_unseen", "split")
-    return outputs.write("examples", examples, partition_by=["split"]).selectExpr(
+    examples = encoded.select("specimen_id", "split", "label", *TRAITS, "positions", "n_unseen")
+    written = outputs.write_all(
+        **{split: examples.where(F.col("split") == split) for split in splits.SPLITS},
+        unlabelled=FUNGI.unlabelled(SPECIMENS.read(spark, data_dir)),
+    )
+    return reduce(DataFrame.union, (written[split] for split in splits.SPLITS)).selectExpr(
         "specimen_id", "split", "label", "array_join(CAST(positions AS array<string>), ',') AS positions", "n_unseen"
     )
 

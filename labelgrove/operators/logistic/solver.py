@@ -1,4 +1,10 @@
-"""Fitting to convergence with the L-BFGS solver of Spark MLlib, on weighted patterns."""
+"""Fitting weighted patterns to convergence.
+
+Weights that pass the size check go to the L-BFGS solver of Spark MLlib, which broadcasts them. Beyond it they stay
+in a table, and a method that needs only sums over that table takes over.
+"""
+
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -8,16 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from labelgrove.errors import TooLargeError
 from labelgrove.features import MEASURES
-from labelgrove.operators.logistic.design import TERM, Design
+from labelgrove.operators.logistic.blocks import Block
+from labelgrove.operators.logistic.design import TERM, Design, block_changes
 from labelgrove.operators.patterns import Patterns
 from labelgrove.plans.limits import BROADCAST_BYTES
-from labelgrove.plans.lineage import materialize
+from labelgrove.plans.lineage import cached, materialize, stage
 
 # With one class the best intercept is infinite. At this size the loss is below 1e-13.
 _CERTAIN = 30.0
 _BALLAST_VALUE = 1e6
+# Correlated columns can leave about a hundred times more loss to gain than the squared gradient shows.
+_STEEPNESS_PER_LOSS = 0.01
 
 
 def fit_to_convergence(
@@ -28,11 +36,57 @@ def fit_to_convergence(
     Returns a weight table in the features' own units, with ``n``, the rows to which each weight applies.
     """
     design = Design.of_patterns(patterns)
-    spark = design.rows.sparkSession
-    if 8 * design.width > BROADCAST_BYTES.of(spark):
-        advice = f"raise {BROADCAST_BYTES.setting}, or use fit_by_sgd or fit_by_descent"
-        raise TooLargeError(f"{design.width} weights are too many to broadcast; {advice}")
+    entries = design.rows.selectExpr(
+        "sample_counts[0][0] + sample_counts[0][1] AS n", MEASURES, "posexplode_outer(positions) AS (place, position)"
+    )
+    square = f"coalesce(pow(get({MEASURES}, place - 1), 2), 1)"
+    columns = entries.groupBy("position").agg(
+        F.expr("sum(n) AS n"), F.expr(f"sum(n * {square}) / {patterns.totals[0].sum()} AS mean_square")
+    )
+    if 8 * design.width <= BROADCAST_BYTES.of(design.rows.sparkSession):
+        fitted = _solve_with_mllib(design, patterns, penalty, tolerance, max_iterations)
+    else:
+        columns = materialize(columns)
+        fitted = _solve_by_joins(design, columns, penalty, tolerance, max_iterations)
+    complete = design.terms.join(fitted, "position").join(columns, "position")
+    return complete.selectExpr("0L AS model_id", *TERM, "n", "weight")
+
 
+def _solve_by_joins(
+    design: Design, columns: DataFrame, penalty: float, tolerance: float, max_iterations: int
+) -> DataFrame:
+    """Barzilai-Borwein steps of bounded length (Burdakov, Dai, Huang 2019), each weight scaled by its curvature."""
+    ridge = f"IF(position = 0, 0, {2 * penalty}D)"
+    state = columns.selectExpr(
+        "position",
+        f"greatest(mean_square / 4 + {ridge}, 1e-300) AS curvature",
+        "0D AS weight",
+        "0D AS step",
+        "0D AS last_gradient",
+    )
+    with cached(design.blocks()) as blocks:
+        for _ in range(max_iterations):
+            changes = block_changes(blocks, state.selectExpr("position", "array(weight) AS weights"), Block.gradient)
+            slopes = changes.groupBy("position").agg(F.expr("sum(change[0]) AS slope"))
+            state = stage(state.join(slopes, "position").selectExpr("*", f"slope + {ridge} * weight AS gradient"))
+            steepness, progress, turn = state.selectExpr(
+                "sum(gradient * gradient / curvature)",
+                "sum(step * (gradient - last_gradient))",
+                "sum(pow(gradient - last_gradient, 2) / curvature)",
+            ).first()
+            if steepness <= tolerance * _STEEPNESS_PER_LOSS:
+                break
+            length = min(progress / turn if progress > 0 else 1, 1 / math.sqrt(steepness))
+            step = f"-{length}D * gradient / curvature"
+            state = state.selectExpr(
+                "position", "curvature", f"weight + {step} AS weight", f"{step} AS step", "gradient AS last_gradient"
+            )
+    return state.select("position", "weight")
+
+
+def _solve_with_mllib(
+    design: Design, patterns: Patterns, penalty: float, tolerance: float, max_iterations: int
+) -> DataFrame:
     negatives, positives = patterns.totals[0]
     weights = np.zeros(design.width)
     if negatives and positives:
@@ -49,12 +103,7 @@ def fit_to_convergence(
         weights[0] = model.intercept
     else:
         weights[0] = _CERTAIN if positives else -_CERTAIN
-
-    fitted = spark.createDataFrame(pa.table({"position": np.arange(design.width), "weight": weights}))
-    uses = design.rows.selectExpr("explode_outer(positions) AS position", "sample_counts[0] AS counts")
-    support = uses.groupBy("position").agg(F.expr("sum(counts[0] + counts[1]) AS n"))
-    complete = design.terms.join(fitted, "position").join(support, "position")
-    return complete.selectExpr("0L AS model_id", *TERM, "n", "weight")
+    return design.rows.sparkSession.createDataFrame(pa.table({"position": np.arange(design.width), "weight": weights}))
 
 
 def _weighted_vectors(design: Design, patterns: Patterns, penalty: float) -> DataFrame:

@@ -12,7 +12,7 @@ from labelgrove.functions.sql import quote
 from labelgrove.operators.logistic.blocks import Block
 from labelgrove.operators.logistic.descent import DEFAULT_SCHEDULE, Schedule
 from labelgrove.operators.logistic.design import INTERCEPT, ROW_COLUMNS, TERM, Design, block_changes
-from labelgrove.plans.lineage import cached, materialize
+from labelgrove.plans.lineage import cached, stage
 
 
 def fit_by_sgd(
@@ -68,5 +68,4 @@ def _mix(blocks: DataFrame, weights: DataFrame, rate: float, passes: int, batch_
 
     mean_change = F.expr("sum(change[0] * n_rows) / sum(n_rows) AS change")
     changes = block_changes(blocks, weights, train_alone).groupBy("position").agg(mean_change)
-    mixed = weights.join(changes, "position").selectExpr("position", "array(weights[0] + change) AS weights")
-    return materialize(mixed)
+    return stage(weights.join(changes, "position").selectExpr("position", "array(weights[0] + change) AS weights"))

@@ -13,7 +13,8 @@ from labelgrove.plans.ranks import numbered, running_totals
 def category_counts(rows: DataFrame, features: Features, by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
     """``n`` and any further aggregates per group, ``feature`` and ``category``. Works on streams too."""
     named = [aggregate.alias(name) for name, aggregate in {"n": F.count("*"), **aggregates}.items()]
-    counted = features.category_pairs(rows, "*").groupBy(*by, "feature_index", "category").agg(*named)
+    packed = features.pack(rows).drop("feature_index", "category")
+    counted = features.category_pairs(packed, "*").groupBy(*by, "feature_index", "category").agg(*named)
     return counted.withColumn("feature_index", features.name_of()).withColumnRenamed("feature_index", "feature")
 
 
@@ -24,15 +25,12 @@ def rank_categories(counts: DataFrame) -> DataFrame:
 
 def summarize_categories(counts: DataFrame, features: Features) -> DataFrame:
     """From category counts: each feature's ``n``, ``n_missing``, ``n_unique``, ``top`` category and its ``freq``."""
-    return (
-        counts.groupBy("feature")
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum(F.when(F.col("category") == features.missing, F.col("n")).otherwise(0)).alias("n_missing"),
-            F.count("*").alias("n_unique"),
-            F.expr("min(struct(-n, category)).category").alias("top"),
-            F.max("n").alias("freq"),
-        )
+    return counts.groupBy("feature").agg(
+        F.sum("n").alias("n"),
+        F.sum(F.when(F.col("category") == features.missing, F.col("n")).otherwise(0)).alias("n_missing"),
+        F.count("*").alias("n_unique"),
+        F.expr("min(struct(-n, category)).category").alias("top"),
+        F.max("n").alias("freq"),
     )
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 
 def with_fenced_column(rows: DataFrame, name: str, sql: str) -> DataFrame:
-    """Add a column through a one-row generator, which gets its own method and which no filter is pushed through."""
-    return rows.selectExpr("*", f"explode_outer(array({sql})) AS {name}")
+    """Set a column through a one-row generator, which gets its own method and which no filter is pushed through."""
+    return rows.drop(name).selectExpr("*", f"explode_outer(array({sql})) AS {name}")
 
 
 def unfused(value: Column) -> Column:

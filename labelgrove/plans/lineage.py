@@ -39,7 +39,11 @@ def materialize(table: DataFrame) -> DataFrame:
 
 
 def stage(table: DataFrame) -> DataFrame:
-    """Compute a table now, as scratch Parquet. Meant for wide rows, which Parquet stores in far fewer bytes."""
+    """Compute a table now, as scratch Parquet.
+
+    Meant for wide rows, which Parquet stores in far fewer bytes, and for loops that join a table with something
+    derived from it: a checkpoint keeps the plan's size estimate, which would be squared on every iteration.
+    """
     spark = table.sparkSession
     path = f"{shared_folder(spark)}/{_SCRATCH_NAME}/{uuid.uuid4().hex}"
     table.write.parquet(path)
@@ -48,7 +52,8 @@ def stage(table: DataFrame) -> DataFrame:
 
 def drop_staged(spark: SparkSession) -> None:
     """Remove what ``stage`` wrote in this process. DataFrames that read from it stop working."""
-    folders.remove(spark, f"{shared_folder(spark)}/{_SCRATCH_NAME}")
+    if spark.sparkContext.getCheckpointDir() is not None:
+        folders.remove(spark, f"{shared_folder(spark)}/{_SCRATCH_NAME}")
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,10 +27,9 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def write(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(self, name: str, table: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as read back, so that later steps use the stored copy."""
-        writer = table.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
+        table.write.parquet(self.path(name), mode="overwrite")
         return self.spark.read.schema(table.schema).parquet(self.path(name))
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:

@@ -8,6 +8,7 @@ from labelgrove.plans.lineage import cached
 from labelgrove.sources.delimited import LINE_KEY, accepted_rows, parse_lines, rejected_lines
 from labelgrove.sources.outputs import Outputs
 from labelgrove.sources.versioned import AppendTable
+from labelgrove.streaming.repeats import first_arrivals
 from labelgrove.streaming.runner import RunningStream, start
 
 
@@ -15,7 +16,7 @@ def ingest_lines(
     lines: DataFrame, features: Features, target_header: str, outputs: Outputs, interval: str | None = None
 ) -> RunningStream:
     """Append good lines to ``labelled`` and bad ones to ``quarantine``. The result counts lines by file and status."""
-    parsed = parse_lines(lines.dropDuplicates(list(LINE_KEY)), features, target_header)
+    parsed = parse_lines(first_arrivals(lines, *LINE_KEY), features, target_header)
     views = {"labelled": accepted_rows, "quarantine": rejected_lines, "tallies": _tally}
     tables = {name: AppendTable(outputs.spark, outputs.path(name), view(parsed).schema) for name, view in views.items()}
 

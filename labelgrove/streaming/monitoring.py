@@ -14,6 +14,7 @@ from labelgrove.operators.scoring import KINDS, one_row_per_kind
 from labelgrove.plans.lineage import cached, local_table
 from labelgrove.sources.outputs import Outputs
 from labelgrove.sources.versioned import SnapshotTable
+from labelgrove.streaming.repeats import first_arrivals
 from labelgrove.streaming.runner import RunningStream, start
 
 
@@ -21,7 +22,7 @@ def profile_features(
     feed: DataFrame, id_column: str, features: Features, outputs: Outputs, interval: str | None = None
 ) -> RunningStream:
     """Keep the table ``profile`` at the summary of every categorical feature, counting each id once."""
-    counts = category_counts(feed.dropDuplicates([id_column]), features)
+    counts = category_counts(first_arrivals(feed, id_column), features)
     profile = SnapshotTable(outputs.spark, outputs.path("profile"), summarize_categories(counts, features).schema)
 
     def store(all_counts: DataFrame, batch_id: int) -> None:

@@ -10,6 +10,7 @@ from labelgrove.operators.scoring import PREDICTION_COLUMNS, predict_with_both
 from labelgrove.plans.lineage import cached
 from labelgrove.sources.outputs import Outputs
 from labelgrove.sources.versioned import AppendTable, SnapshotTable
+from labelgrove.streaming.repeats import first_arrivals
 from labelgrove.streaming.runner import RunningStream, start
 
 
@@ -23,8 +24,8 @@ def classify_rows(
     interval: str | None = None,
 ) -> RunningStream:
     """Append both models' predictions to the table ``predictions``, once per id."""
-    first_arrivals = feed.dropDuplicates([id_column])
-    scored = predict_with_both(first_arrivals, tree, model, features).select(id_column, *PREDICTION_COLUMNS)
+    new_rows = first_arrivals(feed, id_column)
+    scored = predict_with_both(new_rows, tree, model, features).select(id_column, *PREDICTION_COLUMNS)
     path = outputs.path("predictions")
     writer = scored.writeStream.format("parquet").option("path", path)
     return start(writer, outputs, interval, lambda: outputs.spark.read.schema(scored.schema).parquet(path))
@@ -44,7 +45,7 @@ def daily_positives(
     A row is late if ``received_at`` is over 24 hours after ``observed_at``; it still corrects its own day. Rows
     without an observation time go to the table ``undated``.
     """
-    scored = predict_with_weights(feed.dropDuplicates([id_column]), model, features)
+    scored = predict_with_weights(first_arrivals(feed, id_column), model, features)
     scored = scored.select(*feed.columns, "probability", "prediction")
 
     def by_day(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelgrove.features import Features
+from labelgrove.errors import InputError
+from labelgrove.features import CATEGORIES, MEASURES, Features
 from labelgrove.functions.impurity import CRITERIA, Impurity
 from labelgrove.functions.metrics import CELLS, METRICS
 from labelgrove.functions.sql import column
@@ -19,7 +20,7 @@ from labelgrove.operators.logistic.explain import rank_weights, weight_rankings
 from labelgrove.operators.measures import describe_measures
 from labelgrove.operators.patterns import Patterns
 from labelgrove.operators.prepare import encode_target
-from labelgrove.operators.scoring import one_row_per_kind, predict_with_both
+from labelgrove.operators.scoring import PREDICTION_COLUMNS, one_row_per_kind, predict_with_both
 from labelgrove.operators.selection import SCHEDULE_GRID, Trial, try_schedules, try_trees
 from labelgrove.operators.splits import DEFAULT_SEED, SPLITS, split_sizes, stratified_split
 from labelgrove.operators.tree.explain import BRANCH_CAPTIONS, listing
@@ -41,6 +42,11 @@ class Dataset:
     class_names: Mapping[int, str] = field(default_factory=lambda: {0: "negative", 1: "positive"})
     branch_captions: tuple[str, str] = BRANCH_CAPTIONS
 
+    def __post_init__(self) -> None:
+        taken = {"label", "split"} & {name.lower() for name in (self.id_column, *self.features.names)}
+        if taken:
+            raise InputError(f"rename the column {min(taken)}: a study adds a column of that name")
+
     def labelled(self, rows: DataFrame) -> DataFrame:
         """The rows that have a target, with their 0/1 ``label``."""
         return encode_target(rows, self.target, self.positive)
@@ -188,4 +194,6 @@ class Study:
 def classify(rows: DataFrame, features: Features, study_folder: str) -> DataFrame:
     """Score new rows with the two models that a study left in its output folder. Nothing is trained."""
     tree, logistic = (read_files(rows.sparkSession, f"{study_folder}/{kind}_model") for kind in ("tree", "logistic"))
-    return predict_with_both(rows, tree, logistic, features).drop("model_id")
+    # The caller's columns travel in a struct, where the columns that scoring adds cannot overwrite them.
+    packed = features.pack(rows.withColumn("_given", F.struct("*"))).select("_given", CATEGORIES, MEASURES)
+    return predict_with_both(packed, tree, logistic, features).select("_given.*", *PREDICTION_COLUMNS)

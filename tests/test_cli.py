@@ -1,6 +1,6 @@
 import pytest
 
-from labelgrove import cli
+from labelgrove import Features, classify, cli
 from labelgrove.jobs.registry import all_jobs
 
 
@@ -31,10 +31,14 @@ def test_bad_input_ends_with_a_message_and_a_failing_status(empty_dir, capsys):
 
 def test_a_study_of_a_csv_file_with_awkward_names_and_no_id(spark, tmp_path):
     # Made-up rows in which the smell decides the class.
-    lines = [f"{'xf?'[key % 3]},{'nf'[key % 2]},{key % 7 / 10},{'ep'[key % 2]}" for key in range(200)]
-    (tmp_path / "finds.csv").write_text("\n".join(["cap-shape,the.smell,weight,class", *lines]))
+    lines = [f"{'xf?'[key % 3]},{'nf'[key % 2]},c,{key % 7 / 10},{'ep'[key % 2]}" for key in range(200)]
+    (tmp_path / "finds.csv").write_text("\n".join(["cap-shape,the.smell,category,z,class", *lines]))
     options = ["--file-format", "csv", "--output-dir", str(tmp_path)]
     cli.main(["study_file", str(tmp_path / "finds.csv"), "class", *options])
     summary = spark.read.parquet(str(tmp_path / "summary")).collect()
     assert {(row.n_test, row.f1, row.verdict, row.root_feature) for row in summary} == {(30, 1.0, "tie", "the.smell")}
     assert summary[0].top_positive.startswith("the.smell_f, ")
+
+    new = spark.createDataFrame([("x", "f", "unseen", 0.25)], ["cap-shape", "the.smell", "category", "z"])
+    scored = classify(new, Features.infer(new, new.columns), str(tmp_path)).first()
+    assert (scored.z, scored.tree_prediction, scored.logistic_prediction) == (0.25, 1, 1)

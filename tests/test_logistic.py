@@ -111,6 +111,13 @@ def test_the_solver_reaches_the_lowest_objective(rows, sample, penalty):
     assert direct.objective(sample, weights, penalty) <= direct.lowest_objective(sample, list(weights), penalty) + 1e-4
 
 
+def test_the_solver_also_converges_with_its_weights_in_a_table(tiny, configure):
+    configure({limits.BROADCAST_BYTES: 16})
+    weights = weights_of(fit_to_convergence(Patterns.of(tiny, Features(("size",))), penalty=0.05, tolerance=1e-3))
+    frame = tiny.toPandas()
+    assert direct.objective(frame, weights, 0.05) <= direct.lowest_objective(frame, list(weights), 0.05) + 1e-4
+
+
 @pytest.mark.parametrize("kept", ["true", "label = 0"], ids=["separable", "one-class"])
 def test_the_solver_gives_finite_weights_where_the_best_are_infinite(tiny, kept):
     weights = weights_of(fit_to_convergence(Patterns.of(tiny.where(kept), TINY)))

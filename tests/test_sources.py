@@ -54,8 +54,8 @@ def test_a_rerun_replaces_its_outputs_and_leaves_other_files_alone(spark, table,
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     (tmp_path / "notes.txt").write_text("mine")
     outputs = Outputs(spark, str(tmp_path))
-    outputs.write("pairs", table([(1, "a"), (2, "b")], PAIRS), partition_by=["value"])
-    assert as_tuples(outputs.write("pairs", table([(3, "b")], PAIRS), partition_by=["value"])) == [(3, "b")]
+    outputs.write("pairs", table([(1, "a"), (2, "b")], PAIRS))
+    assert as_tuples(outputs.write("pairs", table([(3, "b")], PAIRS))) == [(3, "b")]
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
