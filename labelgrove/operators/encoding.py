@@ -94,7 +94,7 @@ def _commonest_pairs(rows: DataFrame, features: Features) -> DataFrame:
 def with_positions(rows: DataFrame, features: Features, vocabulary: DataFrame) -> DataFrame:
     """Add ``positions``, the ascending one-hot columns that are 1, and ``n_unseen``, the categories that have none."""
     found = look_up_categories(rows, features, vocabulary, "position", "positions")
-    # Compacting is slow and few rows need it. A vain search is null exactly if the array holds a null.
+    # Compacting is slow and few rows need it. Searching for an absent value gives null if an element is null.
     has_unseen = F.array_contains("positions", -1).isNull()
     compacted = F.when(has_unseen, F.array_compact("positions")).otherwise(F.col("positions"))
     known = found.withColumn("positions", compacted)

@@ -5,6 +5,7 @@ in a table, and a method that needs only sums over that table takes over.
 """
 
 import math
+import warnings
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +82,8 @@ def _solve_by_joins(
             state = state.selectExpr(
                 "position", "curvature", f"weight + {step} AS weight", f"{step} AS step", "gradient AS last_gradient"
             )
+        else:
+            _warn_unconverged(max_iterations)
     return state.select("position", "weight")
 
 
@@ -101,11 +104,17 @@ def _solve_with_mllib(
         model = solver.fit(materialize(_weighted_vectors(design, patterns, penalty)))
         weights[:] = model.coefficients.toArray()
         weights[0] = model.intercept
+        if model.summary.totalIterations >= max_iterations:
+            _warn_unconverged(max_iterations)
     else:
         weights[0] = _CERTAIN if positives else -_CERTAIN
     return design.rows.sparkSession.createDataFrame(pa.table({"position": np.arange(design.width), "weight": weights}))
 
 
+def _warn_unconverged(iterations: int) -> None:
+    warnings.warn(f"the loss was still falling after {iterations} iterations", RuntimeWarning, stacklevel=4)
+
+
 def _weighted_vectors(design: Design, patterns: Patterns, penalty: float) -> DataFrame:
     """One row per pattern and label, with its weight ``n``. MLlib has its own intercept, so position 0 stays empty."""
     values = f"concat({MEASURES}, array_repeat(1D, {len(patterns.features.categorical)}))"

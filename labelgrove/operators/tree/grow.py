@@ -1,112 +1,30 @@
 """Growing trees level by level: one counting query finds the best test of every open node of every tree.
 
-Rows are not copied per tree. They belong to numbered *cells*, and the nodes of different trees that are reached by
-the same tests share a cell. Trees of related samples and criteria mostly agree near the root, where nearly all the
-work is, so ten of them cost little more than one (Blockeel and Struyf 2002). Once every open cell is small, the
-rest of the trees is grown cell by cell, inside tasks.
+Once every open node has passed a size check, the rest of the trees is grown in parallel inside tasks.
 """
 
-from __future__ import annotations
-
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable, Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelgrove.features import CATEGORIES, MEASURES, Features
 from labelgrove.functions.impurity import ClassCounts, Impurity, entropy, is_arithmetic
-from labelgrove.functions.sql import array_sql, column, constant_array, total_sql
+from labelgrove.functions.sql import column, constant_array, total_sql
 from labelgrove.operators.patterns import Patterns
 from labelgrove.operators.tree import gains
-from labelgrove.operators.tree.nodes import NODE, ROOT, TEST, branch_sql
+from labelgrove.operators.tree.levels import Level, level_table
+from labelgrove.operators.tree.nodes import NODE, TEST
 from labelgrove.operators.tree.subtrees import finish_in_tasks
-from labelgrove.plans.joins import lookup
-from labelgrove.plans.limits import GROUP_ROWS, collect_if_small, distinct_keys, fits_broadcast
-from labelgrove.plans.lineage import local_table, materialize, stage
+from labelgrove.plans.limits import GROUP_ROWS, distinct_keys
+from labelgrove.plans.lineage import materialize, stage
 
 # The rows that are still open are rewritten at least this often. That bounds the plan and sheds finished rows.
 _LEVELS_PER_REWRITE = 6
 # However small the table, no task is handed a cell that holds more than this share of it.
 _LARGEST_TASK_SHARE = 0.4
 
-# A level has one row per node: the test in its parent's cell, the side of that test, and the node itself.
-_LEVEL_COLUMNS = {
-    "parent_cell": "bigint",
-    "feature_index": "int",
-    "category": "string",
-    "threshold": "double",
-    "side": "int",
-    "gain": "double",
-    "model_id": "bigint",
-    "node_id": "string",
-    "counts": "array<bigint>",
-    "is_open": "boolean",
-    "cell_size": "bigint",
-    "cell": "bigint",
-}
-_ROUTE = ("parent_cell", *TEST, "side")
-
-
-@dataclass(frozen=True)
-class _Level:
-    """The nodes at one depth: ``collected`` while they are few, and otherwise a stored ``table``."""
-
-    collected: list[dict] | None
-    table: DataFrame | None = None
-    needs_shuffle: bool = False
-
-    @classmethod
-    def of_roots(cls, root_counts: list[list[int]], patterns: int) -> _Level:
-        root = {"node_id": ROOT, "is_open": True, "cell_size": patterns, "cell": 0}
-        return cls([root | {"model_id": model_id, "counts": counts} for model_id, counts in enumerate(root_counts)])
-
-    def split_by(self, winners: DataFrame) -> _Level:
-        """The next level, given the winning tests of this one."""
-        sides = "array(true_counts, zip_with(counts, true_counts, (whole, part) -> whole - part))"
-        children = winners.selectExpr("*", f"posexplode({sides}) AS (side, own)").selectExpr(
-            "cell AS parent_cell",
-            *TEST,
-            "side",
-            "gain",
-            "model_id",
-            "concat(node_id, side) AS node_id",
-            "own AS counts",
-            "size(array_remove(own, 0L)) > 1 AS is_open",
-            "IF(side = 0, true_size, cell_size - true_size) AS cell_size",
-        )
-        collected = collect_if_small(children) if self.table is None else None
-        if collected is None:
-            table = stage(children.withColumn("cell", F.monotonically_increasing_id()))
-            return _Level(None, table, needs_shuffle=not fits_broadcast(table.where("is_open")))
-        cells = {}
-        return _Level([row.asDict() | {"cell": cells.setdefault(row[: len(_ROUTE)], len(cells))} for row in collected])
-
-    def largest_open_cell(self) -> int:
-        """The most patterns that the cell of an open node holds; 0 if no node is open."""
-        if self.table is not None:
-            return self.table.where("is_open").agg(F.max("cell_size")).first()[0] or 0
-        return max((node["cell_size"] for node in self.collected if node["is_open"]), default=0)
-
-    def join(self, rows: DataFrame, key: str, *names: str) -> DataFrame:
-        """Pair each row with the distinct values that the open nodes with its ``key`` have in the named columns."""
-        if self.table is not None:
-            open_nodes = self.table.where("is_open").select(key, *names)
-            return lookup(rows, open_nodes, [key], "inner", known_small=not self.needs_shuffle)
-        matches = [[] for _ in range(max(node[key] for node in self.collected) + 1)]
-        for node in self.collected:
-            values = {name: node[name] for name in names}
-            if node["is_open"] and values not in matches[node[key]]:
-                matches[node[key]].append(values)
-        constants = array_sql(matches, f"array<struct<{_schema(names)}>>")
-        return rows.selectExpr("*", f"inline(get({constants}, int({key})))")
-
-
-def _schema(names: Iterable[str]) -> str:
-    return ", ".join(f"{name} {_LEVEL_COLUMNS[name]}" for name in names)
-
 
 def fit_tree(
     rows: DataFrame,
@@ -133,30 +51,30 @@ def grow_trees(
     spark, features = patterns.table.sparkSession, patterns.features
     best_tests = _test_search(patterns, criteria)
     # The 1 after the class counts of all samples counts the pattern itself.
-    counts = "array_append(flatten(sample_counts), 1L) AS counts"
-    rows = patterns.table.selectExpr("0L AS cell", CATEGORIES, MEASURES, counts)
+    all_counts = "array_append(flatten(sample_counts), 1L) AS counts"
+    rows = patterns.table.selectExpr("0L AS cell", CATEGORIES, MEASURES, all_counts)
     size = rows.count()
     task_limit = min(GROUP_ROWS.of(spark), _LARGEST_TASK_SHARE * size) if all(map(is_arithmetic, criteria)) else 0
 
-    levels = [_Level.of_roots([counts for counts in patterns.totals.tolist() for _ in criteria], size)]
+    levels = [Level.of_roots([counts for counts in patterns.totals.tolist() for _ in criteria], size)]
     for depth in count() if max_depth is None else range(max_depth):
         level = levels[-1]
         largest = level.largest_open_cell()
         if not largest:
             break
         if depth:
-            rows = _move_down(rows, level, features)
+            rows = level.receive(rows, features)
         if largest <= task_limit:
-            open_nodes = _union(spark, [level]).where("is_open")
-            levels.append(_Level(None, materialize(finish_in_tasks(rows, open_nodes, criteria, max_depth))))
+            open_nodes = level_table(spark, [level]).where("is_open")
+            levels.append(Level(None, materialize(finish_in_tasks(rows, open_nodes, criteria, max_depth))))
             break
         if depth and (level.needs_shuffle or depth % _LEVELS_PER_REWRITE == 0):
             rows = stage(rows)
         levels.append(level.split_by(best_tests(rows, level)))
-    return materialize(_node_table(_union(spark, levels), patterns))
+    return materialize(_node_table(level_table(spark, levels), patterns))
 
 
-def _test_search(patterns: Patterns, criteria: Sequence[Impurity]) -> Callable[[DataFrame, _Level], DataFrame]:
+def _test_search(patterns: Patterns, criteria: Sequence[Impurity]) -> Callable[[DataFrame, Level], DataFrame]:
     """A function from the rows and nodes of a level to the winning test of each open node that has one."""
     features, classes = patterns.features, len(patterns.classes)
     width = len(patterns.samples) * classes + 1
@@ -166,7 +84,7 @@ def _test_search(patterns: Patterns, criteria: Sequence[Impurity]) -> Callable[[
     def of_own_sample(counts: str) -> str:
         return f"slice({counts}, int(model_id div {len(criteria)}) * {classes} + 1, {classes})"
 
-    def best_tests(rows: DataFrame, level: _Level) -> DataFrame:
+    def best_tests(rows: DataFrame, level: Level) -> DataFrame:
         tests = gains.category_tests(rows, features, ["cell"], width).selectExpr("*", "true_counts AS equal_counts")
         if features.numeric:
             tests = tests.unionByName(gains.threshold_tests(rows, features, bucket, ["cell"], width))
@@ -195,23 +113,12 @@ def _by_model(criteria: Sequence[Impurity]) -> Impurity:
     return impurity
 
 
-def _move_down(rows: DataFrame, level: _Level, features: Features) -> DataFrame:
-    """Put each row into every open cell of the level to which a test of its present cell sends it."""
-    offered = level.join(rows.withColumnRenamed("cell", "parent_cell"), *_ROUTE, "cell")
-    return offered.where(f"side = {branch_sql(features, *TEST)}").select(rows.columns)
-
-
-def _union(spark: SparkSession, levels: list[_Level]) -> DataFrame:
-    collected = [[node.get(name) for name in _LEVEL_COLUMNS] for level in levels for node in level.collected or []]
-    stored = [level.table for level in levels if level.table is not None]
-    return reduce(DataFrame.unionByName, stored, local_table(spark, collected, _schema(_LEVEL_COLUMNS)))
-
-
 def _node_table(nodes: DataFrame, patterns: Patterns) -> DataFrame:
     parent = "left(node_id, length(node_id) - 1) AS node_id"
     tests = nodes.where("side = 0").selectExpr("model_id", parent, *TEST, "gain")
     classes = constant_array(patterns.classes, patterns.class_type)
-    return nodes.select(*NODE, "counts").join(tests, list(NODE), "left").select(
+    described = nodes.select(*NODE, "counts").join(tests, list(NODE), "left")
+    return described.select(
         *NODE,
         F.expr("length(node_id) - 1 AS depth"),
         patterns.features.name_of().alias("feature"),

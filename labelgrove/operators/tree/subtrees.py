@@ -26,6 +26,7 @@ def finish_in_tasks(
 
     def finish(patterns: pa.Table, nodes: pa.Table) -> pa.Table:
         tests, codes = _encode(patterns)
+        # The last count is that of the pattern itself.
         sample_counts = matrix(patterns["counts"])[:, :-1]
         descendants = []
         for node in nodes.to_pylist():

@@ -12,11 +12,12 @@ RECOMMENDED_SETTINGS = {
     # Categorical tables compress to a few bytes a row, so even small files and shuffle blocks are worth a core.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Training repeats a few plan shapes many times; keep their generated classes.
+    # Training repeats a few plan shapes many times; keep their generated classes, under one class loader.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # The JVM leaves longer methods uncompiled; tables with many features can produce them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every Column makes wide expressions slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams remember every key that they have seen, which outgrows the heap.

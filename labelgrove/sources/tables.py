@@ -56,7 +56,8 @@ class Table:
 
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream with its declared schema. Files added to its folder arrive as later batches."""
-        self.read(spark, data_dir)
+        if read_files(spark, f"{data_dir}/{self.name}.parquet", schema=self.schema).inputFiles():
+            self.read(spark, data_dir)
         reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
         # A file stream rejects the path of a single file, but accepts a pattern that matches it.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")

@@ -118,6 +118,11 @@ def test_the_solver_also_converges_with_its_weights_in_a_table(tiny, configure):
     assert direct.objective(frame, weights, 0.05) <= direct.lowest_objective(frame, list(weights), 0.05) + 1e-4
 
 
+def test_the_solver_warns_if_it_runs_out_of_iterations(rows):
+    with pytest.warns(RuntimeWarning, match="still falling after 2"):
+        fit_to_convergence(Patterns.of(rows, MIXED), max_iterations=2)
+
+
 @pytest.mark.parametrize("kept", ["true", "label = 0"], ids=["separable", "one-class"])
 def test_the_solver_gives_finite_weights_where_the_best_are_infinite(tiny, kept):
     weights = weights_of(fit_to_convergence(Patterns.of(tiny.where(kept), TINY)))

@@ -69,6 +69,11 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, job):
         assert_matches_sql(stored.select(stored.columns[:2]), str(feed.data), sql)
 
 
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
+    (tmp_path / "sightings.parquet").mkdir()
+    assert streams.stream_feature_profile(spark, str(tmp_path)).isEmpty()
+
+
 def test_models_too_large_for_the_plan_are_joined_to_the_stream(spark, tmp_path, configure):
     configure({limits.INLINE_ROWS: 2})
     tables = odd_tables.make_tables()

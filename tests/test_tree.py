@@ -125,6 +125,10 @@ def test_trees_grown_together_equal_trees_grown_alone(noisy, noisy_rows, configu
     assert_same_rows(grow_trees(patterns, [entropy, gini], max_depth).select("model_id", "node_id", *columns), expected)
 
 
+def test_a_tree_is_the_same_when_its_levels_are_too_large_to_broadcast(tiny, tiny_tree, as_if_huge):
+    assert_same_rows(fit_tree(tiny, TINY), tiny_tree)
+
+
 def test_rows_reach_the_same_leaves_by_expression_and_by_joins(table, noisy, noisy_rows, either_size):
     tree = direct.grow(noisy, ["a", "b"], ["x"], max_depth=3)
     columns = ["feature", "category", "threshold", "prediction"]
