@@ -4,7 +4,7 @@ Building such expressions as SQL text takes one call into the JVM, where the Col
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,14 +34,7 @@ def constant_array(values: Iterable, element_type: str) -> Column:
     return F.expr(array_sql(values, element_type))
 
 
-def total_sql(name: str, stop: int, start: int = 0) -> str:
-    """SQL for the sum of an array's elements from ``start`` up to ``stop``, nested by halves to stay shallow."""
-    middle = (start + stop) // 2
-    if middle == start:
-        return f"get({name}, {start})"
-    return f"({total_sql(name, middle, start)} + {total_sql(name, stop, middle)})"
-
-
-def sum_arrays(name: str, length: int) -> Column:
-    """The aggregate that adds up arrays of a known length, element by element."""
-    return F.expr("array(" + ", ".join(f"sum({name}[{index}])" for index in range(length)) + ")")
+def sum_sql(terms: Sequence[str]) -> str:
+    """SQL for a sum, nested by halves so that Catalyst does not recurse once per term."""
+    half = len(terms) // 2
+    return f"({sum_sql(terms[:half])} + {sum_sql(terms[half:])})" if half else terms[0]

@@ -16,10 +16,10 @@ from pyspark.sql.types import StructType
 
 from labelgrove.features import MEASURES
 from labelgrove.functions.arrays import list_column, matrix
-from labelgrove.functions.sql import sum_arrays
 from labelgrove.operators.logistic.blocks import Block
 from labelgrove.operators.logistic.design import ROW_COLUMNS, TERM, Design, block_changes
 from labelgrove.operators.patterns import Patterns
+from labelgrove.plans.counts import sum_arrays
 from labelgrove.plans.limits import BROADCAST_BYTES, LOOKAHEAD_ROWS
 from labelgrove.plans.lineage import cached, materialize
 

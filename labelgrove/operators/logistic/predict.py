@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from labelgrove.errors import NoModelError
 from labelgrove.features import MEASURES, Features
 from labelgrove.functions.numeric import sigmoid
-from labelgrove.functions.sql import array_sql
+from labelgrove.functions.sql import array_sql, sum_sql
 from labelgrove.operators.encoding import look_up_categories
 from labelgrove.operators.logistic.design import INTERCEPT, TERM
 from labelgrove.operators.patterns import for_each_model
@@ -40,7 +40,7 @@ def predict_with_weights(rows: DataFrame, weights: DataFrame, features: Features
     ]
     paired = for_each_model(look_up_categories(rows, features, table, "weights", "_weights"), model_ids)
     return (
-        with_fenced_column(paired, "z", " + ".join(addends))
+        with_fenced_column(paired, "z", sum_sql(addends))
         .withColumn("probability", sigmoid(F.col("z")))
         .withColumn("prediction", (F.col("probability") > threshold).cast("int"))
         .drop("_weights", "_slot")

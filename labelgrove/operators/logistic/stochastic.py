@@ -1,5 +1,6 @@
 """Stochastic gradient descent, parallel by iterative parameter mixing (McDonald, Hall, Mann 2010)."""
 
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -14,6 +15,9 @@ from labelgrove.operators.logistic.descent import DEFAULT_SCHEDULE, Schedule
 from labelgrove.operators.logistic.design import INTERCEPT, ROW_COLUMNS, TERM, Design, block_changes
 from labelgrove.plans.lineage import cached, stage
 
+# A small block takes smaller batches, so that a pass still makes about this many updates.
+_UPDATES_IN_SMALL_BLOCK = 64
+
 
 def fit_by_sgd(
     rows: DataFrame,
@@ -61,9 +65,10 @@ def _mix(blocks: DataFrame, weights: DataFrame, rate: float, passes: int, batch_
     def train_alone(block: Block, before: np.ndarray) -> np.ndarray:
         block = block._replace(dense=block.dense.astype(np.float64))
         own, size = before.copy(), len(block.dense)
+        step = min(batch_size, math.ceil(size / _UPDATES_IN_SMALL_BLOCK))
         for _ in range(passes):
-            for first in range(0, size, batch_size):
-                block.add_gradient(own, own, first, first + batch_size, -rate / min(batch_size, size))
+            for first in range(0, size, step):
+                block.add_gradient(own, own, first, first + step, -rate / step)
         return own - before
 
     mean_change = F.expr("sum(change[0] * n_rows) / sum(n_rows) AS change")

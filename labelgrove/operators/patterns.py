@@ -17,9 +17,12 @@ from labelgrove.errors import NoTrainingRowsError
 from labelgrove.features import CATEGORIES, MEASURES, Features
 from labelgrove.functions.sql import array_sql, column, quote
 from labelgrove.plans.codegen import with_fenced_column
+from labelgrove.plans.counts import LONGEST_SHORT_ARRAY, count_entries, gather_counts
 from labelgrove.plans.lineage import materialize, stage
 
 BINARY = (0, 1)
+# SQL for the class counts of all of a pattern's samples in one array, followed by a 1 that counts the pattern itself.
+FLAT_COUNTS = "array_append(flatten(sample_counts), 1L)"
 
 # 2**14 registers give a distinct count a relative standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -55,21 +58,22 @@ class Patterns:
         """Merge rows and store the result. Every label must be in ``classes``, which ascend."""
         if not classes:
             raise NoTrainingRowsError
-        indexed = features.pack(rows).selectExpr(
-            CATEGORIES,
-            MEASURES,
-            f"{_place_sql(rows, label, classes)} AS class",
-            f"{_place_sql(rows, sample_column, samples) if sample_column else 0} AS sample",
-        )
-
-        def per_cell(template: str) -> str:
-            lines = (", ".join(template.format(s, c) for c in range(len(classes))) for s in range(len(samples)))
-            return "array(" + ", ".join(f"array({line})" for line in lines) + ")"
-
-        counts = F.expr(per_cell("count_if(sample = {} AND class = {})")).alias("sample_counts")
-        table = stage(indexed.groupBy(CATEGORIES, MEASURES).agg(counts))
-        totals, size = table.selectExpr(per_cell("coalesce(sum(sample_counts[{}][{}]), 0)"), "count(*)").first()
-        return cls(table, features, tuple(classes), dict(rows.dtypes)[label], tuple(samples), np.array(totals), size)
+        sample = _place_sql(rows, sample_column, samples) if sample_column else "0"
+        slot = f"{sample} * {len(classes)} + {_place_sql(rows, label, classes)} AS slot"
+        entries = features.pack(rows).selectExpr(CATEGORIES, MEASURES, slot, "1 AS amount")
+        slots = len(samples) * len(classes)
+        if slots <= LONGEST_SHORT_ARRAY:
+            each_slot = ", ".join(f"count_if(slot = {index})" for index in range(slots))
+            merged = entries.groupBy(CATEGORIES, MEASURES).agg(F.expr(f"array({each_slot}) AS counts"))
+        else:
+            merged = gather_counts(entries.dropna(subset="slot"), [CATEGORIES, MEASURES], slots, "counts")
+        by_sample = ", ".join(f"slice(counts, {first + 1}, {len(classes)})" for first in range(0, slots, len(classes)))
+        table = stage(merged.selectExpr(CATEGORIES, MEASURES, f"array({by_sample}) AS sample_counts"))
+
+        sums = dict(count_entries(table, FLAT_COUNTS).groupBy("slot").sum("amount").collect())
+        *totals, size = (sums.get(index, 0) for index in range(slots + 1))
+        totals = np.reshape(totals, (len(samples), len(classes)))
+        return cls(table, features, tuple(classes), dict(rows.dtypes)[label], tuple(samples), totals, size)
 
     def only(self, *samples: object) -> Patterns:
         """Just the named samples, and the patterns that occur in them."""
@@ -111,9 +115,10 @@ class Patterns:
 
 
 def _place_sql(rows: DataFrame, name: str, values: Sequence) -> str:
-    """SQL for the index of a column's value in ``values``, which may include None."""
+    """SQL for the index of a column's value in ``values``, which may include None; null for any other value."""
     listed = array_sql(values, rows.schema[name].dataType.simpleString())
-    return f"coalesce(array_position({listed}, {quote(name)}) - 1, {values.index(None) if None in values else -1})"
+    if_null = values.index(None) if None in values else "NULL"
+    return f"IF({quote(name)} IS NULL, {if_null}, nullif(array_position({listed}, {quote(name)}), 0) - 1)"
 
 
 def with_label_counts(rows: DataFrame) -> DataFrame:

@@ -6,15 +6,17 @@ side is what remains of the group's ``counts``.
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelgrove.features import Features
 from labelgrove.functions.impurity import ClassCounts, Impurity
-from labelgrove.functions.sql import array_sql, sum_arrays, total_sql
+from labelgrove.functions.sql import array_sql
 from labelgrove.operators.measures import quantile_edges
 from labelgrove.operators.tree.nodes import TEST
 from labelgrove.plans.codegen import unfused
+from labelgrove.plans.counts import LONGEST_SHORT_ARRAY, count_entries, gather_counts, sum_arrays, total_sql
 from labelgrove.plans.joins import join_on, lookup
 from labelgrove.plans.lineage import materialize, shuffle_partitions
 from labelgrove.plans.ranks import running_totals
@@ -26,12 +28,15 @@ _MOST_VALUE_BUCKETS = 2048
 
 
 def category_tests(rows: DataFrame, features: Features, by: Sequence[str] = (), classes: int = 2) -> DataFrame:
-    """One test per group and category that occurs in it. Works on streams too."""
-    return (
-        features.category_pairs(rows, *by, "counts")
-        .groupBy(*by, "feature_index", "category")
-        .agg(F.expr("double(NULL) AS threshold"), sum_arrays("counts", classes).alias("true_counts"))
-    )
+    """One test per group and category that occurs in it. With few classes it works on streams too."""
+    keys = [*by, "feature_index", "category"]
+    if classes <= LONGEST_SHORT_ARRAY:
+        pairs = features.category_pairs(rows, *by, "counts")
+        tests = pairs.groupBy(*keys).agg(sum_arrays("counts", classes).alias("true_counts"))
+    else:
+        entries = features.category_pairs(count_entries(rows, "counts"), *by, "slot", "amount")
+        tests = gather_counts(entries, keys, classes, "true_counts")
+    return tests.selectExpr("*", "double(NULL) AS threshold")
 
 
 def value_buckets(rows: DataFrame, features: Features) -> Column:
@@ -92,6 +97,17 @@ def split_gain(impurity: Impurity, classes: int = 2) -> Column:
     return unfused((mass("get(counts, {0})", "n") - sides) / F.col("n"))
 
 
+def array_gains(impurity: Impurity, counts: np.ndarray, true_counts: np.ndarray) -> np.ndarray:
+    """``split_gain`` of an arithmetic impurity, for matrices with one row per test and one column per class."""
+
+    def mass(sides: np.ndarray) -> np.ndarray:
+        sizes = sides.sum(axis=1)
+        occupied = np.where(sizes[:, None] > 0, sides, 1.0)
+        return sizes * impurity(ClassCounts(list(occupied.T), occupied.sum(axis=1)))
+
+    return (mass(counts) - (mass(true_counts) + mass(counts - true_counts))) / counts.sum(axis=1)
+
+
 def strongest(tests: DataFrame, by: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Each group's test with the greatest positive ``gain``; the earlier feature, then the smaller value, wins ties."""
     fields = ", ".join(name for name in (*TEST, "gain", "true_counts", *keep) if name not in by)

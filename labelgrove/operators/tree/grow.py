@@ -6,17 +6,29 @@ Once every open node has passed a size check, the rest of the trees is grown in
 from collections.abc import Callable, Sequence
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelgrove.features import CATEGORIES, MEASURES, Features
+from labelgrove.functions.arrays import matrix
 from labelgrove.functions.impurity import ClassCounts, Impurity, entropy, is_arithmetic
-from labelgrove.functions.sql import column, constant_array, total_sql
-from labelgrove.operators.patterns import Patterns
-from labelgrove.operators.tree import gains
+from labelgrove.functions.sql import column, constant_array
+from labelgrove.operators.patterns import FLAT_COUNTS, Patterns
+from labelgrove.operators.tree.gains import (
+    array_gains,
+    category_tests,
+    split_gain,
+    strongest,
+    threshold_tests,
+    value_buckets,
+    with_sizes,
+)
 from labelgrove.operators.tree.levels import Level, level_table
 from labelgrove.operators.tree.nodes import NODE, TEST
 from labelgrove.operators.tree.subtrees import finish_in_tasks
+from labelgrove.plans.counts import LONGEST_SHORT_ARRAY, total_sql
 from labelgrove.plans.limits import GROUP_ROWS, distinct_keys
 from labelgrove.plans.lineage import materialize, stage
 
@@ -50,9 +62,7 @@ def grow_trees(
     patterns.require_rows()
     spark, features = patterns.table.sparkSession, patterns.features
     best_tests = _test_search(patterns, criteria)
-    # The 1 after the class counts of all samples counts the pattern itself.
-    all_counts = "array_append(flatten(sample_counts), 1L) AS counts"
-    rows = patterns.table.selectExpr("0L AS cell", CATEGORIES, MEASURES, all_counts)
+    rows = patterns.table.selectExpr("0L AS cell", CATEGORIES, MEASURES, f"{FLAT_COUNTS} AS counts")
     size = rows.count()
     task_limit = min(GROUP_ROWS.of(spark), _LARGEST_TASK_SHARE * size) if all(map(is_arithmetic, criteria)) else 0
 
@@ -78,16 +88,16 @@ def _test_search(patterns: Patterns, criteria: Sequence[Impurity]) -> Callable[[
     """A function from the rows and nodes of a level to the winning test of each open node that has one."""
     features, classes = patterns.features, len(patterns.classes)
     width = len(patterns.samples) * classes + 1
-    gain = gains.split_gain(_by_model(criteria), classes)
-    bucket = gains.value_buckets(patterns.table, features) if features.numeric else None
+    gain = _gain_by_model(criteria, classes)
+    bucket = value_buckets(patterns.table, features) if features.numeric else None
 
     def of_own_sample(counts: str) -> str:
         return f"slice({counts}, int(model_id div {len(criteria)}) * {classes} + 1, {classes})"
 
     def best_tests(rows: DataFrame, level: Level) -> DataFrame:
-        tests = gains.category_tests(rows, features, ["cell"], width).selectExpr("*", "true_counts AS equal_counts")
+        tests = category_tests(rows, features, ["cell"], width).selectExpr("*", "true_counts AS equal_counts")
         if features.numeric:
-            tests = tests.unionByName(gains.threshold_tests(rows, features, bucket, ["cell"], width))
+            tests = tests.unionByName(threshold_tests(rows, features, bucket, ["cell"], width))
         candidates = (
             level.join(tests, "cell", *NODE, "counts", "cell_size")
             .where(f"array_max({of_own_sample('equal_counts')}) > 0")
@@ -97,20 +107,30 @@ def _test_search(patterns: Patterns, criteria: Sequence[Impurity]) -> Callable[[
                 f"true_counts[{width - 1}] AS true_size",
             )
         )
-        scored = gains.with_sizes(candidates, classes).withColumn("gain", gain)
-        return gains.strongest(scored, ["cell", "model_id"], keep=["node_id", "counts", "cell_size", "true_size"])
+        scored = with_sizes(candidates, classes).withColumn("gain", gain)
+        return strongest(scored, ["cell", "model_id"], keep=["node_id", "counts", "cell_size", "true_size"])
 
     return best_tests
 
 
-def _by_model(criteria: Sequence[Impurity]) -> Impurity:
+def _gain_by_model(criteria: Sequence[Impurity], classes: int) -> Column:
+    """A candidate's gain by its model's criterion: an expression, unless that would need too many terms."""
+    if classes > LONGEST_SHORT_ARRAY and all(map(is_arithmetic, criteria)):
+
+        @F.arrow_udf("double")
+        def gain(model_ids: pa.Array, counts: pa.Array, true_counts: pa.Array) -> pa.Array:
+            each = [array_gains(criterion, matrix(counts), matrix(true_counts)) for criterion in criteria]
+            return pa.array(np.choose(model_ids.to_numpy() % len(criteria), each))
+
+        return gain("model_id", "counts", "true_counts")
+
     def impurity(counts: ClassCounts) -> Column:
         chosen = criteria[0](counts)
         for index, criterion in enumerate(criteria[1:], start=1):
             chosen = F.when(F.col("model_id") % len(criteria) == index, criterion(counts)).otherwise(chosen)
         return chosen
 
-    return impurity
+    return split_gain(impurity, classes)
 
 
 def _node_table(nodes: DataFrame, patterns: Patterns) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelgrove.features import CATEGORIES, MEASURES, Features
-from labelgrove.functions.sql import sum_arrays
+from labelgrove.plans.counts import sum_arrays
 from labelgrove.plans.joins import lookup
 
 ROOT = "r"

@@ -13,8 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from labelgrove.features import CATEGORIES, MEASURES
 from labelgrove.functions.arrays import matrix
-from labelgrove.functions.impurity import ClassCounts, Impurity
-from labelgrove.operators.tree.gains import GAIN_DECIMALS
+from labelgrove.functions.impurity import Impurity
+from labelgrove.operators.tree.gains import GAIN_DECIMALS, array_gains
 from labelgrove.plans.lineage import shuffle_partitions
 
 
@@ -62,11 +62,6 @@ def _encode(patterns: pa.Table) -> tuple[pa.Table, np.ndarray]:
 def _descendants(
     root: str, tests: pa.Table, codes: np.ndarray, counts: np.ndarray, impurity: Impurity, max_depth: int | None
 ) -> Iterator[dict]:
-    def mass(sides: np.ndarray) -> np.ndarray:
-        sizes = sides.sum(axis=1)
-        occupied = np.where(sizes[:, None] > 0, sides, 1.0)
-        return sizes * impurity(ClassCounts(list(occupied.T), occupied.sum(axis=1)))
-
     features, thresholds = tests["feature_index"].to_numpy(), tests["threshold"].to_numpy()
     waiting = [(root, np.arange(len(tests)), codes, counts)]
     while waiting:
@@ -79,7 +74,7 @@ def _descendants(
         whole, is_category = counts.sum(axis=0), np.isnan(thresholds[candidates])
         at_or_above = (features[candidates, None] + 1) * whole - equal.cumsum(axis=0) + equal
         true = np.where(is_category[:, None], equal, at_or_above)
-        gains = (mass(whole[None]) - (mass(true) + mass(whole - true))) / whole.sum()
+        gains = array_gains(impurity, whole[None], true)
         merits = np.where(np.isinf(thresholds[candidates]) | np.isnan(gains), 0, np.rint(gains * 10**GAIN_DECIMALS))
         best = merits.argmax()
         if merits[best] <= 0:

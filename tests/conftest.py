@@ -68,18 +68,22 @@ class Run(NamedTuple):
 
 @pytest.fixture(scope="module")
 def started_jobs(request, spark, tmp_path_factory):
-    """The jobs that a module's tests are marked with. Small jobs mostly plan, so several run at once."""
+    """The job that each test of a module is marked with, run on the folder that its ``tables`` parameter names.
+
+    Small jobs spend most of their time planning, so several run at once.
+    """
 
     def run_job(job, data_dir, output_dir):
         options = {"output_dir": str(output_dir)} if "output_dir" in inspect.signature(job).parameters else {}
         return Run(job(spark, data_dir, **options).toArrow(), data_dir, output_dir)
 
-    def start(job, tables="data_dir"):
-        return pool.submit(run_job, job, request.getfixturevalue(tables), tmp_path_factory.mktemp("job") / "output")
+    def start(job, test):
+        data_dir = request.getfixturevalue(test.callspec.params["tables"])
+        return pool.submit(run_job, job, data_dir, tmp_path_factory.mktemp("job") / "output")
 
     with ThreadPoolExecutor(4) as pool:
         own_tests = [test for test in request.session.items if test.module is request.module]
-        yield {test.nodeid: start(*marker.args) for test in own_tests for marker in test.iter_markers("job")}
+        yield {test.nodeid: start(*marker.args, test) for test in own_tests for marker in test.iter_markers("job")}
         pool.shutdown(cancel_futures=True)
 
 

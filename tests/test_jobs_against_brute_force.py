@@ -1,4 +1,4 @@
-"""Every job that trains or estimates agrees with a direct computation on the same tables."""
+"""Every job that trains or estimates agrees with a direct computation on sample and on awkward tables."""
 
 import math
 
@@ -19,17 +19,22 @@ CRITERIA = ["entropy", "gini"]
 runs = pytest.mark.job.with_args
 
 
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir"], autouse=True)
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def rows(data_dir):
+def rows(tables):
     """The labelled specimens with their split, fold and region."""
     folds = f"(SELECT specimen_id, fold FROM ({STRATIFIED_KFOLD}))"
-    return sql_frame(data_dir, f"FROM {catalog_sql.regional(catalog_sql.SPLIT)} JOIN {folds} USING (specimen_id)")
+    return sql_frame(tables, f"FROM {catalog_sql.regional(catalog_sql.SPLIT)} JOIN {folds} USING (specimen_id)")
 
 
 @pytest.fixture(scope="module")
-def all_measured(data_dir):
+def all_measured(tables):
     sql = f"FROM {catalog_sql.ALL_SPECIMENS} JOIN {catalog_sql.MEASUREMENTS} USING (specimen_id)"
-    joined = sql_frame(data_dir, sql)
+    joined = sql_frame(tables, sql)
     return joined.assign(label=(joined.poisonous == "p").astype(int))
 
 
@@ -126,8 +131,8 @@ def test_tree_predict_mixed(run, all_measured, mixed_tree):
 
 
 @runs(trees.tree_fit_multiclass)
-def test_tree_fit_multiclass(run, data_dir):
-    rows = sql_frame(data_dir, f"SELECT {catalog_sql.FILLED_TRAITS} FROM specimens WHERE specimens.habitat IS NOT NULL")
+def test_tree_fit_multiclass(run, tables):
+    rows = sql_frame(tables, f"SELECT {catalog_sql.FILLED_TRAITS} FROM specimens WHERE specimens.habitat IS NOT NULL")
     expected = [
         (key, len(key) - 1, node["feature"], node["category"])
         + (sum(node["counts"]), np.count_nonzero(node["counts"]), node["prediction"], max(node["counts"]))
@@ -148,8 +153,8 @@ def test_approx_tree_has_exact_counts_and_is_nearly_as_accurate(run, measured, m
 
 
 @runs(trees.approx_best_threshold)
-def test_approx_best_threshold_has_its_true_gain_and_is_nearly_best(run, data_dir, measured):
-    exact = sql_frame(data_dir, THRESHOLD_GAINS).set_index(["measure", "threshold"]).sort_index()
+def test_approx_best_threshold_has_its_true_gain_and_is_nearly_best(run, tables, measured):
+    exact = sql_frame(tables, THRESHOLD_GAINS).set_index(["measure", "threshold"]).sort_index()
     found = list(run.result.to_pandas().itertuples())
     assert sorted(row.measure for row in found) == sorted(SIZES)
     for row in found:
@@ -159,16 +164,16 @@ def test_approx_best_threshold_has_its_true_gain_and_is_nearly_best(run, data_di
 
 
 @runs(trees.tree_prune)
-def test_tree_prune(run, spark, data_dir, rows):
+def test_tree_prune(run, spark, tables, rows):
     expected = [
         (model_id, *leaf)
-        for model_id, tests in sql_frame(data_dir, "FROM saved_trees").groupby("model_id")
-        for leaf in direct.pruned_leaves(rows, tests.set_index("node_id").to_dict("index"))
+        for model_id, tests in sql_frame(tables, "FROM saved_trees").groupby("model_id")
+        for leaf in direct.pruned_leaves(rows[[*TRAITS, "label"]], tests.set_index("node_id").to_dict("index"))
     ]
     assert_same_rows(run.result, expected)
 
     kept = {(model_id, leaf_id[:end]) for model_id, leaf_id, *_ in expected for end in range(1, len(leaf_id))}
-    saved = as_tuples(spark.read.parquet(f"{data_dir}/saved_trees.parquet"))
+    saved = as_tuples(spark.read.parquet(f"{tables}/saved_trees.parquet"))
     written = spark.read.parquet(str(run.output_dir / "pruned_trees"))
     assert_same_rows(written, [test for test in saved if test[:2] in kept])
 
@@ -196,10 +201,10 @@ def test_top_signed_weights(run, full_model):
 
 
 @runs(logistic.logistic_fit_dense)
-def test_logistic_fit_dense(run, data_dir):
+def test_logistic_fit_dense(run, tables):
     usable = "label IS NOT NULL AND len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64"
     elements = ", ".join(f'CAST(embedding[{index + 1}] AS DOUBLE) AS "{index}"' for index in range(64))
-    rows = sql_frame(data_dir, f"SELECT CAST(label AS VARCHAR) AS label, {elements} FROM embeddings WHERE {usable}")
+    rows = sql_frame(tables, f"SELECT CAST(label AS VARCHAR) AS label, {elements} FROM embeddings WHERE {usable}")
     model = direct.fit(rows.assign(label=rows.label == rows.label.max()), (), [str(index) for index in range(64)])
     assert_same_rows(run.result, enumerate(model.values(), start=-1), 1e-12)
 
@@ -255,9 +260,9 @@ def test_training_on_a_stream_beats_full_batch_descent(run, rows, full_model):
 
 
 @runs(updates.refit_with_lab_results)
-def test_refit_with_lab_results(run, data_dir):
-    saved = sql_frame(data_dir, catalog_sql.CURRENT_WEIGHTS).set_index(["feature", "category"]).weight.to_dict()
-    refitted = direct.descend(sql_frame(data_dir, CONFIRMED_SIGHTINGS), saved, passes=51)
+def test_refit_with_lab_results(run, tables):
+    saved = sql_frame(tables, catalog_sql.CURRENT_WEIGHTS).set_index(["feature", "category"]).weight.to_dict()
+    refitted = direct.descend(sql_frame(tables, CONFIRMED_SIGHTINGS), saved, passes=51)
     expected = [(*term, saved[term], weight) for term, weight in refitted.items()]
     assert_same_rows(run.result, expected, 1e-12)
 
@@ -334,13 +339,13 @@ def test_classification_study(run, study):
 
 
 @runs(studies.classify_new_sightings)
-def test_classify_new_sightings_and_again_from_the_stored_models(run, spark, data_dir, study):
-    sightings = sql_frame(data_dir, catalog_sql.SIGHTINGS)
+def test_classify_new_sightings_and_again_from_the_stored_models(run, spark, tables, study):
+    sightings = sql_frame(tables, catalog_sql.SIGHTINGS)
     probabilities = direct.probabilities(sightings, study.model)
     leaves, predictions = direct.leaves_reached(sightings, study.tree), direct.tree_predictions(sightings, study.tree)
     expected = list(zip(sightings.sighting_id, leaves, predictions, probabilities, (probabilities > 0.5).astype(int)))
     assert_same_rows(run.result, expected)
-    assert_same_rows(studies.classify_new_sightings(spark, data_dir, models_dir=str(run.output_dir)), expected)
+    assert_same_rows(studies.classify_new_sightings(spark, tables, models_dir=str(run.output_dir)), expected)
 
 
 @runs(studies.tree_depth_curve)
@@ -410,9 +415,9 @@ def test_feature_importance(run, rows, full_tree, full_model):
 
 
 @runs(profiling.approx_distinct_patterns)
-def test_approx_distinct_patterns_is_within_five_percent(run, data_dir):
+def test_approx_distinct_patterns_is_within_five_percent(run, tables):
     counts = f"count(*), count(DISTINCT ({catalog_sql.TRAIT_NAMES}))"
-    exact = as_tuples(run_sql(data_dir, f"SELECT site_id, {counts} FROM {catalog_sql.ALL_SPECIMENS} GROUP BY site_id"))
+    exact = as_tuples(run_sql(tables, f"SELECT site_id, {counts} FROM {catalog_sql.ALL_SPECIMENS} GROUP BY site_id"))
     found = {site_id: counts for site_id, *counts in as_tuples(run.result)}
     assert len(found) == len(exact)
     for site_id, n, distinct in exact:

@@ -83,13 +83,10 @@ STATED_IN_SQL = {
 }
 
 
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize(
     "sql",
-    [
-        pytest.param(sql, marks=pytest.mark.job(job, tables), id=f"{job.__name__}-{tables}")
-        for job, sql in STATED_IN_SQL.items()
-        for tables in ("data_dir", "odd_dir", "empty_dir")
-    ],
+    [pytest.param(sql, marks=pytest.mark.job.with_args(job), id=job.__name__) for job, sql in STATED_IN_SQL.items()],
 )
-def test_job_matches_its_sql(run, sql):
+def test_job_matches_its_sql(run, sql, tables):
     assert_matches_sql(run.result, run.data_dir, sql)

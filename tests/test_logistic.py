@@ -6,6 +6,7 @@ import pytest
 
 from labelgrove import Features
 from labelgrove.errors import InputError, NoModelError, NoTrainingRowsError
+from labelgrove.operators.logistic import descent
 from labelgrove.operators.logistic.descent import Schedule, continue_descent, fit_by_descent
 from labelgrove.operators.logistic.design import WEIGHT_SCHEMA
 from labelgrove.operators.logistic.explain import rank_weights
@@ -81,6 +82,19 @@ def test_every_way_to_descend_gives_the_same_weights(rows, sample, configure, se
     assert found == pytest.approx(expected, abs=1e-12)
 
 
+def test_descent_survives_the_loss_of_all_cached_blocks(spark, rows, sample, configure, monkeypatch):
+    def after_a_loss(gradient, *schedule):
+        for weights in plain_passes(gradient, *schedule):
+            spark.catalog.clearCache()
+            yield weights
+
+    plain_passes = descent._plain_passes
+    monkeypatch.setattr(descent, "_plain_passes", after_a_loss)
+    configure({limits.LOOKAHEAD_ROWS: 0})
+    model = fit_by_descent(Patterns.of(rows, MIXED), [Schedule(0.5, 4)])
+    assert weights_of(model) == pytest.approx(fitted(sample, 0.5, 4), abs=1e-12)
+
+
 def test_drafting_needs_far_fewer_jobs_than_passes(spark, rows):
     patterns = Patterns.of(rows, MIXED)
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", "drafted")

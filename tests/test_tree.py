@@ -95,11 +95,12 @@ def test_any_function_of_the_class_counts_can_be_the_impurity(tiny):
     assert (root.category, root.gain) == ("a", pytest.approx(3 / 8))
 
 
-def test_a_tree_handles_many_classes(table):
-    frame = pd.DataFrame({"a": [str(key % 5) for key in range(120)], "kind": [f"k{key % 40}" for key in range(120)]})
-    rows = table(frame.itertuples(index=False), "a string, kind string")
-    tree = fit_tree(rows, Features(("a",)), "kind", max_depth=2)
-    expected = direct.grow(frame, ["a"], max_depth=2, label="kind")
+def test_a_tree_handles_hundreds_of_classes(table):
+    keys = np.random.default_rng(2).integers(300, size=900)
+    frame = pd.DataFrame({"a": (keys % 5).astype(str), "b": (keys // 70).astype(str), "kind": keys.astype(str)})
+    rows = table(frame.itertuples(index=False), "a string, b string, kind string")
+    tree = fit_tree(rows, Features(("a", "b")), "kind", max_depth=5)
+    expected = direct.grow(frame, ["a", "b"], max_depth=5, label="kind")
     columns = ["category", "counts", "prediction"]
     listed = [(node_id, *map(node.get, columns)) for node_id, node in expected.items()]
     assert_same_rows(tree.select("node_id", *columns), listed)
