@@ -59,11 +59,12 @@ def look_up_categories(rows: DataFrame, features: Features, table: DataFrame, va
     if rows.isStreaming:
         return _look_up_in_stream(rows, len(features.categorical), entries, output)
     values, covered = constants(_commonest_pairs(rows, features).join(entries, list(PAIR), "left").collect())
-    unusual = rows.where(f"NOT ({covered})")
+    marked = with_fenced_column(rows, "_covered", covered)
+    usual, unusual = marked.where("_covered").drop("_covered"), marked.where("NOT _covered").drop("_covered")
     pairs = features.category_pairs(materialize(unusual.select(CATEGORIES).distinct()), CATEGORIES)
     in_feature_order = F.expr("array_sort(collect_list(struct(feature_index, value))).value").alias(output)
     found = materialize(lookup(pairs, entries, PAIR).groupBy(CATEGORIES).agg(in_feature_order))
-    return with_fenced_column(rows.where(covered), output, values).unionByName(lookup(unusual, found, [CATEGORIES]))
+    return with_fenced_column(usual, output, values).unionByName(lookup(unusual, found, [CATEGORIES]))
 
 
 def _look_up_in_stream(rows: DataFrame, width: int, entries: DataFrame, output: str) -> DataFrame:

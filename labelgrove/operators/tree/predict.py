@@ -11,7 +11,7 @@ from labelgrove.features import CATEGORIES, MEASURES, Features
 from labelgrove.functions.sql import array_sql, column, text_sql
 from labelgrove.operators.patterns import for_each_model
 from labelgrove.operators.tree.nodes import NODE, ROOT, branch_sql
-from labelgrove.plans.codegen import unfused
+from labelgrove.plans.codegen import unfused, with_fenced_column
 from labelgrove.plans.joins import lookup
 from labelgrove.plans.limits import collect_if_small, distinct_keys, fits_broadcast
 from labelgrove.plans.lineage import stage
@@ -105,16 +105,15 @@ def _holds_sql(test: Row) -> str:
 
 def _route_by_joins(rows: DataFrame, nodes: DataFrame, features: Features) -> DataFrame:
     branch = branch_sql(features, "_index", "_category", "_threshold")
-    step = {
-        "node_id": F.expr(f"IF(_is_test, concat(node_id, {branch}), node_id)"),
-        "prediction": F.expr("coalesce(_prediction, prediction)"),
-    }
+    next_node = f"IF(_is_test, concat(node_id, {branch}), node_id)"
+    step = {"node_id": F.col("_next"), "prediction": F.coalesce("_prediction", "prediction")}
     moving = rows.withColumns({"node_id": F.lit(ROOT), "prediction": F.lit(None)})
-    arrived = []
+    arrived, all_small = [], fits_broadcast(nodes)
     for length in range(1, nodes.agg(F.max(F.length("node_id"))).first()[0] + 1):
         level = nodes.where(F.length("node_id") == length)
-        is_small = fits_broadcast(level)
-        moving = lookup(moving, level, NODE, "left", is_small).withColumns(step).drop(*level.drop(*NODE).columns)
+        is_small = all_small or fits_broadcast(level)
+        tested = with_fenced_column(lookup(moving, level, NODE, "left", is_small), "_next", next_node)
+        moving = tested.withColumns(step).drop("_next", *level.drop(*NODE).columns)
         if not rows.isStreaming and (not is_small or length % _LEVELS_PER_REWRITE == 0):
             moving = stage(moving)
             arrived.append(moving.where(F.length("node_id") <= length))
