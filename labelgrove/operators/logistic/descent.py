@@ -5,6 +5,7 @@ pass the size check are broadcast; beyond it they stay in a table that is joined
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -26,6 +27,8 @@ from labelgrove.plans.lineage import cached, materialize
 # Maps weights, shaped terms by samples by any further axes, to the gradient at each of them.
 Gradient = Callable[[np.ndarray], np.ndarray]
 
+_SMALL_DESIGN_ROWS_PER_CORE = 20_000
+_FEWEST_ROWS_PER_TASK = 1500
 _PILOT_ROWS = 3000
 # Sending a larger draft to every task, and adding up the answers, costs more than the jobs that it saves.
 _MOST_DRAFT_BYTES = 4 * 2**20
@@ -66,7 +69,7 @@ def descend(design: Design, schedules: Sequence[Schedule], samples: int, size: i
     rates = sorted({schedule.rate for schedule in schedules})
     stops = {schedule.passes for schedule in schedules}
     fits_broadcast = 8 * design.width * samples * len(rates) <= BROADCAST_BYTES.of(spark)
-    with cached(design.blocks()) as blocks:
+    with cached(_spread(design, size).blocks()) as blocks:
         if fits_broadcast:
             snapshots = _descend_by_broadcast(design, blocks, samples, np.array(rates), stops, size)
         else:
@@ -86,6 +89,15 @@ def descend(design: Design, schedules: Sequence[Schedule], samples: int, size: i
     return materialize(design.terms.join(weights, "position").select("model_id", *names, "weight"))
 
 
+def _spread(design: Design, size: int) -> Design:
+    """Divide a small design among the cores. Spark judges it by its bytes, and would leave it to one or two tasks."""
+    cores = design.rows.sparkSession.sparkContext.defaultParallelism
+    if size > cores * _SMALL_DESIGN_ROWS_PER_CORE:
+        return design
+    tasks = min(cores, size // _FEWEST_ROWS_PER_TASK + 1)
+    return replace(design, rows=design.rows.select(*ROW_COLUMNS).repartition(tasks, "positions", MEASURES))
+
+
 def _descend_by_joins(design: Design, blocks: DataFrame, rates: np.ndarray, stops: set[int]) -> dict[int, DataFrame]:
     weights = design.terms.selectExpr("position", f"array_repeat(start, {len(rates)}) AS weights")
     snapshots = {}
