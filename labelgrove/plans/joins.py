@@ -10,15 +10,31 @@ from labelgrove.plans.limits import INLINE_ROWS, fits_broadcast
 from labelgrove.plans.lineage import materialize
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on equally named keys, with null matching null as it does in ``groupBy``."""
-    aliases = {key: f"_right_key_{index}" for index, key in enumerate(keys)}
-    condition = " AND ".join(f"{quote(key)} <=> {alias}" for key, alias in aliases.items())
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with as many leading underscores as it takes to differ from every column of ``rows``."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = True
+) -> DataFrame:
+    """Join on equally named keys. Null matches null as it does in ``groupBy``, unless that is turned off."""
+    aliases = {key: free_name(left, f"_right_key_{index}") for index, key in enumerate(keys)}
+    equals = "<=>" if match_nulls else "="
+    condition = " AND ".join(f"{quote(key)} {equals} {alias}" for key, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", known_small: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    known_small: bool = False,
+    match_nulls: bool = True,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one or a few rows per key; ``how`` is a left, inner, semi or anti join.
 
@@ -27,15 +43,15 @@ def lookup(
     more than one in ``INLINE_ROWS`` rows. The table is read more than once: materialize it if it is costly.
     """
     if known_small or fits_broadcast(table):
-        return join_on(rows, F.broadcast(table), keys, how)
+        return join_on(rows, F.broadcast(table), keys, how, match_nulls)
     if rows.isStreaming:
-        return join_on(rows, table, keys, how)
+        return join_on(rows, table, keys, how, match_nulls)
 
     busiest = rows.groupBy(*map(quote, keys)).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"))
     hot_keys = _broadcast_if_fitting(materialize(busiest.limit(INLINE_ROWS.of(rows.sparkSession)).drop("_rows")))
     hot_entries = _broadcast_if_fitting(materialize(join_on(table, hot_keys, keys, "left_semi")))
-    hot = join_on(join_on(rows, hot_keys, keys, "left_semi"), hot_entries, keys, how)
-    cold = join_on(join_on(rows, hot_keys, keys, "left_anti"), table, keys, how)
+    hot = join_on(join_on(rows, hot_keys, keys, "left_semi"), hot_entries, keys, how, match_nulls)
+    cold = join_on(join_on(rows, hot_keys, keys, "left_anti"), table, keys, how, match_nulls)
     return hot.unionByName(cold)
 
 

@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SCRATCH_NAME = f"scratch-{uuid.uuid4().hex}"
 _folder_lock = threading.Lock()
+_staged_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,7 +49,38 @@ def stage(table: DataFrame) -> DataFrame:
     spark = table.sparkSession
     path = f"{shared_folder(spark)}/{_SCRATCH_NAME}/{uuid.uuid4().hex}"
     table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    staged = spark.read.schema(table.schema).parquet(path)
+    _staged_paths[staged] = path
+    return staged
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``stage`` returned and nothing reads any more. Other tables are left alone."""
+    for table in tables:
+        if path := _staged_paths.pop(table, None):
+            folders.remove(table.sparkSession, path)
+
+
+def restage(superseded: DataFrame, table: DataFrame) -> DataFrame:
+    """Stage the next state of a loop, then release the one that it replaces."""
+    staged = stage(table)
+    release(superseded)
+    return staged
+
+
+@contextmanager
+def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``stage`` whose tables are released when the block ends."""
+    staged = []
+
+    def stage_for_now(table: DataFrame) -> DataFrame:
+        staged.append(result := stage(table))
+        return result
+
+    try:
+        yield stage_for_now
+    finally:
+        release(*staged)
 
 
 def drop_staged(spark: SparkSession) -> None:
