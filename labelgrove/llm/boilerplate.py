@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from labelgrove.errors import LabelgroveError
 from labelgrove.functions.sql import column
-from labelgrove.llm.columns import annotate, text_of
+from labelgrove.llm.columns import annotate, given, text_of
 from labelgrove.plans.joins import free_name, lookup
 from labelgrove.plans.lineage import restage, scratch_tables, stage
 
