@@ -9,6 +9,9 @@ from labelgrove.functions.sql import quote
 from labelgrove.plans.limits import INLINE_ROWS, fits_broadcast
 from labelgrove.plans.lineage import materialize
 
+# A stream cannot be counted beforehand, so all its keys are spread over this many tasks.
+_STREAM_SALTS = 16
+
 
 def free_name(rows: DataFrame, name: str) -> str:
     """``name``, with as many leading underscores as it takes to differ from every column of ``rows``."""
@@ -45,7 +48,10 @@ def lookup(
     if known_small or fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how, match_nulls)
     if rows.isStreaming:
-        return join_on(rows, table, keys, how, match_nulls)
+        salt = free_name(rows, "_salt")
+        salted = rows.withColumn(salt, F.pmod(F.hash(F.to_json(F.struct("*"))), F.lit(_STREAM_SALTS)))
+        copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
+        return join_on(salted, copies, [*keys, salt], how, match_nulls).drop(salt)
 
     busiest = rows.groupBy(*map(quote, keys)).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"))
     hot_keys = _broadcast_if_fitting(materialize(busiest.limit(INLINE_ROWS.of(rows.sparkSession)).drop("_rows")))

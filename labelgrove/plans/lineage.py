@@ -5,6 +5,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -19,7 +20,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SCRATCH_NAME = f"scratch-{uuid.uuid4().hex}"
 _folder_lock = threading.Lock()
-_staged_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The folder of each table that ``stage`` or ``materialize`` wrote, and the tables of the current ``temporary_work``.
+_stored_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_temporary_tables: ContextVar[list[DataFrame]] = ContextVar("temporary_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +40,8 @@ def shared_folder(spark: SparkSession) -> str:
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table now, as a reliable checkpoint. The quicker of the two cuts; meant for aggregates."""
     shared_folder(table.sparkSession)
-    return table.checkpoint()
+    stored = table.checkpoint()
+    return _remember(stored, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
 
 
 def stage(table: DataFrame) -> DataFrame:
@@ -49,15 +53,19 @@ def stage(table: DataFrame) -> DataFrame:
     spark = table.sparkSession
     path = f"{shared_folder(spark)}/{_SCRATCH_NAME}/{uuid.uuid4().hex}"
     table.write.parquet(path)
-    staged = spark.read.schema(table.schema).parquet(path)
-    _staged_paths[staged] = path
-    return staged
+    return _remember(spark.read.schema(table.schema).parquet(path), path)
+
+
+def _remember(stored: DataFrame, path: str) -> DataFrame:
+    _stored_paths[stored] = path
+    _temporary_tables.get([]).append(stored)
+    return stored
 
 
 def release(*tables: DataFrame) -> None:
-    """Remove the files of tables that ``stage`` returned and nothing reads any more. Other tables are left alone."""
+    """Remove the files of tables that ``stage`` or ``materialize`` returned. Any other table is left alone."""
     for table in tables:
-        if path := _staged_paths.pop(table, None):
+        if path := _stored_paths.pop(table, None):
             folders.remove(table.sparkSession, path)
 
 
@@ -68,6 +76,24 @@ def restage(superseded: DataFrame, table: DataFrame) -> DataFrame:
     return staged
 
 
+def rematerialize(superseded: DataFrame, table: DataFrame) -> DataFrame:
+    """As ``restage``, by a checkpoint."""
+    stored = materialize(table)
+    release(superseded)
+    return stored
+
+
+@contextmanager
+def temporary_work() -> Iterator[None]:
+    """Release all that this thread stages or materializes in the block, which must write its results elsewhere."""
+    token = _temporary_tables.set(tables := [])
+    try:
+        yield
+    finally:
+        _temporary_tables.reset(token)
+        release(*tables)
+
+
 @contextmanager
 def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A ``stage`` whose tables are released when the block ends."""
