@@ -16,6 +16,10 @@ class NoTrainingRowsError(LabelgroveError):
         super().__init__(message)
 
 
+class NotConvergedError(LabelgroveError):
+    """A solver ran out of iterations before it had found the best weights."""
+
+
 class NoModelError(LabelgroveError):
     """Scoring was asked for, but the model table holds no model."""
 

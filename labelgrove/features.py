@@ -14,6 +14,8 @@ from labelgrove.functions.sql import constant_array, quote, text_sql
 
 CATEGORIES = "_categories"
 MEASURES = "_measures"
+# SQL for the test that none of a packed row's measures is missing or infinite.
+FINITE_MEASURES = f"forall({MEASURES}, value -> (abs(value) < double('inf')) IS TRUE)"
 
 
 @dataclass(frozen=True)

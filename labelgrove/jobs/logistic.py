@@ -44,7 +44,7 @@ def logistic_fit_stochastic(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rate: float = 0.1, passes: int = 101
 ) -> DataFrame:
     """Fit by stochastic descent from a small random start, which learns far more per pass; write ``logistic_model``."""
-    weights = fit_by_sgd(catalog.labelled_specimens(spark, data_dir), FEATURES, "specimen_id", Schedule(rate, passes))
+    weights = fit_by_sgd(catalog.labelled_specimens(spark, data_dir), FEATURES, "specimen_id", [Schedule(rate, passes)])
     return _keep_model(weights, Outputs.at(spark, output_dir))
 
 

@@ -20,9 +20,10 @@ def _with_empty_groups(table: DataFrame, groups: DataFrame | None) -> DataFrame:
 
 
 def confusion_counts(scored: DataFrame, by: Sequence[str], groups: DataFrame | None = None) -> DataFrame:
-    """``tp``, ``fp``, ``fn`` and ``tn`` per group, from ``counts`` and ``prediction``."""
+    """``tp``, ``fp``, ``fn`` and ``tn`` per group, from ``counts`` and ``prediction``, which may not be null."""
+    prediction = F.coalesce("prediction", F.raise_error("a row has no prediction; set it aside before evaluating"))
     return (
-        _with_empty_groups(scored.select(*by, "counts", "prediction"), groups)
+        _with_empty_groups(scored.select(*by, "counts", prediction.alias("prediction")), groups)
         .groupBy(*by)
         .agg(
             F.expr("coalesce(sum(counts[1] * prediction), 0) AS tp"),

@@ -55,7 +55,9 @@ class Block(NamedTuple):
             return block._replace(dense=np.unpackbits(block.dense, axis=1, count=width))
         return block
 
-    def add_gradient(self, into: np.ndarray, weights: np.ndarray, start: int, stop: int, scale: float = 1.0) -> None:
+    def add_gradient(
+        self, into: np.ndarray, weights: np.ndarray, start: int, stop: int, scale: float | np.ndarray = 1.0
+    ) -> None:
         """Add ``scale`` times the log-loss gradient of the rows from ``start`` up to ``stop``.
 
         Both matrices have one row per term and one column per model, the models of each sample side by side.
@@ -87,3 +89,10 @@ class Block(NamedTuple):
         for start in range(0, len(self.dense), step):
             self.add_gradient(total, weights, start, start + step)
         return total
+
+    def loss(self, weights: np.ndarray) -> float:
+        """The block's part of the first sample's log loss, under one model's weights."""
+        z = self.dense @ weights[: self.dense.shape[1]]
+        np.add.at(z, self.rare_rows, self.rare_values * weights[self.rare_terms])
+        positive = self.positive_shares[:, 0]
+        return positive @ np.logaddexp(0, -z) + (self.shares[:, 0] - positive) @ np.logaddexp(0, z)

@@ -1,11 +1,10 @@
-"""Full-batch gradient descent with a constant rate and a fixed number of passes.
+"""Gradient descent with a constant rate and a fixed number of passes, at one Spark job per pass.
 
 All samples and rates share each scan of the data, and a shorter run is a snapshot of a longer one. Weights that
 pass the size check are broadcast; beyond it they stay in a table that is joined to the data.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import replace
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -13,29 +12,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from labelgrove.features import MEASURES
-from labelgrove.functions.arrays import list_column, matrix
+from labelgrove.functions.arrays import list_column
 from labelgrove.operators.logistic.blocks import Block
-from labelgrove.operators.logistic.design import ROW_COLUMNS, TERM, Design, block_changes
+from labelgrove.operators.logistic.design import TERM, BlockChange, Design, block_changes, change_adder
 from labelgrove.operators.patterns import Patterns
 from labelgrove.plans.counts import sum_arrays
-from labelgrove.plans.limits import BROADCAST_BYTES, LOOKAHEAD_ROWS
-from labelgrove.plans.lineage import cached, materialize
+from labelgrove.plans.limits import BROADCAST_BYTES
+from labelgrove.plans.lineage import cached, materialize, restage, stage
 
-# Maps weights, shaped terms by samples by any further axes, to the gradient at each of them.
-Gradient = Callable[[np.ndarray], np.ndarray]
-
-_SMALL_DESIGN_ROWS_PER_CORE = 20_000
-_FEWEST_ROWS_PER_TASK = 1500
-_PILOT_ROWS = 3000
-# Sending a larger draft to every task, and adding up the answers, costs more than the jobs that it saves.
-_MOST_DRAFT_BYTES = 4 * 2**20
-# A drafted pass is accepted if no weight is further than this from where the true gradient would have put it.
-_DRAFT_TOLERANCE = 1e-14
-# Drafts that have not settled after this many scans never will; descent then goes on one pass per scan.
-_MOST_DRAFTS = 30
+# Maps a block, its terms' weights with one column per model, and each model's rate to the change of those weights.
+Pass = Callable[[Block, np.ndarray, np.ndarray], np.ndarray]
 
 
 class Schedule(NamedTuple):
@@ -47,7 +34,7 @@ DEFAULT_SCHEDULE = Schedule(0.1, 101)
 
 
 def fit_by_descent(patterns: Patterns, schedules: Sequence[Schedule] = (DEFAULT_SCHEDULE,)) -> DataFrame:
-    """Fit one unpenalised model from zero per sample and schedule, and return their weight table."""
+    """Fit one unpenalised model from zero per sample and schedule by full-batch descent; return their weight table."""
     return descend(Design.of_patterns(patterns), schedules, len(patterns.samples), patterns.size)
 
 
@@ -62,18 +49,37 @@ def continue_descent(patterns: Patterns, model: DataFrame, schedule: Schedule) -
 
 
 def descend(design: Design, schedules: Sequence[Schedule], samples: int, size: int) -> DataFrame:
-    """Run every schedule on every sample of a design that has at most ``size`` rows."""
+    """Run every schedule by full-batch descent on every sample of a design that has at most ``size`` rows."""
+
+    def step_downhill(block: Block, weights: np.ndarray, rates: np.ndarray) -> np.ndarray:
+        return -rates * block.gradient(weights)
+
+    return run_passes(design, design.blocks(size), schedules, samples, step_downhill)
+
+
+def run_passes(
+    design: Design,
+    blocks: DataFrame,
+    schedules: Sequence[Schedule],
+    samples: int,
+    one_pass: Pass,
+    averaged: bool = False,
+) -> DataFrame:
+    """After each pass, move every weight by the sum of the changes that its blocks ask for, or by their mean."""
     if any(schedule.passes < 1 for schedule in schedules):
         raise ValueError("a schedule needs at least one pass")
-    spark = design.rows.sparkSession
     rates = sorted({schedule.rate for schedule in schedules})
     stops = {schedule.passes for schedule in schedules}
-    fits_broadcast = 8 * design.width * samples * len(rates) <= BROADCAST_BYTES.of(spark)
-    with cached(_spread(design, size).blocks()) as blocks:
-        if fits_broadcast:
-            snapshots = _descend_by_broadcast(design, blocks, samples, np.array(rates), stops, size)
-        else:
-            snapshots = _descend_by_joins(design, blocks, np.tile(rates, samples), stops)
+    rate_by_model = np.tile(rates, samples)
+
+    def change(block: Block, weights: np.ndarray) -> np.ndarray:
+        """The changes, and a last column whose sum over the blocks is what their sum is divided by, or else 0."""
+        return np.column_stack([one_pass(block, weights, rate_by_model), np.full(len(weights), averaged)])
+
+    fits_broadcast = 8 * design.width * len(rate_by_model) <= BROADCAST_BYTES.of(blocks.sparkSession)
+    with cached(blocks):
+        passes = _passes_by_broadcast if fits_broadcast else _passes_by_joins
+        snapshots = passes(design, blocks, len(rate_by_model), change, stops)
 
     def models_at(stop: int) -> DataFrame:
         picks = [
@@ -89,123 +95,34 @@ def descend(design: Design, schedules: Sequence[Schedule], samples: int, size: i
     return materialize(design.terms.join(weights, "position").select("model_id", *names, "weight"))
 
 
-def _spread(design: Design, size: int) -> Design:
-    """Divide a small design among the cores. Spark judges it by its bytes, and would leave it to one or two tasks."""
-    cores = design.rows.sparkSession.sparkContext.defaultParallelism
-    if size > cores * _SMALL_DESIGN_ROWS_PER_CORE:
-        return design
-    tasks = min(cores, size // _FEWEST_ROWS_PER_TASK + 1)
-    return replace(design, rows=design.rows.select(*ROW_COLUMNS).repartition(tasks, "positions", MEASURES))
-
+def _passes_by_broadcast(
+    design: Design, blocks: DataFrame, models: int, change: BlockChange, stops: set[int]
+) -> dict[int, DataFrame]:
+    weights = np.zeros((design.width, models))
+    given = design.terms.where("start != 0").select("position", "start").toArrow()
+    weights[given["position"].to_numpy()] = given["start"].to_numpy()[:, None]
 
-def _descend_by_joins(design: Design, blocks: DataFrame, rates: np.ndarray, stops: set[int]) -> dict[int, DataFrame]:
-    weights = design.terms.selectExpr("position", f"array_repeat(start, {len(rates)}) AS weights")
-    snapshots = {}
+    summed_changes, snapshots = change_adder(blocks, change, models + 1), {}
     for done in range(1, max(stops) + 1):
-        changes = block_changes(blocks, weights, lambda block, own: -rates * block.gradient(own))
-        summands = weights.union(changes.select("position", "change"))
-        weights = materialize(summands.groupBy("position").agg(sum_arrays("weights", len(rates)).alias("weights")))
+        sums = summed_changes(weights)
+        weights = weights + sums[:, :-1] / np.maximum(sums[:, -1:], 1)
         if done in stops:
-            snapshots[done] = weights
+            table = pa.table({"position": np.arange(design.width), "weights": list_column(weights)})
+            snapshots[done] = blocks.sparkSession.createDataFrame(table)
     return snapshots
 
 
-def _descend_by_broadcast(
-    design: Design, blocks: DataFrame, samples: int, rates: np.ndarray, stops: set[int], size: int
+def _passes_by_joins(
+    design: Design, blocks: DataFrame, models: int, change: BlockChange, stops: set[int]
 ) -> dict[int, DataFrame]:
-    spark, passes = blocks.sparkSession, max(stops)
-    start = np.zeros((design.width, samples, len(rates)))
-    given = design.terms.where("start != 0").select("position", "start").toArrow()
-    start[given["position"].to_numpy()] = given["start"].to_numpy()[:, None, None]
-
-    gradient = _full_gradient(blocks)
-    scans_are_short = size * samples * len(rates) <= LOOKAHEAD_ROWS.of(spark) * spark.sparkContext.defaultParallelism
-    if scans_are_short and start.nbytes * passes <= min(_MOST_DRAFT_BYTES, BROADCAST_BYTES.of(spark)):
-        path = _drafted_passes(gradient, _pilot_gradient(design, size), start, rates, passes)
-    else:
-        path = _plain_passes(gradient, start, rates, passes)
-
-    def as_table(weights: np.ndarray) -> DataFrame:
-        return spark.createDataFrame(pa.table({"position": np.arange(design.width), "weights": list_column(weights)}))
-
-    return {done: as_table(weights) for done, weights in enumerate(path, start=1) if done in stops}
-
-
-def _plain_passes(gradient: Gradient, weights: np.ndarray, rates: np.ndarray, passes: int) -> Iterator[np.ndarray]:
-    """The weights after each pass, with one Spark job per pass."""
-    for _ in range(passes):
-        weights = weights - rates * gradient(weights)
-        yield weights
-
-
-def _drafted_passes(
-    gradient: Gradient, estimate: Gradient, weights: np.ndarray, rates: np.ndarray, passes: int
-) -> Iterator[np.ndarray]:
-    """The same weights as ``_plain_passes`` from about a tenth of the jobs, for when starting a job is the main cost.
-
-    All remaining passes are drafted with a cheap estimate of the gradient, and one job computes the true gradient
-    at every drafted point. Passes are accepted up to the first that the draft got wrong, which is redone with the
-    true gradient. The errors found correct the next draft, as in the parareal method (Lions, Maday, Turinici 2001).
-    The estimate decides only how many jobs are needed.
-    """
-    corrections = np.zeros((passes, *weights.shape))
-    for _ in range(_MOST_DRAFTS):
-        draft, estimates = [], []
-        for correction in corrections:
-            draft.append(weights)
-            estimates.append(estimate(weights))
-            weights = weights - rates * (estimates[-1] + correction)
-        true = np.moveaxis(gradient(np.stack(draft, axis=-1)), -1, 0)
-        errors = true - estimates
-        on_track = np.abs(rates * (errors - corrections)).max(axis=(1, 2, 3)) <= _DRAFT_TOLERANCE
-        last = len(draft) - 1 if on_track.all() else int(on_track.argmin())
-
-        weights, corrections = draft[last] - rates * true[last], errors[last + 1 :]
-        yield from draft[1 : last + 1]
-        yield weights
-        if not len(corrections):
-            return
-    yield from _plain_passes(gradient, weights, rates, len(corrections))
-
-
-def _pilot_gradient(design: Design, size: int) -> Gradient:
-    """An unbiased estimate from a priority sample of the rows (Duffield, Lund, Thorup 2007)."""
-    uniform = f"(pmod(xxhash64(positions, {MEASURES}), {2**32}) + 1) / {2**32}"
-    ranked = design.rows.selectExpr(*ROW_COLUMNS, f"array_max(shares) / ({uniform}) AS priority")
-    drawn = ranked.orderBy(F.desc("priority")).limit(min(_PILOT_ROWS, size // 4 + 1)).toArrow()
-    positions, measures, shares, positive_shares = (matrix(drawn[name]) for name in ROW_COLUMNS)
-    boost = np.maximum(1, drawn["priority"].to_numpy().min() / shares.max(axis=1, keepdims=True))
-    pilot = Block.of(positions, measures, boost * shares, boost * positive_shares)
-
-    def estimate(weights: np.ndarray) -> np.ndarray:
-        total = np.zeros((len(weights), weights[0].size))
-        total[pilot.positions] = pilot.gradient(weights.reshape(total.shape)[pilot.positions])
-        return total.reshape(weights.shape)
-
-    return estimate
-
-
-def _full_gradient(blocks: DataFrame) -> Gradient:
-    """The true gradient, by one Spark job. Each task returns one sum; Spark adds them if they are too big to fetch."""
-    spark = blocks.sparkSession
-    stored = blocks.select("block").coalesce(2 * spark.sparkContext.defaultParallelism)
-    tasks, most_bytes = stored.rdd.getNumPartitions(), BROADCAST_BYTES.of(spark)
-    schema = StructType.fromDDL("sums array<double>")
-
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        flat = weights.reshape(len(weights), -1)
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(flat)
-            for block in (Block.from_bytes(packed.as_py()) for batch in batches for packed in batch["block"]):
-                total[block.positions] += block.gradient(flat[block.positions])
-            yield pa.record_batch({"sums": [total.ravel()]})
-
-        partials = stored.mapInArrow(add_up, schema)
-        if tasks * weights.nbytes <= most_bytes:
-            return matrix(partials.toArrow()["sums"]).sum(axis=0).reshape(weights.shape)
-        cells = partials.selectExpr("posexplode(sums) AS (cell, amount)").where("amount != 0")
-        sums = cells.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
-        return np.bincount(sums["cell"].to_numpy(), sums["amount"].to_numpy(), weights.size).reshape(weights.shape)
-
-    return gradient
+    weights = design.terms.selectExpr("position", f"array_repeat(start, {models}) AS weights")
+    moved = f"transform(weights, (weight, model) -> weight + coalesce(sums[model] / greatest(sums[{models}], 1), 0))"
+    snapshots = {}
+    for done in range(1, max(stops) + 1):
+        changes = block_changes(blocks, weights, change)
+        sums = changes.groupBy("position").agg(sum_arrays("change", models + 1).alias("sums"))
+        following = weights.join(sums, "position", "left").selectExpr("position", f"{moved} AS weights")
+        weights = stage(following) if done - 1 in stops else restage(weights, following)
+        if done in stops:
+            snapshots[done] = weights
+    return snapshots

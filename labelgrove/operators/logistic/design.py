@@ -9,21 +9,30 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from labelgrove.errors import InputError
-from labelgrove.features import MEASURES, Features
+from labelgrove.features import FINITE_MEASURES, MEASURES, Features
 from labelgrove.functions.arrays import list_column, matrix
 from labelgrove.functions.sql import constant_array
 from labelgrove.operators.encoding import learn_vocabulary, look_up_categories
 from labelgrove.operators.logistic.blocks import Block
 from labelgrove.operators.patterns import Patterns
 from labelgrove.plans.joins import lookup
+from labelgrove.plans.limits import BROADCAST_BYTES
 from labelgrove.plans.lineage import local_table, materialize
 
 INTERCEPT = "intercept"
 TERM = ("feature", "category")
 WEIGHT_SCHEMA = "model_id bigint, feature string, category string, weight double"
 ROW_COLUMNS = ("positions", MEASURES, "shares", "positive_shares")
+BLOCK_SCHEMA = "positions array<bigint>, block binary"
+
+# Maps a block and its terms' weights, one row per term, to amounts with one row per term.
+BlockChange = Callable[[Block, np.ndarray], np.ndarray]
+
+# Every pass pays for each task that it starts, so a task gets at least the first of these numbers of rows.
+_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 8_000, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -75,31 +84,63 @@ class Design:
         rows = patterns.table.selectExpr("*", f"array({shares}) AS shares", f"array({positive}) AS positive_shares")
         return cls.of(rows, patterns.features, frozen)
 
-    def blocks(self) -> DataFrame:
-        """The rows packed once into checkpointed blocks: ``block_id``, the ``positions`` it uses, and ``block``."""
+    def blocks(self, size: int) -> DataFrame:
+        """The rows, at most ``size``, as stored blocks, in a number of partitions that follows from that size."""
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
-                block = Block.of(*map(matrix, batch.columns))
-                yield pa.record_batch({"positions": [block.positions], "block": [block.to_bytes()]})
+            return map(pack_block, filter(len, batches))
+
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(cores, size // _FEWEST_ROWS_PER_TASK), size // _MOST_ROWS_PER_TASK + 1)
+        return store_blocks(self.rows.select(*ROW_COLUMNS).coalesce(tasks).mapInArrow(pack, BLOCK_SCHEMA))
+
 
-        packed = self.rows.select(*ROW_COLUMNS).mapInArrow(pack, "positions array<bigint>, block binary")
-        return materialize(packed.withColumn("block_id", F.monotonically_increasing_id()))
+def pack_block(rows: pa.RecordBatch | pa.Table) -> pa.RecordBatch:
+    block = Block.of(*(matrix(rows[name]) for name in ROW_COLUMNS))
+    return pa.record_batch({"positions": [block.positions], "block": [block.to_bytes()]})
+
+
+def store_blocks(packed: DataFrame) -> DataFrame:
+    """Checkpoint blocks, so that they are packed once: ``block_id``, the ``positions`` it uses, and ``block``."""
+    return materialize(packed.withColumn("block_id", F.monotonically_increasing_id()))
 
 
 def require_finite_measures(packed: DataFrame, features: Features) -> None:
-    unusable = f"exists({MEASURES}, value -> (abs(value) < double('inf')) IS NOT TRUE)"
-    if features.numeric and not packed.where(unusable).isEmpty():
+    if features.numeric and not packed.where(f"NOT {FINITE_MEASURES}").isEmpty():
         raise InputError("a logistic model needs a finite value for every measure; set the other rows aside")
 
 
-def block_changes(
-    blocks: DataFrame, weights: DataFrame, change: Callable[[Block, np.ndarray], np.ndarray]
-) -> DataFrame:
+def change_adder(blocks: DataFrame, change: BlockChange, columns: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that sends a matrix of all weights to the blocks, and sums the ``columns`` of their changes.
+
+    Each call is one Spark job. Each task returns one sum; Spark adds those up if they are too large to fetch.
+    """
+    stored = blocks.select("block")
+    tasks, most_bytes = stored.rdd.getNumPartitions(), BROADCAST_BYTES.of(blocks.sparkSession)
+    schema = StructType.fromDDL("sums array<double>")
+
+    def summed_changes(weights: np.ndarray) -> np.ndarray:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((len(weights), columns))
+            for block in (Block.from_bytes(packed.as_py()) for batch in batches for packed in batch["block"]):
+                total[block.positions] += change(block, weights[block.positions])
+            yield pa.record_batch({"sums": [total.ravel()]})
+
+        partials, n_cells = stored.mapInArrow(add_up, schema), len(weights) * columns
+        if 8 * n_cells * tasks <= most_bytes:
+            return matrix(partials.toArrow()["sums"]).sum(axis=0).reshape(-1, columns)
+        cells = partials.selectExpr("posexplode(sums) AS (cell, amount)").where("amount != 0")
+        sums = cells.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
+        return np.bincount(sums["cell"].to_numpy(), sums["amount"].to_numpy(), n_cells).reshape(-1, columns)
+
+    return summed_changes
+
+
+def block_changes(blocks: DataFrame, weights: DataFrame, change: BlockChange) -> DataFrame:
     """Hand each block just its own terms' rows of ``weights`` (``position``, ``weights``), by a join.
 
-    Returns the ``change`` that each block asks for at each of its positions, and the block's ``n_rows``. Nothing
-    ever holds all the weights, so there can be any number.
+    Returns the ``change`` that each block asks for at each of its positions. Nothing ever holds all the weights, so
+    there can be any number.
     """
     wanted = blocks.selectExpr("block_id", "posexplode(positions) AS (term, position)")
     in_term_order = F.expr("flatten(array_sort(collect_list(struct(term, weights))).weights) AS weights")
@@ -110,8 +151,7 @@ def block_changes(
             for stored, own in zip(*batch.columns, strict=True):
                 block = Block.from_bytes(stored.as_py())
                 changes = change(block, own.values.to_numpy().reshape(len(block.positions), -1))
-                n_rows = np.full(len(changes), len(block.dense))
-                yield pa.record_batch({"position": block.positions, "change": list_column(changes), "n_rows": n_rows})
+                yield pa.record_batch({"position": block.positions, "change": list_column(changes)})
 
     paired = blocks.join(delivered, "block_id", "left").select("block", "weights")
-    return paired.mapInArrow(run, "position bigint, change array<double>, n_rows bigint")
+    return paired.mapInArrow(run, "position bigint, change array<double>")

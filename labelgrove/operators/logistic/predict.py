@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelgrove.errors import NoModelError
-from labelgrove.features import MEASURES, Features
+from labelgrove.features import FINITE_MEASURES, MEASURES, Features
 from labelgrove.functions.numeric import sigmoid
 from labelgrove.functions.sql import array_sql, sum_sql
 from labelgrove.operators.encoding import look_up_categories
@@ -19,6 +19,7 @@ def predict_with_weights(rows: DataFrame, weights: DataFrame, features: Features
 
     Rows that have no ``model_id`` are repeated for every model. A category without a weight adds 0. Each category
     is looked up once for all models; with small models the result is a plain projection. Works on streams too.
+    All three columns are null exactly where a measure is null, NaN or infinite; set such rows aside before evaluating.
     """
     plain = (INTERCEPT, *features.numeric)
     most = DISTINCT_KEYS.of(rows.sparkSession) * len(plain)
@@ -39,8 +40,9 @@ def predict_with_weights(rows: DataFrame, weights: DataFrame, features: Features
         *(f"coalesce(get(get(_weights, {index}), _slot), 0)" for index in range(len(features.categorical))),
     ]
     paired = for_each_model(look_up_categories(rows, features, table, "weights", "_weights"), model_ids)
+    z = f"IF({FINITE_MEASURES}, {sum_sql(addends)}, NULL)" if features.numeric else sum_sql(addends)
     return (
-        with_fenced_column(paired, "z", sum_sql(addends))
+        with_fenced_column(paired, "z", z)
         .withColumn("probability", sigmoid(F.col("z")))
         .withColumn("prediction", (F.col("probability") > threshold).cast("int"))
         .drop("_weights", "_slot")

@@ -1,144 +1,159 @@
-"""Fitting weighted patterns to convergence.
+"""Fitting weighted patterns to convergence, by vector-free L-BFGS (Chen, Wang, Zhou 2014).
 
-Weights that pass the size check go to the L-BFGS solver of Spark MLlib, which broadcasts them. Beyond it they stay
-in a table, and a method that needs only sums over that table takes over.
+The method never looks into a weight vector. It only recombines a few dozen of them and reads their dot products, so it
+takes the same steps whether they are held as one matrix or, beyond the size check, as a table with a row per weight.
 """
 
-import math
-import warnings
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from labelgrove.errors import NotConvergedError
 from labelgrove.features import MEASURES
+from labelgrove.functions.arrays import list_column, matrix
 from labelgrove.operators.logistic.blocks import Block
-from labelgrove.operators.logistic.design import TERM, Design, block_changes
+from labelgrove.operators.logistic.design import TERM, Design, block_changes, change_adder
 from labelgrove.operators.patterns import Patterns
+from labelgrove.plans.counts import sum_arrays
 from labelgrove.plans.limits import BROADCAST_BYTES
-from labelgrove.plans.lineage import cached, materialize, stage
+from labelgrove.plans.lineage import cached, materialize, restage
 
-# With one class the best intercept is infinite. At this size the loss is below 1e-13.
-_CERTAIN = 30.0
-_BALLAST_VALUE = 1e6
+# So many earlier steps, with the changes of the gradient that they brought, stand in for the curvature.
+_HISTORY = 30
 # Correlated columns can leave about a hundred times more loss to gain than the squared gradient shows.
 _STEEPNESS_PER_LOSS = 0.01
 
 
 def fit_to_convergence(
-    patterns: Patterns, penalty: float = 0.0, tolerance: float = 1e-6, max_iterations: int = 500
+    patterns: Patterns, penalty: float = 0.0, tolerance: float = 1e-6, max_iterations: int = 5000
 ) -> DataFrame:
     """Minimise the mean log loss plus ``penalty`` times the squared weights, the intercept excluded.
 
-    Returns a weight table in the features' own units, with ``n``, the rows to which each weight applies.
+    Returns a weight table in the features' own units, with ``n``, the rows to which each weight applies. Raises
+    ``NotConvergedError`` if ``max_iterations`` scans of the data are not enough.
     """
     design = Design.of_patterns(patterns)
     entries = design.rows.selectExpr(
         "sample_counts[0][0] + sample_counts[0][1] AS n", MEASURES, "posexplode_outer(positions) AS (place, position)"
     )
-    square = f"coalesce(pow(get({MEASURES}, place - 1), 2), 1)"
-    columns = entries.groupBy("position").agg(
-        F.expr("sum(n) AS n"), F.expr(f"sum(n * {square}) / {patterns.totals[0].sum()} AS mean_square")
+    ridge = f"IF(position = 0, 0, {2 * penalty}D)"
+    mean_square = f"sum(n * coalesce(pow(get({MEASURES}, place - 1), 2), 1)) / {patterns.totals[0].sum()}"
+    # The solver's vectors count each weight in its ``unit``, in which the objective starts with a curvature of 1.
+    unit = f"pow(greatest({mean_square} / 4 + {ridge}, 1e-300), -0.5)"
+    columns = materialize(
+        entries.groupBy("position").agg(*map(F.expr, ["sum(n) AS n", f"{ridge} AS ridge", f"{unit} AS unit"]))
     )
-    if 8 * design.width <= BROADCAST_BYTES.of(design.rows.sparkSession):
-        fitted = _solve_with_mllib(design, patterns, penalty, tolerance, max_iterations)
-    else:
-        columns = materialize(columns)
-        fitted = _solve_by_joins(design, columns, penalty, tolerance, max_iterations)
-    complete = design.terms.join(fitted, "position").join(columns, "position")
+    fits_in_memory = 8 * design.width * 2 * _HISTORY <= BROADCAST_BYTES.of(design.rows.sparkSession)
+    with cached(design.blocks(patterns.size)) as blocks:
+        vectors = (_VectorsInMatrix if fits_in_memory else _VectorsInTable)(columns, blocks)
+        _minimise(vectors, tolerance * _STEEPNESS_PER_LOSS, max_iterations)
+    complete = design.terms.join(vectors.weights(), "position").join(columns, "position")
     return complete.selectExpr("0L AS model_id", *TERM, "n", "weight")
 
 
-def _solve_by_joins(
-    design: Design, columns: DataFrame, penalty: float, tolerance: float, max_iterations: int
-) -> DataFrame:
-    """Barzilai-Borwein steps of bounded length (Burdakov, Dai, Huang 2019), each weight scaled by its curvature."""
-    ridge = f"IF(position = 0, 0, {2 * penalty}D)"
-    state = columns.selectExpr(
-        "position",
-        f"greatest(mean_square / 4 + {ridge}, 1e-300) AS curvature",
-        "0D AS weight",
-        "0D AS step",
-        "0D AS last_gradient",
-    )
-    with cached(design.blocks()) as blocks:
-        for _ in range(max_iterations):
-            changes = block_changes(blocks, state.selectExpr("position", "array(weight) AS weights"), Block.gradient)
-            slopes = changes.groupBy("position").agg(F.expr("sum(change[0]) AS slope"))
-            state = stage(state.join(slopes, "position").selectExpr("*", f"slope + {ridge} * weight AS gradient"))
-            steepness, progress, turn = state.selectExpr(
-                "sum(gradient * gradient / curvature)",
-                "sum(step * (gradient - last_gradient))",
-                "sum(pow(gradient - last_gradient, 2) / curvature)",
-            ).first()
-            if steepness <= tolerance * _STEEPNESS_PER_LOSS:
-                break
-            length = min(progress / turn if progress > 0 else 1, 1 / math.sqrt(steepness))
-            step = f"-{length}D * gradient / curvature"
-            state = state.selectExpr(
-                "position", "curvature", f"weight + {step} AS weight", f"{step} AS step", "gradient AS last_gradient"
-            )
-        else:
-            _warn_unconverged(max_iterations)
-    return state.select("position", "weight")
+def _slopes_and_loss(block: Block, weights: np.ndarray) -> np.ndarray:
+    """For each of a block's terms, its slope and an equal part of the block's loss."""
+    return np.column_stack([block.gradient(weights), np.full(len(weights), block.loss(weights[:, 0]) / len(weights))])
+
+
+class _VectorsInMatrix:
+    def __init__(self, columns: DataFrame, blocks: DataFrame) -> None:
+        listed = columns.toArrow().sort_by("position")
+        self.spark = blocks.sparkSession
+        self.unit, self.ridge = listed["unit"].to_numpy(), listed["ridge"].to_numpy()
+        self.evaluate = change_adder(blocks, _slopes_and_loss, 2)
+        self.vectors = np.zeros((len(listed), 1))
+
+    def move(self, mix: np.ndarray) -> tuple[float, np.ndarray]:
+        """Replace the vectors by ``vectors @ mix``, and append the gradient at the first of those.
+
+        Returns the objective there, and the dot products of all the vectors.
+        """
+        mixed = self.vectors @ mix
+        weights = self.unit * mixed[:, 0]
+        slopes, losses = self.evaluate(weights[:, None]).T
+        self.vectors = np.column_stack([mixed, self.unit * (slopes + self.ridge * weights)])
+        return (losses + self.ridge * weights**2 / 2).sum(), self.vectors.T @ self.vectors
+
+    def weights(self) -> DataFrame:
+        weights = self.unit * self.vectors[:, 0]
+        return self.spark.createDataFrame(pa.table({"position": np.arange(len(weights)), "weight": weights}))
+
+
+class _VectorsInTable:
+    def __init__(self, columns: DataFrame, blocks: DataFrame) -> None:
+        self.blocks = blocks
+        self.table = columns.selectExpr("position", "unit", "ridge", "array(0D) AS entries")
+
+    def move(self, mix: np.ndarray) -> tuple[float, np.ndarray]:
+        """As ``_VectorsInMatrix.move``."""
+
+        @F.arrow_udf("array<double>")
+        def recombined(entries: pa.Array) -> pa.Array:
+            return list_column(matrix(entries) @ mix)
+
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                entries = matrix(batch["entries"])
+                amounts = np.append(batch["loss"].to_numpy().sum(), entries.T @ entries)
+                yield pa.record_batch({"cell": np.arange(len(amounts)), "amount": amounts})
+
+        fixed = ("position", "unit", "ridge")
+        mixed = restage(self.table, self.table.select(*fixed, recombined("entries").alias("entries")))
+        weighted = mixed.selectExpr("*", "unit * entries[0] AS weight")
+        weights = weighted.selectExpr("position", "array(weight) AS weights")
+        changes = block_changes(self.blocks, weights, _slopes_and_loss)
+        sums = changes.groupBy("position").agg(sum_arrays("change", 2).alias("sums"))
+        extended = weighted.join(sums, "position").selectExpr(
+            *fixed,
+            "array_append(entries, unit * (sums[0] + ridge * weight)) AS entries",
+            "sums[1] + ridge * weight * weight / 2 AS loss",
+        )
+        self.table = restage(mixed, extended)
+        cells = self.table.select("entries", "loss").mapInArrow(partial_sums, "cell bigint, amount double")
+        loss, *products = (amount for _, amount in sorted(cells.groupBy("cell").sum("amount").collect()))
+        return loss, np.reshape(products, (mix.shape[1] + 1, -1))
 
+    def weights(self) -> DataFrame:
+        return self.table.selectExpr("position", "unit * entries[0] AS weight")
 
-def _solve_with_mllib(
-    design: Design, patterns: Patterns, penalty: float, tolerance: float, max_iterations: int
-) -> DataFrame:
-    negatives, positives = patterns.totals[0]
-    weights = np.zeros(design.width)
-    if negatives and positives:
-        solver = LogisticRegression(
-            family="binomial",
-            weightCol="n",
-            regParam=2 * penalty,
-            standardization=False,
-            tol=tolerance,
-            maxIter=max_iterations,
-        )
-        model = solver.fit(materialize(_weighted_vectors(design, patterns, penalty)))
-        weights[:] = model.coefficients.toArray()
-        weights[0] = model.intercept
-        if model.summary.totalIterations >= max_iterations:
-            _warn_unconverged(max_iterations)
-    else:
-        weights[0] = _CERTAIN if positives else -_CERTAIN
-    return design.rows.sparkSession.createDataFrame(pa.table({"position": np.arange(design.width), "weight": weights}))
-
-
-def _warn_unconverged(iterations: int) -> None:
-    warnings.warn(f"the loss was still falling after {iterations} iterations", RuntimeWarning, stacklevel=4)
-
-
-def _weighted_vectors(design: Design, patterns: Patterns, penalty: float) -> DataFrame:
-    """One row per pattern and label, with its weight ``n``. MLlib has its own intercept, so position 0 stays empty."""
-    values = f"concat({MEASURES}, array_repeat(1D, {len(patterns.features.categorical)}))"
-    vector = _sparse_vector(design.width, "array_remove(positions, 0L)", values)
-    by_label = F.expr("posexplode(CAST(sample_counts[0] AS array<double>)) AS (label, n)")
-    examples = design.rows.select(vector, by_label).where("n > 0")
-    if not penalty:
-        return examples
-
-    # MLlib divides each column by its deviation, even with ``standardization`` off. That inflates the penalty on a
-    # rare category, and the iterations needed would grow with the table. One nearly weightless row of huge values
-    # gives every column a variance of at least 8 times the penalty, and moves the gradient by a millionth of that.
-    terms = design.width - 1
-    ballast = design.rows.sparkSession.range(1, numPartitions=1).select(
-        _sparse_vector(design.width, f"sequence(1, {terms})", f"array_repeat({_BALLAST_VALUE}D, {terms})"),
-        F.lit(0),
-        F.lit(8 * penalty * int(patterns.totals.sum()) / _BALLAST_VALUE**2),
-    )
-    return examples.union(ballast)
 
+def _minimise(vectors: _VectorsInMatrix | _VectorsInTable, steepness: float, max_iterations: int) -> None:
+    """Move the first vector until the squared gradient is within ``steepness``.
 
-def _sparse_vector(size: int, indices_sql: str, values_sql: str) -> Column:
-    # Spark has no expression that builds a sparse vector, but it does parse one from JSON.
-    fields = f"named_struct('type', 0, 'size', {size}, 'indices', {indices_sql}, 'values', {values_sql})"
-    text = F.expr(f"to_json(named_struct('features', {fields}))")
-    parsed = F.from_json(text, StructType().add("features", VectorUDT()), {"mode": "FAILFAST"})
-    return parsed["features"].alias("features")
+    A point, step or gradient is written as a combination of the held vectors; ``a @ products @ b`` is a dot product.
+    """
+    loss, products = vectors.move(np.ones((1, 1)))
+    (point, gradient), history, step = np.eye(2), [], None
+    for _ in range(max_iterations):
+        if step is None:
+            if gradient @ products @ gradient <= steepness:
+                return
+            step = _quasi_newton_step(gradient, history, products)
+        remembered = [vector for pair in history for vector in pair]
+        new_loss, products = vectors.move(np.column_stack([point + step, point, step, gradient, *remembered]))
+        new_point, point, step, gradient, *remembered, new_gradient = np.eye(len(products))
+        history = list(zip(remembered[::2], remembered[1::2], strict=True))
+        if new_loss <= loss + 1e-4 * (step @ products @ gradient):
+            if step @ products @ (new_gradient - gradient) > 0:
+                history = [*history[1 - _HISTORY :], (step, new_gradient - gradient)]
+            point, gradient, loss, step = new_point, new_gradient, new_loss, None
+        else:
+            step = step / 4
+    raise NotConvergedError(f"the loss was still falling after {max_iterations} iterations")
+
+
+def _quasi_newton_step(gradient: np.ndarray, history: list[tuple], products: np.ndarray) -> np.ndarray:
+    """The two-loop recursion over pairs of a step and the change of the gradient along it."""
+    direction, shares = -gradient, []
+    for step, change in reversed(history):
+        shares.append((step @ products @ direction) / (step @ products @ change))
+        direction = direction - shares[-1] * change
+    for step, change in history[-1:]:
+        direction = direction * (step @ products @ change) / (change @ products @ change)
+    for (step, change), share in zip(history, reversed(shares), strict=True):
+        direction = direction + step * (share - (change @ products @ direction) / (step @ products @ change))
+    return direction

@@ -1,9 +1,11 @@
 """Stochastic gradient descent, parallel by iterative parameter mixing (McDonald, Hall, Mann 2010)."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,31 +13,39 @@ from labelgrove.errors import NoTrainingRowsError
 from labelgrove.features import CATEGORIES, MEASURES, Features
 from labelgrove.functions.sql import quote
 from labelgrove.operators.logistic.blocks import Block
-from labelgrove.operators.logistic.descent import DEFAULT_SCHEDULE, Schedule
-from labelgrove.operators.logistic.design import INTERCEPT, ROW_COLUMNS, TERM, Design, block_changes
-from labelgrove.plans.lineage import cached, stage
+from labelgrove.operators.logistic.descent import DEFAULT_SCHEDULE, Schedule, run_passes
+from labelgrove.operators.logistic.design import (
+    BLOCK_SCHEMA,
+    INTERCEPT,
+    ROW_COLUMNS,
+    TERM,
+    Design,
+    pack_block,
+    store_blocks,
+)
 
-# A small block takes smaller batches, so that a pass still makes about this many updates.
-_UPDATES_IN_SMALL_BLOCK = 64
+_BLOCKS_PER_TASK = 16
 
 
 def fit_by_sgd(
     rows: DataFrame,
     features: Features,
     id_column: str,
-    schedule: Schedule = DEFAULT_SCHEDULE,
+    schedules: Sequence[Schedule] = (DEFAULT_SCHEDULE,),
     start: DataFrame | None = None,
-    batch_size: int = 128,
-    passes_per_mix: int = 26,
+    batch_size: int = 16,
+    block_size: int = 8192,
     seed: int = 12345,
 ) -> DataFrame:
-    """Fit one model and return its weight table.
+    """Fit one model per schedule, all from the same start, and return their weight table.
 
-    The rows are shuffled into blocks. Every block updates its own copy of the weights after each ``batch_size``
-    rows, and after ``passes_per_mix`` passes each weight becomes the mean of its copies. Terms that ``start``, an
-    earlier result, lacks begin at random below ``1 / sqrt(terms)``; its terms that these rows lack are kept.
+    A seeded hash of the unique id deals the rows into blocks of about ``block_size`` and orders them there, so the
+    result depends on neither row order nor any session setting. Every block updates its own copy of the weights after
+    each ``batch_size`` rows, and after each pass a weight becomes the mean of its copies. Terms that ``start``, one
+    earlier model, lacks begin at random below ``1 / sqrt(terms)``; its terms that these rows lack are kept.
     """
-    if rows.isEmpty():
+    n_blocks = math.ceil(rows.count() / block_size)
+    if not n_blocks:
         raise NoTrainingRowsError
     examples = features.pack(rows).selectExpr(
         CATEGORIES,
@@ -45,32 +55,34 @@ def fit_by_sgd(
         f"xxhash64({seed}, {quote(id_column)}) AS turn",
     )
     design = Design.of(examples, features)
-    shuffled = design.rows.select(*ROW_COLUMNS, "turn").repartition("turn").sortWithinPartitions("turn")
 
     uniform = f"pmod(xxhash64({seed}, feature, category), {2**32}) / {2**32}"
     random_start = F.expr(f"IF(feature = '{INTERCEPT}', 0, {uniform} / sqrt({design.width}))")
     terms = design.terms.withColumn("start", random_start)
     if start is not None:
-        terms = terms.join(start, list(TERM), "left").withColumn("start", F.coalesce("weight", "start"))
-    weights = terms.selectExpr("position", "array(start) AS weights")
-    with cached(replace(design, rows=shuffled).blocks()) as blocks:
-        for done in range(0, schedule.passes, passes_per_mix):
-            weights = _mix(blocks, weights, schedule.rate, min(passes_per_mix, schedule.passes - done), batch_size)
+        known = terms.join(start, list(TERM), "left")
+        terms = known.withColumn("start", F.coalesce("weight", "start")).select(terms.columns)
 
-    fitted = design.terms.join(weights, "position").selectExpr("0L AS model_id", *TERM, "weights[0] AS weight")
-    return fitted if start is None else fitted.unionByName(start.join(design.terms, list(TERM), "left_anti"))
+    def train_alone(block: Block, before: np.ndarray, rates: np.ndarray) -> np.ndarray:
+        block, own = block._replace(dense=block.dense.astype(np.float64)), before.copy()
+        for first in range(0, len(block.dense), batch_size):
+            # Dividing by the root makes a batch's step as noisy as that of a single row at the same rate.
+            block.add_gradient(own, own, first, first + batch_size, -rates / math.sqrt(batch_size))
+        return own - before
 
+    blocks = _shuffled_blocks(design, n_blocks)
+    fitted = run_passes(replace(design, terms=terms), blocks, schedules, 1, train_alone, averaged=True)
+    if start is None:
+        return fitted
+    model_ids = F.expr(f"explode(sequence(0L, {len(schedules) - 1}))")
+    return fitted.unionByName(start.join(design.terms, list(TERM), "left_anti").withColumn("model_id", model_ids))
 
-def _mix(blocks: DataFrame, weights: DataFrame, rate: float, passes: int, batch_size: int) -> DataFrame:
-    def train_alone(block: Block, before: np.ndarray) -> np.ndarray:
-        block = block._replace(dense=block.dense.astype(np.float64))
-        own, size = before.copy(), len(block.dense)
-        step = min(batch_size, math.ceil(size / _UPDATES_IN_SMALL_BLOCK))
-        for _ in range(passes):
-            for first in range(0, size, step):
-                block.add_gradient(own, own, first, first + step, -rate / step)
-        return own - before
 
-    mean_change = F.expr("sum(change[0] * n_rows) / sum(n_rows) AS change")
-    changes = block_changes(blocks, weights, train_alone).groupBy("position").agg(mean_change)
-    return stage(weights.join(changes, "position").selectExpr("position", "array(weights[0] + change) AS weights"))
+def _shuffled_blocks(design: Design, n_blocks: int) -> DataFrame:
+    def pack(rows: pa.Table) -> pa.Table:
+        return pa.table(pack_block(rows.sort_by("turn")))
+
+    cores = design.rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, n_blocks), n_blocks // _BLOCKS_PER_TASK)
+    dealt = design.rows.select(*ROW_COLUMNS, "turn", F.pmod("turn", F.lit(n_blocks)).cast("int").alias("number"))
+    return store_blocks(dealt.repartitionById(tasks, "number").groupBy("number").applyInArrow(pack, BLOCK_SCHEMA))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelgrove.errors import NoTrainingRowsError
-from labelgrove.features import CATEGORIES, MEASURES, Features
+from labelgrove.features import CATEGORIES, FINITE_MEASURES, MEASURES, Features
 from labelgrove.functions.sql import array_sql, column, quote
 from labelgrove.plans.codegen import with_fenced_column
 from labelgrove.plans.counts import LONGEST_SHORT_ARRAY, count_entries, gather_counts
@@ -54,27 +54,38 @@ class Patterns:
         classes: Sequence = BINARY,
         sample_column: str | None = None,
         samples: Sequence = (None,),
+        binned: bool = False,
     ) -> Patterns:
-        """Merge rows and store the result. Every label must be in ``classes``, which ascend."""
+        """Merge rows and store the result. Every label must be in ``classes``, which ascend.
+
+        Rows with measures hardly ever repeat, so unless those are ``binned`` each row is a pattern, without a shuffle.
+        """
         if not classes:
             raise NoTrainingRowsError
         sample = _place_sql(rows, sample_column, samples) if sample_column else "0"
         slot = f"{sample} * {len(classes)} + {_place_sql(rows, label, classes)} AS slot"
         entries = features.pack(rows).selectExpr(CATEGORIES, MEASURES, slot, "1 AS amount")
         slots = len(samples) * len(classes)
-        if slots <= LONGEST_SHORT_ARRAY:
+        if features.numeric and not binned:
+            merged = entries.selectExpr("*", f"transform(sequence(0, {slots - 1}), i -> bigint(i <=> slot)) AS counts")
+        elif slots <= LONGEST_SHORT_ARRAY:
             each_slot = ", ".join(f"count_if(slot = {index})" for index in range(slots))
             merged = entries.groupBy(CATEGORIES, MEASURES).agg(F.expr(f"array({each_slot}) AS counts"))
         else:
             merged = gather_counts(entries.dropna(subset="slot"), [CATEGORIES, MEASURES], slots, "counts")
         by_sample = ", ".join(f"slice(counts, {first + 1}, {len(classes)})" for first in range(0, slots, len(classes)))
         table = stage(merged.selectExpr(CATEGORIES, MEASURES, f"array({by_sample}) AS sample_counts"))
-
-        sums = dict(count_entries(table, FLAT_COUNTS).groupBy("slot").sum("amount").collect())
-        *totals, size = (sums.get(index, 0) for index in range(slots + 1))
-        totals = np.reshape(totals, (len(samples), len(classes)))
+        totals, size = _totals_and_size(table, len(samples), len(classes))
         return cls(table, features, tuple(classes), dict(rows.dtypes)[label], tuple(samples), totals, size)
 
+    def with_finite_measures(self) -> Patterns:
+        """Without the patterns that have a missing or infinite measure, which a logistic model cannot use."""
+        if not self.features.numeric:
+            return self
+        table = self.table.where(FINITE_MEASURES)
+        totals, size = _totals_and_size(table, *self.totals.shape)
+        return replace(self, table=table, totals=totals, size=size)
+
     def only(self, *samples: object) -> Patterns:
         """Just the named samples, and the patterns that occur in them."""
         places = [self.samples.index(sample) for sample in samples]
@@ -114,6 +125,12 @@ class Patterns:
         )
 
 
+def _totals_and_size(table: DataFrame, samples: int, classes: int) -> tuple[np.ndarray, int]:
+    sums = dict(count_entries(table, FLAT_COUNTS).groupBy("slot").sum("amount").collect())
+    *totals, size = (sums.get(index, 0) for index in range(samples * classes + 1))
+    return np.reshape(totals, (samples, classes)), size
+
+
 def _place_sql(rows: DataFrame, name: str, values: Sequence) -> str:
     """SQL for the index of a column's value in ``values``, which may include None; null for any other value."""
     listed = array_sql(values, rows.schema[name].dataType.simpleString())

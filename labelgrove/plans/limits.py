@@ -27,8 +27,6 @@ BROADCAST_BYTES = Limit("spark.labelgrove.maxBroadcastBytes", 32 * 2**20)
 INLINE_ROWS = Limit("spark.labelgrove.maxInlineRows", 5_000)
 # The most rows of one group that a single task holds in memory.
 GROUP_ROWS = Limit("spark.labelgrove.maxGroupRows", 100_000)
-# Gradient descent drafts many passes per scan while patterns times models, per core, stay within this.
-LOOKAHEAD_ROWS = Limit("spark.labelgrove.maxLookaheadRowsPerCore", 80_000)
 # The most classes, models or held-out groups; each one widens the plan.
 DISTINCT_KEYS = Limit("spark.labelgrove.maxDistinctKeys", 10_000)
 

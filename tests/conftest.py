@@ -45,6 +45,8 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """The sample tables; ``TEST_DATA_SET`` picks another of the folders in ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_DATA_SET", "sf0.001"))
 
 
@@ -119,7 +121,6 @@ def as_if_huge(configure):
             limits.BROADCAST_BYTES: 64,
             limits.INLINE_ROWS: 2,
             limits.GROUP_ROWS: 2,
-            limits.LOOKAHEAD_ROWS: 0,
             "spark.sql.shuffle.partitions": 4,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -3,19 +3,21 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 
 from labelgrove import Features
-from labelgrove.errors import InputError, NoModelError, NoTrainingRowsError
+from labelgrove.errors import InputError, NoModelError, NotConvergedError, NoTrainingRowsError
+from labelgrove.operators.evaluation import confusion_counts
 from labelgrove.operators.logistic import descent
 from labelgrove.operators.logistic.descent import Schedule, continue_descent, fit_by_descent
-from labelgrove.operators.logistic.design import WEIGHT_SCHEMA
+from labelgrove.operators.logistic.design import WEIGHT_SCHEMA, change_adder, store_blocks
 from labelgrove.operators.logistic.explain import rank_weights
 from labelgrove.operators.logistic.grouped import fit_per_group
 from labelgrove.operators.logistic.predict import predict_with_weights
 from labelgrove.operators.logistic.solver import fit_to_convergence
 from labelgrove.operators.logistic.stochastic import fit_by_sgd
-from labelgrove.operators.patterns import Patterns
-from labelgrove.plans import limits
+from labelgrove.operators.patterns import Patterns, with_label_counts
+from labelgrove.plans import limits, lineage
 from tests import brute_force as direct
 from tests.helpers import as_tuples, assert_same_rows, physical_plan
 
@@ -60,13 +62,8 @@ def test_one_pass_from_zero(tiny):
 
 @pytest.mark.parametrize(
     ("settings", "passes"),
-    [
-        ({}, 40),
-        ({limits.LOOKAHEAD_ROWS: 0}, 5),
-        ({limits.BROADCAST_BYTES: 2500}, 3),
-        ({limits.BROADCAST_BYTES: 64, limits.INLINE_ROWS: 2}, 3),
-    ],
-    ids=["drafted", "one-job-per-pass", "summed-by-spark", "weights-in-a-table"],
+    [({}, 40), ({limits.BROADCAST_BYTES: 800}, 3), ({limits.BROADCAST_BYTES: 64, limits.INLINE_ROWS: 2}, 3)],
+    ids=["sums-fetched", "summed-by-spark", "weights-in-a-table"],
 )
 def test_every_way_to_descend_gives_the_same_weights(rows, sample, configure, settings, passes):
     configure(settings)
@@ -82,25 +79,25 @@ def test_every_way_to_descend_gives_the_same_weights(rows, sample, configure, se
     assert found == pytest.approx(expected, abs=1e-12)
 
 
-def test_descent_survives_the_loss_of_all_cached_blocks(spark, rows, sample, configure, monkeypatch):
-    def after_a_loss(gradient, *schedule):
-        for weights in plain_passes(gradient, *schedule):
-            spark.catalog.clearCache()
-            yield weights
+def test_descent_survives_the_loss_of_all_cached_blocks(spark, rows, sample, monkeypatch):
+    def forgetful_adder(*arguments):
+        summed_changes = change_adder(*arguments)
+        return lambda weights: spark.catalog.clearCache() or summed_changes(weights)
 
-    plain_passes = descent._plain_passes
-    monkeypatch.setattr(descent, "_plain_passes", after_a_loss)
-    configure({limits.LOOKAHEAD_ROWS: 0})
+    monkeypatch.setattr(descent, "change_adder", forgetful_adder)
     model = fit_by_descent(Patterns.of(rows, MIXED), [Schedule(0.5, 4)])
     assert weights_of(model) == pytest.approx(fitted(sample, 0.5, 4), abs=1e-12)
 
 
-def test_drafting_needs_far_fewer_jobs_than_passes(spark, rows):
-    patterns = Patterns.of(rows, MIXED)
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "drafted")
-    fit_by_descent(patterns, [Schedule(0.1, 101)])
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("drafted")) < 45
+def test_measures_reach_their_blocks_without_a_shuffle(rows, monkeypatch):
+    def recording(store):
+        return lambda table: plans.append(physical_plan(table)) or store(table)
+
+    plans = []
+    monkeypatch.setattr("labelgrove.operators.patterns.stage", recording(lineage.stage))
+    monkeypatch.setattr("labelgrove.operators.logistic.design.store_blocks", recording(store_blocks))
+    fit_by_descent(Patterns.of(rows, Features(numeric=("x",))), [Schedule(0.1, 1)])
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
 
 
 @pytest.mark.parametrize("group_rows", [1000, 100], ids=["all-in-tasks", "two-spread-out"])
@@ -125,15 +122,18 @@ def test_the_solver_reaches_the_lowest_objective(rows, sample, penalty):
     assert direct.objective(sample, weights, penalty) <= direct.lowest_objective(sample, list(weights), penalty) + 1e-4
 
 
-def test_the_solver_also_converges_with_its_weights_in_a_table(tiny, configure):
-    configure({limits.BROADCAST_BYTES: 16})
-    weights = weights_of(fit_to_convergence(Patterns.of(tiny, Features(("size",))), penalty=0.05, tolerance=1e-3))
-    frame = tiny.toPandas()
-    assert direct.objective(frame, weights, 0.05) <= direct.lowest_objective(frame, list(weights), 0.05) + 1e-4
+@pytest.mark.parametrize("penalty", [0.0, 0.01])
+def test_the_solver_finds_the_same_weights_when_they_are_held_in_a_table(rows, sample, configure, penalty):
+    patterns = Patterns.of(rows, MIXED if penalty else Features(("kind",), ("x",)))
+    in_memory = weights_of(fit_to_convergence(patterns, penalty, tolerance=1e-3))
+    configure({limits.BROADCAST_BYTES: 2000})
+    weights = weights_of(fit_to_convergence(patterns, penalty, tolerance=1e-3))
+    assert weights == pytest.approx(in_memory, abs=1e-9)
+    assert direct.objective(sample, weights, penalty) <= direct.lowest_objective(sample, list(weights), penalty) + 1e-4
 
 
-def test_the_solver_warns_if_it_runs_out_of_iterations(rows):
-    with pytest.warns(RuntimeWarning, match="still falling after 2"):
+def test_the_solver_returns_no_model_if_it_runs_out_of_iterations(rows):
+    with pytest.raises(NotConvergedError, match="still falling after 2"):
         fit_to_convergence(Patterns.of(rows, MIXED), max_iterations=2)
 
 
@@ -146,11 +146,23 @@ def test_the_solver_gives_finite_weights_where_the_best_are_infinite(tiny, kept)
 
 def test_stochastic_descent_does_nearly_as_well_as_the_true_model_on_held_out_rows(rows, sample):
     held_out = sample[sample.id >= 400]
-    weights = weights_of(fit_by_sgd(rows.where("id < 400"), MIXED, "id", batch_size=16, passes_per_mix=51))
+    weights = weights_of(fit_by_sgd(rows.where("id < 400"), MIXED, "id"))
     truth = {("intercept", ""): -1, ("x", ""): 2, ("kind", "a"): 3}
     assert direct.objective(held_out, weights) < direct.objective(held_out, truth) + 0.03
 
 
+def test_stochastic_descent_depends_on_no_setting_and_on_no_other_schedule(rows, configure):
+    def fit(rows, *others):
+        models = fit_by_sgd(rows, MIXED, "id", [Schedule(0.5, 3), *others], block_size=100)
+        return weights_of(models.where("model_id = 0"))
+
+    expected = fit(rows)
+    configure({"spark.sql.shuffle.partitions": 16, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    assert fit(rows.repartition(16), Schedule(0.1, 5), Schedule(0.5, 4)) == pytest.approx(expected, abs=1e-12)
+    configure({limits.BROADCAST_BYTES: 64})
+    assert fit(rows) == pytest.approx(expected, abs=1e-12)
+
+
 def test_scoring_is_strict_at_one_half_and_safe_at_extremes(table, either_size):
     weights = [(4, "intercept", "", 0.0), (4, "color", "a", 1000.0), (4, "color", "b", -1000.0), (4, "size", "s", 1.0)]
     rows = [("a", "s", 1.0, 1), ("b", "s", 0.0, 0), ("z", "z", 0.5, 0), (None, "s", 1 / (1 + math.exp(-1)), 1)]
@@ -166,6 +178,15 @@ def test_scoring_uses_measures_and_needs_no_shuffle_join_or_python(rows, sample,
     assert not any(step in physical_plan(scored) for step in ("Exchange", "Join", "Python"))
 
 
+def test_a_row_with_an_unusable_measure_gets_no_score_and_cannot_slip_out_of_an_evaluation(table):
+    model = table([(0, "intercept", "", 0.0), (0, "x", "", 1.0)], WEIGHT_SCHEMA)
+    new = with_label_counts(table([(x, 1) for x in (1.0, None, math.nan, math.inf)], "x double, label int"))
+    scored = predict_with_weights(new, model, Features(numeric=("x",)))
+    assert [row.prediction for row in scored.collect()] == [1, None, None, None]
+    with pytest.raises(PySparkException, match="no prediction"):
+        confusion_counts(scored, []).collect()
+
+
 def test_nearly_equal_weights_rank_by_name(table):
     model = [(0, "intercept", "", 9.0), (0, "f", "b", 1 + 1e-14), (0, "f", "a", -1.0), (0, "f", "c", 0.5)]
     ranked = rank_weights(table(model, WEIGHT_SCHEMA), "magnitude", 2)
