@@ -13,7 +13,8 @@ from labelgrove.operators.patterns import Patterns, with_label_counts
 from labelgrove.operators.prepare import decode_labels
 from labelgrove.operators.tree import gains
 from labelgrove.operators.tree.explain import leaf_rules
-from labelgrove.operators.tree.grow import fit_tree, grow_trees
+from labelgrove.operators.tree.grow import grow_trees
+from labelgrove.operators.tree.many_classes import fit_many_class_tree
 from labelgrove.operators.tree.nodes import tests_from_nodes
 from labelgrove.operators.tree.predict import first_seen_labels, predict_with_trees
 from labelgrove.operators.tree.prune import prune_trees
@@ -131,7 +132,8 @@ def approx_tree_fit(
 ) -> DataFrame:
     """Like ``tree_fit_mixed``, with thresholds from quantiles, so that a level shuffles a bounded number of counts."""
     labelled = stage(FUNGI.labelled(catalog.measured_specimens(spark, data_dir)))
-    return _keep_tree(_mixed_tree(snap_to_quantiles(labelled, MIXED_FEATURES, bins), max_depth), output_dir)
+    patterns = Patterns.of(snap_to_quantiles(labelled, MIXED_FEATURES, bins), MIXED_FEATURES, binned=True)
+    return _keep_tree(grow_trees(patterns, [gini], max_depth), output_dir)
 
 
 @job
@@ -157,23 +159,11 @@ def _keep_tree(nodes: DataFrame, output_dir: str | None) -> DataFrame:
 def tree_fit_multiclass(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str = "habitat", max_depth: int = 6
 ) -> DataFrame:
-    """Grow a tree that predicts one feature from the others; ``tree_model`` keeps every node's count of every class."""
+    """Grow a tree that predicts one feature from the others; write ``tree_model`` and its nodes' ``class_counts``."""
     others = Features(tuple(name for name in TRAITS if name != target), missing=MISSING)
-    nodes = fit_tree(catalog.SPECIMENS.read(spark, data_dir), others, target, entropy, max_depth)
-    return (
-        Outputs.at(spark, output_dir)
-        .write("tree_model", nodes)
-        .selectExpr(
-            "node_id",
-            "depth",
-            "feature",
-            "category",
-            "n",
-            "bigint(size(array_remove(counts, 0L))) AS n_classes",
-            "prediction",
-            "array_max(counts) AS n_majority",
-        )
-    )
+    tree = fit_many_class_tree(catalog.SPECIMENS.read(spark, data_dir), others, target, max_depth)
+    written = Outputs.at(spark, output_dir).write_all(tree_model=tree.nodes, class_counts=tree.class_counts)
+    return written["tree_model"].drop("model_id", "threshold", "gain")
 
 
 @job

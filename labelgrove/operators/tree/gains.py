@@ -27,14 +27,23 @@ GAIN_DECIMALS = 12
 _MOST_VALUE_BUCKETS = 2048
 
 
-def category_tests(rows: DataFrame, features: Features, by: Sequence[str] = (), classes: int = 2) -> DataFrame:
-    """One test per group and category that occurs in it. With few classes it works on streams too."""
+def category_tests(
+    rows: DataFrame, features: Features, by: Sequence[str] = (), classes: int = 2, carried: DataFrame | None = None
+) -> DataFrame:
+    """One test per group and category that occurs in it. With few classes it works on streams too.
+
+    The counts of ``carried``, tests that were made earlier, are added in.
+    """
     keys = [*by, "feature_index", "category"]
     if classes <= LONGEST_SHORT_ARRAY:
         pairs = features.category_pairs(rows, *by, "counts")
+        if carried is not None:
+            pairs = pairs.unionByName(carried.selectExpr(*keys, "true_counts AS counts"))
         tests = pairs.groupBy(*keys).agg(sum_arrays("counts", classes).alias("true_counts"))
     else:
         entries = features.category_pairs(count_entries(rows, "counts"), *by, "slot", "amount")
+        if carried is not None:
+            entries = entries.unionByName(count_entries(carried, "true_counts").select(entries.columns))
         tests = gather_counts(entries, keys, classes, "true_counts")
     return tests.selectExpr("*", "double(NULL) AS threshold")
 

@@ -1,9 +1,11 @@
 """Growing trees level by level: one counting query finds the best test of every open node of every tree.
 
-Once every open node has passed a size check, the rest of the trees is grown in parallel inside tasks.
+Categories are counted on the smaller side of each test only. A node that has passed a size check leaves the loop, and
+the trees below all such nodes are grown in parallel inside tasks.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -30,7 +32,7 @@ from labelgrove.operators.tree.nodes import NODE, TEST
 from labelgrove.operators.tree.subtrees import finish_in_tasks
 from labelgrove.plans.counts import LONGEST_SHORT_ARRAY, total_sql
 from labelgrove.plans.limits import GROUP_ROWS, distinct_keys
-from labelgrove.plans.lineage import materialize, stage
+from labelgrove.plans.lineage import materialize, release, rematerialize, restage
 
 # The rows that are still open are rewritten at least this often. That bounds the plan and sheds finished rows.
 _LEVELS_PER_REWRITE = 6
@@ -45,7 +47,7 @@ def fit_tree(
     impurity: Impurity = entropy,
     max_depth: int | None = None,
 ) -> DataFrame:
-    """Grow one tree on the rows that have a label, of which there may be any number of classes."""
+    """Grow one tree on the rows that have a label. For thousands of classes or more, see ``fit_many_class_tree``."""
     labelled = rows.where(column(label).isNotNull())
     return grow_trees(Patterns.of(labelled, features, label, distinct_keys(labelled, label)), [impurity], max_depth)
 
@@ -61,41 +63,66 @@ def grow_trees(
     """
     patterns.require_rows()
     spark, features = patterns.table.sparkSession, patterns.features
-    best_tests = _test_search(patterns, criteria)
-    rows = patterns.table.selectExpr("0L AS cell", CATEGORIES, MEASURES, f"{FLAT_COUNTS} AS counts")
+    width = len(patterns.samples) * len(patterns.classes) + 1
+    best_tests = _test_search(patterns, criteria, width)
+    stored = rows = patterns.table.selectExpr("0L AS cell", CATEGORIES, MEASURES, f"{FLAT_COUNTS} AS counts")
     size = rows.count()
-    task_limit = min(GROUP_ROWS.of(spark), _LARGEST_TASK_SHARE * size) if all(map(is_arithmetic, criteria)) else 0
+    task_limit = min(GROUP_ROWS.of(spark), int(_LARGEST_TASK_SHARE * size)) if all(map(is_arithmetic, criteria)) else 0
+
+    levels = [level := Level.of_roots([counts for counts in patterns.totals.tolist() for _ in criteria], size)]
+    tallies, handed_off = None, []
+
+    def finish_handed_off() -> None:
+        if handed_off:
+            cells, nodes = (reduce(DataFrame.union, tables) for tables in zip(*handed_off, strict=True))
+            levels.append(Level(None, materialize(finish_in_tasks(cells, nodes, criteria, max_depth))))
+            handed_off.clear()
 
-    levels = [Level.of_roots([counts for counts in patterns.totals.tolist() for _ in criteria], size)]
     for depth in count() if max_depth is None else range(max_depth):
-        level = levels[-1]
-        largest = level.largest_open_cell()
-        if not largest:
+        small, large = level.open_nodes(task_limit)
+        if small:
+            cells, nodes = small.receive(rows, features), level_table(spark, [small])
+            handed_off.append([table.withColumn("depth", F.lit(depth)) for table in (cells, nodes)])
+        if not large:
             break
         if depth:
-            rows = level.receive(rows, features)
-        if largest <= task_limit:
-            open_nodes = level_table(spark, [level]).where("is_open")
-            levels.append(Level(None, materialize(finish_in_tasks(rows, open_nodes, criteria, max_depth))))
-            break
-        if depth and (level.needs_shuffle or depth % _LEVELS_PER_REWRITE == 0):
-            rows = stage(rows)
-        levels.append(level.split_by(best_tests(rows, level)))
+            tallies = rematerialize(tallies, _child_tallies(large, rows, tallies, features, width))
+            rows = large.receive(rows, features)
+        else:
+            tallies = materialize(category_tests(rows, features, ["cell"], width))
+        if depth and (large.needs_shuffle or depth % _LEVELS_PER_REWRITE == 0):
+            finish_handed_off()
+            stored = rows = restage(stored, rows)
+        levels.append(level := large.split_by(best_tests(rows, tallies, large)))
+    finish_handed_off()
+    release(stored)
     return materialize(_node_table(level_table(spark, levels), patterns))
 
 
-def _test_search(patterns: Patterns, criteria: Sequence[Impurity]) -> Callable[[DataFrame, Level], DataFrame]:
-    """A function from the rows and nodes of a level to the winning test of each open node that has one."""
+def _child_tallies(level: Level, rows: DataFrame, tallies: DataFrame, features: Features, width: int) -> DataFrame:
+    """The category counts of a level's cells, from the rows and category counts of the level above.
+
+    Only the smaller side of each test is counted. The larger side has its parent's counts less those.
+    """
+    inherited = level.join(tallies.withColumnRenamed("cell", "parent_cell"), "parent_cell", "cell", "is_larger")
+    counted = level.smaller_sides(rows, features)
+    summed = category_tests(counted, features, ["cell"], width, carried=inherited.where("is_larger"))
+    return summed.where(f"true_counts[{width - 1}] > 0")
+
+
+def _test_search(
+    patterns: Patterns, criteria: Sequence[Impurity], width: int
+) -> Callable[[DataFrame, DataFrame, Level], DataFrame]:
+    """A function from the rows, category counts and nodes of a level to the winning test of each node that has one."""
     features, classes = patterns.features, len(patterns.classes)
-    width = len(patterns.samples) * classes + 1
     gain = _gain_by_model(criteria, classes)
     bucket = value_buckets(patterns.table, features) if features.numeric else None
 
     def of_own_sample(counts: str) -> str:
         return f"slice({counts}, int(model_id div {len(criteria)}) * {classes} + 1, {classes})"
 
-    def best_tests(rows: DataFrame, level: Level) -> DataFrame:
-        tests = category_tests(rows, features, ["cell"], width).selectExpr("*", "true_counts AS equal_counts")
+    def best_tests(rows: DataFrame, tallies: DataFrame, level: Level) -> DataFrame:
+        tests = tallies.selectExpr("*", "true_counts AS equal_counts")
         if features.numeric:
             tests = tests.unionByName(threshold_tests(rows, features, bucket, ["cell"], width))
         candidates = (

@@ -8,10 +8,10 @@ work is, so they share most of their counting (Blockeel and Struyf 2002).
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelgrove.features import Features
@@ -34,6 +34,7 @@ _LEVEL_COLUMNS = {
     "counts": "array<bigint>",
     "is_open": "boolean",
     "cell_size": "bigint",
+    "is_larger": "boolean",
     "cell": "bigint",
 }
 _ROUTE = ("parent_cell", *TEST, "side")
@@ -65,38 +66,54 @@ class Level:
             "own AS counts",
             "size(array_remove(own, 0L)) > 1 AS is_open",
             "IF(side = 0, true_size, cell_size - true_size) AS cell_size",
+            "IF(side = 0, 2 * true_size > cell_size, 2 * true_size < cell_size) AS is_larger",
         )
         collected = collect_if_small(children) if self.table is None else None
         if collected is None:
-            table = stage(children.withColumn("cell", F.monotonically_increasing_id()))
+            # The window sees one row per model.
+            routed = children.repartition(*_ROUTE).withColumn("cell", F.monotonically_increasing_id())
+            table = stage(routed.withColumn("cell", F.min("cell").over(Window.partitionBy(*_ROUTE))))
             return Level(None, table, needs_shuffle=not fits_broadcast(table.where("is_open")))
         cells = {}
         return Level([row.asDict() | {"cell": cells.setdefault(row[: len(_ROUTE)], len(cells))} for row in collected])
 
-    def largest_open_cell(self) -> int:
-        """The most patterns that the cell of an open node holds; 0 if no node is open."""
-        if self.table is not None:
-            return self.table.where("is_open").agg(F.max("cell_size")).first()[0] or 0
-        return max((node["cell_size"] for node in self.collected if node["is_open"]), default=0)
+    def open_nodes(self, most_patterns: int) -> tuple[Level | None, Level | None]:
+        """The open nodes whose cells hold at most so many patterns, and the other open nodes; None for none."""
+
+        def part(is_small: bool) -> Level | None:
+            if self.table is not None:
+                table = self.table.where(F.col("is_open") & ((F.col("cell_size") <= most_patterns) == is_small))
+                return None if table.isEmpty() else replace(self, table=table)
+            nodes = [n for n in self.collected if n["is_open"] and (n["cell_size"] <= most_patterns) == is_small]
+            return Level(nodes) if nodes else None
+
+        return part(True), part(False)
 
     def join(self, rows: DataFrame, key: str, *names: str) -> DataFrame:
-        """Pair each row with the distinct values that the open nodes with its ``key`` have in the named columns."""
+        """Pair each row with the distinct values that the nodes with its ``key`` have in the named columns."""
         if self.table is not None:
-            open_nodes = self.table.where("is_open").select(key, *names)
-            return lookup(rows, open_nodes, [key], "inner", known_small=not self.needs_shuffle)
+            nodes = self.table.select(key, *names).distinct()
+            return lookup(rows, nodes, [key], "inner", known_small=not self.needs_shuffle)
         matches = [[] for _ in range(max(node[key] for node in self.collected) + 1)]
         for node in self.collected:
             values = {name: node[name] for name in names}
-            if node["is_open"] and values not in matches[node[key]]:
+            if values not in matches[node[key]]:
                 matches[node[key]].append(values)
         constants = array_sql(matches, f"array<struct<{_schema(names)}>>")
         return rows.selectExpr("*", f"inline(get({constants}, int({key})))")
 
     def receive(self, rows: DataFrame, features: Features) -> DataFrame:
-        """Move rows from the level above into every open cell to which a test of their present cell sends them."""
+        """Move rows from the level above into every cell to which a test of their present cell sends them."""
         offered = self.join(rows.withColumnRenamed("cell", "parent_cell"), *_ROUTE, "cell")
         return offered.where(f"side = {branch_sql(features, *TEST)}").select(rows.columns)
 
+    def smaller_sides(self, rows: DataFrame, features: Features) -> DataFrame:
+        """Like ``receive``, but a cell on the larger side of its test gets the other side's rows, counts negated."""
+        offered = self.join(rows.withColumnRenamed("cell", "parent_cell"), *_ROUTE, "cell", "is_larger")
+        counted = offered.where(f"(side = {branch_sql(features, *TEST)}) != is_larger")
+        signed = F.expr("IF(is_larger, transform(counts, count -> -count), counts)")
+        return counted.withColumn("counts", signed).select(rows.columns)
+
 
 def level_table(spark: SparkSession, levels: list[Level]) -> DataFrame:
     """The nodes of some levels as one table."""

@@ -21,8 +21,12 @@ from labelgrove.plans.lineage import shuffle_partitions
 def finish_in_tasks(
     rows: DataFrame, open_nodes: DataFrame, criteria: Sequence[Impurity], max_depth: int | None
 ) -> DataFrame:
-    """All descendants of a level's open nodes, in the level's columns. The caller has checked every cell's size."""
-    schema = to_arrow_schema(open_nodes.schema)
+    """All descendants of some open nodes, in the columns of a level. The caller has checked every cell's size.
+
+    Rows and nodes meet by ``depth`` and ``cell``.
+    """
+    level_schema = open_nodes.drop("depth").schema
+    schema = to_arrow_schema(level_schema)
 
     def finish(patterns: pa.Table, nodes: pa.Table) -> pa.Table:
         tests, codes = _encode(patterns)
@@ -39,8 +43,8 @@ def finish_in_tasks(
 
     # The partition count is explicit because Spark would size partitions by their bytes, not by their work.
     tasks = shuffle_partitions(rows.sparkSession)
-    cells, nodes = (table.repartition(tasks, "cell").groupBy("cell") for table in (rows, open_nodes))
-    return cells.cogroup(nodes).applyInArrow(finish, open_nodes.schema)
+    cells, nodes = (table.repartition(tasks, "depth", "cell").groupBy("depth", "cell") for table in (rows, open_nodes))
+    return cells.cogroup(nodes).applyInArrow(finish, level_schema)
 
 
 def _encode(patterns: pa.Table) -> tuple[pa.Table, np.ndarray]:

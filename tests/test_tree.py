@@ -12,7 +12,9 @@ from labelgrove.operators.patterns import Patterns, with_label_counts
 from labelgrove.operators.tree import grow
 from labelgrove.operators.tree import nodes as node_tables
 from labelgrove.operators.tree.explain import leaf_rules, listing
+from labelgrove.operators.tree.gains import category_tests
 from labelgrove.operators.tree.grow import fit_tree, grow_trees
+from labelgrove.operators.tree.many_classes import fit_many_class_tree
 from labelgrove.operators.tree.predict import first_seen_labels, predict_with_trees
 from labelgrove.operators.tree.prune import prune_trees
 from labelgrove.plans import limits
@@ -106,6 +108,44 @@ def test_a_tree_handles_hundreds_of_classes(table):
     assert_same_rows(tree.select("node_id", *columns), listed)
 
 
+def test_a_tree_for_more_classes_than_any_limit_equals_a_direct_computation(table):
+    keys = np.random.default_rng(2).integers(30_000, size=15_000)
+    frame = pd.DataFrame({"a": keys % 3, "b": keys // 9000, "c": np.arange(15_000) % 2, "kind": keys}).astype(str)
+    assert frame.kind.nunique() > limits.DISTINCT_KEYS.default
+
+    def bits(kinds):
+        return len(kinds) * direct.impurity(kinds.value_counts().to_numpy(), "entropy")
+
+    def nodes(node_id, own):
+        tests = [(name, value) for name in "abc" for value in sorted(set(own[name])) if len(node_id) <= 3]
+        rests = [sum(bits(side) for _, side in own.kind.groupby(own[name] == value)) for name, value in tests]
+        gains = [round((bits(own.kind) - rest) / len(own), 12) for rest in rests]
+        name, value = tests[np.argmax(gains)] if max(gains, default=0) > 0 else (None, None)
+        yield node_id, name, value, len(own), own.kind.nunique(), own.kind.mode()[0]
+        for fails, side in own.groupby(own[name] != value) if name else []:
+            yield from nodes(node_id + str(int(fails)), side)
+
+    rows = table(frame.itertuples(index=False), "a string, b string, c string, kind string")
+    tree = fit_many_class_tree(rows, Features(("a", "b", "c")), "kind", max_depth=3)
+    described = tree.nodes.select("node_id", "feature", "category", "n", "n_classes", "prediction")
+    assert_same_rows(described, list(nodes("r", frame)))
+    assert_same_rows(tree.class_counts.where("node_id = 'r'").drop("node_id"), frame.kind.value_counts().items())
+
+
+def test_a_level_that_peels_off_a_rare_remark_counts_only_its_rows(spark, configure, monkeypatch):
+    def counting(rows, *arguments, **options):
+        counted.append(rows.count())
+        return category_tests(rows, *arguments, **options)
+
+    counted = []
+    monkeypatch.setattr(grow, "category_tests", counting)
+    configure({limits.GROUP_ROWS: 100})
+    rows = spark.range(2000).selectExpr("concat('remark ', id) AS remark", "int(id % 400 = 7) AS label")
+    tests = fit_tree(rows, Features(("remark",))).where("feature IS NOT NULL").orderBy("depth")
+    assert [row.category for row in tests.collect()] == sorted(f"remark {key}" for key in range(7, 2000, 400))
+    assert counted == [2000, 1, 1, 1, 1]
+
+
 @pytest.mark.parametrize(
     ("settings", "max_depth"),
     [({limits.GROUP_ROWS: 0}, 8), ({limits.INLINE_ROWS: 12}, 3), ({}, None)],
@@ -148,6 +188,32 @@ def test_a_deep_tree_is_followed_to_its_end(tiny, table, configure, inline_rows,
     assert_same_rows(arrivals, [("s", "r" + "0" * depth, 1, 5), ("l", "r1", 0, 3)])
 
 
+def test_every_leaf_of_a_saved_tree_is_reached_by_the_row_built_for_it(table):
+    # A saved tree for fungi: each test with the classes of its two branches.
+    tests = {
+        "r": ("odor", "n", 0, 1),
+        "r0": ("spore-print-color", "r", 1, 0),
+        "r01": ("stalk-surface-below-ring", "y", 1, 0),
+        "r010": ("gill-size", "b", 0, 1),
+        "r011": ("cap-surface", "g", 1, 0),
+        "r0111": ("gill-size", "n", 0, 0),
+        "r01110": ("bruises", "t", 1, 0),
+        "r1": ("bruises", "f", 1, 0),
+        "r11": ("stalk-root", "c", 0, 1),
+        "r111": ("stalk-root", "r", 0, 1),
+        "r1111": ("gill-spacing", "c", 1, 0),
+    }
+    names = tuple(dict.fromkeys(test[0] for test in tests.values()))
+    leaves = {key + side: tests[key][2 + int(side)] for key in tests for side in "01" if key + side not in tests}
+    passed = {leaf: dict(test[:2] for key, test in tests.items() if leaf.startswith(key + "0")) for leaf in leaves}
+    built = [(leaf, *[passed[leaf].get(name, "unseen") for name in names]) for leaf in leaves]
+    rows = table(built, ", ".join(f"`{name}` string" for name in ("built_for", *names)))
+    tree = node_tables.nodes_from_tests(table([(1, key, *test) for key, test in tests.items()], TESTS_SCHEMA))
+    routed = predict_with_trees(rows, tree, Features(names)).select("built_for", "leaf_id", "prediction")
+    assert_same_rows(routed, [(leaf, leaf, prediction) for leaf, prediction in leaves.items()])
+    assert (len(leaves), passed["r11111"], leaves["r11111"]) == (12, {}, 0)
+
+
 def test_scoring_with_a_small_tree_needs_no_shuffle_join_or_python(spark, tiny_tree):
     rows = spark.range(9).selectExpr("string(id) AS color", "string(-id) AS size")
     plan = physical_plan(predict_with_trees(rows, tiny_tree, TINY))
