@@ -4,6 +4,8 @@ Each job reads its table as a file stream. By default it catches up with the fil
 again with the same ``output_dir``, it goes on from there. With ``interval``, such as ``'1 minute'``, it keeps running.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,9 +67,11 @@ def stream_confusion_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Match sightings with laboratory results, in either order, and keep the current models' confusion matrices."""
-    scored = predict_with_both(SIGHTINGS.read_stream(spark, data_dir), *_current_models(spark, data_dir), FEATURES)
-    results, outputs = FUNGI.labelled(LAB_RESULTS.read_stream(spark, data_dir)), Outputs.at(spark, output_dir)
-    return monitoring.track_confusion(scored, results, "sighting_id", RESULT_PRECEDENCE, outputs, interval).finish()
+    feed, results = SIGHTINGS.read_stream(spark, data_dir), FUNGI.labelled(LAB_RESULTS.read_stream(spark, data_dir))
+    (tree, model), outputs = _current_models(spark, data_dir), Outputs.at(spark, output_dir)
+    predict = partial(predict_with_both, nodes=tree, weights=model, features=FEATURES)
+    running = monitoring.track_confusion(feed, predict, results, "sighting_id", RESULT_PRECEDENCE, outputs, interval)
+    return running.finish()
 
 
 @job

@@ -1,24 +1,27 @@
 """Keeping stored tables and models current as new deliveries and laboratory results come in."""
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelgrove.errors import NoModelError
 from labelgrove.jobs import catalog
-from labelgrove.jobs.catalog import FEATURES, FUNGI, LAB_RESULTS, SPECIMEN_LINES, TRAIT_COLUMNS, TRAITS
+from labelgrove.jobs.catalog import FEATURES, FUNGI, LAB_RESULTS, SIGHTINGS, SPECIMEN_LINES, TRAIT_COLUMNS, TRAITS
 from labelgrove.jobs.registry import job
-from labelgrove.operators.incremental import greatest_per_key, merge_greatest, merge_sums, month_of
+from labelgrove.operators.incremental import greatest_per_key, sum_per_key, touched_by
 from labelgrove.operators.logistic.descent import Schedule, continue_descent
 from labelgrove.operators.patterns import Patterns
 from labelgrove.operators.prepare import fill_missing
 from labelgrove.operators.profile import category_counts
 from labelgrove.plans.joins import lookup
-from labelgrove.plans.lineage import materialize, stage
+from labelgrove.plans.lineage import materialize, stage, temporary_work
+from labelgrove.plans.ranks import numbered
 from labelgrove.sources.delimited import LINE_KEY, accepted_rows, parse_lines
 from labelgrove.sources.outputs import Outputs
-from labelgrove.sources.versioned import AppendTable, SnapshotTable
+from labelgrove.sources.versioned import AppendTable, ChangeTable
 
 # Of a sighting's results, the greatest by these columns counts. The time of arrival plays no part.
 RESULT_PRECEDENCE = ("tested_at", "result_id")
@@ -27,69 +30,96 @@ RESULT_PRECEDENCE = ("tested_at", "result_id")
 class ConfirmedSightings:
     """The table ``confirmed`` of laboratory-labelled sightings, and the ``unmatched`` results that await a sighting.
 
-    ``confirmed`` is partitioned by the month in which a sighting came in, so a merge rewrites recent months only.
+    A merge appends only what its own batch brings to either table.
     """
 
     def __init__(self, outputs: Outputs) -> None:
+        spark = outputs.spark
         schema = f"sighting_id bigint, result_id bigint, {TRAIT_COLUMNS}, target string, label int"
-        schema += ", tested_at timestamp_ntz, month int"
-        self.confirmed = SnapshotTable(outputs.spark, outputs.path("confirmed"), schema, partition=F.col("month"))
-        self.unmatched = SnapshotTable(outputs.spark, outputs.path("unmatched"), LAB_RESULTS.schema)
+        winners = partial(greatest_per_key, key="sighting_id", order=RESULT_PRECEDENCE)
+        self.confirmed = ChangeTable(spark, outputs.path("confirmed"), f"{schema}, tested_at timestamp_ntz", winners)
+        latest = partial(greatest_per_key, key="result_id", order=["settled"])
+        self.unmatched = ChangeTable(spark, outputs.path("unmatched"), f"{LAB_RESULTS.schema}, settled boolean", latest)
 
     def merge(self, results: DataFrame, sightings: DataFrame) -> None:
-        """Merge a batch of results, and those set aside before, given one row per known sighting."""
-        waiting = self.unmatched.read()
-        offered = waiting.unionByName(results.select(waiting.columns)).where(F.isnotnull(FUNGI.target))
-        winners = stage(_winning_results(offered, sightings))
-        merge_greatest(self.confirmed, winners, "sighting_id", RESULT_PRECEDENCE, self.confirmed.version() + 1)
-        # This comes second: after a stop in between, the waiting results are merged again, which changes nothing.
-        left_over = lookup(offered, winners.select("sighting_id"), ["sighting_id"], "left_anti")
-        self.unmatched.commit(left_over.distinct(), self.unmatched.version() + 1)
+        """Merge a batch of results, and set aside those that match no sighting. Sightings may be repeated."""
+        with temporary_work():
+            conclusive = results.where(F.isnotnull(FUNGI.target))
+            strays = lookup(conclusive, self._confirm(conclusive, sightings), ["sighting_id"], "left_anti")
+            self.unmatched.commit(strays.withColumn("settled", F.lit(False)), self.unmatched.version() + 1)
+
+    def merge_waiting(self, sightings: DataFrame) -> None:
+        """Merge the results that were set aside and whose sightings have come in since."""
+        waiting = self.waiting()
+        if not waiting.isEmpty():
+            with temporary_work():
+                # After a stop between the two writes these results are merged again, which changes nothing.
+                found = lookup(waiting, self._confirm(waiting, sightings), ["sighting_id"], "left_semi")
+                self.unmatched.commit(found.withColumn("settled", F.lit(True)), self.unmatched.version() + 1)
 
     def read(self) -> DataFrame:
-        return self.confirmed.read().drop("tested_at", "month")
+        return self.confirmed.read().drop("tested_at")
 
+    def waiting(self) -> DataFrame:
+        return self.unmatched.read().where("NOT settled").drop("settled")
 
-def _winning_results(results: DataFrame, sightings: DataFrame) -> DataFrame:
+    def _confirm(self, results: DataFrame, sightings: DataFrame) -> DataFrame:
+        winners = stage(winning_results(results, touched_by(sightings, results, "sighting_id")))
+        self.confirmed.commit(winners, self.confirmed.version() + 1)
+        return winners.select("sighting_id")
+
+
+def winning_results(results: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Each sighting that has a conclusive result, with its features and the ``label`` of the result that counts."""
     labelled = FUNGI.labelled(results).withColumnRenamed(FUNGI.target, "target")
     conclusive = labelled.select("sighting_id", *RESULT_PRECEDENCE, "target", "label")
-    found = fill_missing(sightings, FEATURES).select("sighting_id", *TRAITS, month_of("received_at").alias("month"))
+    found = fill_missing(sightings, FEATURES).select("sighting_id", *TRAITS).distinct()
     return greatest_per_key(conclusive, "sighting_id", RESULT_PRECEDENCE).join(found, "sighting_id")
 
 
 class CategoryCounts:
     """The table ``counts`` of categories in all delivered files so far, and the ``files`` that it covers.
 
-    A merge counts only once its file list is stored, so a stop between the two writes loses and doubles nothing.
+    A batch counts only once its file list is stored, so a stop between the two writes loses and doubles nothing.
     """
 
     def __init__(self, outputs: Outputs) -> None:
         schema = "feature string, category string, n bigint, n_positive bigint, n_files bigint"
-        self.counts = SnapshotTable(outputs.spark, outputs.path("counts"), schema)
+        added_up = partial(sum_per_key, keys=["feature", "category"])
+        self.counts = ChangeTable(outputs.spark, outputs.path("counts"), schema, added_up)
         self.files = AppendTable(outputs.spark, outputs.path("files"), "file_name string")
 
-    def merge(self, lines: DataFrame) -> None:
-        """Add the lines of some whole files; files that were merged before are skipped."""
-        version = self.files.version() + 1
-        new_files = materialize(lines.select("file_name").distinct().join(self.files.read(), "file_name", "left_anti"))
-        new_lines = lookup(lines, new_files, ["file_name"], "left_semi").select(*LINE_KEY, "line_text").distinct()
-        rows = accepted_rows(parse_lines(new_lines, FEATURES, FUNGI.target))
-        poisonous = F.count_if(F.col("target") == FUNGI.positive)
-        per_file = category_counts(rows, FEATURES, ["file_name"], n_positive=poisonous, n_files=F.lit(1))
-        merge_sums(self.counts, per_file.drop("file_name"), ["feature", "category"], version)
-        self.files.commit(new_files, version)
+    def merge(self, lines: DataFrame, batches: int = 1) -> None:
+        """Add the lines of some whole files, in so many batches; files that were merged before are skipped.
+
+        The new files are found once, from their names alone. A batch is a range of names, which reaches the scan.
+        """
+        with temporary_work():
+            unseen = lines.select("file_name").distinct().join(self.files.read(), "file_name", "left_anti")
+            new_files = materialize(numbered(unseen, "number", order=["file_name"]))
+            per_batch = math.ceil((n_files := new_files.count()) / batches)
+            for first in range(1, n_files + 1, max(per_batch, 1)):
+                files = new_files.where(F.col("number").between(first, first + per_batch - 1))
+                self._add(touched_by(lines, files, "file_name"), files)
 
     def read(self) -> DataFrame:
         return self.counts.read(as_of=self.files.version())
 
+    def _add(self, lines: DataFrame, files: DataFrame) -> None:
+        rows = accepted_rows(parse_lines(lines.select(*LINE_KEY, "line_text").distinct(), FEATURES, FUNGI.target))
+        poisonous = F.count_if(F.col("target") == FUNGI.positive)
+        per_file = category_counts(rows, FEATURES, ["file_name"], n_positive=poisonous, n_files=F.lit(1))
+        version = self.files.version() + 1
+        self.counts.commit(per_file, version)
+        self.files.commit(files, version)
+
 
 @job
 def merge_lab_results(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Bring the table of confirmed sightings up to date, working through the results in order of receipt."""
-    store = ConfirmedSightings(Outputs.at(spark, output_dir))
-    sightings = stage(catalog.distinct_sightings(spark, data_dir, "received_at"))
-    arrival = F.unix_micros(F.col("received_at").cast("timestamp"))
-    for results in _in_batches(LAB_RESULTS.read(spark, data_dir), arrival, batches):
+    store, sightings = ConfirmedSightings(Outputs.at(spark, output_dir)), SIGHTINGS.read(spark, data_dir)
+    store.merge_waiting(sightings)
+    for results in _in_batches(LAB_RESULTS.read(spark, data_dir), "received_at", batches):
         store.merge(results, sightings)
     return store.read()
 
@@ -100,17 +130,18 @@ def merge_category_counts(
 ) -> DataFrame:
     """Add the delivered files that are not yet counted to the stored category counts, some files at a time."""
     store = CategoryCounts(Outputs.at(spark, output_dir))
-    for lines in _in_batches(SPECIMEN_LINES.read(spark, data_dir), F.hash("file_name"), batches):
-        store.merge(lines)
+    store.merge(SPECIMEN_LINES.read(spark, data_dir), batches)
     return store.read()
 
 
-def _in_batches(rows: DataFrame, key: Column, batches: int) -> Iterator[DataFrame]:
-    """All the rows, as consecutive ranges of a non-null number, each about as large as the others."""
-    ends = rows.agg(F.percentile_approx(key, [(index + 1) / batches for index in range(batches)])).first()[0] or []
+def _in_batches(rows: DataFrame, time: str, batches: int) -> Iterator[DataFrame]:
+    """All the rows, as consecutive ranges of a non-null time, each about as large as the others."""
+    quantiles = F.percentile_approx(time, [(index + 1) / batches for index in range(batches)])
+    ends = rows.agg(quantiles.cast("array<string>")).first()[0] or []
     for end in sorted(set(ends[:-1])):
-        yield rows.where(key <= end)
-        rows = rows.where(key > end)
+        up_to_end = F.col(time) <= F.lit(end).cast(rows.schema[time].dataType)
+        yield rows.where(up_to_end)
+        rows = rows.where(~up_to_end)
     yield rows
 
 
@@ -123,8 +154,8 @@ def refit_with_lab_results(
     current = saved.agg(F.max("model_id")).first()[0]
     if current is None:
         raise NoModelError("there is no logistic model to train further")
-    sightings = catalog.distinct_sightings(spark, data_dir, "received_at")
-    patterns = Patterns.of(_winning_results(LAB_RESULTS.read(spark, data_dir), sightings), FEATURES)
+    confirmed = winning_results(LAB_RESULTS.read(spark, data_dir), SIGHTINGS.read(spark, data_dir))
+    patterns = Patterns.of(confirmed, FEATURES)
     refitted = continue_descent(patterns, saved.where(F.col("model_id") == current), Schedule(rate, passes))
     successor = refitted.withColumn("model_id", F.col("model_id") + 1)
     stored = Outputs.at(spark, output_dir).write("logistic_model", successor)

@@ -1,23 +1,22 @@
-"""Merging a batch into a stored table. Each merge builds on the version before it, so repeating one is harmless."""
+"""Folding batches into stored tables. Each merge builds on the version before it, so repeating one is harmless."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelgrove.plans.joins import lookup
 from labelgrove.sources.versioned import SnapshotTable
 
 
-def month_of(time: str) -> Column:
-    """A timestamp's month as a whole number such as 202510, for use as a table partition."""
-    return F.year(time) * 100 + F.month(time)
+def sum_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key with the sums of all other columns."""
+    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
 
 
-def merge_sums(table: SnapshotTable, batch: DataFrame, keys: Sequence[str], version: int) -> None:
-    """Add the batch's amounts, which are all columns but the keys, to the stored ones; insert new keys."""
-    amounts = [F.sum(name).alias(name) for name in table.schema.names if name not in keys]
-    both = table.read(as_of=version - 1, touched_by=batch).unionByName(batch)
-    table.commit(both.groupBy(*keys).agg(*amounts), version)
+def max_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key with the greatest value of each other column."""
+    return rows.groupBy(*keys).agg(*[F.max(name).alias(name) for name in rows.columns if name not in keys])
 
 
 def greatest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -27,7 +26,13 @@ def greatest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFra
     return greatest.select(key, "_greatest.*").select(rows.columns)
 
 
-def merge_greatest(table: SnapshotTable, batch: DataFrame, key: str, order: Sequence[str], version: int) -> None:
-    """Insert new keys, and replace a stored row by a greater one. A key must always fall into the same partition."""
-    both = table.read(as_of=version - 1, touched_by=batch).unionByName(batch)
-    table.commit(greatest_per_key(both, key, order), version)
+def merge_sums(table: SnapshotTable, batch: DataFrame, keys: Sequence[str], version: int) -> None:
+    """Add the batch's amounts, which are all columns but the keys, to the stored ones; insert new keys."""
+    table.commit(sum_per_key(table.read(as_of=version - 1).unionByName(batch), keys), version)
+
+
+def touched_by(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in the batch. The range of those keys reaches the scan, which can then skip files."""
+    keys = batch.select(key).distinct()
+    low, high = keys.agg(F.min(key), F.max(key)).first()
+    return lookup(rows.where(F.col(key).between(low, high) | F.isnull(key)), keys, [key], "left_semi")

@@ -5,16 +5,17 @@ stops halfway therefore leaves the table as it was, and writing a version again
 has one writer at a time.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from labelgrove.plans.limits import distinct_keys
 from labelgrove.plans.lineage import local_table
 from labelgrove.sources import folders
 
 _MARKER = "_SUCCESS"
 _VERSION = "version="
-_PART = "table_part"
+_VERSIONS_PER_COMPACTION = 8
 
 
 class _Versions:
@@ -22,73 +23,91 @@ class _Versions:
         self.spark = spark
         self.path = path
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        self._written_here: set[int] = set()
 
-    def version(self) -> int:
-        """The newest complete version; -1 while there is none."""
-        return max(self._complete(), default=-1)
+    def version(self, as_of: int | None = None) -> int:
+        """The newest complete version, now or up to ``as_of``; -1 while there is none."""
+        begun = (version for version in reversed(self._begun()) if as_of is None or version <= as_of)
+        return next(filter(self._is_complete, begun), -1)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{_VERSION}{version}"
 
-    def _complete(self, as_of: int | None = None) -> dict[int, list[str]]:
-        """The entries of each complete version's folder, oldest version first."""
+    def _begun(self) -> list[int]:
         names = folders.names_in(self.spark, self.path)
-        versions = sorted(int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION))
-        listed = {v: folders.names_in(self.spark, self._folder(v)) for v in versions if as_of is None or v <= as_of}
-        return {version: entries for version, entries in listed.items() if _MARKER in entries}
+        return sorted(int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION))
+
+    def _is_complete(self, version: int) -> bool:
+        return _MARKER in folders.names_in(self.spark, self._folder(version))
 
-    def _read(self, paths: list[str]) -> DataFrame:
+    def _read(self, versions: Iterable[int]) -> DataFrame:
+        paths = [self._folder(version) for version in versions if version >= 0]
         if not paths:
             return local_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame, version: int, partition: Column | None = None) -> None:
-        rows = rows.to(self.schema)
-        writer = rows.write if partition is None else rows.withColumn(_PART, partition).write.partitionBy(_PART)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.option("partitionOverwriteMode", "static").parquet(self._folder(version), mode="overwrite")
+    def _write(self, rows: DataFrame, version: int) -> None:
+        writer = rows.to(self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self._folder(version), mode="overwrite")
+        self._written_here.add(version)
+
+    def _drop_own_versions_but(self, needed: set[int]) -> None:
+        for old in self._written_here - needed:
+            folders.remove(self.spark, self._folder(old))
+        self._written_here &= needed
 
 
 class AppendTable(_Versions):
     """A table whose every version adds rows."""
 
     def read(self) -> DataFrame:
-        return self._read([self._folder(version) for version in self._complete()])
+        return self._read(filter(self._is_complete, self._begun()))
 
     def commit(self, rows: DataFrame, version: int) -> None:
         self._write(rows, version)
 
 
 class SnapshotTable(_Versions):
-    """A table whose every version replaces it, or, given a whole number ``partition`` per row, just some partitions."""
+    """A small table whose every version replaces it."""
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        return self._read([self.version(as_of)])
+
+    def commit(self, rows: DataFrame, version: int) -> None:
+        """The table as it was stays readable, for queries in flight and for a repeat of this update."""
+        self._write(rows, version)
+        self._drop_own_versions_but({version, self.version(version - 1)})
+
+
+class ChangeTable(_Versions):
+    """A large table whose versions, numbered from 0 without gaps, hold only changes; ``combine`` folds those to rows.
+
+    Every 8th version takes in the 7 before it, every 64th the 63 before it, and so on. So a row is rewritten, and a
+    read opens folders, only logarithmically often in the number of versions.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partition: Column | None = None
+        self, spark: SparkSession, path: str, schema: StructType | str, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
         super().__init__(spark, path, schema)
-        self.partition = partition
-        self._written_here: set[int] = set()
+        self.combine = combine
 
-    def read(self, as_of: int | None = None, touched_by: DataFrame | None = None) -> DataFrame:
-        """The rows, now or as of a version; with ``touched_by``, only the partitions into which those rows fall."""
-        newest = self._newest_per_partition(as_of)
-        if newest and touched_by is not None and self.partition is not None:
-            touched = {f"{_PART}={key}" for key in distinct_keys(touched_by.withColumn(_PART, self.partition), _PART)}
-            newest = {part: version for part, version in newest.items() if part in touched}
-        return self._read([f"{self._folder(version)}/{part}" for part, version in newest.items()])
+    def read(self, as_of: int | None = None) -> DataFrame:
+        return self.combine(self.changes(as_of))
 
-    def commit(self, rows: DataFrame, version: int) -> None:
-        """Replace the partitions that ``rows`` fall into, then drop the versions from this run that nothing uses."""
-        self._write(rows, version, self.partition)
-        # The table as it was stays readable, for queries in flight and for a repeat of this update.
-        unused = self._written_here - {version, *self._newest_per_partition(version - 1).values()}
-        for old in unused:
-            folders.remove(self.spark, self._folder(old))
-        self._written_here = self._written_here - unused | {version}
-
-    def _newest_per_partition(self, as_of: int | None) -> dict[str, int]:
-        newest = {}
-        for version, entries in self._complete(as_of).items():
-            parts = [""] if self.partition is None else [entry for entry in entries if entry.startswith(_PART)]
-            newest |= dict.fromkeys(parts, version)
-        return newest
+    def changes(self, as_of: int | None = None) -> DataFrame:
+        """The changes as they are stored, for picking out some keys before combining them."""
+        return self._read(_holding(self.version() if as_of is None else as_of))
+
+    def commit(self, changes: DataFrame, version: int) -> None:
+        before = _holding(version - 1)
+        self._write(self.combine(self._read(before - _holding(version)).union(changes.to(self.schema))), version)
+        self._drop_own_versions_but({version, *before})
+
+
+def _holding(version: int) -> set[int]:
+    """The versions of a ``ChangeTable`` that together hold all changes up to this one."""
+    span = 1
+    while 0 <= version and (version + 1) % (span * _VERSIONS_PER_COMPACTION) == 0:
+        span *= _VERSIONS_PER_COMPACTION
+    return {version, *_holding(version - span)} if 0 <= version else set()

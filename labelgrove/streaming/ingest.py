@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelgrove.features import Features
-from labelgrove.plans.lineage import cached
 from labelgrove.sources.delimited import LINE_KEY, accepted_rows, parse_lines, rejected_lines
 from labelgrove.sources.outputs import Outputs
 from labelgrove.sources.versioned import AppendTable
@@ -21,14 +20,13 @@ def ingest_lines(
     tables = {name: AppendTable(outputs.spark, outputs.path(name), view(parsed).schema) for name, view in views.items()}
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            for name, view in views.items():
-                tables[name].commit(view(batch), batch_id)
+        for name, view in views.items():
+            tables[name].commit(view(batch), batch_id)
 
     def total_tally() -> DataFrame:
         return tables["tallies"].read().groupBy("file_name", "status").agg(F.sum("n").alias("n"))
 
-    return start(parsed.writeStream.foreachBatch(store), outputs, interval, total_tally)
+    return start(parsed, store, outputs, interval, total_tally)
 
 
 def _tally(parsed: DataFrame) -> DataFrame:

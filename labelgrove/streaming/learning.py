@@ -1,37 +1,47 @@
 """Learning from labelled rows as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from labelgrove.features import Features
 from labelgrove.functions.impurity import entropy
+from labelgrove.operators.incremental import greatest_per_key, max_per_key, touched_by
 from labelgrove.operators.logistic.descent import Schedule
 from labelgrove.operators.logistic.design import WEIGHT_SCHEMA
 from labelgrove.operators.logistic.stochastic import fit_by_sgd
 from labelgrove.operators.patterns import with_label_counts
 from labelgrove.operators.tree.gains import best_rules, category_tests
-from labelgrove.plans.lineage import cached
+from labelgrove.operators.tree.nodes import TEST
 from labelgrove.sources.outputs import Outputs
-from labelgrove.sources.versioned import SnapshotTable
+from labelgrove.sources.versioned import ChangeTable, SnapshotTable
 from labelgrove.streaming.runner import RunningStream, start
 
 # How much each batch is trained on.
 BATCH_SCHEDULE = Schedule(0.1, 5)
-_ROWS_PER_UPDATE = 32
 
 
 def track_best_rules(
     labelled: DataFrame, group: str, features: Features, outputs: Outputs, interval: str | None = None
 ) -> RunningStream:
-    """Keep the table ``rules`` at each group's best single test. The state is the class counts of every candidate."""
+    """Keep the table ``rules`` at each group's best single test.
+
+    A batch appends only the class counts that it has changed to the table ``tests``, and rescores only their groups.
+    """
     tests = category_tests(with_label_counts(labelled), features, [group])
     key = f"{group} {dict(labelled.dtypes)[group]}"
     schema = f"{key}, n bigint, feature string, category string, n_true bigint, gain double"
     rules = SnapshotTable(outputs.spark, outputs.path("rules"), schema)
+    # Counts only rise, so a test's greatest are its latest.
+    latest = partial(max_per_key, keys=[group, *TEST])
+    stored = ChangeTable(outputs.spark, outputs.path("tests"), tests.schema, latest)
 
-    def store(all_tests: DataFrame, batch_id: int) -> None:
-        rules.commit(best_rules(all_tests, features, [group], entropy), batch_id)
+    def store(changed: DataFrame, batch_id: int) -> None:
+        stored.commit(changed, batch_id)
+        rescored = best_rules(latest(touched_by(stored.changes(batch_id), changed, group)), features, [group], entropy)
+        rules.commit(greatest_per_key(rules.read(as_of=batch_id - 1).union(rescored), group, ["n"]), batch_id)
 
-    return start(tests.writeStream.outputMode("complete").foreachBatch(store), outputs, interval, rules.read)
+    return start(tests, store, outputs, interval, rules.read)
 
 
 def keep_training(
@@ -49,9 +59,8 @@ def keep_training(
     weights = SnapshotTable(outputs.spark, outputs.path("weights"), WEIGHT_SCHEMA)
 
     def train(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            if not batch.isEmpty():
-                before = weights.read(as_of=batch_id - 1)
-                weights.commit(fit_by_sgd(batch, features, id_column, schedule, before, _ROWS_PER_UPDATE), batch_id)
+        if not batch.isEmpty():
+            before = weights.read(as_of=batch_id - 1)
+            weights.commit(fit_by_sgd(batch, features, id_column, [schedule], before), batch_id)
 
-    return start(labelled.writeStream.foreachBatch(train), outputs, interval, weights.read)
+    return start(labelled, train, outputs, interval, weights.read)

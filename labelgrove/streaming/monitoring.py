@@ -1,19 +1,22 @@
 """Running views of a feed: what its features look like, and how well the models in use are doing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelgrove.features import Features
 from labelgrove.operators.evaluation import confusion_counts, confusion_matrix
-from labelgrove.operators.incremental import merge_greatest, merge_sums, month_of
+from labelgrove.operators.incremental import max_per_key, merge_sums, touched_by
 from labelgrove.operators.patterns import with_label_counts
 from labelgrove.operators.profile import category_counts, summarize_categories
 from labelgrove.operators.scoring import KINDS, one_row_per_kind
-from labelgrove.plans.lineage import cached, local_table
+from labelgrove.plans.joins import free_name
+from labelgrove.plans.lineage import local_table, materialize
 from labelgrove.sources.outputs import Outputs
-from labelgrove.sources.versioned import SnapshotTable
+from labelgrove.sources.versioned import ChangeTable, SnapshotTable
 from labelgrove.streaming.repeats import first_arrivals
 from labelgrove.streaming.runner import RunningStream, start
 
@@ -21,59 +24,75 @@ from labelgrove.streaming.runner import RunningStream, start
 def profile_features(
     feed: DataFrame, id_column: str, features: Features, outputs: Outputs, interval: str | None = None
 ) -> RunningStream:
-    """Keep the table ``profile`` at the summary of every categorical feature, counting each id once."""
-    counts = category_counts(first_arrivals(feed, id_column), features)
+    """Keep the table ``profile`` at the summary of every categorical feature, counting each id once.
+
+    Counts only rise, so the next profile follows from the last one and the categories that a batch has changed.
+    """
+    # A constant feature counts the rows. The current time is that of the batch, so a new category has seen only one.
+    every_row, batch_time = free_name(feed, "_every_row"), free_name(feed, "_batch_time")
+    rows = first_arrivals(feed, id_column).withColumns({every_row: F.lit(""), batch_time: F.current_timestamp()})
+    counted = replace(features, categorical=(*features.categorical, every_row))
+    counts = category_counts(rows, counted, is_new=F.min(batch_time) == F.max(batch_time))
     profile = SnapshotTable(outputs.spark, outputs.path("profile"), summarize_categories(counts, features).schema)
 
-    def store(all_counts: DataFrame, batch_id: int) -> None:
-        profile.commit(summarize_categories(all_counts, features), batch_id)
+    def store(changed: DataFrame, batch_id: int) -> None:
+        n_rows = changed.where(F.col("feature") == every_row).agg(F.max("n")).first()[0]
+        as_profiles = changed.where(F.col("feature") != every_row).select(
+            "feature",
+            F.lit(n_rows),
+            F.when(F.col("category") == features.missing, F.col("n")).otherwise(0),
+            F.col("is_new").cast("bigint"),
+            "category",
+            "n",
+        )
+        merged = ("max(n)", "max(n_missing)", "sum(n_unique)", "min(struct(-freq, top)).top", "max(freq)")
+        both = profile.read(as_of=batch_id - 1).union(as_profiles)
+        profile.commit(both.groupBy("feature").agg(*map(F.expr, merged)).toDF(*both.columns), batch_id)
 
-    return start(counts.writeStream.outputMode("complete").foreachBatch(store), outputs, interval, profile.read)
+    return start(counts, store, outputs, interval, profile.read)
 
 
 def track_confusion(
-    scored: DataFrame,
+    feed: DataFrame,
+    predict: Callable[[DataFrame], DataFrame],
     results: DataFrame,
     id_column: str,
     precedence: Sequence[str],
     outputs: Outputs,
     interval: str | None = None,
 ) -> RunningStream:
-    """Keep the table ``matrices`` at both models' confusion matrices, as predictions and true labels stream in.
+    """Keep the table ``matrices`` at both models' confusion matrices, as new rows and true labels stream in.
 
-    ``scored`` has both predictions and ``received_at``. ``results`` has a ``label``; of an id's results, the greatest
-    by ``precedence`` counts. The two streams meet in one aggregation rather than a join: its state is a single small
-    row per id, whichever side comes first and however often either is repeated.
+    ``predict`` adds both predictions to a batch of the feed. ``results`` has a ``label``; of an id's results, the
+    greatest by ``precedence`` counts. The two streams meet in the table ``outcomes``, with one small row per id,
+    whichever side comes first and however often either is repeated. A batch appends only the ids that it changes, and
+    moves each of them from its old cell to its new one.
     """
-    prediction = F.struct(month_of("received_at").alias("month"), "tree_prediction", "logistic_prediction")
-    events = scored.select(id_column, prediction.alias("prediction")).unionByName(
+    spark = outputs.spark
+    events = feed.select(id_column, F.struct("*").alias("row")).unionByName(
         results.dropna(subset=id_column).select(id_column, F.struct(*precedence, "label").alias("result")),
         allowMissingColumns=True,
     )
-    matched = (
-        events.groupBy(id_column)
-        .agg(F.max("prediction").alias("prediction"), F.max("result").alias("result"))
-        .dropna()
-        .select(id_column, "prediction.*", "result.*")
-    )
-    spark = outputs.spark
-    outcomes = SnapshotTable(spark, outputs.path("outcomes"), matched.schema, partition=F.col("month"))
+    predictions = [f"{kind}_prediction" for kind in KINDS]
+    schema = events.drop("row").withColumns(dict.fromkeys(predictions, F.lit(0))).schema
+    outcomes = ChangeTable(spark, outputs.path("outcomes"), schema, partial(max_per_key, keys=[id_column]))
     matrices = SnapshotTable(spark, outputs.path("matrices"), "model string, actual int, predicted int, n bigint")
     kinds = local_table(spark, [(kind,) for kind in KINDS], "model string")
 
     def cells(rows: DataFrame) -> DataFrame:
-        judged = one_row_per_kind(with_label_counts(rows))
+        judged = one_row_per_kind(with_label_counts(rows.dropna().select(*predictions, "result.label")))
         return confusion_matrix(confusion_counts(judged, ["model"], kinds), ["model"])
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            merge_greatest(outcomes, changed, id_column, precedence, batch_id)
-            # Only the touched months are recounted: their old cells are taken back and their new ones added.
-            before, after = (cells(outcomes.read(version, touched_by=changed)) for version in (batch_id - 1, batch_id))
-        difference = after.union(before.withColumn("n", -F.col("n")))
-        merge_sums(matrices, difference, ["model", "actual", "predicted"], batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        scored = predict(batch.where("row IS NOT NULL").select("row.*")).select(id_column, *predictions)
+        news = batch.where("result IS NOT NULL").drop("row").unionByName(scored, allowMissingColumns=True)
+        before = materialize(outcomes.combine(touched_by(outcomes.changes(batch_id - 1), batch, id_column)))
+        after = materialize(outcomes.combine(before.unionByName(news)))
+        outcomes.commit(after.subtract(before), batch_id)
+        moves = cells(after).union(cells(before).withColumn("n", -F.col("n")))
+        merge_sums(matrices, moves, ["model", "actual", "predicted"], batch_id)
 
     def current() -> DataFrame:
         return matrices.read() if matrices.version() >= 0 else cells(outcomes.read())
 
-    return start(matched.writeStream.outputMode("update").foreachBatch(store), outputs, interval, current)
+    return start(events, store, outputs, interval, current)

@@ -1,20 +1,26 @@
 """Dropping rows that a feed delivers again."""
 
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from labelgrove.functions.sql import column
 
 
 def first_arrivals(feed: DataFrame, *keys: str) -> DataFrame:
     """Each key's first row, however much later its copies come.
 
     Unlike an aggregate, streaming deduplication shuffles every row to the task that owns its key. So each task first
-    merges the copies that it holds, and a row that is resent in a loop cannot swamp one of them.
+    drops the copies that it holds, and a row that is resent in a loop cannot swamp one of them. Only the keys cross to
+    Python for that.
     """
 
-    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+    @F.arrow_udf("boolean")
+    def is_first_copy(*values: pa.Array) -> pa.Array:
+        names, places = [f"key_{index}" for index in range(len(values))], np.arange(len(values[0]))
+        rows = pa.table([*values, places], [*names, "place"])
+        firsts = rows.group_by(names, use_threads=False).aggregate([("place", "min")])
+        return pa.array(np.isin(places, firsts["place_min"]))
 
-    return feed.mapInArrow(merge_copies, feed.schema).dropDuplicates(list(keys))
+    return feed.where(is_first_copy.asNondeterministic()(*map(column, keys))).dropDuplicates(list(keys))

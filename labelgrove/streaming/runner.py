@@ -4,8 +4,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from labelgrove.plans.lineage import cached, temporary_work
 from labelgrove.sources.outputs import Outputs
 
 
@@ -23,8 +24,23 @@ class RunningStream:
 
 
 def start(
-    writer: DataStreamWriter, outputs: Outputs, interval: str | None, result: Callable[[], DataFrame]
+    rows: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    outputs: Outputs,
+    interval: str | None,
+    result: Callable[[], DataFrame],
 ) -> RunningStream:
-    """Run a batch every ``interval``, such as ``'1 minute'``, or, without one, catch up with the input and stop."""
+    """Hand ``store`` the new or changed rows of each batch, computed once, and free its scratch tables afterwards.
+
+    A batch runs every ``interval``, such as ``'1 minute'``. Without one the stream catches up with its input and stops.
+    """
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with temporary_work(), cached(batch):
+            # Spark stores a batch's state only if all its partitions are computed.
+            batch.count()
+            store(batch, batch_id)
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return RunningStream(writer.option("checkpointLocation", outputs.path("stream_state")).start(), result)

@@ -1,13 +1,17 @@
-"""Scoring a feed of new rows as they arrive."""
+"""Scoring a feed of new rows as they arrive.
+
+Each batch is scored as a plain table, where the joins to a large model can find the busiest keys and spread them.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelgrove.features import Features
+from labelgrove.functions.sql import column
 from labelgrove.operators.incremental import merge_sums
 from labelgrove.operators.logistic.predict import predict_with_weights
 from labelgrove.operators.scoring import PREDICTION_COLUMNS, predict_with_both
-from labelgrove.plans.lineage import cached
+from labelgrove.plans.lineage import local_table
 from labelgrove.sources.outputs import Outputs
 from labelgrove.sources.versioned import AppendTable, SnapshotTable
 from labelgrove.streaming.repeats import first_arrivals
@@ -24,11 +28,17 @@ def classify_rows(
     interval: str | None = None,
 ) -> RunningStream:
     """Append both models' predictions to the table ``predictions``, once per id."""
-    new_rows = first_arrivals(feed, id_column)
-    scored = predict_with_both(new_rows, tree, model, features).select(id_column, *PREDICTION_COLUMNS)
-    path = outputs.path("predictions")
-    writer = scored.writeStream.format("parquet").option("path", path)
-    return start(writer, outputs, interval, lambda: outputs.spark.read.schema(scored.schema).parquet(path))
+    new_rows = first_arrivals(feed.select(*map(column, (id_column, *features.names))), id_column)
+
+    def predicted(rows: DataFrame) -> DataFrame:
+        return predict_with_both(rows, tree, model, features).select(id_column, *PREDICTION_COLUMNS)
+
+    predictions = AppendTable(outputs.spark, outputs.path("predictions"), predicted(_no_rows(new_rows)).schema)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        predictions.commit(predicted(batch), batch_id)
+
+    return start(new_rows, store, outputs, interval, predictions.read)
 
 
 def daily_positives(
@@ -45,12 +55,10 @@ def daily_positives(
     A row is late if ``received_at`` is over 24 hours after ``observed_at``; it still corrects its own day. Rows
     without an observation time go to the table ``undated``.
     """
-    scored = predict_with_weights(first_arrivals(feed, id_column), model, features)
-    scored = scored.select(*feed.columns, "probability", "prediction")
 
     def by_day(rows: DataFrame) -> DataFrame:
         return (
-            rows.where("observed_at IS NOT NULL")
+            predict_with_weights(rows.where("observed_at IS NOT NULL"), model, features)
             .groupBy(F.to_date("observed_at").alias("observed_day"), group)
             .agg(
                 F.expr("count(*) AS n"),
@@ -60,15 +68,18 @@ def daily_positives(
             )
         )
 
-    days = SnapshotTable(outputs.spark, outputs.path("days"), by_day(scored).schema)
+    days = SnapshotTable(outputs.spark, outputs.path("days"), by_day(_no_rows(feed)).schema)
     undated = AppendTable(outputs.spark, outputs.path("undated"), feed.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            undated.commit(batch.where("observed_at IS NULL"), batch_id)
-            merge_sums(days, by_day(batch), ["observed_day", group], batch_id)
+        undated.commit(batch.where("observed_at IS NULL"), batch_id)
+        merge_sums(days, by_day(batch), ["observed_day", group], batch_id)
 
     def with_means() -> DataFrame:
         return days.read().withColumn("mean_probability", F.expr("total_probability / n")).drop("total_probability")
 
-    return start(scored.writeStream.foreachBatch(store), outputs, interval, with_means)
+    return start(first_arrivals(feed, id_column), store, outputs, interval, with_means)
+
+
+def _no_rows(feed: DataFrame) -> DataFrame:
+    return local_table(feed.sparkSession, [], feed.schema)

@@ -1,12 +1,14 @@
+from functools import partial
+
 import pytest
-from pyspark.sql import functions as F
 
 from labelgrove import Outputs
 from labelgrove.errors import InputError
 from labelgrove.jobs import ingestion
+from labelgrove.operators.incremental import sum_per_key
 from labelgrove.sources.delimited import read_lines
 from labelgrove.sources.tables import Table
-from labelgrove.sources.versioned import AppendTable, SnapshotTable
+from labelgrove.sources.versioned import AppendTable, ChangeTable, SnapshotTable
 from tests.helpers import as_tuples, assert_same_rows
 
 PAIRS = "key int, value string"
@@ -69,14 +71,19 @@ def test_an_unfinished_version_is_ignored_and_then_replaced(spark, table, tmp_pa
     assert_same_rows(stored.read(), [(1, "first"), (2, "second")])
 
 
-def test_a_snapshot_rewrites_touched_partitions_and_removes_only_its_own_old_versions(spark, table, tmp_path):
-    def opened() -> SnapshotTable:
-        return SnapshotTable(spark, str(tmp_path), PAIRS, partition=F.col("key"))
+def test_a_snapshot_removes_only_its_own_old_versions(spark, table, tmp_path):
+    SnapshotTable(spark, str(tmp_path), PAIRS).commit(table([(1, "earlier run")], PAIRS), 0)
+    stored = SnapshotTable(spark, str(tmp_path), PAIRS)
+    for version, value in enumerate("abcd", start=1):
+        stored.commit(table([(1, value)], PAIRS), version)
+    assert [as_tuples(stored.read(as_of)) for as_of in (None, 3)] == [[(1, "d")], [(1, "c")]]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["version=0", "version=3", "version=4"]
+
 
-    opened().commit(table([(1, "earlier run")], PAIRS), 0)
-    stored = opened()
-    for version, rows in enumerate([[(1, "a"), (2, "a")], [(1, "b")], [(1, "c")], [(1, "d")]], start=1):
-        stored.commit(table(rows, PAIRS), version)
-    assert_same_rows(stored.read(), [(1, "d"), (2, "a")])
-    assert as_tuples(stored.read(as_of=3, touched_by=table([(1, None)], PAIRS))) == [(1, "c")]
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["version=0", "version=1", "version=3", "version=4"]
+def test_changes_are_compacted_now_and_then_and_a_repeated_version_counts_once(spark, table, tmp_path):
+    stored = ChangeTable(spark, str(tmp_path), "key int, n bigint", partial(sum_per_key, keys=["key"]))
+    for version in (*range(8), *range(7, 10)):
+        stored.commit(table([(version % 2, 10**version)], stored.schema), version)
+    assert_same_rows(stored.read(), [(0, 101010101), (1, 1010101010)])
+    assert_same_rows(stored.read(as_of=8), [(0, 101010101), (1, 10101010)])
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["version=7", "version=8", "version=9"]

@@ -1,12 +1,19 @@
 """Streams end in the batch result when rows arrive in pieces and the stream is stopped at the worst moment."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
+from labelgrove import Features, Outputs
 from labelgrove.jobs import catalog_sql, ingestion_sql, streams, streams_sql
-from labelgrove.jobs.catalog import TRAITS
+from labelgrove.jobs.catalog import FUNGI, SPECIMENS, TRAITS
 from labelgrove.plans import limits
+from labelgrove.plans.joins import lookup
+from labelgrove.plans.lineage import shared_folder
+from labelgrove.streaming.learning import keep_training
+from labelgrove.streaming.runner import start
 from tests import brute_force as direct
 from tests import odd_tables
 from tests.helpers import assert_matches_sql, assert_same_rows, sql_frame
@@ -94,3 +101,43 @@ def test_training_goes_on_from_the_stored_weights_and_a_repeated_batch_changes_n
     first, second = ({row[:2]: row.weight for row in model} for model in models)
     assert first.keys() < second.keys() == set(direct.terms_of(rows, TRAITS))
     assert direct.objective(rows, second) < direct.objective(rows, first)
+
+
+def test_scratch_does_not_grow_with_the_batches(spark, tmp_path):
+    feed, scratch = Feed(tmp_path, pieces=5), Path(urlparse(shared_folder(spark)).path)
+    for piece in range(feed.pieces):
+        feed.deliver(piece)
+    before = set(scratch.rglob("part-*"))
+    labelled = FUNGI.labelled(SPECIMENS.read_stream(spark, str(feed.data), files_per_batch=1))
+    keep_training(labelled, "specimen_id", Features(TRAITS[:2]), Outputs(spark, str(feed.output))).finish()
+    assert (feed.output / "weights" / "version=4").exists() and set(scratch.rglob("part-*")) <= before
+
+
+@pytest.mark.parametrize(
+    ("job", "source", "changes", "most"),
+    [
+        (streams.stream_best_split, "specimens", "tests", len(TRAITS)),
+        (streams.stream_confusion_matrix, "sightings", "outcomes", 1),
+    ],
+    ids=["best_split", "confusion_matrix"],
+)
+def test_a_batch_of_one_row_stores_only_what_that_row_changes(spark, tmp_path, job, source, changes, most):
+    feed = Feed(tmp_path, pieces=1)
+    feed.deliver(0)
+    feed.run(spark, job)
+    row = next(row for row in feed.tables[source] if row[-1] is not None)
+    odd_tables.write_table(feed.data / f"{source}.parquet" / "more.parquet", source, [(-7, *row[1:])])
+    assert_matches_sql(feed.run(spark, job), str(feed.data), FINAL_RESULTS[job])
+    assert spark.read.parquet(str(feed.output / changes / "version=1")).count() == most
+
+
+def test_a_skewed_stream_is_spread_over_tasks_when_it_joins_a_large_table(spark, tmp_path, as_if_huge):
+    def measure(batch, _):
+        loads.extend(row["count"] for row in batch.groupBy(F.spark_partition_id()).count().collect())
+
+    loads = []
+    spark.range(4000).selectExpr("id", "IF(id % 10 = 0, id % 100, 7) AS key").write.parquet(str(tmp_path / "feed"))
+    feed = spark.readStream.schema("id bigint, key bigint").parquet(str(tmp_path / "feed"))
+    joined = lookup(feed, spark.range(100).selectExpr("id AS key", "-id AS value"), ["key"])
+    start(joined, measure, Outputs(spark, str(tmp_path)), None, lambda: None).finish()
+    assert sum(loads) == 4000 and max(loads) < 2000

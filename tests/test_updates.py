@@ -7,12 +7,12 @@ import pytest
 from labelgrove import Outputs
 from labelgrove.jobs import catalog, updates_sql
 from labelgrove.jobs.updates import CategoryCounts, ConfirmedSightings
-from tests.helpers import assert_matches_sql
+from tests.helpers import as_tuples, assert_matches_sql, physical_plan
 
 
 def test_results_may_come_late_twice_or_before_their_sighting(spark, odd_dir, tmp_path):
     results = catalog.LAB_RESULTS.read(spark, odd_dir)
-    sightings = catalog.distinct_sightings(spark, odd_dir, "received_at")
+    sightings = catalog.SIGHTINGS.read(spark, odd_dir)
     newer, older = results.where("result_id >= 60"), results.where("result_id < 60")
 
     store = ConfirmedSightings(Outputs(spark, str(tmp_path)))
@@ -21,10 +21,11 @@ def test_results_may_come_late_twice_or_before_their_sighting(spark, odd_dir, tm
         store.merge(older, sightings)
 
     store = ConfirmedSightings(Outputs(spark, str(tmp_path)))
+    store.merge_waiting(sightings)
     store.merge(older, sightings)
     assert_matches_sql(store.read(), odd_dir, updates_sql.CONFIRMED_SIGHTINGS)
     strays = "SELECT DISTINCT * FROM lab_results ANTI JOIN sightings USING (sighting_id) WHERE poisonous IS NOT NULL"
-    assert_matches_sql(store.unmatched.read(), odd_dir, strays)
+    assert_matches_sql(store.waiting(), odd_dir, strays)
 
 
 def test_a_file_is_counted_once_even_after_a_stop_between_the_two_writes(spark, odd_dir, tmp_path):
@@ -40,3 +41,25 @@ def test_a_file_is_counted_once_even_after_a_stop_between_the_two_writes(spark,
     store.merge(lines.where("file_name IN ('b', 'c')"))
     store.merge(lines)
     assert_matches_sql(store.read(), odd_dir, updates_sql.DELIVERED_CATEGORY_COUNTS)
+
+
+def test_one_correction_writes_one_row(spark, odd_dir, tmp_path):
+    results, sightings = catalog.LAB_RESULTS.read(spark, odd_dir), catalog.SIGHTINGS.read(spark, odd_dir)
+    store = ConfirmedSightings(Outputs(spark, str(tmp_path)))
+    store.merge(results, sightings)
+    n_confirmed, corrected = store.read().count(), store.read().first().sighting_id
+    later = "timestamp_ntz'2030-01-01'"
+    store.merge(spark.sql(f"SELECT -1L, {corrected}L, {later}, {later}, 'u'").toDF(*results.columns), sightings)
+
+    written = spark.read.parquet(str(tmp_path / "confirmed" / "version=1"))
+    assert as_tuples(written.select("sighting_id", "target")) == [(corrected, "u")]
+    assert store.read().count() == n_confirmed and store.read().where("result_id = -1").count() == 1
+
+
+def test_the_files_of_a_batch_are_selected_in_the_scan(spark, odd_dir, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    store, plans = CategoryCounts(Outputs(spark, str(tmp_path))), []
+    with patch.object(store, "_add", lambda lines, files: plans.append(physical_plan(lines))):
+        store.merge(catalog.SPECIMEN_LINES.read(spark, odd_dir), batches=2)
+    assert len(plans) == 2
+    assert all("GreaterThanOrEqual(file_name" in plan and "LessThanOrEqual(file_name" in plan for plan in plans)
