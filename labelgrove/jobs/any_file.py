@@ -25,21 +25,26 @@ def study_file(
     id_column: str | None = None,
     positive: str | None = None,
     missing: str = "missing",
+    feature_columns: str | None = None,
+    trainer: str = "converged",
 ) -> DataFrame:
-    """Run the whole study on any labelled file or folder; every column but the id and the target is a feature.
+    """Run the whole study on any labelled file or folder.
 
-    CSV files need a header, and ``?`` or an empty field means missing. If ``positive`` is not given or does not
+    ``feature_columns`` lists the features, separated by commas; by default they are all columns but the id and the
+    target. CSV files need a header, and ``?`` or an empty field means missing. If ``positive`` is not given or does not
     occur, the greatest target is the positive class. Without an id column the rows are numbered as they are read,
-    and the split is then repeatable only for the same files and settings.
+    and the split is then repeatable only for the same files and settings. The logistic ``trainer`` is descent,
+    stochastic or converged; only the last is indifferent to the scale of numeric features.
     """
     options = {"header": True, "inferSchema": True, "nullValue": "?"} if file_format == "csv" else {}
     rows = read_files(spark, path, file_format, **options)
     absent = [name for name in (target, id_column) if name and name not in rows.columns]
     if absent:
         raise InputError(f"{path}: no column {' or '.join(absent)}")
-    features = Features.infer(rows, [name for name in rows.columns if name not in (target, id_column)], missing)
+    others = [name for name in rows.columns if name not in (target, id_column)]
+    features = Features.infer(rows, feature_columns.split(",") if feature_columns else others, missing)
     if id_column is None:
         rows = stage(rows.withColumn(_ROW_ID, F.monotonically_increasing_id()))
     positive = positive_class(rows, target, positive)
     dataset = Dataset(id_column or _ROW_ID, target, positive, features, {0: f"not {positive}", 1: str(positive)})
-    return Study(rows, dataset, Outputs.at(spark, output_dir)).run()
+    return Study(rows, dataset, Outputs.at(spark, output_dir), trainer=trainer).run()

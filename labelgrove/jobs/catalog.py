@@ -115,5 +115,5 @@ def saved_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return SAVED_WEIGHTS.read(spark, data_dir).select("model_id", "feature", "category", "weight")
 
 
-def specimen_study(spark: SparkSession, data_dir: str, output_dir: str | None) -> Study:
-    return Study(SPECIMENS.read(spark, data_dir), FUNGI, Outputs.at(spark, output_dir))
+def specimen_study(spark: SparkSession, data_dir: str, output_dir: str | None, trainer: str = "descent") -> Study:
+    return Study(SPECIMENS.read(spark, data_dir), FUNGI, Outputs.at(spark, output_dir), trainer=trainer)

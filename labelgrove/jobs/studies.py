@@ -1,15 +1,19 @@
 """Studies that train on the labelled specimens and judge the result on rows that were held out."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelgrove.functions.impurity import entropy
 from labelgrove.functions.sql import constant_array
 from labelgrove.jobs import catalog
-from labelgrove.jobs.catalog import FEATURES, TRAITS, specimen_study
+from labelgrove.jobs.catalog import FEATURES, FUNGI, MIXED_FEATURES, TRAITS, specimen_study
 from labelgrove.jobs.registry import job
 from labelgrove.operators import selection
+from labelgrove.operators.evaluation import f1_verdict
 from labelgrove.operators.logistic.descent import DEFAULT_SCHEDULE, fit_by_descent
+from labelgrove.operators.measures import all_finite
 from labelgrove.operators.patterns import Patterns
 from labelgrove.operators.scoring import PREDICTION_COLUMNS
 from labelgrove.operators.splits import stratified_folds
@@ -17,10 +21,11 @@ from labelgrove.operators.tree.explain import depth_curve
 from labelgrove.operators.tree.grow import grow_trees
 from labelgrove.operators.tree.predict import predict_with_trees
 from labelgrove.plans.concurrency import run_together
+from labelgrove.plans.joins import lookup
 from labelgrove.plans.limits import distinct_keys
-from labelgrove.plans.lineage import local_table
+from labelgrove.plans.lineage import local_table, stage
 from labelgrove.sources.outputs import Outputs
-from labelgrove.study import classify
+from labelgrove.study import Study, classify
 
 
 @job
@@ -29,6 +34,41 @@ def classification_study(spark: SparkSession, data_dir: str, output_dir: str | N
     return specimen_study(spark, data_dir, output_dir).run()
 
 
+@job
+def stochastic_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trainer: str = "stochastic"
+) -> DataFrame:
+    """Run the whole study with a well-trained logistic model; return every candidate's weights and the verdict."""
+    study = specimen_study(spark, data_dir, output_dir, trainer)
+    study.run()
+    findings = f1_verdict(study.test_metrics).first()
+    return lookup(study.logistic_trial.models, study.logistic.scores, ["model_id"]).select(
+        *("grid_position", "feature", "category", "rate", "passes", "weight"),
+        F.col("accuracy").alias("validation_accuracy"),
+        "selected",
+        *[F.lit(findings[name]).alias(name) for name in ("logistic_f1", "tree_f1", "verdict")],
+    )
+
+
+@job
+def study_any_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Study the measured specimens, with their categories, numbers and gaps; return both predictions for every row.
+
+    ``study_file`` runs the same study on any other table.
+    """
+    rows, outputs = stage(catalog.measured_specimens(spark, data_dir)), Outputs.at(spark, output_dir)
+    study = Study(rows, replace(FUNGI, features=MIXED_FEATURES), outputs, trainer="converged")
+    verdict = study.run().first().verdict
+    every_row = study.split_rows.unionByName(FUNGI.unlabelled(rows), allowMissingColumns=True)
+    return classify(every_row, MIXED_FEATURES, outputs.folder).select(
+        *("specimen_id", "label", "split"),
+        all_finite(MIXED_FEATURES).alias("usable"),
+        F.lit(list(study.criteria)[study.tree.grid_position - 1]).alias("criterion"),
+        *PREDICTION_COLUMNS,
+        F.lit(verdict).alias("verdict"),
+    )
+
+
 @job
 def tune_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Grow an entropy tree and a Gini tree; write the one with the best validation accuracy as ``tree_model``."""

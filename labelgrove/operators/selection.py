@@ -54,11 +54,15 @@ def try_trees(train: Patterns, held_out: Patterns, criteria: Mapping[str, Impuri
 
 
 def try_schedules(train: Patterns, held_out: Patterns, schedules: Sequence[Schedule] = SCHEDULE_GRID) -> Trial:
-    """Fit a logistic model per schedule. The scores also have ``rate`` and ``passes``."""
-    weights = fit_by_descent(train, schedules)
-    scored = predict_with_weights(held_out.per_model(len(schedules)), weights, train.features)
-    scores = _scores(scored, len(train.samples), len(schedules))
-    settings = [schedule._asdict() for schedule in schedules]
+    """Fit a logistic model per schedule, by full-batch descent. The scores also have ``rate`` and ``passes``."""
+    return try_weights(fit_by_descent(train, schedules), held_out, schedules)
+
+
+def try_weights(weights: DataFrame, held_out: Patterns, schedules: Sequence[Schedule | None]) -> Trial:
+    """Score fitted logistic models, one per schedule; None stands for one that was fitted to convergence."""
+    scored = predict_with_weights(held_out.per_model(len(schedules)), weights, held_out.features)
+    scores = _scores(scored, len(held_out.samples), len(schedules))
+    settings = [schedule._asdict() if schedule else {} for schedule in schedules]
     return Trial(weights, materialize(_with_settings(scores, settings, "rate double, passes int")))
 
 

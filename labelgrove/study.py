@@ -17,19 +17,23 @@ from labelgrove.operators import profile
 from labelgrove.operators.evaluation import confusion_counts, confusion_matrix, f1_verdict, with_metrics
 from labelgrove.operators.logistic.descent import Schedule
 from labelgrove.operators.logistic.explain import rank_weights, weight_rankings
-from labelgrove.operators.measures import describe_measures
+from labelgrove.operators.logistic.solver import fit_to_convergence
+from labelgrove.operators.logistic.stochastic import fit_by_sgd
+from labelgrove.operators.measures import all_finite, describe_measures
 from labelgrove.operators.patterns import Patterns
 from labelgrove.operators.prepare import encode_target
 from labelgrove.operators.scoring import PREDICTION_COLUMNS, one_row_per_kind, predict_with_both
-from labelgrove.operators.selection import SCHEDULE_GRID, Trial, try_schedules, try_trees
+from labelgrove.operators.selection import SCHEDULE_GRID, Trial, try_schedules, try_trees, try_weights
 from labelgrove.operators.splits import DEFAULT_SEED, SPLITS, split_sizes, stratified_split
 from labelgrove.operators.tree.explain import BRANCH_CAPTIONS, listing
 from labelgrove.operators.tree.nodes import ROOT
 from labelgrove.plans.concurrency import run_together
-from labelgrove.plans.lineage import local_table
+from labelgrove.plans.lineage import local_table, stage
 from labelgrove.sources.outputs import Outputs
 from labelgrove.sources.tables import read_files
 
+TRAINERS = ("descent", "stochastic", "converged")
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -65,7 +69,12 @@ class Tuned(NamedTuple):
 
 @dataclass
 class Study:
-    """The stages of one study. Each runs when first needed, once, and writes its tables to ``outputs``."""
+    """The stages of one study. Each runs when first needed, once, and writes its tables to ``outputs``.
+
+    The logistic ``trainer`` is one of ``TRAINERS``: full-batch or stochastic descent over the ``schedules``, or a
+    single fit to convergence. A row with a missing or infinite measure takes part in the tree's stages, but is
+    quarantined from the logistic ones and from the test, so that both models are judged on the same rows.
+    """
 
     rows: DataFrame
     dataset: Dataset
@@ -73,10 +82,15 @@ class Study:
     criteria: Mapping[str, Impurity] = field(default_factory=CRITERIA.copy)
     schedules: Sequence[Schedule] = SCHEDULE_GRID
     seed: int = DEFAULT_SEED
+    trainer: str = "descent"
+
+    def __post_init__(self) -> None:
+        if self.trainer not in TRAINERS:
+            raise InputError(f"the trainer must be one of {', '.join(TRAINERS)}")
 
     def run(self) -> DataFrame:
         """Run every stage and return the summary, which is written last."""
-        self.patterns.only("train").require_rows()
+        self.usable.only("train").require_rows()
         run_together(
             self.outputs.spark,
             lambda: self.tree_listing,
@@ -114,26 +128,42 @@ class Study:
         """The split rows merged into patterns; every later stage reads these instead of the table."""
         return Patterns.of(self.split_rows, self.dataset.features, sample_column="split", samples=SPLITS)
 
+    @cached_property
+    def usable(self) -> Patterns:
+        """The patterns whose measures are all finite."""
+        return self.patterns.with_finite_measures()
+
     @cached_property
     def tree(self) -> Tuned:
         trial = try_trees(self.patterns.only("train"), self.patterns.only("validation"), self.criteria)
         return self._keep("tree", trial)
 
+    @cached_property
+    def logistic_trial(self) -> Trial:
+        """All logistic candidates with their validation scores."""
+        train, validation, features = self.usable.only("train"), self.usable.only("validation"), self.dataset.features
+        if self.trainer == "converged":
+            return try_weights(fit_to_convergence(train).drop("n"), validation, [None])
+        if self.trainer == "stochastic":
+            rows = stage(self.split_rows.where((F.col("split") == "train") & all_finite(features)))
+            weights = fit_by_sgd(rows, features, self.dataset.id_column, self.schedules)
+            return try_weights(weights, validation, self.schedules)
+        return try_schedules(train, validation, self.schedules)
+
     @cached_property
     def logistic(self) -> Tuned:
-        trial = try_schedules(self.patterns.only("train"), self.patterns.only("validation"), self.schedules)
-        return self._keep("logistic", trial)
+        return self._keep("logistic", self.logistic_trial)
 
     def tune_both(self) -> tuple[Tuned, Tuned]:
         """The tuned tree and logistic model, trained side by side."""
-        self.patterns.only("train").require_rows()
+        self.usable.only("train").require_rows()
         return tuple(run_together(self.outputs.spark, lambda: self.tree, lambda: self.logistic))
 
     @cached_property
     def test_metrics(self) -> DataFrame:
-        """Confusion counts and metrics of both selected models on the test split."""
+        """Confusion counts and metrics of both selected models on the usable rows of the test split."""
         tree, logistic = self.tune_both()
-        test_rows = self.patterns.only("test").per_model()
+        test_rows = self.usable.only("test").per_model()
         scored = one_row_per_kind(predict_with_both(test_rows, tree.model, logistic.model, self.dataset.features))
         counted = with_metrics(confusion_counts(scored, ["model"]))
         metrics = self.outputs.write("test_metrics", counted.select("model", *CELLS, *METRICS))
@@ -181,8 +211,20 @@ class Study:
         return self.outputs.write("summary", summary)
 
     def _account(self) -> None:
-        """Record where every input row went."""
-        self.outputs.write_all(split_sizes=split_sizes(self.split_rows), unlabelled=self.dataset.unlabelled(self.rows))
+        """Record where every input row went, and how many rows each stage used and set aside."""
+        features = self.dataset.features
+        numeric = {"quarantine": self.split_rows.where(~all_finite(features))} if features.numeric else {}
+        written = self.outputs.write_all(
+            split_sizes=split_sizes(self.split_rows), unlabelled=self.dataset.unlabelled(self.rows), **numeric
+        )
+        sizes, usable = (dict(zip(SPLITS, part.totals.sum(axis=1).tolist())) for part in (self.patterns, self.usable))
+        stages = [("split", sum(sizes.values()), written["unlabelled"].count())]
+        for split in ("train", "validation"):
+            stages.append((f"tree_{split}", sizes[split], 0))
+            stages.append((f"logistic_{split}", usable[split], sizes[split] - usable[split]))
+        stages.append(("test", usable["test"], sizes["test"] - usable["test"]))
+        schema = "stage string, n_used bigint, n_set_aside bigint"
+        self.outputs.write("row_counts", local_table(self.outputs.spark, stages, schema))
 
     def _keep(self, kind: str, trial: Trial) -> Tuned:
         grid_position, model = trial.winner()

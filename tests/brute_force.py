@@ -1,5 +1,7 @@
 """Slow, direct forms of the trainers, on pandas rows, for the distributed ones to be compared with."""
 
+import hashlib
+
 import numpy as np
 import pandas as pd
 
@@ -114,6 +116,13 @@ def fit(rows: pd.DataFrame, categorical, numeric=(), rate: float = 0.1, passes:
     return descend(rows, dict.fromkeys(terms_of(rows, categorical, numeric), 0.0), rate, passes)
 
 
+def descend_row_by_row(rows: pd.DataFrame, terms, rate: float = 0.1, passes: int = 101) -> dict:
+    weights, examples = np.zeros(len(terms)), list(zip(design_matrix(rows, terms), rows.label))
+    for values, label in examples * passes:
+        weights += rate * (label - sigmoid(values @ weights)) * values
+    return dict(zip(terms, weights))
+
+
 def probabilities(rows: pd.DataFrame, weights: dict) -> np.ndarray:
     return sigmoid(design_matrix(rows, weights) @ np.array(list(weights.values())))
 
@@ -141,6 +150,19 @@ def lowest_objective(rows: pd.DataFrame, terms, penalty: float = 0.0) -> float:
     return value(weights)
 
 
+def split(rows: pd.DataFrame, id_column: str) -> pd.DataFrame:
+    """The rows with their ``split``: within a label, by the MD5 of ``42:id``, in quotas by largest remainder."""
+    digests = rows[id_column].map(lambda key: hashlib.md5(f"42:{key}".encode()).hexdigest())
+    rest, names = rows.label[digests.sort_values().index], pd.Series("train", rows.index)
+    for name, parts in (("test", 20), ("validation", 17)):
+        wanted = -(-3 * len(rest) // parts)
+        quotas, remainders = divmod(rest.value_counts().sort_index() * wanted, len(rest))
+        quotas[(-remainders).sort_values(kind="stable").index[: wanted - quotas.sum()]] += 1
+        taken = rest.groupby(rest).cumcount() < rest.map(quotas)
+        names[rest.index[taken]], rest = name, rest[~taken]
+    return rows.assign(split=names)
+
+
 def metrics(labels, predictions) -> dict:
     labels, predictions = np.asarray(labels, bool), np.asarray(predictions, bool)
     tp, fp = int((labels & predictions).sum()), int((~labels & predictions).sum())

@@ -29,6 +29,20 @@ def test_bad_input_ends_with_a_message_and_a_failing_status(empty_dir, capsys):
     assert "no rows to train on" in capsys.readouterr().err
 
 
+def test_a_study_of_a_csv_file_with_missing_numbers_accounts_for_every_row(spark, tmp_path):
+    # Made-up rows in which the weight decides the class; ten lack a weight, and one a class.
+    lines = [f"{key},{'?' if key % 20 == 1 else 500 * (key % 2) + key},unused,{'ep'[key % 2]}" for key in range(200)]
+    (tmp_path / "finds.csv").write_text("\n".join(["id,weight,note,class", *lines, "200,5,unused,?"]))
+    options = ["--file-format", "csv", "--id-column", "id", "--feature-columns", "weight"]
+    cli.main(["study_file", str(tmp_path / "finds.csv"), "class", *options, "--output-dir", str(tmp_path)])
+    counts = {row.stage: row[1:] for row in spark.read.parquet(str(tmp_path / "row_counts")).collect()}
+    logistic_stages = [counts[stage] for stage in ("logistic_train", "logistic_validation", "test")]
+    assert (counts["split"], counts["tree_train"]) == ((200, 1), (140, 0))
+    assert list(map(sum, zip(*logistic_stages))) == [190, 10]
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 10
+    assert {row.n_test for row in spark.read.parquet(str(tmp_path / "summary")).collect()} == {counts["test"][0]}
+
+
 def test_a_study_of_a_csv_file_with_awkward_names_and_no_id(spark, tmp_path):
     # Made-up rows in which the smell decides the class.
     lines = [f"{'xf?'[key % 3]},{'nf'[key % 2]},c,{key % 7 / 10},{'ep'[key % 2]}" for key in range(200)]

@@ -3,9 +3,10 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from labelgrove.jobs import catalog_sql, logistic, profiling, streams, studies, trees, updates
+from labelgrove.jobs import catalog_sql, logistic, profiling, retraining, streams, studies, trees, updates
 from labelgrove.jobs.catalog import SIZES, TRAITS
 from labelgrove.jobs.preparation_sql import STRATIFIED_KFOLD
 from labelgrove.jobs.trees_sql import THRESHOLD_GAINS
@@ -83,6 +84,10 @@ def judge_model(rows, model):
     return direct.metrics(rows.label, direct.probabilities(rows, model) > 0.5)
 
 
+def verdict(logistic_f1, tree_f1):
+    return "tie" if abs(tree_f1 - logistic_f1) < 1e-4 else "tree" if tree_f1 > logistic_f1 else "logistic"
+
+
 def node_rows(tree, *tests):
     return [
         (node_id, len(node_id) - 1, *map(node.get, tests), sum(node["counts"]), node["counts"][1], node["prediction"])
@@ -201,12 +206,14 @@ def test_top_signed_weights(run, full_model):
 
 
 @runs(logistic.logistic_fit_dense)
-def test_logistic_fit_dense(run, tables):
+def test_logistic_fit_dense(run, spark, tables):
     usable = "label IS NOT NULL AND len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64"
     elements = ", ".join(f'CAST(embedding[{index + 1}] AS DOUBLE) AS "{index}"' for index in range(64))
     rows = sql_frame(tables, f"SELECT CAST(label AS VARCHAR) AS label, {elements} FROM embeddings WHERE {usable}")
     model = direct.fit(rows.assign(label=rows.label == rows.label.max()), (), [str(index) for index in range(64)])
     assert_same_rows(run.result, enumerate(model.values(), start=-1), 1e-12)
+    set_aside = spark.read.parquet(str(run.output_dir / "quarantine")).count()
+    assert set_aside == len(run_sql(tables, "FROM embeddings")) - len(rows)
 
 
 @runs(logistic.logistic_fit_per_site)
@@ -260,11 +267,89 @@ def test_training_on_a_stream_beats_full_batch_descent(run, rows, full_model):
 
 
 @runs(updates.refit_with_lab_results)
-def test_refit_with_lab_results(run, tables):
+def test_refit_with_lab_results(run, spark, tables):
     saved = sql_frame(tables, catalog_sql.CURRENT_WEIGHTS).set_index(["feature", "category"]).weight.to_dict()
     refitted = direct.descend(sql_frame(tables, CONFIRMED_SIGHTINGS), saved, passes=51)
     expected = [(*term, saved[term], weight) for term, weight in refitted.items()]
     assert_same_rows(run.result, expected, 1e-12)
+    stored = spark.read.parquet(str(run.output_dir / "logistic_model")).select("model_id").distinct()
+    assert_same_rows(stored, run_sql(tables, "SELECT max(model_id) + 1 FROM saved_weights"))
+
+
+@runs(retraining.retrain_and_promote)
+def test_retrain_and_promote(run, spark, tables, rows):
+    confirmed = sql_frame(tables, CONFIRMED_SIGHTINGS)
+    study = DirectStudy(pd.concat([rows, direct.split(confirmed, "sighting_id")], ignore_index=True))
+    tests = sql_frame(tables, "FROM saved_trees QUALIFY model_id = max(model_id) OVER ()")
+    weights = sql_frame(tables, catalog_sql.CURRENT_WEIGHTS)
+    branches = {"0": tests.class_if_true, "1": tests.class_if_false}
+    saved_tree = {
+        key + side: {"feature": None, "prediction": prediction}
+        for side in branches
+        for key, prediction in zip(tests.node_id, branches[side])
+    } | tests.assign(threshold=None).set_index("node_id").to_dict("index")
+    saved_model = weights.set_index(["feature", "category"]).weight.to_dict()
+    expected = []
+    for kind, index, saved, old in (
+        ("tree", study.tree_index, tests, judge_tree(study.test, saved_tree)),
+        ("logistic", study.model_index, weights, judge_model(study.test, saved_model)),
+    ):
+        new, model_id = study.tested[kind], saved.model_id[0]
+        promoted = new["f1"] - old["f1"] >= 1e-4
+        sizes = len(study.train), len(study.test)
+        expected.append((kind, index + 1, *sizes, model_id, old["f1"], old["fn"], new["f1"], new["fn"], promoted))
+        published = [path.parent.name for path in run.output_dir.glob(f"published_{kind}/*/_SUCCESS")]
+        assert published == ([f"version={model_id + 1}"] if promoted else [])
+    assert_same_rows(run.result, expected)
+
+
+@runs(studies.stochastic_study)
+def test_stochastic_study(run, study):
+    found = run.result.to_pandas().set_index(["feature", "category"])
+    models = [found.weight[found.grid_position == index + 1].to_dict() for index in range(len(GRID))]
+    scores = [judge_model(study.validation, model)["accuracy"] for model in models]
+    f1 = judge_model(study.test, models[np.argmax(scores)])["f1"], study.tested["tree"]["f1"]
+    expected = [
+        (index + 1, *term, *GRID[index], model[term], scores[index], index == np.argmax(scores), *f1, verdict(*f1))
+        for index, model in enumerate(models)
+        for term in study.model
+    ]
+    assert_same_rows(run.result, expected)
+    row_by_row = judge_model(study.validation, direct.descend_row_by_row(study.train, list(study.model)))
+    assert max(scores) >= row_by_row["accuracy"] - 0.02 - 2 / len(study.validation)
+
+
+@runs(studies.study_any_table)
+def test_study_any_table(run, spark, all_measured, measured):
+    table = pd.concat([direct.split(measured, "specimen_id"), all_measured[all_measured.poisonous.isna()]])
+    usable = np.isfinite(table[list(SIZES)].astype(float)).all(axis=1)
+    train, validation, test = (table.split == name for name in ("train", "validation", "test"))
+    grown = [direct.grow(table[train], TRAITS, SIZES, criterion) for criterion in CRITERIA]
+    best = np.argmax([judge_tree(table[validation], tree)["accuracy"] for tree in grown])
+    model = weights_of(spark.read.parquet(str(run.output_dir / "logistic_model")).toArrow())
+    fitted, tested = table[train & usable], table[test & usable]
+    lowest = direct.lowest_objective(fitted, direct.terms_of(fitted, TRAITS, SIZES))
+    assert direct.objective(fitted, model) <= lowest + 1e-3
+
+    judged = verdict(judge_model(tested, model)["f1"], judge_tree(tested, grown[best])["f1"])
+    probability = pd.Series(direct.probabilities(table[usable], model), table.index[usable])
+    expected = table[["specimen_id"]].assign(
+        label=table.label.astype(object)[table.split.notna()],
+        split=table.split,
+        usable=usable,
+        criterion=CRITERIA[best],
+        leaf_id=direct.leaves_reached(table, grown[best]),
+        tree_prediction=direct.tree_predictions(table, grown[best]),
+        probability=probability,
+        logistic_prediction=(probability > 0.5).astype(int).astype(object),
+        verdict=judged,
+    )
+    assert_same_rows(run.result, expected.astype(object).where(expected.notna(), None).itertuples(index=False))
+
+    counts = {row[0]: row[1:] for row in spark.read.parquet(str(run.output_dir / "row_counts")).collect()}
+    assert counts["split"] == (len(measured), len(table) - len(measured)) and counts["tree_train"] == (train.sum(), 0)
+    assert counts["test"] == ((test & usable).sum(), (test & ~usable).sum())
+    assert spark.read.parquet(str(run.output_dir / "quarantine")).count() == (table.split.notna() & ~usable).sum()
 
 
 @runs(studies.tune_tree)
@@ -319,9 +404,8 @@ def test_export_tree_listing(run, study):
 
 @runs(studies.classification_study)
 def test_classification_study(run, study):
-    gap = study.tested["tree"]["f1"] - study.tested["logistic"]["f1"]
     findings = (
-        "tie" if abs(gap) < 1e-4 else "tree" if gap > 0 else "logistic",
+        verdict(study.tested["logistic"]["f1"], study.tested["tree"]["f1"]),
         study.tree["r"]["feature"],
         ", ".join(name for _, name, _ in ranked(study.model, lambda weight: -weight, 3)),
     )
@@ -334,7 +418,7 @@ def test_classification_study(run, study):
         *("shape", "class_distribution", "category_frequencies", "feature_profile", "split_sizes", "unlabelled"),
         *("tree_scores", "tree_model", "tree_listing", "tree_listing_text"),
         *("logistic_scores", "logistic_model", "ranked_weights"),
-        *("test_metrics", "metric_comparison", "confusion_matrices", "summary"),
+        *("test_metrics", "metric_comparison", "confusion_matrices", "row_counts", "summary"),
     }
 
 
