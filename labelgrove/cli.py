@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from labelgrove.errors import LabelgroveError
@@ -30,9 +30,9 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
             command.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, store its result if there is an output folder, and show the first rows."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     parser = argparse.ArgumentParser(prog="labelgrove", description="Classify labelled tables on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():

@@ -21,5 +21,6 @@ def job(function: Job) -> Job:
 
 def all_jobs() -> dict[str, Job]:
     for module in pkgutil.iter_modules(jobs.__path__, prefix=f"{jobs.__name__}."):
-        importlib.import_module(module.name)
+        if not module.name.endswith("_sql"):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))

@@ -20,9 +20,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SCRATCH_NAME = f"scratch-{uuid.uuid4().hex}"
 _folder_lock = threading.Lock()
-# The folder of each table that ``stage`` or ``materialize`` wrote, and the tables of the current ``temporary_work``.
+# The folder of each table that ``stage`` or ``materialize`` wrote, and the tables of each open ``temporary_work``.
 _stored_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-_temporary_tables: ContextVar[list[DataFrame]] = ContextVar("temporary_tables")
+_temporary_tables: ContextVar[tuple[list[DataFrame], ...]] = ContextVar("temporary_tables", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,7 +58,8 @@ def stage(table: DataFrame) -> DataFrame:
 
 def _remember(stored: DataFrame, path: str) -> DataFrame:
     _stored_paths[stored] = path
-    _temporary_tables.get([]).append(stored)
+    for tables in _temporary_tables.get()[-1:]:
+        tables.append(stored)
     return stored
 
 
@@ -85,8 +86,8 @@ def rematerialize(superseded: DataFrame, table: DataFrame) -> DataFrame:
 
 @contextmanager
 def temporary_work() -> Iterator[None]:
-    """Release all that this thread stages or materializes in the block, which must write its results elsewhere."""
-    token = _temporary_tables.set(tables := [])
+    """Release all that this thread stages or materializes in the block, except by ``stage_result``."""
+    token = _temporary_tables.set((*_temporary_tables.get(), tables := []))
     try:
         yield
     finally:
@@ -94,6 +95,15 @@ def temporary_work() -> Iterator[None]:
         release(*tables)
 
 
+def stage_result(table: DataFrame) -> DataFrame:
+    """``stage`` the result of a ``temporary_work`` block: it outlives this block, but not one around it."""
+    token = _temporary_tables.set(_temporary_tables.get()[:-1])
+    try:
+        return stage(table)
+    finally:
+        _temporary_tables.reset(token)
+
+
 @contextmanager
 def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A ``stage`` whose tables are released when the block ends."""

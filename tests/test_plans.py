@@ -1,5 +1,7 @@
 from itertools import accumulate, groupby
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import given, settings
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from labelgrove.errors import LabelgroveError, TooLargeError
 from labelgrove.functions.sql import array_sql, text_sql
-from labelgrove.plans import limits
+from labelgrove.plans import limits, lineage
 from labelgrove.plans.concurrency import run_together
 from labelgrove.plans.joins import lookup
 from labelgrove.plans.lineage import shared_folder, stage
@@ -87,3 +89,15 @@ def test_run_together_keeps_order_and_passes_errors_on(spark):
     assert run_together(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_temporary_work_frees_all_that_it_stored_but_its_result(spark):
+    def files():
+        return set(Path(urlparse(lineage.shared_folder(spark)).path).rglob("part-*"))
+
+    before = files()
+    with lineage.temporary_work():
+        with lineage.temporary_work():
+            result = lineage.stage_result(lineage.materialize(lineage.stage(spark.range(5, numPartitions=1))))
+        assert len(files() - before) == 1 and result.count() == 5
+    assert files() <= before
