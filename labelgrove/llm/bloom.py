@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from labelgrove.functions.sql import constant_array
 from labelgrove.plans.limits import BROADCAST_BYTES
-from labelgrove.plans.lineage import scratch_tables
+from labelgrove.plans.lineage import stage, temporary_work
 
 # Gives about one false positive in a hundred.
 BITS_PER_KEY = 10
@@ -79,7 +79,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame, bits_per_key: float =
     """
     room = BROADCAST_BYTES.of(listed.sparkSession) // 8
     levels = []
-    with scratch_tables() as scratch:
+    with temporary_work():
         encoded = listed = listed.select("key", F.lit(True).alias("listed"))
         while n_keys := encoded.count():
             n_words = words_for(n_keys, bits_per_key)
@@ -90,8 +90,8 @@ def build_cascade(listed: DataFrame, universe: DataFrame, bits_per_key: float =
             passes = levels[-1].might_contain(F.col("key"))
             if len(levels) == 1:
                 passed = universe.select("key", F.lit(False).alias("listed")).where(passes).unionByName(listed)
-                undecided = scratch(passed.groupBy("key").agg(F.max("listed").alias("listed")))
+                undecided = stage(passed.groupBy("key").agg(F.max("listed").alias("listed")))
             else:
-                undecided = scratch(undecided.where(passes))
+                undecided = stage(undecided.where(passes))
             encoded = undecided.where(F.col("listed") == (len(levels) % 2 == 0))
     return Cascade(levels)

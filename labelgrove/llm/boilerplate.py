@@ -12,7 +12,7 @@ from labelgrove.errors import LabelgroveError
 from labelgrove.functions.sql import column
 from labelgrove.llm.columns import annotate, given, text_of
 from labelgrove.plans.joins import free_name, lookup
-from labelgrove.plans.lineage import restage, scratch_tables, stage
+from labelgrove.plans.lineage import restage, stage, stage_result, temporary_work
 
 MAX_RATIO = 0.02
 MIN_PAGES = 5
@@ -34,8 +34,8 @@ def find_boilerplate(
         raise LabelgroveError("the boilerplate ratio must be above 0 and at most 1")
     # Each page also lists a null line, so that the same scan counts the pages of each host.
     lines = F.array_append(F.array_except(_line_keys(text_of(text)), F.array(_line_key(F.lit("")))), F.lit(None))
-    with scratch_tables() as scratch:
-        counts = scratch(
+    with temporary_work():
+        counts = stage(
             pages.select(column(host).alias("host"), F.xxhash64(text_of(text)).alias("page"), lines.alias("lines"))
             .select("host", "page", F.explode_outer("lines").alias("line_key"))
             .groupBy("host", "line_key")
@@ -44,7 +44,7 @@ def find_boilerplate(
         )
         hosts = counts.where("line_key IS NULL").select("host", F.col("pages").alias("host_pages"))
         shares = lookup(counts.where("line_key IS NOT NULL"), hosts, ["host"], "inner")
-        return stage(shares.where(F.col("pages") / F.col("host_pages") > max_ratio))
+        return stage_result(shares.where(F.col("pages") / F.col("host_pages") > max_ratio))
 
 
 def drop_boilerplate(

@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelgrove.errors import LabelgroveError
+from labelgrove.llm.columns import given
 from labelgrove.llm.reply_trees import best_paths
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
+# Spark finds a code point by counting from the front, so spans are looked up in chunks of this many.
+_CHUNK = 512
 
 
 @dataclass(frozen=True)
@@ -88,10 +91,13 @@ class ChatTemplate:
     def masked_text(self, formatted: Column, loss_spans: Column) -> Column:
         """All text under the loss mask, unescaped, with nothing between the spans."""
 
-        def text(span: Column) -> Column:
-            return self.unescape(F.substring(formatted, span["start"] + 1, span["end"] - span["start"]))
+        def text(chunks: Column, span: Column) -> Column:
+            first, last = (F.floor(span[edge] / _CHUNK).cast("int") for edge in ("start", "end"))
+            around = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+            return self.unescape(F.substring(around, span["start"] % _CHUNK + 1, span["end"] - span["start"]))
 
-        return F.array_join(F.transform(loss_spans, text), "")
+        chunked = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_CHUNK}}}"), 0)
+        return F.array_join(given(chunked, lambda chunks: F.transform(loss_spans, lambda span: text(chunks, span))), "")
 
 
 def format_reply_trees(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from labelgrove.errors import LabelgroveError
 from labelgrove.llm.shingles import SIGNATURE_LENGTH
 from labelgrove.plans.joins import lookup
-from labelgrove.plans.lineage import scratch_tables, stage
+from labelgrove.plans.lineage import stage, stage_result, temporary_work
 
 MAX_DEPTH = 8
 
@@ -65,20 +65,20 @@ class Forest:
         branching = sketches.withColumn("node", roots).withColumn("size", F.lit(None).cast("bigint"))
         is_leaf = (F.col("size") <= leaf_size) | (F.col("size") * self.ways >= F.col("parent_size")).eqNullSafe(True)
         leaves = []
-        with scratch_tables() as scratch:
+        with temporary_work():
             for depth in range(1, MAX_DEPTH + 1):
                 children = branching.withColumn("way", F.explode(F.lit(list(range(self.ways))))).select(
                     self._child().alias("node"), "id", "n_shingles", F.col("size").alias("parent_size")
                 )
                 nodes = children.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("home"))
-                shared = scratch(nodes.where("size > 1"))
-                members = scratch(lookup(children, shared, ["node"], "inner", match_nulls=False))
+                shared = stage(nodes.where("size > 1"))
+                members = stage(lookup(children, shared, ["node"], "inner", match_nulls=False))
                 leaves.append(members.where(is_leaf | F.lit(depth == MAX_DEPTH)))
                 crowded = members.where(~is_leaf)
                 if depth == MAX_DEPTH or crowded.isEmpty():
                     break
                 branching = lookup(sketches, crowded.select("id", "node", "size"), ["id"], "inner", match_nulls=False)
-            return stage(reduce(DataFrame.unionByName, leaves).select("home", "id", "n_shingles").distinct())
+            return stage_result(reduce(DataFrame.unionByName, leaves).select("home", "id", "n_shingles").distinct())
 
     def _child(self) -> Column:
         picks = [F.pmod(F.hash("node", "way", F.lit(token)), F.lit(SIGNATURE_LENGTH)) for token in range(self.tokens)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from labelgrove.functions.sql import column
 from labelgrove.plans.joins import free_name, lookup
 from labelgrove.plans.limits import fits_broadcast
+from labelgrove.plans.lineage import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -38,6 +39,11 @@ def constant_rows(spark: SparkSession, rows: Iterable[Sequence], names: Sequence
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*records)))
 
 
+def range_sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows with the number of their ``range`` in an order. They are staged, since the boundaries are sampled."""
+    return stage(rows.repartitionByRange(*map(F.expr, order)).withColumn("range", F.spark_partition_id()))
+
+
 def annotate(
     rows: DataFrame,
     keys: Mapping[str, Column],

@@ -92,8 +92,14 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float =
     return groups.withColumnRenamed("id", "doc_id")
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as one training text, with the spans of the assistant's texts as its loss mask."""
+    formatted = format_reply_trees(as_reply_chains(tables.CONVERSATIONS.read(spark, data_dir)))
+    return formatted.select(F.col("tree_id").alias("conv_id"), "formatted", "loss_spans")
+
+
 def audited_conversations(turns: DataFrame) -> DataFrame:
-    """Format every conversation for training, with digests read back from the formatted text."""
+    """Format conversations, and return digests read back from the output, to be held against their source."""
     return read_back(format_reply_trees(as_reply_chains(turns))).select(
         F.col("tree_id").alias("conv_id"), "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"
     )

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from labelgrove.errors import LabelgroveError
 from labelgrove.functions.sql import column
-from labelgrove.llm.columns import annotate, text_of, word_count
+from labelgrove.llm.columns import annotate, range_sorted, text_of, word_count
 from labelgrove.plans.joins import lookup
-from labelgrove.plans.lineage import scratch_tables, stage
+from labelgrove.plans.lineage import stage, stage_result, temporary_work
 from labelgrove.plans.ranks import numbered, running_totals
 
 _DOCUMENT = ("id", "source", "text_key")
@@ -97,22 +97,17 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float], source: str = "sourc
     """Weights for ``plan_mix`` that go through ``cycle`` again and again, over the sources by code point, null last."""
     sources = docs.select(column(source).alias("source")).distinct()
     order = ["source IS NULL", "source"]
-    ranked = numbered(stage(_in_ranges(sources, order)), "rank", order, bucket=F.col("range"))
+    ranked = numbered(range_sorted(sources, order), "rank", order, bucket=F.col("range"))
     weight = F.get(F.lit([float(weight) for weight in cycle]), ((F.col("rank") - 1) % len(cycle)).cast("int"))
     return ranked.select("source", weight.alias("weight"))
 
 
-def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Range-sort the rows and number each one's ``range``. Boundaries are sampled, so store this before using it."""
-    return rows.repartitionByRange(*map(F.expr, order)).withColumn("range", F.spark_partition_id())
-
-
 def _targets(sizes: DataFrame, weights: DataFrame, budget: int, max_epochs: int) -> DataFrame:
     """Each source gets ``min(cap, level * weight)``, at the one level where these add up to the budget."""
     usable = weights.select("source", F.col("weight").cast("double")).where("weight > 0 AND weight < double('inf')")
     cap = F.col("source_size") * max_epochs
-    with scratch_tables() as scratch:
-        sources = scratch(
+    with temporary_work():
+        sources = stage(
             sizes.select("source", "words")
             .unionByName(usable, allowMissingColumns=True)
             .groupBy("source")
@@ -122,12 +117,12 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: int, max_epochs: int)
         # Sources reach their caps in the order of cap / weight. Supposing that exactly those before a given source are
         # capped yields a level that is never too high, and is right for one source; so the greatest is the true one.
         order = ["cap / weight", "source"]
-        filling = scratch(_in_ranges(sources.where("weight > 0").withColumn("cap", cap), order))
+        filling = range_sorted(sources.where("weight > 0").withColumn("cap", cap), order)
         totals = running_totals(filling, ["cap", "weight"], order, bucket=F.col("range"))
         open_budget = budget - (F.col("running_cap") - F.col("cap"))
         open_weight = F.col("total_weight") - F.col("running_weight") + F.col("weight")
         level = totals.agg(F.max(open_budget / open_weight)).first()[0] or 0.0
-        return stage(sources.withColumn("target", F.least(cap.cast("double"), level * F.col("weight"))))
+        return stage_result(sources.withColumn("target", F.least(cap.cast("double"), level * F.col("weight"))))
 
 
 def _schedule(sizes: DataFrame, targets: DataFrame, budget: int, max_epochs: int, seed: int) -> DataFrame:
@@ -137,14 +132,13 @@ def _schedule(sizes: DataFrame, targets: DataFrame, budget: int, max_epochs: int
         .select(*_DOCUMENT, "words", "target", F.explode(F.lit(list(range(max_epochs)))).alias("epoch"))
         .withColumn("lot", lot)
     )
-    with scratch_tables() as scratch:
+    with temporary_work():
         shuffled = ["epoch", "lot", "id", "text_key"]
-        queues = scratch(_in_ranges(copies, ["source", *shuffled]))
+        queues = range_sorted(copies, ["source", *shuffled])
         timed = running_totals(queues, ["words"], shuffled, ["source"], F.col("range")).selectExpr(
             *_DOCUMENT, "words", "epoch", "running_words / target AS finish_time", "1 AS copies"
         )
         by_time = ["finish_time", "source"]
-        served = running_totals(
-            scratch(_in_ranges(timed, by_time)), ["words", "copies"], by_time, bucket=F.col("range")
-        ).where(F.col("running_words") <= budget)
-        return stage(served.selectExpr(*_DOCUMENT, "words", "epoch", "finish_time", "running_copies AS position"))
+        served = running_totals(range_sorted(timed, by_time), ["words", "copies"], by_time, bucket=F.col("range"))
+        placed = served.where(F.col("running_words") <= budget).withColumnRenamed("running_copies", "position")
+        return stage_result(placed.select(*_DOCUMENT, "words", "epoch", "finish_time", "position"))

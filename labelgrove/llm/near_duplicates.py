@@ -22,7 +22,7 @@ from labelgrove.llm.columns import matching, without
 from labelgrove.llm.components import connected_components
 from labelgrove.llm.shingles import SKETCH_TYPE, first_linked, shingle_sets, sketch
 from labelgrove.plans.joins import lookup
-from labelgrove.plans.lineage import scratch_tables, stage
+from labelgrove.plans.lineage import stage, stage_result, temporary_work
 
 
 @dataclass(frozen=True)
@@ -61,24 +61,24 @@ def find_near_duplicates(
     sketcher = partial(by_slice, partial(sketch, width=similarity.shingle_words, seed=similarity.seed))
     sketched = texts.select("id", batch_udf(sketcher, SKETCH_TYPE)("text").alias("sketch")).select("id", "sketch.*")
     forest = Forest.for_recall(float(similarity.threshold), similarity.recall)
-    with scratch_tables() as scratch:
-        sketches = scratch(sketched)
+    with temporary_work():
+        sketches = stage(sketched)
         linkable = sketches.where("id IS NOT NULL AND n_shingles > 0")
         classes = linkable.groupBy("digest").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last")
-        equal = lookup(linkable.selectExpr("digest", "id AS a"), scratch(classes), ["digest"], "inner")
-        copies = scratch(equal.where("a != b").select("a", "b", "digest"))
-        originals = lookup(linkable, copies.selectExpr("a AS id", "digest"), ["id", "digest"], "left_anti")
+        equal = lookup(linkable.selectExpr("digest", "id AS a"), stage(classes), ["digest"], "inner")
+        copies = stage(equal.where("a != b").select("a", "b", "digest"))
+        originals = stage(lookup(linkable, copies.selectExpr("a AS id", "digest"), ["id", "digest"], "left_anti"))
 
-        members = scratch(_with_block_counts(forest.neighbourhoods(originals, similarity.leaf_size), similarity))
-        links = scratch(_compare(texts, scratch(_within_blocks(members)), similarity))
+        members = stage(_with_block_counts(forest.neighbourhoods(originals, similarity.leaf_size), similarity))
+        links = stage(_compare(texts, stage(_within_blocks(members)), similarity))
         divided = members.where("blocks > 1")
         if not divided.isEmpty():
-            links = links.union(scratch(_compare(texts, scratch(_across_blocks(divided, links)), similarity)))
+            links = links.union(stage(_compare(texts, stage(_across_blocks(divided, links)), similarity)))
 
         components = connected_components(links.select("a", "b").union(copies.select("a", "b")))
         labelled = lookup(sketches.select("id", "n_shingles"), components, ["id"], match_nulls=False)
-        component_id = F.coalesce("component_id", "id").alias("component_id")
-        return stage(labelled.select("id", "n_shingles", component_id, F.col("component_id").isNull().alias("kept")))
+        verdict = {"component_id": F.coalesce("component_id", "id"), "kept": F.isnull("component_id")}
+        return stage_result(labelled.withColumns(verdict))
 
 
 def drop_near_duplicates(

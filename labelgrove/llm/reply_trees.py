@@ -4,16 +4,19 @@ Self-joins double the reach of each message's pointer to an ancestor, so a depth
 to score every path and as many to list the chosen ones. The joins move only numbers; texts join at the end.
 """
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelgrove.llm.columns import text_of
+from labelgrove.llm.columns import range_sorted, text_of
 from labelgrove.plans.joins import lookup
 from labelgrove.plans.limits import fits_broadcast
-from labelgrove.plans.lineage import restage, scratch_tables, stage
+from labelgrove.plans.lineage import restage, stage, stage_result, temporary_work
+from labelgrove.plans.ranks import numbered
+
+# Up to this rank, Spark drops the lower paths of a tree in each task, before the shuffle.
+_LONGEST_SHORTLIST = 1000
 
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
@@ -39,22 +42,19 @@ def best_paths(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     out. A null role or text is empty, and a null or NaN score is 0. Null is a tree id like any other, and a message
     with a null id has no replies. Of messages that share an id within a tree, the best scored stands for all.
     """
-    with scratch_tables() as scratch:
-        nodes = stage(_distinct_messages(messages))
+    nodes = stage(_distinct_messages(messages))
+    with temporary_work():
         named = nodes.where("message_id IS NOT NULL").selectExpr("tree_id", "message_id AS parent_id", "node AS above")
         linked = lookup(nodes.drop("role", "text"), named, ["tree_id", "parent_id"])
-        parents = scratch(linked.selectExpr("node", "above", "1L AS depth", "score AS total"))
+        parents = stage(linked.selectExpr("node", "above", "1L AS depth", "score AS total"))
         small = fits_broadcast(parents)
-        rooted, jumps = _climb(parents, small, scratch)
+        rooted, jumps = _climb(parents, small)
 
         answered = parents.where("above IS NOT NULL").selectExpr("above AS node").distinct()
         leaves = lookup(rooted, answered, ["node"], "left_anti", small, match_nulls=False)
         paths = nodes.select("node", "tree_id", "message_id").join(leaves, "node")
-        score = F.col("total") / F.col("depth")
-        ranking = Window.partitionBy("tree_id").orderBy(F.round(score, 9).desc(), F.desc("depth"), "message_id")
-        ranked = paths.withColumns({"score": score, "rank": F.row_number().over(ranking)})
-        chosen = ranked if per_tree is None else ranked.where(F.col("rank") <= per_tree)
-        steps = _ancestry(chosen.selectExpr("message_id AS leaf_id", "rank", "score", "node", "depth"), jumps, small)
+        scored = paths.selectExpr("tree_id", "message_id AS leaf_id", "total / depth AS score", "node", "depth")
+        steps = stage_result(_ancestry(_ranked(scored, per_tree).drop("tree_id"), jumps, small))
 
     in_order = F.array_sort(F.collect_list(F.struct("depth", F.struct("role", "text").alias("turn"))))
     return (
@@ -72,9 +72,7 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
     return merged.select("tree_id", "message_id", "content.*", F.monotonically_increasing_id().alias("node"))
 
 
-def _climb(
-    parents: DataFrame, small: bool, scratch: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, list[DataFrame]]:
+def _climb(parents: DataFrame, small: bool) -> tuple[DataFrame, list[DataFrame]]:
     """The ``depth`` and ``total`` score of each node that has a root; and for 1, 2, 4 ... steps the node so far above.
 
     A row sums up the stretch from its node to just below ``above``, and takes part only while there is more above.
@@ -90,20 +88,33 @@ def _climb(
             return rooted, jumps
         jumps.append(climbing.select("node", "above"))
         upper = rooted.union(climbing).toDF("above", "next", "upper_depth", "upper_total")
-        stretches = scratch(
+        stretches = stage(
             lookup(climbing, upper, ["above"], "inner", small, match_nulls=False).selectExpr(
                 "node", "next AS above", "depth + upper_depth AS depth", "total + upper_total AS total"
             )
         )
 
 
+def _ranked(paths: DataFrame, per_tree: int | None) -> DataFrame:
+    """The best paths with their ``rank``. No task sorts all the paths of a large tree."""
+    order = ["-round(score, 9)", "-depth", "leaf_id"]
+    if per_tree is not None and per_tree <= _LONGEST_SHORTLIST:
+        ranking = Window.partitionBy("tree_id").orderBy(*map(F.expr, order))
+        ranked = paths.withColumn("rank", F.row_number().over(ranking))
+    else:
+        ranked = numbered(range_sorted(paths, ["tree_id", *order]), "rank", order, ["tree_id"], F.col("range"))
+    chosen = ranked if per_tree is None else ranked.where(F.col("rank") <= per_tree)
+    return chosen.select(*paths.columns, F.col("rank").cast("bigint"))
+
+
 def _ancestry(leaves: DataFrame, jumps: list[DataFrame], small: bool) -> DataFrame:
     """Each row for its node and for every ancestor, which is reached by the jumps that sum to its distance."""
-    steps = stage(leaves)
+    steps = stored = leaves
     for power, jump in reversed(list(enumerate(jumps))):
-        deep = lookup(steps.where(F.col("depth") > 2**power), jump, ["node"], "inner", small, match_nulls=False)
+        stored = restage(stored, steps)
+        deep = lookup(stored.where(F.col("depth") > 2**power), jump, ["node"], "inner", small, match_nulls=False)
         higher = deep.withColumns({"node": F.col("above"), "depth": F.col("depth") - 2**power}).drop("above")
-        steps = restage(steps, steps.unionByName(higher))
+        steps = stored.unionByName(higher)
     return steps
 
 

@@ -23,7 +23,7 @@ from labelgrove.errors import LabelgroveError
 from labelgrove.functions.sql import column
 from labelgrove.llm.batches import as_numpy, batch_udf, decodable_text
 from labelgrove.plans.joins import lookup
-from labelgrove.plans.lineage import scratch_tables, stage
+from labelgrove.plans.lineage import stage, temporary_work
 from labelgrove.sources import folders
 
 
@@ -98,8 +98,8 @@ def scan_versions(
     blob = F.unhex(F.sha2(decodable_text(text), 256))
     addressed = versions.select(place.alias("place"), blob.alias("blob"), decodable_text(text).alias("text"))
     index = stage(addressed.drop("text"))
-    with scratch_tables() as scratch:
-        owed = scratch(_unseen_pairs(index, read_ledger(spark, ledger_dir), rules))
+    with temporary_work():
+        owed = stage(_unseen_pairs(index, read_ledger(spark, ledger_dir), rules))
         if not owed.isEmpty():
             holders = addressed.select(F.xxhash64("place").alias("holder"), "blob", "text")
             _scan(lookup(holders, owed, ["holder", "blob"], "inner"), rules).write.parquet(ledger_dir, mode="append")

@@ -19,7 +19,7 @@ from labelgrove.llm.batches import Pieces, batch_udf, by_slice, decodable_text,
 from labelgrove.llm.lexicons import FOLDS, LearnedLexicon
 from labelgrove.llm.training import labelled_sample
 from labelgrove.plans.joins import free_name
-from labelgrove.plans.lineage import cached, scratch_tables
+from labelgrove.plans.lineage import cached, stage, temporary_work
 
 REJECT_FROM = 0.3
 
@@ -79,8 +79,8 @@ def fit_toxicity(
     A lexicon of at most ``max_terms`` words and stems is learned first. The trees are then grown on four fifths of the
     sample and calibrated on the rest. Where a part lacks one of the classes, the whole sample stands in for it.
     """
-    with scratch_tables() as scratch:
-        sample = scratch(labelled_sample(docs, labels, label, max_training_texts, id_column, text))
+    with temporary_work():
+        sample = stage(labelled_sample(docs, labels, label, max_training_texts, id_column, text))
         sample = sample.withColumn("fold", F.pmod("text_key", F.lit(FOLDS)))
         toxic_share = sample.agg(F.avg("label")).first()[0] or 0.0
         if toxic_share in (0, 1):
@@ -88,7 +88,7 @@ def fit_toxicity(
 
         lexicon = lexicons.learn_lexicon(sample, toxic_share, max_terms)
         features = _feature_vector(lexicon, F.col("text"), F.col("fold")).alias("features")
-        measured = scratch(sample.select("text_key", "fold", "label", features))
+        measured = stage(sample.select("text_key", "fold", "label", features))
         # A fixed row order makes the trees independent of how the input was partitioned.
         with cached(measured.orderBy("text_key").limit(max_training_texts)) as examples:
             set_aside = F.col("fold") == _CALIBRATION_FOLD
