@@ -79,13 +79,13 @@ class LearnedLexicon:
 def learn_lexicon(sample: DataFrame, toxic_share: float, max_terms: int) -> LearnedLexicon:
     """Weigh every word and stem of a sample with ``text``, ``label`` and ``fold``; keep the ``max_terms`` heaviest."""
     counted = sample.select("text", "label", "fold").mapInArrow(
-        _count_terms, "term string, fold bigint, texts bigint, toxic bigint"
+        _count_terms, "term string, fold bigint, uses bigint, toxic bigint"
     )
 
     def outside(fold: int, count: str) -> Column:
         return F.sum(F.when(F.col("fold") != fold, F.col(count)).otherwise(0))
 
-    weights = [_weight(outside(fold, "toxic"), outside(fold, "texts"), toxic_share) for fold in range(FOLDS + 1)]
+    weights = [_weight(outside(fold, "toxic"), outside(fold, "uses"), toxic_share) for fold in range(FOLDS + 1)]
     heaviest = (
         counted.groupBy("term")
         .agg(F.array(*weights).alias("weights"))
@@ -97,24 +97,23 @@ def learn_lexicon(sample: DataFrame, toxic_share: float, max_terms: int) -> Lear
     return LearnedLexicon([row.term for row in heaviest], np.where(table >= _LEAST_WEIGHT, table, 0))
 
 
-def _weight(toxic: Column, texts: Column, toxic_share: float) -> Column:
+def _weight(toxic: Column, uses: Column, toxic_share: float) -> Column:
     """How far the Wilson lower bound of a term's toxic share lies on the way from the overall share to 1."""
-    spread = _CONFIDENCE * F.sqrt(toxic * (texts - toxic) / F.greatest(texts, F.lit(1)) + _CONFIDENCE**2 / 4)
-    at_least = (toxic + _CONFIDENCE**2 / 2 - spread) / (texts + _CONFIDENCE**2)
+    spread = _CONFIDENCE * F.sqrt(toxic * (uses - toxic) / F.greatest(uses, F.lit(1)) + _CONFIDENCE**2 / 4)
+    at_least = (toxic + _CONFIDENCE**2 / 2 - spread) / (uses + _CONFIDENCE**2)
     return (at_least - toxic_share) / (1 - toxic_share)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each slice of the texts: how many of them, and how many toxic ones, hold each term, by fold."""
+    """For each slice of the texts, term and fold: its uses, and those in toxic texts. A text uses each word once."""
     for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
         words, labels, folds = Pieces.words(rows["text"]), as_numpy(rows["label"]), as_numpy(rows["fold"])
         plain, _ = plain_forms(words.distinct)
+        once = is_first(words.owners * len(plain) + words.each(pc.dictionary_encode(plain).indices))
+        owners = words.owners[once]
         for terms in map(pc.dictionary_encode, [plain, *stems_of(plain)]):
-            codes = words.each(terms.indices).astype(np.int64)
-            once = is_first(codes * len(rows) + words.owners)
-            owners = words.owners[once]
-            cells = codes[once] * FOLDS + folds[owners]
-            texts, toxic = np.bincount(cells), np.bincount(cells, labels[owners]).astype(np.int64)
-            used = np.flatnonzero(texts)
-            columns = [terms.dictionary.take(used // FOLDS), used % FOLDS, texts[used], toxic[used]]
-            yield pa.record_batch(columns, ["term", "fold", "texts", "toxic"])
+            cells = words.each(terms.indices)[once].astype(np.int64) * FOLDS + folds[owners]
+            uses, toxic = np.bincount(cells), np.bincount(cells, labels[owners]).astype(np.int64)
+            used = np.flatnonzero(uses)
+            columns = [terms.dictionary.take(used // FOLDS), used % FOLDS, uses[used], toxic[used]]
+            yield pa.record_batch(columns, ["term", "fold", "uses", "toxic"])

@@ -27,8 +27,11 @@ REJECT_FROM = 0.3
 _WEIGHT_TIERS = (0.2, 0.35, 0.5, 0.75)
 # A lexicon word is aimed at the reader if a second-person pronoun is at most this many words away.
 _NEAR_WORDS = 4
-_BOOSTING = {"maxDepth": 3, "stepSize": 0.3, "maxBins": 128, "minInstancesPerNode": 2, "seed": 0}
+_BOOSTING = {"maxDepth": 3, "stepSize": 0.3, "maxBins": 128, "minInstancesPerNode": 4, "seed": 0}
 _CALIBRATION_FOLD = 0
+_CALIBRATION_BINS = 50
+# In each bin the trees' own probability counts as this many labels, so that a few texts cannot overrule it.
+_TRUST_IN_TREES = 10
 # An isotonic fit is flat over long stretches. This share of the raw probability keeps texts ranked within them.
 _RAW_SHARE = 1e-3
 
@@ -94,11 +97,21 @@ def fit_toxicity(
             set_aside = F.col("fold") == _CALIBRATION_FOLD
             trees = GBTClassifier(maxIter=n_trees, **_BOOSTING).fit(_part_with_both_classes(examples, ~set_aside))
             trees.setRawPredictionCol("").setPredictionCol("")
-            isotonic = IsotonicRegression(featuresCol="probability", featureIndex=1)
-            calibration = isotonic.fit(trees.transform(_part_with_both_classes(examples, set_aside)))
+            calibration = _calibrate(trees.transform(_part_with_both_classes(examples, set_aside)))
         return ToxicityModel(toxic_share, lexicon, trees, calibration)
 
 
+def _calibrate(scored: DataFrame) -> IsotonicRegressionModel:
+    """Isotonic regression of the toxic share on the trees' probability, over narrow bins of that probability."""
+    raw, weight = vector_to_array(F.col("probability"))[1], F.count("*") + _TRUST_IN_TREES
+    bins = scored.groupBy(F.floor(raw * _CALIBRATION_BINS)).agg(
+        array_to_vector(F.array(1 - F.avg(raw), F.avg(raw))).alias("features"),
+        ((F.sum("label") + _TRUST_IN_TREES * F.avg(raw)) / weight).alias("label"),
+        weight.alias("weight"),
+    )
+    return IsotonicRegression(featureIndex=1, weightCol="weight").fit(bins)
+
+
 def _part_with_both_classes(examples: DataFrame, condition: Column) -> DataFrame:
     part = examples.where(condition)
     return part if part.agg(F.min("label") < F.max("label")).first()[0] else examples
