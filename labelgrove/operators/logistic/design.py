@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from labelgrove.errors import InputError
 from labelgrove.features import FINITE_MEASURES, MEASURES, Features
@@ -113,25 +113,23 @@ def require_finite_measures(packed: DataFrame, features: Features) -> None:
 def change_adder(blocks: DataFrame, change: BlockChange, columns: int) -> Callable[[np.ndarray], np.ndarray]:
     """A function that sends a matrix of all weights to the blocks, and sums the ``columns`` of their changes.
 
-    Each call is one Spark job. Each task returns one sum; Spark adds those up if they are too large to fetch.
+    Each call is one Spark job, over an RDD because planning a query anew would take as long as a small pass. Each task
+    returns one sum; Spark adds those up, four at a time, if they are too large to fetch.
     """
-    stored = blocks.select("block")
-    tasks, most_bytes = stored.rdd.getNumPartitions(), BROADCAST_BYTES.of(blocks.sparkSession)
-    schema = StructType.fromDDL("sums array<double>")
+    stored = blocks.select("block").rdd
+    tasks, most_bytes = stored.getNumPartitions(), BROADCAST_BYTES.of(blocks.sparkSession)
 
     def summed_changes(weights: np.ndarray) -> np.ndarray:
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def add_up(rows: Iterator[Row]) -> Iterator[np.ndarray]:
             total = np.zeros((len(weights), columns))
-            for block in (Block.from_bytes(packed.as_py()) for batch in batches for packed in batch["block"]):
+            for block in (Block.from_bytes(row.block) for row in rows):
                 total[block.positions] += change(block, weights[block.positions])
-            yield pa.record_batch({"sums": [total.ravel()]})
-
-        partials, n_cells = stored.mapInArrow(add_up, schema), len(weights) * columns
-        if 8 * n_cells * tasks <= most_bytes:
-            return matrix(partials.toArrow()["sums"]).sum(axis=0).reshape(-1, columns)
-        cells = partials.selectExpr("posexplode(sums) AS (cell, amount)").where("amount != 0")
-        sums = cells.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
-        return np.bincount(sums["cell"].to_numpy(), sums["amount"].to_numpy(), n_cells).reshape(-1, columns)
+            yield total
+
+        partials = stored.mapPartitions(add_up)
+        if 8 * len(weights) * columns * tasks <= most_bytes:
+            return sum(partials.collect())
+        return partials.treeReduce(np.add, depth=int(math.log(tasks, 4)) + 1)
 
     return summed_changes
 

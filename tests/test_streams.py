@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from labelgrove import Features, Outputs
 from labelgrove.jobs import catalog_sql, ingestion_sql, streams, streams_sql
-from labelgrove.jobs.catalog import FUNGI, SPECIMENS, TRAITS
+from labelgrove.jobs.catalog import FEATURES, FUNGI, SIGHTINGS, SPECIMENS, TRAITS
+from labelgrove.operators.scoring import PREDICTION_COLUMNS, predict_with_both
 from labelgrove.plans import limits
 from labelgrove.plans.joins import lookup
 from labelgrove.plans.lineage import shared_folder
 from labelgrove.streaming.learning import keep_training
+from labelgrove.streaming.repeats import first_arrivals
 from labelgrove.streaming.runner import start
 from tests import brute_force as direct
 from tests import odd_tables
@@ -89,6 +91,17 @@ def test_models_too_large_for_the_plan_are_joined_to_the_stream(spark, tmp_path,
     assert_matches_sql(streams.stream_classify_sightings(spark, folder), folder, streams_sql.CLASSIFIED_SIGHTINGS)
 
 
+def test_large_models_can_also_score_a_stream_directly(spark, tmp_path, configure):
+    configure({limits.INLINE_ROWS: 2})
+    tables = odd_tables.make_tables()
+    tables["saved_trees"] = [test for test in tables["saved_trees"] if len(test[1]) <= 3]
+    folder, batches = odd_tables.write_tables(tmp_path, tables), []
+    scored = predict_with_both(SIGHTINGS.read_stream(spark, folder), *streams._current_models(spark, folder), FEATURES)
+    narrow = first_arrivals(scored.select("sighting_id", *PREDICTION_COLUMNS), "sighting_id")
+    found = start(narrow, lambda batch, _: batches.append(batch.toArrow()), Outputs(spark, folder), None, batches.pop)
+    assert_matches_sql(found.finish(), folder, streams_sql.CLASSIFIED_SIGHTINGS)
+
+
 def test_training_goes_on_from_the_stored_weights_and_a_repeated_batch_changes_nothing(spark, tmp_path):
     feed, models = Feed(tmp_path), []
     for piece in range(feed.pieces):
