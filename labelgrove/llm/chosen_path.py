@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelgrove.errors import LabelgroveError
@@ -22,6 +22,9 @@ from labelgrove.plans.lineage import stage, stage_result, temporary_work
 
 MAX_DEPTH = 8
 
+# A pair at the threshold is expected to share this many children of a node. At 1 most of its paths die out on the way
+# down, and it takes ten times as many trees to make up for that.
+_SHARED_CHILDREN = 1.5
 _MAX_TOKENS = 8
 _MAX_TREES = 1000
 
@@ -38,7 +41,7 @@ class Forest:
     def for_recall(cls, threshold: float, recall: float) -> Forest:
         """The smallest forest that keeps a pair at the threshold together down to ``MAX_DEPTH`` with this chance."""
         tokens = max(n for n in range(1, _MAX_TOKENS + 1) if n == 1 or threshold**n >= 0.5)
-        ways = math.ceil(threshold**-tokens)
+        ways = math.ceil(_SHARED_CHILDREN / threshold**tokens)
         for trees in range(1, _MAX_TREES + 1):
             if (forest := cls(trees, ways, tokens)).recall(threshold) >= recall:
                 return forest
@@ -59,7 +62,7 @@ class Forest:
 
         ``sketches`` has ``id``, ``n_shingles`` and ``signature``. A node is a leaf once it holds at most ``leaf_size``
         documents, or lies at ``MAX_DEPTH``, or kept so much of its parent that branching would only multiply rows.
-        Leaves with the same smallest id share that home, so that a group found by all trees is compared once.
+        Overlapping leaves are gathered at their smallest id, so that a group found by all trees is compared once.
         """
         roots = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(self.trees)))
         branching = sketches.withColumn("node", roots).withColumn("size", F.lit(None).cast("bigint"))
@@ -78,7 +81,12 @@ class Forest:
                 if depth == MAX_DEPTH or crowded.isEmpty():
                     break
                 branching = lookup(sketches, crowded.select("id", "node", "size"), ["id"], "inner", match_nulls=False)
-            return stage_result(reduce(DataFrame.unionByName, leaves).select("home", "id", "n_shingles").distinct())
+            gathered = stage(reduce(DataFrame.unionByName, leaves).select("home", "id", "n_shingles").distinct())
+            # A dense group has many leaves with different smallest ids. Each moves on to the least home of its members.
+            least = gathered.withColumn("least", F.min("home").over(Window.partitionBy("id")))
+            moves = stage(least.groupBy("home").agg(F.min("least").alias("least")).where("least < home"))
+            moved = lookup(gathered, moves, ["home"], match_nulls=False)
+            return stage_result(moved.select(F.coalesce("least", "home").alias("home"), "id", "n_shingles").distinct())
 
     def _child(self) -> Column:
         picks = [F.pmod(F.hash("node", "way", F.lit(token)), F.lit(SIGNATURE_LENGTH)) for token in range(self.tokens)]

@@ -37,7 +37,7 @@ class Similarity:
 
     threshold: Fraction = Fraction(4, 5)
     shingle_words: int = 5
-    recall: float = 0.999
+    recall: float = 0.9999
     leaf_size: int = 128
     block_documents: int = 1000
     block_shingles: int = 500_000
