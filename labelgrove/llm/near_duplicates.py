@@ -24,6 +24,8 @@ from labelgrove.llm.shingles import SKETCH_TYPE, first_linked, shingle_sets, ske
 from labelgrove.plans.joins import lookup
 from labelgrove.plans.lineage import stage, stage_result, temporary_work
 
+_MEMBERS_PER_ANCHOR = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -102,30 +104,28 @@ def _with_block_counts(members: DataFrame, similarity: Similarity) -> DataFrame:
     return large.select("home", "id", "documents", F.coalesce("blocks", F.lit(1)).alias("blocks"))
 
 
-def _tile(first: Column, second: Column) -> Column:
-    return F.struct(F.col("home"), first.alias("first"), second.alias("second"))
-
-
-def _tiles_by_id(members: DataFrame, tiles: Column) -> DataFrame:
-    return members.select("id", F.inline(tiles))
+def _tile(first: Column, second: Column, anchor: Column) -> Column:
+    return F.struct(F.col("home"), first.alias("first"), second.alias("second"), anchor.alias("anchor"))
 
 
 def _within_blocks(members: DataFrame) -> DataFrame:
-    """Deal each neighbourhood into its blocks, with its home in every one."""
+    """Deal each neighbourhood into its blocks. A few anchors go into every block, and so tie their groups together."""
+    anchor = F.pmod(F.xxhash64("home", "id"), F.col("blocks") * _MEMBERS_PER_ANCHOR) == 0
     own = F.array(F.pmod(F.xxhash64("id"), F.col("blocks")))
-    blocks = F.when(F.col("id") == F.col("home"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)
-    return _tiles_by_id(members, F.transform(blocks, lambda block: _tile(block, block)))
+    blocks = F.when(anchor, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)
+    return members.select("id", F.inline(F.transform(blocks, lambda block: _tile(block, block, anchor))))
 
 
 def _across_blocks(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The comparisons still owed in divided neighbourhoods: the documents not yet joined to their home, against all.
+    """The comparisons still owed in divided neighbourhoods: the documents outside the largest group, against all.
 
-    Those strays are dealt into the first blocks, and only these are paired with later ones. A group of near copies of
-    any size has no strays, and so costs nothing here.
+    Those strays are dealt into the first blocks, and only these are paired with later ones. So near copies that are
+    already known to be linked, however many, are not compared with each other again.
     """
-    joined = links.where("b = home").selectExpr("home", "a AS id", "true AS joined")
-    stray = F.col("joined").isNull() & (F.col("id") != F.col("home"))
-    members = stage(lookup(members, joined, ["home", "id"]).withColumn("stray", stray))
+    largest = stage(links.groupBy("home", "b").count().groupBy("home").agg(F.max_by("b", "count").alias("b")))
+    joined = lookup(links, largest, ["home", "b"], "left_semi").select("home", "a").union(largest)
+    marked = lookup(members, stage(joined.selectExpr("home", "a AS id", "false AS stray")), ["home", "id"])
+    members = stage(marked.fillna(True, "stray"))
     stray_blocks = F.ceil(F.count("*") * F.max("blocks") / F.max("documents")).alias("stray_blocks")
     owing = stage(members.where("stray").groupBy("home").agg(stray_blocks))
 
@@ -133,16 +133,16 @@ def _across_blocks(members: DataFrame, links: DataFrame) -> DataFrame:
     lot = F.xxhash64("id", "home")
     own = F.when(F.col("stray"), F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, last - strays + 1))
     partners = F.array_remove(F.sequence(F.lit(0), F.when(F.col("stray"), last).otherwise(strays - 1)), own)
-    tiles = F.transform(partners, lambda other: _tile(F.least(own, other), F.greatest(own, other)))
-    return _tiles_by_id(lookup(members, owing, ["home"], "inner", match_nulls=False), tiles)
+    tiles = F.transform(partners, lambda other: _tile(F.least(own, other), F.greatest(own, other), F.lit(False)))
+    return lookup(members, owing, ["home"], "inner", match_nulls=False).select("id", F.inline(tiles))
 
 
 def _compare(texts: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Send texts to their tiles, and link each document ``a`` to ``b``, the smallest id that it reaches in a tile."""
+    """Send texts to their tiles; link each document ``a`` to ``b``, the first anchor or id that it reaches there."""
     width, threshold = similarity.shingle_words, similarity.threshold
 
     def link(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("id")
+        tile = tile.sort_by([("anchor", "descending"), ("id", "ascending")])
         content = tile["text"].combine_chunks()
         sets = [shingles for part in slices(content) for shingles in shingle_sets(content[part], width)]
         first = first_linked(sets, threshold)

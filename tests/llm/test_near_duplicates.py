@@ -64,8 +64,9 @@ def test_a_large_group_of_near_copies_takes_linear_work_in_bounded_tiles(docs_of
 
     sizes, compare = [], near_duplicates._compare
     monkeypatch.setattr(near_duplicates, "_compare", measuring)
-    docs = docs_of(edited(prose(1, 200), 1, seed) for seed in range(2000))
-    assert find_near_duplicates(docs, Similarity(block_documents=100)).where("kept").count() == 1
+    # The smallest id is close to the group, but not in it.
+    docs = docs_of(edited(prose(1, 200), 1 if seed else 7, seed) for seed in range(2000))
+    assert find_near_duplicates(docs, Similarity(block_documents=100)).where("kept").count() == 2
     assert max(sizes) <= 200 and sum(sizes) < 10 * 2000
 
 
