@@ -56,8 +56,8 @@ def find_near_duplicates(
 ) -> DataFrame:
     """One row per input row: ``id``, ``n_shingles``, ``component_id`` (the smallest id reachable) and ``kept``.
 
-    A text without words is linked with nothing, and so is a row with a null id; both are kept. Rows that share an id
-    share its component, which is linked through any of their texts.
+    Repeated rows are one document. A text without words is linked with nothing, and so is kept. The same holds where
+    the id names no single document: where it is null, or is shared by rows whose sets differ.
     """
     texts = docs.select(column(id_column).alias("id"), decodable_text(text).alias("text"))
     sketcher = partial(by_slice, partial(sketch, width=similarity.shingle_words, seed=similarity.seed))
@@ -66,6 +66,11 @@ def find_near_duplicates(
     with temporary_work():
         sketches = stage(sketched)
         linkable = sketches.where("id IS NOT NULL AND n_shingles > 0")
+        agreement = F.expr("count(*) AS n_rows"), F.expr("min(xxhash64(digest)) = max(xxhash64(digest)) AS agree")
+        repeated = stage(sketches.groupBy("id").agg(*agreement).where("n_rows > 1"))
+        if not repeated.isEmpty():
+            linkable, texts = stage(_once_per_id(linkable, repeated)), _once_per_id(texts, repeated)
+
         classes = linkable.groupBy("digest").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last")
         equal = lookup(linkable.selectExpr("digest", "id AS a"), stage(classes), ["digest"], "inner")
         copies = stage(equal.where("a != b").select("a", "b", "digest"))
@@ -96,6 +101,12 @@ def drop_near_duplicates(
     return without(kept, key, repeated).union(matching(kept, key, repeated).dropDuplicates([id_column, text]))
 
 
+def _once_per_id(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Of a repeated id, one row if its rows ``agree`` and otherwise none. The other rows stay where they are."""
+    agreeing = lookup(rows, repeated.where("agree"), ["id"], "left_semi")
+    return lookup(rows, repeated, ["id"], "left_anti").union(agreeing.dropDuplicates(["id"]))
+
+
 def _with_block_counts(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Add each neighbourhood's number of ``documents``, and the number of ``blocks`` that it takes."""
     load = F.greatest(F.count("*") / similarity.block_documents, F.sum("n_shingles") / similarity.block_shingles)

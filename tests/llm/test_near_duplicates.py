@@ -4,6 +4,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from labelgrove.errors import LabelgroveError
 from labelgrove.llm import near_duplicates
@@ -79,6 +80,14 @@ def test_odd_rows(odd_docs, table, with_clashes):
     assert_same_rows(drop_near_duplicates(docs), {(*row, *CLASHING) for row in ODD_DOCS + more[1:]})
 
 
+def test_an_id_on_most_rows_swamps_nothing(docs_of, spark):
+    docs = docs_of(edited(prose(1, 100), 1, seed) for seed in range(3))
+    repeats = spark.range(30_000).select(F.lit(2), F.lit(docs.collect()[2].text), F.lit("en"), F.lit("a"))
+    namesakes = spark.range(30_000).selectExpr("3", "string(id div 2)", "'en'", "'a'")
+    found = find_near_duplicates(docs.union(repeats).union(namesakes)).groupBy("id", "component_id").count()
+    assert_same_rows(found, [(0, 0, 1), (1, 0, 1), (2, 0, 30_001), (3, 3, 30_000)])
+
+
 def test_an_empty_table_and_ids_that_are_strings(table):
     docs = table([("b", "one text"), ("a", "One text"), ("c", "another")], "doc_id string, text string")
     assert sorted(row.doc_id for row in drop_near_duplicates(docs).collect()) == ["a", "c"]
