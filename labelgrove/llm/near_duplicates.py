@@ -5,51 +5,21 @@ ids. Texts travel once they share a leaf with another: a task compares such a ne
 and returns a spanning forest of its links, never the pairs.
 """
 
-from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelgrove.errors import LabelgroveError
 from labelgrove.functions.sql import column
-from labelgrove.llm.batches import batch_udf, by_slice, decodable_text, slices
+from labelgrove.llm.batches import batch_udf, by_slice, decodable_text
 from labelgrove.llm.chosen_path import Forest
 from labelgrove.llm.columns import matching, without
 from labelgrove.llm.components import connected_components
-from labelgrove.llm.shingles import SKETCH_TYPE, first_linked, shingle_sets, sketch
+from labelgrove.llm.neighbourhoods import link_neighbours
+from labelgrove.llm.shingles import SKETCH_TYPE, Similarity, sketch
 from labelgrove.plans.joins import lookup
 from labelgrove.plans.lineage import stage, stage_result, temporary_work
 
-_MEMBERS_PER_ANCHOR = 16
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """What counts as a near duplicate, and how the search is cut up.
-
-    Documents are linked if their sets of ``shingle_words``-word shingles reach the Jaccard ``threshold``. A pair just
-    at the threshold is found with at least the chance ``recall`` even where the trees are deepest, and far more surely
-    in the usual shallow leaves. No link is false. Nodes of up to ``leaf_size`` documents stop branching. A task
-    compares one or two blocks, each of about ``block_documents`` and ``block_shingles`` at most.
-    """
-
-    threshold: Fraction = Fraction(4, 5)
-    shingle_words: int = 5
-    recall: float = 0.9999
-    leaf_size: int = 128
-    block_documents: int = 1000
-    block_shingles: int = 500_000
-    seed: int = 0
-
-    def __post_init__(self) -> None:
-        object.__setattr__(self, "threshold", Fraction(self.threshold).limit_denominator(10**6))
-        if not 0 < self.threshold <= 1 or self.shingle_words < 1:
-            raise LabelgroveError("the threshold must be above 0 and at most 1, and a shingle a word or more")
-
 
 def find_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), *, id_column: str = "doc_id", text: str = "text"
@@ -76,13 +46,8 @@ def find_near_duplicates(
         copies = stage(equal.where("a != b").select("a", "b", "digest"))
         originals = stage(lookup(linkable, copies.selectExpr("a AS id", "digest"), ["id", "digest"], "left_anti"))
 
-        members = stage(_with_block_counts(forest.neighbourhoods(originals, similarity.leaf_size), similarity))
-        links = stage(_compare(texts, stage(_within_blocks(members)), similarity))
-        divided = members.where("blocks > 1")
-        if not divided.isEmpty():
-            links = links.union(stage(_compare(texts, stage(_across_blocks(divided, links)), similarity)))
-
-        components = connected_components(links.select("a", "b").union(copies.select("a", "b")))
+        links = link_neighbours(texts, forest.neighbourhoods(originals, similarity.leaf_size), similarity)
+        components = connected_components(links.union(copies.select("a", "b")))
         labelled = lookup(sketches.select("id", "n_shingles"), components, ["id"], match_nulls=False)
         verdict = {"component_id": F.coalesce("component_id", "id"), "kept": F.isnull("component_id")}
         return stage_result(labelled.withColumns(verdict))
@@ -105,62 +70,3 @@ def _once_per_id(rows: DataFrame, repeated: DataFrame) -> DataFrame:
     """Of a repeated id, one row if its rows ``agree`` and otherwise none. The other rows stay where they are."""
     agreeing = lookup(rows, repeated.where("agree"), ["id"], "left_semi")
     return lookup(rows, repeated, ["id"], "left_anti").union(agreeing.dropDuplicates(["id"]))
-
-
-def _with_block_counts(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add each neighbourhood's number of ``documents``, and the number of ``blocks`` that it takes."""
-    load = F.greatest(F.count("*") / similarity.block_documents, F.sum("n_shingles") / similarity.block_shingles)
-    sizes = members.groupBy("home").agg(F.count("*").alias("documents"), F.ceil(load).alias("blocks"))
-    large = lookup(members, stage(sizes.where("blocks > 1")), ["home"], match_nulls=False)
-    return large.select("home", "id", "documents", F.coalesce("blocks", F.lit(1)).alias("blocks"))
-
-
-def _tile(first: Column, second: Column, anchor: Column) -> Column:
-    return F.struct(F.col("home"), first.alias("first"), second.alias("second"), anchor.alias("anchor"))
-
-
-def _within_blocks(members: DataFrame) -> DataFrame:
-    """Deal each neighbourhood into its blocks. A few anchors go into every block, and so tie their groups together."""
-    anchor = F.pmod(F.xxhash64("home", "id"), F.col("blocks") * _MEMBERS_PER_ANCHOR) == 0
-    own = F.array(F.pmod(F.xxhash64("id"), F.col("blocks")))
-    blocks = F.when(anchor, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)
-    return members.select("id", F.inline(F.transform(blocks, lambda block: _tile(block, block, anchor))))
-
-
-def _across_blocks(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The comparisons still owed in divided neighbourhoods: the documents outside the largest group, against all.
-
-    Those strays are dealt into the first blocks, and only these are paired with later ones. So near copies that are
-    already known to be linked, however many, are not compared with each other again.
-    """
-    largest = stage(links.groupBy("home", "b").count().groupBy("home").agg(F.max_by("b", "count").alias("b")))
-    joined = lookup(links, largest, ["home", "b"], "left_semi").select("home", "a").union(largest)
-    marked = lookup(members, stage(joined.selectExpr("home", "a AS id", "false AS stray")), ["home", "id"])
-    members = stage(marked.fillna(True, "stray"))
-    stray_blocks = F.ceil(F.count("*") * F.max("blocks") / F.max("documents")).alias("stray_blocks")
-    owing = stage(members.where("stray").groupBy("home").agg(stray_blocks))
-
-    strays, last = F.col("stray_blocks"), F.greatest("stray_blocks", F.col("blocks") - 1)
-    lot = F.xxhash64("id", "home")
-    own = F.when(F.col("stray"), F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, last - strays + 1))
-    partners = F.array_remove(F.sequence(F.lit(0), F.when(F.col("stray"), last).otherwise(strays - 1)), own)
-    tiles = F.transform(partners, lambda other: _tile(F.least(own, other), F.greatest(own, other), F.lit(False)))
-    return lookup(members, owing, ["home"], "inner", match_nulls=False).select("id", F.inline(tiles))
-
-
-def _compare(texts: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Send texts to their tiles; link each document ``a`` to ``b``, the first anchor or id that it reaches there."""
-    width, threshold = similarity.shingle_words, similarity.threshold
-
-    def link(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("anchor", "descending"), ("id", "ascending")])
-        content = tile["text"].combine_chunks()
-        sets = [shingles for part in slices(content) for shingles in shingle_sets(content[part], width)]
-        first = first_linked(sets, threshold)
-        later = np.flatnonzero(first != np.arange(len(first)))
-        ids = tile["id"]
-        return pa.table({"home": tile["home"].take(later), "a": ids.take(later), "b": ids.take(first[later])})
-
-    schema = tiles.selectExpr("home", "id AS a", "id AS b").schema
-    placed = lookup(texts, tiles, ["id"], "inner", match_nulls=False)
-    return placed.groupBy("home", "first", "second").applyInArrow(link, schema)

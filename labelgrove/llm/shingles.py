@@ -1,5 +1,6 @@
 """Shingle sets, their MinHash signatures, and the exact comparison of a small group of sets, inside a task."""
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -7,16 +8,42 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from labelgrove.llm.batches import Pieces, as_numpy, as_struct, matrix_rows, renumber
+from labelgrove.errors import LabelgroveError
+from labelgrove.llm.batches import Pieces, as_lists, as_numpy, as_struct, matrix_rows, renumber
 
 SIGNATURE_LENGTH = 128
 SKETCH_TYPE = "struct<n_shingles: bigint, digest: binary, signature: array<int>>"
+PROFILE_TYPE = "struct<n_shingles: bigint, reach: bigint, sure_from: bigint, rare: array<bigint>>"
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # How many shingles are hashed, or compared, in one matrix.
 _COLUMNS_AT_ONCE = 2048
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """What counts as a near duplicate, and how the search is cut up.
+
+    Documents are linked if their sets of ``shingle_words``-word shingles reach the Jaccard ``threshold``. A pair just
+    at the threshold is found with at least the chance ``recall`` even where the trees are deepest, and far more surely
+    in the usual shallow leaves. No link is false. Nodes of up to ``leaf_size`` documents stop branching. A task
+    compares one or two blocks, each of about ``block_documents`` and ``block_shingles`` at most.
+    """
+
+    threshold: Fraction = Fraction(4, 5)
+    shingle_words: int = 5
+    recall: float = 0.9999
+    leaf_size: int = 128
+    block_documents: int = 1000
+    block_shingles: int = 500_000
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "threshold", Fraction(self.threshold).limit_denominator(10**6))
+        if not 0 < self.threshold <= 1 or self.shingle_words < 1:
+            raise LabelgroveError("the threshold must be above 0 and at most 1, and a shingle a word or more")
+
+
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct runs of ``width`` words, A to Z in lower case, as ascending 64-bit hashes.
 
@@ -77,6 +104,29 @@ def first_linked(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
     return first
 
 
+def profiles(sets: list[np.ndarray], n_anchors: int, wanted: np.ndarray, threshold: Fraction) -> pa.Array:
+    """How each wanted set stands to the core, the shingles of more than half of the first ``n_anchors`` sets.
+
+    At a threshold of ``p / q``, sets of sizes ``m`` and ``n`` are linked if ``(p + q) * common >= p * (m + n)``. So a
+    set with ``reach = (p + q) * held - p * n``, for the core shingles ``held`` in it, can be linked by the core alone
+    only to sets with ``p * m <= reach``, and is surely linked to one if their reaches add up to ``sure_from``. Linked
+    sets with a common shingle outside the core have one among their ``rare``, the lowest few of those shingles.
+    """
+    p, q = threshold.as_integer_ratio()
+    anchored, uses = np.unique(np.concatenate([sets[0][:0], *sets[: n_anchors * wanted.any()]]), return_counts=True)
+    core = anchored[2 * uses > n_anchors]
+    sizes = np.array([len(shingles) for shingles in sets], np.int64)
+    outside = [np.setdiff1d(own, core, assume_unique=True) if asked else own[:0] for own, asked in zip(sets, wanted)]
+    rare = [shingles[: size * (q - p) // q + 1] for shingles, size in zip(outside, sizes)]
+    fields = {
+        "n_shingles": sizes,
+        "reach": (p + q) * (sizes - list(map(len, outside))) - p * sizes,
+        "sure_from": np.full(len(sets), (p + q) * len(core)),
+        "rare": as_lists(np.concatenate(rare).view(np.int64), np.array(list(map(len, rare)))),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=pa.array(~wanted))
+
+
 def _intersection_sizes(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     """For each two different sets their common shingles, as a product of 0/1 matrices over the shingles that recur."""
     codes = renumber(np.concatenate(sets))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelgrove.errors import LabelgroveError
-from labelgrove.llm import near_duplicates
+from labelgrove.llm import neighbourhoods
 from labelgrove.llm.chosen_path import Forest
 from labelgrove.llm.components import connected_components
 from labelgrove.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
@@ -58,17 +58,36 @@ def test_pairs_exactly_at_the_threshold_are_all_found_and_those_just_below_never
     assert_same_rows(dropped.select("id", "component_id"), [(key + 1, key) for key in range(0, 2000, 4)])
 
 
-def test_a_large_group_of_near_copies_takes_linear_work_in_bounded_tiles(docs_of, monkeypatch):
+def test_a_large_cloud_of_near_copies_takes_linear_work_in_bounded_tiles(docs_of, monkeypatch):
     def measuring(texts, tiles, similarity):
-        sizes.extend(row["count"] for row in tiles.groupBy("home", "first", "second").count().collect())
+        sizes.extend(row["count"] for row in tiles.groupBy("group", "tile").count().collect())
         return compare(texts, tiles, similarity)
 
-    sizes, compare = [], near_duplicates._compare
-    monkeypatch.setattr(near_duplicates, "_compare", measuring)
-    # The smallest id is close to the group, but not in it.
-    docs = docs_of(edited(prose(1, 200), 1 if seed else 7, seed) for seed in range(2000))
-    assert find_near_duplicates(docs, Similarity(block_documents=100)).where("kept").count() == 2
-    assert max(sizes) <= 200 and sum(sizes) < 10 * 2000
+    sizes, compare = [], neighbourhoods._compare
+    monkeypatch.setattr(neighbourhoods, "_compare", measuring)
+    # About half of the copies are linked to the original, which comes last; the others just miss it.
+    texts = [*(edited(prose(1, 200), 8 - seed % 8, seed) for seed in range(2000)), edited(prose(1, 200), 0, 0)]
+    found = find_near_duplicates(docs_of(texts), Similarity(block_documents=100))
+    sets = list(map(direct.shingles, texts))
+    assert found.where("kept").count() == 1 + sum(5 * len(own & sets[-1]) < 4 * len(own | sets[-1]) for own in sets)
+    assert max(sizes) <= 200 and sum(sizes) < 2 * 2000
+
+
+@pytest.mark.parametrize("threshold", [0.85, 0.7])
+def test_no_link_is_lost_between_the_blocks_of_a_neighbourhood(table, threshold):
+    def variant(seed):
+        """The text with words replaced, added and cut from a small stock of edits, so that variants share some."""
+        draw, words = random.Random(seed), prose(seed % 5 // 4, 90)
+        for place in sorted(draw.sample(range(3, 90, 9), draw.randint(1, 5)), reverse=True):
+            words[place : place + draw.randint(0, 2)] = draw.choices("xy", k=draw.randint(0, 1))
+        return " ".join(words[: draw.choice([60, 75, 99, 99])])
+
+    texts = {key: variant(key) for key in range(400)}
+    expected = direct.near_duplicates(texts, Similarity(threshold).threshold)
+    members = table([(0, key, size) for key, size, *_ in expected], "home bigint, id bigint, n_shingles bigint")
+    similarity = Similarity(threshold, block_documents=25)
+    links = neighbourhoods.link_neighbours(table(texts.items(), "id bigint, text string"), members, similarity)
+    assert direct.components(texts, links.collect()) == {key: root for key, _, root, _ in expected}
 
 
 def test_odd_rows(odd_docs, table, with_clashes):
