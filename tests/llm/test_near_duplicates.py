@@ -73,15 +73,23 @@ def test_a_large_cloud_of_near_copies_takes_linear_work_in_bounded_tiles(docs_of
     assert max(sizes) <= 200 and sum(sizes) < 2 * 2000
 
 
-@pytest.mark.parametrize("threshold", [0.85, 0.7])
-def test_no_link_is_lost_between_the_blocks_of_a_neighbourhood(table, threshold):
-    def variant(seed):
-        """The text with words replaced, added and cut from a small stock of edits, so that variants share some."""
-        draw, words = random.Random(seed), prose(seed % 5 // 4, 90)
-        for place in sorted(draw.sample(range(3, 90, 9), draw.randint(1, 5)), reverse=True):
-            words[place : place + draw.randint(0, 2)] = draw.choices("xy", k=draw.randint(0, 1))
-        return " ".join(words[: draw.choice([60, 75, 99, 99])])
+def with_stock_edits(seed):
+    """One of two texts with words replaced, added and cut from a small stock of edits, so that variants share some."""
+    draw, words = random.Random(seed), prose(seed % 5 // 4, 90)
+    for place in sorted(draw.sample(range(3, 90, 9), draw.randint(1, 5)), reverse=True):
+        words[place : place + draw.randint(0, 2)] = draw.choices("xy", k=draw.randint(0, 1))
+    return " ".join(words[: draw.choice([60, 75, 99, 99])])
 
+
+def excerpt_or_copy(seed):
+    """Pairs of excerpts that have only the group's common shingles to link them, among many near copies."""
+    return " ".join(prose(1, 200)[seed // 2 * 15 :][: 30 + seed % 2]) if seed < 24 else edited(prose(1, 200), 1, seed)
+
+
+@pytest.mark.parametrize(
+    ("variant", "threshold"), [(with_stock_edits, 0.85), (with_stock_edits, 0.7), (excerpt_or_copy, 0.8)]
+)
+def test_no_link_is_lost_between_the_blocks_of_a_neighbourhood(table, variant, threshold):
     texts = {key: variant(key) for key in range(400)}
     expected = direct.near_duplicates(texts, Similarity(threshold).threshold)
     members = table([(0, key, size) for key, size, *_ in expected], "home bigint, id bigint, n_shingles bigint")
