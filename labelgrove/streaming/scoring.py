@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelgrove.features import Features
-from labelgrove.functions.sql import column
+from labelgrove.functions.sql import column, quote
 from labelgrove.operators.incremental import merge_sums
 from labelgrove.operators.logistic.predict import predict_with_weights
-from labelgrove.operators.scoring import PREDICTION_COLUMNS, predict_with_both
-from labelgrove.plans.lineage import local_table
+from labelgrove.operators.scoring import predict_with_both
 from labelgrove.sources.outputs import Outputs
 from labelgrove.sources.versioned import AppendTable, SnapshotTable
 from labelgrove.streaming.repeats import first_arrivals
@@ -29,14 +28,11 @@ def classify_rows(
 ) -> RunningStream:
     """Append both models' predictions to the table ``predictions``, once per id."""
     new_rows = first_arrivals(feed.select(*map(column, (id_column, *features.names))), id_column)
-
-    def predicted(rows: DataFrame) -> DataFrame:
-        return predict_with_both(rows, tree, model, features).select(id_column, *PREDICTION_COLUMNS)
-
-    predictions = AppendTable(outputs.spark, outputs.path("predictions"), predicted(_no_rows(new_rows)).schema)
+    outcomes = "leaf_id string, tree_prediction int, probability double, logistic_prediction int"
+    predictions = AppendTable(outputs.spark, outputs.path("predictions"), f"{_field(feed, id_column)}, {outcomes}")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        predictions.commit(predicted(batch), batch_id)
+        predictions.commit(predict_with_both(batch, tree, model, features), batch_id)
 
     return start(new_rows, store, outputs, interval, predictions.read)
 
@@ -68,7 +64,8 @@ def daily_positives(
             )
         )
 
-    days = SnapshotTable(outputs.spark, outputs.path("days"), by_day(_no_rows(feed)).schema)
+    amounts = "n bigint, n_positive bigint, n_late bigint, total_probability double"
+    days = SnapshotTable(outputs.spark, outputs.path("days"), f"observed_day date, {_field(feed, group)}, {amounts}")
     undated = AppendTable(outputs.spark, outputs.path("undated"), feed.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -81,5 +78,5 @@ def daily_positives(
     return start(first_arrivals(feed, id_column), store, outputs, interval, with_means)
 
 
-def _no_rows(feed: DataFrame) -> DataFrame:
-    return local_table(feed.sparkSession, [], feed.schema)
+def _field(feed: DataFrame, name: str) -> str:
+    return f"{quote(name)} {dict(feed.dtypes)[name]}"
