@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelgrove.errors import LabelgroveError
+from labelgrove.functions.sql import sum_sql
 from labelgrove.llm.shingles import SIGNATURE_LENGTH
 from labelgrove.plans.joins import lookup
 from labelgrove.plans.lineage import stage, stage_result, temporary_work
@@ -25,6 +26,7 @@ MAX_DEPTH = 8
 # A pair at the threshold is expected to share this many children of a node. At 1 most of its paths die out on the way
 # down, and it takes ten times as many trees to make up for that.
 _SHARED_CHILDREN = 1.5
+_POSITIONS_POLLED = 32
 _MAX_TOKENS = 8
 _MAX_TREES = 1000
 
@@ -61,26 +63,25 @@ class Forest:
         """Which documents to compare: ``home``, and the ``id`` and ``n_shingles`` of each document gathered there.
 
         ``sketches`` has ``id``, ``n_shingles`` and ``signature``. A node is a leaf once it holds at most ``leaf_size``
-        documents, or lies at ``MAX_DEPTH``, or kept so much of its parent that branching would only multiply rows.
+        documents, or lies at ``MAX_DEPTH``, or its documents are so alike that branching would not part them.
         Overlapping leaves are gathered at their smallest id, so that a group found by all trees is compared once.
         """
-        roots = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(self.trees)))
-        branching = sketches.withColumn("node", roots).withColumn("size", F.lit(None).cast("bigint"))
-        is_leaf = (F.col("size") <= leaf_size) | (F.col("size") * self.ways >= F.col("parent_size")).eqNullSafe(True)
+        branching = sketches.withColumn("node", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(self.trees))))
         leaves = []
         with temporary_work():
             for depth in range(1, MAX_DEPTH + 1):
-                children = branching.withColumn("way", F.explode(F.lit(list(range(self.ways))))).select(
-                    self._child().alias("node"), "id", "n_shingles", F.col("size").alias("parent_size")
-                )
+                ways = branching.withColumn("way", F.explode(F.lit(list(range(self.ways)))))
+                children = ways.select(self._child().alias("node"), "id", "n_shingles")
                 nodes = children.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("home"))
-                shared = stage(nodes.where("size > 1"))
-                members = stage(lookup(children, shared, ["node"], "inner", match_nulls=False))
-                leaves.append(members.where(is_leaf | F.lit(depth == MAX_DEPTH)))
-                crowded = members.where(~is_leaf)
-                if depth == MAX_DEPTH or crowded.isEmpty():
+                members = stage(lookup(children, stage(nodes.where("size > 1")), ["node"], "inner", match_nulls=False))
+                crowded = members.where(F.col("size") > leaf_size).select("id", "node")
+                if depth == MAX_DEPTH or crowded.isEmpty() or (mixed := self._mixed_nodes(sketches, crowded)).isEmpty():
+                    leaves.append(members)
                     break
-                branching = lookup(sketches, crowded.select("id", "node", "size"), ["id"], "inner", match_nulls=False)
+                leaves.append(lookup(members, mixed, ["node"], "left_anti", match_nulls=False))
+                going_on = stage(lookup(crowded, mixed, ["node"], "left_semi", match_nulls=False))
+                branching = lookup(sketches, going_on, ["id"], "inner", match_nulls=False)
+
             gathered = stage(reduce(DataFrame.unionByName, leaves).select("home", "id", "n_shingles").distinct())
             # A dense group has many leaves with different smallest ids. Each moves on to the least home of its members.
             least = gathered.withColumn("least", F.min("home").over(Window.partitionBy("id")))
@@ -88,6 +89,17 @@ class Forest:
             moved = lookup(gathered, moves, ["home"], match_nulls=False)
             return stage_result(moved.select(F.coalesce("least", "home").alias("home"), "id", "n_shingles").distinct())
 
+    def _mixed_nodes(self, sketches: DataFrame, members: DataFrame) -> DataFrame:
+        """The nodes whose children, all together, can be expected to hold under half as many pairs as they do.
+
+        Give each token a random sign. The squared mean sign at a position then estimates the mean similarity in a node.
+        """
+        signs = [f"avg(bit_count(signature[{position}]) % 2 * 2 - 1)" for position in range(_POSITIONS_POLLED)]
+        similarity = F.expr(sum_sql([f"pow({sign}, 2)" for sign in signs])) / _POSITIONS_POLLED
+        polled = lookup(sketches, members, ["id"], "inner", match_nulls=False).groupBy("node")
+        pairs_left = polled.agg((self.ways * similarity**self.tokens).alias("share"))
+        return stage(pairs_left.where("share < 0.5").select("node"))
+
     def _child(self) -> Column:
         picks = [F.pmod(F.hash("node", "way", F.lit(token)), F.lit(SIGNATURE_LENGTH)) for token in range(self.tokens)]
         return F.xxhash64("node", "way", *[F.get("signature", position) for position in picks])
