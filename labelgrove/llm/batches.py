@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from labelgrove.llm.columns import text_of
@@ -16,6 +16,8 @@ from labelgrove.llm.columns import text_of
 # Word-level arrays take some twenty times the bytes of their texts, so a batch is worked on in slices of this size.
 SLICE_BYTES = 2 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def decodable_text(name: str) -> Column:
     """A text column as Python can read it: null is empty, and a malformed byte is the replacement character."""
@@ -38,7 +40,14 @@ def by_slice(function: Callable[..., pa.Array], texts: pa.Array, *others: pa.Arr
 
 
 def batch_udf(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
-    """A column function from one that maps Arrow arrays to an Arrow array of the DDL type ``returns``."""
+    """A column function from one that maps Arrow arrays to an Arrow array of the DDL type ``returns``.
+
+    Unless the session has a batch size of its own, this lowers it to two slices. Every task holds several copies of a
+    batch outside the heap, and Spark's default would add some hundred megabytes to an executor.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, 2 * SLICE_BYTES)
 
     def on_batch(*arrays: pa.Array) -> pa.Array:
         return function(*arrays)

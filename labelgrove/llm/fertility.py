@@ -100,9 +100,12 @@ def measure_texts(
     - ``measures``: a map from ``vocabulary.measure`` to its value, which is 0 for a text without words.
     """
     shipped = docs.sparkSession.sparkContext.broadcast([_read_vocabulary(Path(path)) for path in vocabularies])
+    # Each task gets its own copy of this list, and fills it once.
+    tokenizers = []
 
     def measure(texts: pa.Array) -> pa.Array:
-        tokenizers = [_Tokenizer.load(*vocabulary) for vocabulary in shipped.value]
+        if not tokenizers:
+            tokenizers.extend(_Tokenizer.load(*vocabulary) for vocabulary in shipped.value)
         return batches.by_slice(partial(_measure_slice, tokenizers), texts)
 
     returns = f"struct<{', '.join(f'{name}: bigint' for name in _COUNTS)}, script: string, measures: array<double>>"
