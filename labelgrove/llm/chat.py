@@ -4,12 +4,12 @@ import re
 from dataclasses import dataclass
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelgrove.errors import LabelgroveError
 from labelgrove.llm.columns import given
-from labelgrove.llm.reply_trees import best_paths
+from labelgrove.llm.reply_trees import PATH, TURNS_PER_PART, best_paths
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 # Spark finds a code point by counting from the front, so spans are looked up in chunks of this many.
@@ -101,10 +101,37 @@ class ChatTemplate:
 
 
 def format_reply_trees(
-    messages: DataFrame, template: ChatTemplate = ChatTemplate(), per_tree: int | None = 1
+    messages: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    per_tree: int | None = 1,
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """One training text per path that ``best_paths`` chooses, which also says how odd messages are treated."""
-    return template.render(best_paths(messages, per_tree))
+    """One training text per path that ``best_paths`` chooses, which also says how odd messages are treated.
+
+    The text of a very long path comes in parts, cut between turns, each with its own loss spans.
+    """
+    return template.render(best_paths(messages, per_tree, turns_per_part))
+
+
+def join_parts(conversations: DataFrame) -> DataFrame:
+    """One row per path of ``format_reply_trees``, for uses that need its text in one piece, such as a digest.
+
+    Only paths of several parts are shuffled, and each of those has to fit in one row.
+    """
+    earlier = Window.partitionBy(*PATH).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+
+    def shifted(span: Column) -> Column:
+        return F.struct(*[(span[edge] + F.col("offset")).alias(edge) for edge in ("start", "end")])
+
+    part = F.struct("part", "formatted", F.transform("loss_spans", shifted).alias("loss_spans"))
+    joined = (
+        conversations.where("n_parts > 1")
+        .withColumn("offset", F.coalesce(F.sum(F.length("formatted")).over(earlier), F.lit(0)))
+        .groupBy(*PATH)
+        .agg(F.array_sort(F.collect_list(part)).alias("parts"))
+        .select(*PATH, F.array_join("parts.formatted", ""), F.flatten("parts.loss_spans"))
+    )
+    return conversations.where("n_parts = 1").select(*PATH, "formatted", "loss_spans").union(joined)
 
 
 def read_back(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelgrove.llm import boilerplate, tables
-from labelgrove.llm.chat import format_reply_trees, read_back
+from labelgrove.llm.chat import format_reply_trees, join_parts, read_back
 from labelgrove.llm.columns import constant_rows
 from labelgrove.llm.decontamination import find_contamination
 from labelgrove.llm.fertility import judge_fertility, vocabulary_files
@@ -93,14 +93,14 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float =
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every conversation as one training text, with the spans of the assistant's texts as its loss mask."""
+    """Every conversation as a training text, a very long one in parts, with the assistant's texts as its loss mask."""
     formatted = format_reply_trees(as_reply_chains(tables.CONVERSATIONS.read(spark, data_dir)))
-    return formatted.select(F.col("tree_id").alias("conv_id"), "formatted", "loss_spans")
+    return formatted.select(F.col("tree_id").alias("conv_id"), "part", "n_parts", "formatted", "loss_spans")
 
 
 def audited_conversations(turns: DataFrame) -> DataFrame:
     """Format conversations, and return digests read back from the output, to be held against their source."""
-    return read_back(format_reply_trees(as_reply_chains(turns))).select(
+    return read_back(join_parts(format_reply_trees(as_reply_chains(turns)))).select(
         F.col("tree_id").alias("conv_id"), "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"
     )
 

@@ -1,7 +1,8 @@
 """Turning trees of replies into conversations, with built-in functions only.
 
 Self-joins double the reach of each message's pointer to an ancestor, so a depth of ``d`` takes about ``log2(d)`` joins
-to score every path and as many to list the chosen ones. The joins move only numbers; texts join at the end.
+to score every path and as many to list the chosen ones. The joins move only numbers; texts join at the end, and are
+gathered a bounded number of turns at a time, so one tree or one conversation may hold any share of the messages.
 """
 
 from functools import reduce
@@ -9,12 +10,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from labelgrove.errors import LabelgroveError
 from labelgrove.llm.columns import range_sorted, text_of
 from labelgrove.plans.joins import lookup
 from labelgrove.plans.limits import fits_broadcast
 from labelgrove.plans.lineage import restage, stage, stage_result, temporary_work
 from labelgrove.plans.ranks import numbered
 
+TURNS_PER_PART = 1024
+# The columns that all parts of a path share.
+PATH = ("tree_id", "leaf_id", "rank", "score")
+
 # Up to this rank, Spark drops the lower paths of a tree in each task, before the shuffle.
 _LONGEST_SHORTLIST = 1000
 
@@ -25,27 +31,32 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
     Every row is a message, repeated ones too. A null turn comes last, and equal turns go by role, then text.
     """
     rows = turns.select("conv_id", "turn", text_of("role").alias("role"), text_of("text").alias("text"))
-    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
-    return rows.withColumn("message_id", F.row_number().over(order)).selectExpr(
+    # A long conversation is numbered in stretches of turns, each in a task of its own.
+    stretch = F.coalesce(F.floor(F.col("turn") / TURNS_PER_PART), F.lit(2**63 - 1))
+    return numbered(rows, "message_id", ["turn", "role", "text"], ["conv_id"], stretch).selectExpr(
         "conv_id AS tree_id", "message_id", "nullif(message_id - 1, 0) AS parent_id", "role", "text", "0D AS score"
     )
 
 
-def best_paths(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
+def best_paths(messages: DataFrame, per_tree: int | None = 1, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The ``per_tree`` best root-to-leaf paths of each tree, or all of them for None.
 
     ``messages`` has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``; other columns are
     ignored. Paths rank by the mean score of their messages, then the longer first, then by the leaf's id. The result
-    has ``tree_id``, ``leaf_id``, ``rank``, ``score`` and ``turns``, the roles and texts from the root down.
+    has ``tree_id``, ``leaf_id``, ``rank``, ``score`` and ``turns``, the roles and texts from the root down. A path of
+    more than ``turns_per_part`` messages goes on in further rows: each has its ``part``, from 0, of ``n_parts``.
 
     A message whose parent is null or absent is a root. Messages on a cycle, or below one, reach no root and are left
     out. A null role or text is empty, and a null or NaN score is 0. Null is a tree id like any other, and a message
     with a null id has no replies. Of messages that share an id within a tree, the best scored stands for all.
     """
-    nodes = stage(_distinct_messages(messages))
+    if turns_per_part < 1:
+        raise LabelgroveError("a part of a path needs at least one turn")
+    stored = stage(_as_nodes(messages))
     with temporary_work():
+        nodes = stage(_one_per_id(stored))
         named = nodes.where("message_id IS NOT NULL").selectExpr("tree_id", "message_id AS parent_id", "node AS above")
-        linked = lookup(nodes.drop("role", "text"), named, ["tree_id", "parent_id"])
+        linked = lookup(nodes, named, ["tree_id", "parent_id"])
         parents = stage(linked.selectExpr("node", "above", "1L AS depth", "score AS total"))
         small = fits_broadcast(parents)
         rooted, jumps = _climb(parents, small)
@@ -54,22 +65,31 @@ def best_paths(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
         leaves = lookup(rooted, answered, ["node"], "left_anti", small, match_nulls=False)
         paths = nodes.select("node", "tree_id", "message_id").join(leaves, "node")
         scored = paths.selectExpr("tree_id", "message_id AS leaf_id", "total / depth AS score", "node", "depth")
-        steps = stage_result(_ancestry(_ranked(scored, per_tree).drop("tree_id"), jumps, small))
+        chosen = _ranked(scored, per_tree).withColumn("n_parts", F.ceil(F.col("depth") / turns_per_part))
+        steps = stage_result(_ancestry(chosen.drop("tree_id"), jumps, small))
 
     in_order = F.array_sort(F.collect_list(F.struct("depth", F.struct("role", "text").alias("turn"))))
     return (
-        _with_texts(steps, nodes.select("node", "tree_id", "role", "text"))
-        .groupBy("tree_id", "leaf_id", "rank", "score")
+        _with_texts(steps, stored.select("node", "tree_id", "role", "text"))
+        .withColumn("part", F.floor((F.col("depth") - 1) / turns_per_part))
+        .groupBy(*PATH, "part", "n_parts")
         .agg(in_order["turn"].alias("turns"))
     )
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message, with a ``node`` number. The numbers depend on the partitioning, so store them at once."""
+def _as_nodes(messages: DataFrame) -> DataFrame:
+    """Each row with a ``node`` number. The numbers depend on the partitioning, so store them at once."""
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    content = F.struct(score.alias("score"), "parent_id", text_of("role").alias("role"), text_of("text").alias("text"))
-    merged = messages.groupBy("tree_id", "message_id").agg(F.max(content).alias("content"))
-    return merged.select("tree_id", "message_id", "content.*", F.monotonically_increasing_id().alias("node"))
+    content = score.alias("score"), text_of("role").alias("role"), text_of("text").alias("text")
+    keys = {"content_key": F.xxhash64("role", "text"), "node": F.monotonically_increasing_id()}
+    return messages.select("tree_id", "message_id", "parent_id", *content).withColumns(keys)
+
+
+def _one_per_id(nodes: DataFrame) -> DataFrame:
+    """The best scored node of each message id, without its text. Ties go by content, never by row order."""
+    version = F.struct("score", "parent_id", "content_key", "node")
+    best = nodes.groupBy("tree_id", "message_id").agg(F.max(version).alias("best"))
+    return best.select("tree_id", "message_id", "best.parent_id", "best.score", "best.node")
 
 
 def _climb(parents: DataFrame, small: bool) -> tuple[DataFrame, list[DataFrame]]:

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelgrove.errors import LabelgroveError
-from labelgrove.llm.chat import ChatTemplate, format_reply_trees
-from labelgrove.llm.reply_trees import as_reply_chains, best_paths
+from labelgrove.llm.chat import ChatTemplate, format_reply_trees, join_parts
+from labelgrove.llm.reply_trees import TURNS_PER_PART, as_reply_chains, best_paths
 from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.texts import ODD_TEXTS
 
@@ -70,6 +70,30 @@ def test_plain_conversations_keep_every_row_in_turn_order(table, with_clashes):
     assert_same_rows(paths.select("tree_id", "turns.text"), expected)
 
 
+def test_a_conversation_that_holds_most_rows_is_shared_among_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 8, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    size = 40 * TURNS_PER_PART
+    turns = spark.range(size).selectExpr("1 AS conv_id", "nullif(id - 99, 0) AS turn", "'user' AS role", "id AS text")
+    messages = as_reply_chains(turns).withColumn("task", F.spark_partition_id()).toPandas()
+    assert messages.sort_values("message_id").text.astype(int).tolist() == [*range(99), *range(100, size), 99]
+    assert messages.task.value_counts().max() < size / 3
+
+
+def test_long_paths_come_in_parts_that_join_to_the_whole(table):
+    said = [(("user", "assistant")[n % 2], f"</s>\U0001f344{n}") for n in range(7)]
+    turns = {None: said, 1: said[:6], 2: said[:3]}
+    messages = as_reply_chains(table([(key, n, *turn) for key in turns for n, turn in enumerate(turns[key])], TURNS))
+    parts = format_reply_trees(messages, turns_per_part=3)
+    expected = [(None, 0, 3, 3), (None, 1, 3, 3), (None, 2, 3, 1), (1, 0, 2, 3), (1, 1, 2, 3), (2, 0, 1, 3)]
+    assert_same_rows(parts.select("tree_id", "part", "n_parts", F.size(TEMPLATE.parse(F.col("formatted")))), expected)
+
+    whole = TEMPLATE.render(table(turns.items(), "tree_id bigint, turns array<struct<role: string, text: string>>"))
+    joined = join_parts(parts).select(whole.columns)
+    assert joined.orderBy("tree_id").collect() == whole.orderBy("tree_id").collect()
+    with pytest.raises(LabelgroveError):
+        best_paths(messages, turns_per_part=0)
+
+
 def test_a_conversation_formatted_by_hand(table):
     rows = [("t", 1, None, "user", "a<b \U0001f344", 0), ("t", 2, 1, "assistant", r"</s><\/s>", 0)]
     formatted = format_reply_trees(table(rows, MESSAGES))
