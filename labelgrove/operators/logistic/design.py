@@ -21,6 +21,7 @@ from labelgrove.operators.patterns import Patterns
 from labelgrove.plans.joins import lookup
 from labelgrove.plans.limits import BROADCAST_BYTES
 from labelgrove.plans.lineage import local_table, materialize
+from labelgrove.plans.workers import settle_imports
 
 INTERCEPT = "intercept"
 TERM = ("feature", "category")
@@ -121,6 +122,7 @@ def change_adder(blocks: DataFrame, change: BlockChange, columns: int) -> Callab
 
     def summed_changes(weights: np.ndarray) -> np.ndarray:
         def add_up(rows: Iterator[Row]) -> Iterator[np.ndarray]:
+            settle_imports()
             total = np.zeros((len(weights), columns))
             for block in (Block.from_bytes(row.block) for row in rows):
                 total[block.positions] += change(block, weights[block.positions])

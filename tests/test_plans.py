@@ -1,3 +1,5 @@
+import gc
+import weakref
 from itertools import accumulate, groupby
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,6 +17,7 @@ from labelgrove.plans.concurrency import run_together
 from labelgrove.plans.joins import lookup
 from labelgrove.plans.lineage import shared_folder, stage
 from labelgrove.plans.ranks import running_totals
+from labelgrove.plans.workers import settle_imports
 from tests.helpers import assert_same_rows, physical_plan
 from tests.odd_tables import ODD_TEXTS
 
@@ -101,3 +104,18 @@ def test_temporary_work_frees_all_that_it_stored_but_its_result(spark):
             result = lineage.stage_result(lineage.materialize(lineage.stage(spark.range(5, numPartitions=1))))
         assert len(files() - before) == 1 and result.count() == 5
     assert files() <= before
+
+
+def test_a_settled_worker_skips_its_modules_but_still_collects_new_garbage(spark):
+    def settle(_):
+        settle_imports()
+
+        def cycle():
+            pass
+
+        cycle.itself, alive = cycle, weakref.ref(cycle)
+        del cycle
+        gc.collect()
+        return len(gc.get_objects()) < gc.get_freeze_count() / 2, alive() is None
+
+    assert spark.sparkContext.parallelize([0], 1).map(settle).collect() == [(True, True)]
