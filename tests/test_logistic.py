@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 
 from labelgrove import Features
 from labelgrove.errors import InputError, NoModelError, NotConvergedError, NoTrainingRowsError
+from labelgrove.jobs import catalog
 from labelgrove.operators.evaluation import confusion_counts
 from labelgrove.operators.logistic import descent
 from labelgrove.operators.logistic.descent import Schedule, continue_descent, fit_by_descent
@@ -132,6 +133,13 @@ def test_the_solver_finds_the_same_weights_when_they_are_held_in_a_table(rows, s
     assert direct.objective(sample, weights, penalty) <= direct.lowest_objective(sample, list(weights), penalty) + 1e-4
 
 
+def test_the_solver_gives_the_sample_specimens_one_model_on_both_sides_of_the_size_check(spark, data_dir, configure):
+    patterns = Patterns.of(catalog.labelled_specimens(spark, data_dir), catalog.FEATURES)
+    in_memory = weights_of(fit_to_convergence(patterns, 0.01, tolerance=1e-3))
+    configure({limits.BROADCAST_BYTES: 16 * len(in_memory)})
+    assert weights_of(fit_to_convergence(patterns, 0.01, tolerance=1e-3)) == pytest.approx(in_memory, abs=1e-8)
+
+
 def test_the_solver_returns_no_model_if_it_runs_out_of_iterations(rows):
     with pytest.raises(NotConvergedError, match="still falling after 2"):
         fit_to_convergence(Patterns.of(rows, MIXED), max_iterations=2)
