@@ -14,7 +14,7 @@ from labelgrove.llm.near_duplicates import Similarity, find_near_duplicates
 from labelgrove.llm.reply_trees import as_reply_chains
 from labelgrove.llm.secrets import BASE_RULES, scan_versions
 from labelgrove.llm.toxicity import REJECT_FROM, fit_toxicity
-from labelgrove.llm.urls import ALLOW, BLOCK, judge_urls
+from labelgrove.llm.urls import ALLOW, BLOCK, judge_urls, read_blocklist
 from labelgrove.sources.outputs import Outputs
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -78,10 +78,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source", "copies")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by the crawl's URL rules and its blocked domains."""
+def url_verdicts(spark: SparkSession, data_dir: str, blocklist: str | None = None) -> DataFrame:
+    """Allow or block every page by the crawl's URL rules, and by its blocked domains or those of a ``blocklist``."""
     rules = constant_rows(spark, URL_RULES, ["action", "host", "path"])
-    domains = constant_rows(spark, zip(BLOCKED_DOMAINS), ["domain"])
+    domains = read_blocklist(spark, blocklist) if blocklist else constant_rows(spark, zip(BLOCKED_DOMAINS), ["domain"])
     judged = judge_urls(tables.PAGES.read(spark, data_dir), rules, domains)
     return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_domain")
 

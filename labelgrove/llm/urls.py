@@ -4,7 +4,7 @@ Every URL spells out the few keys under which it could be listed. Those keys, ov
 of the cascade, so probing it is exact and judging a page is a projection: no join, no shuffle and no Python.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelgrove.functions.sql import constant_array
@@ -13,6 +13,7 @@ from labelgrove.llm.columns import annotate, lower_ascii, text_of
 from labelgrove.plans.joins import free_name, lookup
 from labelgrove.plans.limits import DISTINCT_KEYS, collect_at_most
 from labelgrove.plans.lineage import stage
+from labelgrove.sources.tables import read_files
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -30,6 +31,16 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(url, _HOST_AND_PATH, 2)
 
 
+def read_blocklist(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``domain`` of a text file or folder: one per line, or any number after an address as in a hosts file.
+
+    Blank lines, comments from ``#`` on, a leading ``*.`` and a closing dot are left out.
+    """
+    names = F.regexp_replace(F.substring_index("value", "#", 1), r"^\uFEFF?\s*(([\d.]+|\S*:\S*)\s+(?=\S))?", "")
+    listed = read_files(spark, path, "text").select(F.explode(F.split(names, r"\s+")).alias("domain"))
+    return listed.select(F.regexp_replace("domain", r"^\*?\.|\.$", "").alias("domain")).where("domain != ''")
+
+
 def judge_urls(
     pages: DataFrame,
     rules: DataFrame,

@@ -90,3 +90,9 @@ def test_secret_findings_equal_a_direct_search(spark, data_dir, texts):
         counts = [sum(span[0] == kind for span in found) for kind in ("assign", "access", "hex")]
         expected.append((key, *counts, digest(",".join(":".join(map(str, span)) for span in found))))
     assert_same_rows(jobs.secret_findings(spark, data_dir).drop("spans"), expected)
+
+
+def test_a_blocklist_decides_where_no_rule_fits(spark, data_dir, tmp_path):
+    (tmp_path / "blocked").write_text("org\n")
+    unruled = jobs.url_verdicts(spark, data_dir, str(tmp_path)).where("rule IS NULL AND host NOT LIKE '%:%'").collect()
+    assert {(row.host.endswith(".org"), row.verdict) for row in unruled} == {(True, "block"), (False, "allow")}

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelgrove.llm.bloom import build_cascade
-from labelgrove.llm.urls import judge_urls
+from labelgrove.llm.urls import judge_urls, read_blocklist
 from labelgrove.plans import limits
 from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.texts import CLASHING
@@ -79,3 +79,11 @@ def test_empty_tables(pages, lists):
     assert judge_urls(pages.limit(0), *lists).isEmpty()
     unlisted = judge_urls(pages, *[entries.limit(0) for entries in lists])
     assert unlisted.where("verdict = 'allow' AND rule IS NULL").count() == len(CASES)
+
+
+def test_a_blocklist_is_read_from_plain_and_hosts_files(spark, tmp_path):
+    # Both lists are made up for the test.
+    (tmp_path / "plain").write_text("\ufeffa.test\r\n\n#see: b.test\n *.c.test. # why\n192.0.2.1 # address", "utf-8")
+    (tmp_path / "hosts").write_text("0.0.0.0 d.test\te.test\n::1  f.test\n")
+    domains = read_blocklist(spark, str(tmp_path))
+    assert_same_rows(domains, zip(["a.test", "c.test", "192.0.2.1", "d.test", "e.test", "f.test"]))
