@@ -7,7 +7,7 @@ and returns a spanning forest of its links, never the pairs.
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelgrove.functions.sql import column
@@ -26,47 +26,72 @@ def find_near_duplicates(
 ) -> DataFrame:
     """One row per input row: ``id``, ``n_shingles``, ``component_id`` (the smallest id reachable) and ``kept``.
 
-    Repeated rows are one document. A text without words is linked with nothing, and so is kept. The same holds where
-    the id names no single document: where it is null, or is shared by rows whose sets differ.
+    Rows that agree in id and text are one document. Different texts under one id are compared like any others, and
+    where a group has several under its smallest id, a hash of the text picks the one that is kept. A row without words
+    or without an id is linked with nothing, and so is kept.
     """
-    texts = docs.select(column(id_column).alias("id"), decodable_text(text).alias("text"))
-    sketcher = partial(by_slice, partial(sketch, width=similarity.shingle_words, seed=similarity.seed))
-    sketched = texts.select("id", batch_udf(sketcher, SKETCH_TYPE)("text").alias("sketch")).select("id", "sketch.*")
-    forest = Forest.for_recall(float(similarity.threshold), similarity.recall)
-    with temporary_work():
-        sketches = stage(sketched)
-        linkable = sketches.where("id IS NOT NULL AND n_shingles > 0")
-        agreement = F.expr("count(*) AS n_rows"), F.expr("min(xxhash64(digest)) = max(xxhash64(digest)) AS agree")
-        repeated = stage(sketches.groupBy("id").agg(*agreement).where("n_rows > 1"))
-        if not repeated.isEmpty():
-            linkable, texts = stage(_once_per_id(linkable, repeated)), _once_per_id(texts, repeated)
-
-        classes = linkable.groupBy("digest").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last")
-        equal = lookup(linkable.selectExpr("digest", "id AS a"), stage(classes), ["digest"], "inner")
-        copies = stage(equal.where("a != b").select("a", "b", "digest"))
-        originals = stage(lookup(linkable, copies.selectExpr("a AS id", "digest"), ["id", "digest"], "left_anti"))
-
-        links = link_neighbours(texts, forest.neighbourhoods(originals, similarity.leaf_size), similarity)
-        components = connected_components(links.union(copies.select("a", "b")))
-        labelled = lookup(sketches.select("id", "n_shingles"), components, ["id"], match_nulls=False)
-        verdict = {"component_id": F.coalesce("component_id", "id"), "kept": F.isnull("component_id")}
-        return stage_result(labelled.withColumns(verdict))
+    return _verdicts(docs, similarity, id_column, text).drop("version")
 
 
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), *, id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, unchanged. Of rows that agree in id and text, one stays."""
-    found = find_near_duplicates(docs, similarity, id_column=id_column, text=text)
-    key = {"id": column(id_column)}
+    found = _verdicts(docs, similarity, id_column, text)
+    key = {"id": column(id_column), "version": _version(text)}
     kept = without(docs, key, found.where("NOT kept"))
-    repeated = stage(found.where("kept").groupBy("id").count().where("count > 1"))
+    repeated = stage(found.where("kept").groupBy(*key).count().where("count > 1"))
     if repeated.isEmpty():
         return kept
     return without(kept, key, repeated).union(matching(kept, key, repeated).dropDuplicates([id_column, text]))
 
 
+def _version(text: str) -> Column:
+    """Tells apart the texts under one id."""
+    return F.xxhash64(decodable_text(text))
+
+
+def _verdicts(docs: DataFrame, similarity: Similarity, id_column: str, text: str) -> DataFrame:
+    """The result of ``find_near_duplicates``, with each row's ``version``."""
+    named = column(id_column).alias("id"), _version(text).alias("version")
+    texts = docs.select(*named, decodable_text(text).alias("text"))
+    sketcher = partial(by_slice, partial(sketch, width=similarity.shingle_words, seed=similarity.seed))
+    sketched = texts.withColumn("sketch", batch_udf(sketcher, SKETCH_TYPE)("text")).select("id", "version", "sketch.*")
+    with temporary_work():
+        sketches = stage(sketched)
+        identified = sketches.where("id IS NOT NULL")
+        agreement = F.expr("count(*) AS n_rows"), F.expr("min(version) = max(version) AS agree")
+        repeated = stage(identified.groupBy("id").agg(*agreement).where("n_rows > 1"))
+        key, root = F.col("id"), F.col("component_id")
+        if not repeated.where("NOT agree").isEmpty():
+            # The pair sorts by id first, so a group's smallest pair holds its smallest id. A bare id is cheaper to
+            # move, and serves wherever it names one text. The cast makes the fields nullable, as in a stored table.
+            key, root = F.struct("id", "version").cast(sketches.select("id", "version").schema), root["id"]
+            repeated = stage(identified.groupBy(key.alias("id")).count().where("count > 1"))
+        linkable, texts = identified.where("n_shingles > 0").withColumn("id", key), texts.withColumn("id", key)
+        if not repeated.isEmpty():
+            linkable, texts = stage(_once_per_id(linkable, repeated)), _once_per_id(texts, repeated)
+
+        components = _components(linkable.drop("version"), texts.drop("version"), similarity)
+        rows = sketches.select("id", "version", "n_shingles", key.alias("key"))
+        labelled = lookup(rows, components.withColumnRenamed("id", "key"), ["key"], match_nulls=False)
+        verdict = {"component_id": F.coalesce(root, "id"), "kept": F.isnull("component_id")}
+        return stage_result(labelled.withColumns(verdict).drop("key"))
+
+
+def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``connected_components`` of similar documents. Both tables have one row per ``id``."""
+    classes = sketches.groupBy("digest").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last")
+    equal = lookup(sketches.selectExpr("digest", "id AS a"), stage(classes), ["digest"], "inner")
+    copies = stage(equal.where("a != b").select("a", "b", "digest"))
+    originals = stage(lookup(sketches, copies.selectExpr("a AS id", "digest"), ["id", "digest"], "left_anti"))
+
+    forest = Forest.for_recall(float(similarity.threshold), similarity.recall)
+    links = link_neighbours(texts, forest.neighbourhoods(originals, similarity.leaf_size), similarity)
+    return connected_components(links.union(copies.select("a", "b")))
+
+
 def _once_per_id(rows: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Of a repeated id, one row if its rows ``agree`` and otherwise none. The other rows stay where they are."""
-    agreeing = lookup(rows, repeated.where("agree"), ["id"], "left_semi")
-    return lookup(rows, repeated, ["id"], "left_anti").union(agreeing.dropDuplicates(["id"]))
+    """One row of each repeated id. The other rows stay where they are."""
+    repeats = lookup(rows, repeated, ["id"], "left_semi")
+    return lookup(rows, repeated, ["id"], "left_anti").union(repeats.dropDuplicates(["id"]))

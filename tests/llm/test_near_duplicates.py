@@ -115,6 +115,24 @@ def test_an_id_on_most_rows_swamps_nothing(docs_of, spark):
     assert_same_rows(found, [(0, 0, 1), (1, 0, 1), (2, 0, 30_001), (3, 3, 30_000)])
 
 
+def test_each_text_under_a_shared_id_is_compared_and_dropped_by_itself(table):
+    one, two, three = (" ".join(prose(seed, 104)) for seed in range(3))
+    kept = [(7, one), (7, two), (7, two), (7, None), (9, three)]
+    docs = table([*kept, (9, one), (11, edited(two.split(), 1, 0))], "doc_id bigint not null, text string")
+    expected = [(key, len(direct.shingles(text)), key, True) for key, text in kept]
+    assert_same_rows(find_near_duplicates(docs), [*expected, (9, 100, 7, False), (11, 100, 7, False)])
+    assert_same_rows(drop_near_duplicates(docs), set(kept))
+
+
+def test_groups_equal_those_from_all_pairs_when_one_id_holds_a_third_of_the_rows(table, texts):
+    texts = dict(enumerate(dict.fromkeys(texts)))
+    ids = {place: max(place, len(texts) // 3) for place in texts}
+    groups = direct.near_duplicates(texts, Fraction(4, 5))
+    docs = table(zip(ids.values(), texts.values()), "doc_id bigint, text string")
+    found = find_near_duplicates(docs, Similarity(block_documents=20))
+    assert_same_rows(found, [(ids[place], size, ids[root], kept) for place, size, root, kept in groups])
+
+
 def test_an_empty_table_and_ids_that_are_strings(table):
     docs = table([("b", "one text"), ("a", "One text"), ("c", "another")], "doc_id string, text string")
     assert sorted(row.doc_id for row in drop_near_duplicates(docs).collect()) == ["a", "c"]
