@@ -1,6 +1,6 @@
 """Dropping the lines that a site repeats over its pages, with built-in functions only.
 
-Only line hashes are shuffled, and they are summed in each task first, so a site or a line may be on any share of the
+Only hashes are shuffled, and they are summed in each task first, so a site or a line may be on any share of the
 pages. A site has at most ``1 / max_ratio`` times as many boilerplate lines as its average page has lines; its pages
 look that list up and are cleaned where they lie.
 """
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from labelgrove.errors import LabelgroveError
 from labelgrove.functions.sql import column
-from labelgrove.llm.columns import annotate, given, text_of
+from labelgrove.llm.columns import WORD, annotate, given, text_of
 from labelgrove.plans.joins import free_name, lookup
 from labelgrove.plans.lineage import restage, stage, stage_result, temporary_work
 
@@ -18,6 +18,8 @@ MAX_RATIO = 0.02
 MIN_PAGES = 5
 
 _PADDING = " \t\r\x0b\x0c"
+_END_CHARACTERS = 32
+_SHINGLE_WORDS = 5
 
 
 def find_boilerplate(
@@ -27,19 +29,23 @@ def find_boilerplate(
 
     The result has ``host``, ``line_key`` (a hash of the line), ``pages`` and ``host_pages``. Lines are compared without
     the white space around them, and a blank one is never boilerplate. A line counts once per page. Pages of a host
-    with the very same text count as one, so repeated rows change nothing and a much-copied article is not taken for
-    boilerplate. Pages with a null host form one host.
+    with the very same text count as one, and each of ``n`` near copies as ``1 / n`` of a page. So repeated rows change
+    nothing, and a much-copied article is not taken for boilerplate, while the footer below it is. Pages with a null
+    host form one host.
     """
     if not 0 < max_ratio <= 1:
         raise LabelgroveError("the boilerplate ratio must be above 0 and at most 1")
+    texts = pages.select(column(host).alias("host"), text_of(text).alias("text"))
+    texts = texts.withColumn("page", F.xxhash64("host", "text"))
     # Each page also lists a null line, so that the same scan counts the pages of each host.
-    lines = F.array_append(F.array_except(_line_keys(text_of(text)), F.array(_line_key(F.lit("")))), F.lit(None))
+    lines = F.array_append(F.array_except(_line_keys(F.col("text")), F.array(_line_key(F.lit("")))), F.lit(None))
     with temporary_work():
         counts = stage(
-            pages.select(column(host).alias("host"), F.xxhash64(text_of(text)).alias("page"), lines.alias("lines"))
-            .select("host", "page", F.explode_outer("lines").alias("line_key"))
+            lookup(texts.select("host", "page", lines.alias("lines")), _near_copies(texts), ["page"], match_nulls=False)
+            .select("host", "page", "copies", F.explode_outer("lines").alias("line_key"))
+            .distinct()
             .groupBy("host", "line_key")
-            .agg(F.count_distinct("page").alias("pages"))
+            .agg(F.round(F.sum(1 / F.coalesce("copies", F.lit(1))), 6).alias("pages"))
             .where(F.col("pages") >= min_pages)
         )
         hosts = counts.where("line_key IS NULL").select("host", F.col("pages").alias("host_pages"))
@@ -81,6 +87,48 @@ def drop_boilerplate(
     )
 
 
+def _near_copies(texts: DataFrame) -> DataFrame:
+    """Each ``page`` that is a near copy, with the size of its family in ``copies``.
+
+    That is the greatest number of its host's pages that four in five of its shingles are each found on.
+    """
+
+    def shingles(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _SHINGLE_WORDS + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.xxhash64("host", F.slice(words, start, _SHINGLE_WORDS)))
+
+    with temporary_work():
+        alike = lookup(texts, _sharing_line_ends(texts), ["page"], "left_semi", match_nulls=False)
+        own = given(F.regexp_extract_all("text", F.lit(WORD), 0), shingles)
+        uses = stage(alike.select("page", F.explode(own).alias("shingle")).distinct())
+        shared = stage(uses.groupBy("shingle").count().where("count > 1"))
+        return stage_result(
+            lookup(uses, shared, ["shingle"], match_nulls=False)
+            .groupBy("page")
+            .agg(F.sort_array(F.collect_list(F.coalesce("count", F.lit(1)))).alias("counts"))
+            .selectExpr("page", "counts[int(size(counts) div 5)] AS copies")
+            .where("copies > 1")
+        )
+
+
+def _sharing_line_ends(texts: DataFrame) -> DataFrame:
+    """The pages worth comparing by shingles: a third of their line ends, by line length, recur elsewhere on the host.
+
+    An edited line still begins or ends as it did, so a copy shows here even if none of its lines is left as it was.
+    """
+    line = F.btrim("line", F.lit(_PADDING))
+    cuts = [cut("line", F.lit(_END_CHARACTERS)) for cut in (F.left, F.right)]
+    keys = F.array(*[F.xxhash64("host", F.lit(side), cut) for side, cut in enumerate(cuts)])
+    lines = texts.select("host", "page", F.explode(F.split("text", "\n")).alias("line")).withColumn("line", line)
+    with temporary_work():
+        filled = lines.where("line != ''").withColumn("size", F.octet_length("line"))
+        ends = stage(filled.select("page", "size", F.explode(keys).alias("line_end")))
+        shared = stage(ends.groupBy("line_end").agg(F.expr("min(page) < max(page) AS shared")).where("shared"))
+        by_page = lookup(ends, shared, ["line_end"], match_nulls=False).groupBy("page")
+        judged = by_page.agg(F.expr("3 * sum(IF(shared, size, 0)) >= sum(size) AS alike"))
+        return stage_result(judged.where("alike").select("page"))
+
+
 def _line_key(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(_PADDING)))
 

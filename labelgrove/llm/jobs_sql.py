@@ -48,18 +48,37 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule_host || rul
 """
 
 TEXTS_WITHOUT_BOILERPLATE = r"""
-WITH lines AS (
-    SELECT doc_id, source, md5(coalesce(text, '')) AS page, unnest(parts) AS line,
+WITH numbered AS (
+    SELECT *, dense_rank() OVER (ORDER BY source, md5(coalesce(text, ''))) AS page FROM documents
+), lines AS (
+    SELECT doc_id, source, page, unnest(parts) AS line,
         generate_subscripts(parts, 1) AS line_no, trim(unnest(parts), E' \t\r\f' || chr(11)) AS bare
-    FROM (SELECT *, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+    FROM (SELECT *, string_split(coalesce(text, ''), chr(10)) AS parts FROM numbered)
+), ends AS (
+    SELECT source, page, strlen(bare) AS size, unnest(['<' || left(bare, 32), '>' || right(bare, 32)]) AS line_end
+    FROM lines WHERE bare != ''
+), alike AS (
+    SELECT page FROM (SELECT *, count(DISTINCT page) OVER (PARTITION BY source, line_end) > 1 AS shared FROM ends)
+    GROUP BY page HAVING 3 * sum(if(shared, size, 0)) >= sum(size)
+), shingles AS (
+    SELECT DISTINCT source, page,
+        unnest([array_to_string(words[i : i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    FROM (SELECT *, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM numbered JOIN alike USING (page))
+), families AS (
+    SELECT page, list(n ORDER BY n)[count(*) // 5 + 1] AS copies
+    FROM (SELECT page, count(*) OVER (PARTITION BY source, shingle) AS n FROM shingles) GROUP BY page
+), weights AS (
+    SELECT source, page, 1 / coalesce(copies, 1) AS weight,
+        round(sum(weight) OVER (PARTITION BY source), 6) AS host_pages
+    FROM (SELECT DISTINCT source, page FROM numbered) LEFT JOIN families USING (page)
 ), judged AS (
-    SELECT *, count(DISTINCT page) OVER (PARTITION BY source, bare) AS pages,
-        bare != '' AND pages >= 5 AND pages / count(DISTINCT page) OVER (PARTITION BY source) > 0.02 AS dropped
-    FROM lines
+    SELECT page, bare, round(sum(weight) OVER (PARTITION BY source, bare), 6) AS pages,
+        bare != '' AND pages >= 5 AND pages / host_pages > 0.02 AS dropped
+    FROM (SELECT DISTINCT page, bare FROM lines) JOIN weights USING (page)
 ), cleaned AS (
     SELECT doc_id, string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT dropped) AS kept,
         count(*) FILTER (dropped) AS n_dropped_lines
-    FROM judged GROUP BY doc_id
+    FROM lines JOIN judged USING (page, bare) GROUP BY doc_id
 )
 SELECT doc_id, source, if(text IS NULL, NULL, coalesce(kept, '')) AS text, n_dropped_lines
 FROM documents JOIN cleaned USING (doc_id)

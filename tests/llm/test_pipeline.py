@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from labelgrove.plans.lineage import stage
 from tests.llm import brute_force as direct
-from tests.llm.texts import DOCS, ODD_DOCS, article, paragraph
+from tests.llm.texts import DOCS, ODD_DOCS, article, paragraph, with_one_edit
 
 FOOTER, QUESTION = "All rights reserved.", paragraph(-1, 20)
 CLEAN = {key: article(key) for key in range(200, 320)}
@@ -48,6 +48,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     assert 0.98 * budget <= taken <= budget
 
 
+def test_one_whole_document_survives_when_near_copies_hold_a_third_of_a_source(spark, table, folder, tmp_path):
+    # The mix takes every document of source b, but only a sample of the lighter source a.
+    copies = [(key, f"{with_one_edit(CLEAN[203], key)}\n{FOOTER}", "en", "b") for key in range(600, 640)]
+    table(ROWS + copies, DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    family = corpus_pipeline.run(spark, str(tmp_path)).where("doc_id = 203 OR doc_id >= 600")
+    assert {row[:2] for row in family.collect()} == {(203, CLEAN[203])}
+
+
 def test_an_empty_corpus_runs_through(spark, folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")

@@ -24,6 +24,12 @@ def article(seed: int, n_lines: int = 4) -> str:
     return "\n".join(paragraph(1000 * seed + line, 20 + (seed + 7 * line) % 30) for line in range(n_lines))
 
 
+def with_one_edit(text: str, seed: int) -> str:
+    pieces = text.split(" ")
+    pieces.insert(random.Random(seed).randrange(len(pieces)), f"edit{seed}")
+    return " ".join(pieces)
+
+
 ODD_TEXTS = [
     None,
     "",
