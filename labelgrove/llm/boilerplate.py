@@ -16,6 +16,7 @@ from labelgrove.plans.lineage import restage, stage, stage_result, temporary_wor
 
 MAX_RATIO = 0.02
 MIN_PAGES = 5
+SMALL_HOST_RATIO = 0.5
 
 _PADDING = " \t\r\x0b\x0c"
 _END_CHARACTERS = 32
@@ -27,6 +28,8 @@ def find_boilerplate(
 ) -> DataFrame:
     """The lines found on more than ``max_ratio`` of their host's pages, and on at least ``min_pages`` of them.
 
+    Two pages are enough where they are at least half of the host, so that a small site loses its footer too.
+
     The result has ``host``, ``line_key`` (a hash of the line), ``pages`` and ``host_pages``. Lines are compared without
     the white space around them, and a blank one is never boilerplate. A line counts once per page. Pages of a host
     with the very same text count as one, and each of ``n`` near copies as ``1 / n`` of a page. So repeated rows change
@@ -46,11 +49,13 @@ def find_boilerplate(
             .distinct()
             .groupBy("host", "line_key")
             .agg(F.round(F.sum(1 / F.coalesce("copies", F.lit(1))), 6).alias("pages"))
-            .where(F.col("pages") >= min_pages)
+            .where(F.col("pages") >= min(min_pages, 2))
         )
         hosts = counts.where("line_key IS NULL").select("host", F.col("pages").alias("host_pages"))
         shares = lookup(counts.where("line_key IS NOT NULL"), hosts, ["host"], "inner")
-        return stage_result(shares.where(F.col("pages") / F.col("host_pages") > max_ratio))
+        share = F.col("pages") / F.col("host_pages")
+        enough = (F.col("pages") >= min_pages) | (share >= SMALL_HOST_RATIO)
+        return stage_result(shares.where((share > max_ratio) & enough))
 
 
 def drop_boilerplate(

@@ -73,7 +73,8 @@ WITH numbered AS (
     FROM (SELECT DISTINCT source, page FROM numbered) LEFT JOIN families USING (page)
 ), judged AS (
     SELECT page, bare, round(sum(weight) OVER (PARTITION BY source, bare), 6) AS pages,
-        bare != '' AND pages >= 5 AND pages / host_pages > 0.02 AS dropped
+        pages / host_pages AS share,
+        bare != '' AND share > 0.02 AND (pages >= 5 OR pages >= 2 AND share >= 0.5) AS dropped
     FROM (SELECT DISTINCT page, bare FROM lines) JOIN weights USING (page)
 ), cleaned AS (
     SELECT doc_id, string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT dropped) AS kept,
