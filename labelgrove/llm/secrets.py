@@ -62,8 +62,9 @@ RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(-----END [A-Z ]{1,40}-----)?"),
     Rule("github", r"\b(gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{22,})"),
     Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("jwt", r"\beyJ[A-Za-z0-9_-]{8,512}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("url_login", r"://[^\s:/@]{1,128}:[^\s/@]{3,128}@"),
+    # A header alone is matched too, and dropped for its empty group, so that a long run of "eyJ-" is read only once.
+    Rule("jwt", r"\beyJ[A-Za-z0-9_-]{8,}(\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,})?", group=1),
+    Rule("url_login", r"://[^\s:/@]+:[^\s/@]{3,}@"),
 )
 
 _FINDINGS = "array<struct<start: bigint, end: bigint, rule: string>>"

@@ -45,6 +45,19 @@ def test_further_kinds_of_credentials(docs_of, tmp_path):
     assert_same_rows(spans(scanned), expected)
 
 
+def test_credentials_of_any_length_are_found_among_long_near_misses(docs_of, tmp_path):
+    # Made up for the test.
+    credentials = [
+        ("jwt", f"eyJ{'MadeUp' * 1000}.eyJMadeUp000.MadeUp000"),
+        ("url_login", f"://{'someone' * 100}:madeup@"),
+        ("url_login", f"://someone:{'madeup' * 1000}@"),
+    ]
+    misses = f"{'eyJ-' * 100_000} eyJMadeUp000.eyJMadeUp000 ://{'x:' * 100_000}"
+    scanned = scan_versions(docs_of(f"a {text} {misses}" for _, text in credentials), str(tmp_path))
+    expected = [(key, [(kind, 2, 2 + len(text))]) for key, (kind, text) in enumerate(credentials)]
+    assert_same_rows(spans(scanned), expected)
+
+
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, table, tmp_path):
     def scan(rows, rules):
         return spans(scan_versions(table(rows, VERSIONS), str(tmp_path), rules, keys=["path", "commit"]))
