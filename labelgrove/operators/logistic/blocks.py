@@ -11,13 +11,22 @@ import numpy as np
 _DENSE_ONE_IN = 64
 # Rows are taken in slices of about this many numbers, which fit the processor's cache.
 _CELLS_PER_SLICE = 2**17
+# The eight bits of every byte, as numbers.
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
 
 
 class Block(NamedTuple):
-    """Rows of a design matrix. Its own terms, common ones first, are the model's terms at ``positions``."""
+    """Rows of a design matrix. Its own terms, ``width`` common ones first, are the model's terms at ``positions``.
+
+    A common term takes one bit per row, in ``flags``. Only those from ``first_measure`` on that are ``measures`` also
+    take a number. Rare terms are listed entry by entry.
+    """
 
     positions: np.ndarray
-    dense: np.ndarray
+    width: int
+    flags: np.ndarray
+    first_measure: int
+    measures: np.ndarray
     rare_rows: np.ndarray
     rare_terms: np.ndarray
     rare_values: np.ndarray
@@ -27,72 +36,101 @@ class Block(NamedTuple):
     @classmethod
     def of(cls, positions: np.ndarray, measures: np.ndarray, shares: np.ndarray, positive_shares: np.ndarray) -> Block:
         """``positions`` lists each row's terms: the intercept, the measures, the categories; -1 stands for none."""
-        all_values = np.ones(positions.shape)
-        all_values[:, 1 : 1 + measures.shape[1]] = measures
-        present = positions >= 0
-        rows, values = np.nonzero(present)[0], all_values[present]
-        used, terms, occurrences = np.unique(positions[present], return_inverse=True, return_counts=True)
-        commonest_first = np.argsort(-occurrences, kind="stable")
-        terms = np.argsort(commonest_first)[terms]
-
-        width = np.count_nonzero(occurrences * _DENSE_ONE_IN > len(positions))
-        rare = terms >= width
-        dense = np.zeros((len(positions), width))
-        dense[rows[~rare], terms[~rare]] = values[~rare]
-        return cls(used[commonest_first], dense, rows[rare], terms[rare], values[rare], shares, positive_shares)
+        common, flags, numbers, rare = [], [], [np.empty((0, len(positions)))], []
+        for place, column in enumerate(map(np.ascontiguousarray, positions.T)):
+            used, occurrences = np.unique(column[column >= 0], return_counts=True)
+            common.append(used[occurrences * _DENSE_ONE_IN > len(column)])
+            flags.append(column == common[-1][:, None])
+            rows = np.flatnonzero((column >= 0) & ~flags[-1].any(axis=0))
+            if 1 <= place <= measures.shape[1]:
+                numbers.append(flags[-1] * measures[:, place - 1])
+                rare.append((rows, column[rows], measures[rows, place - 1]))
+            else:
+                rare.append((rows, column[rows], np.ones(len(rows))))
+
+        rows, rare_positions, values = map(np.concatenate, zip(*rare, strict=True))
+        by_row, width = np.argsort(rows, kind="stable"), sum(map(len, common))
+        used, terms = np.unique(rare_positions[by_row], return_inverse=True)
+        return cls(
+            positions=np.concatenate([*common, used], dtype=np.int64),
+            width=width,
+            flags=np.packbits(np.concatenate(flags), axis=0).T.copy(),
+            first_measure=len(common[0]),
+            measures=np.concatenate(numbers).T.copy(),
+            rare_rows=rows[by_row],
+            rare_terms=width + terms,
+            rare_values=values[by_row],
+            shares=shares,
+            positive_shares=positive_shares,
+        )
 
     def to_bytes(self) -> bytes:
-        """The block in storable form; a matrix of zeros and ones takes one bit per cell."""
-        is_binary = np.array_equal(self.dense, self.dense != 0)
-        stored = self._replace(dense=np.packbits(self.dense != 0, axis=1)) if is_binary else self
-        return pickle.dumps((self.dense.shape[1], *stored))
+        """The block in storable form."""
+        repetitive = {name: _coded(getattr(self, name)) for name in ("rare_values", "shares", "positive_shares")}
+        return pickle.dumps(tuple(self._replace(**repetitive)))
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> Block:
-        width, *fields = pickle.loads(stored)
-        block = cls(*fields)
-        if block.dense.dtype == np.uint8:
-            return block._replace(dense=np.unpackbits(block.dense, axis=1, count=width))
-        return block
+        return cls(*(np.take(*field) if isinstance(field, tuple) else field for field in pickle.loads(stored)))
+
+    def dense(self, rows: slice) -> np.ndarray:
+        """The common terms of a few rows, as a matrix of numbers."""
+        flags = self.flags[rows]
+        dense = _BITS.take(flags, axis=0, mode="clip").reshape(len(flags), 8 * flags.shape[1])
+        dense[:, self.first_measure : self.first_measure + self.measures.shape[1]] = self.measures[rows]
+        return dense[:, : self.width]
+
+    def to_residuals(self, z: np.ndarray, rows: slice) -> None:
+        """Turn the rows' scores, in place, into the share times the probability, minus the positive share."""
+        residual = z.reshape(len(z), self.shares.shape[1], -1)
+        with np.errstate(over="ignore"):
+            np.exp(np.negative(residual, out=residual), out=residual)
+        residual += 1
+        np.divide(self.shares[rows, :, None], residual, out=residual)
+        residual -= self.positive_shares[rows, :, None]
 
     def add_gradient(
         self, into: np.ndarray, weights: np.ndarray, start: int, stop: int, scale: float | np.ndarray = 1.0
-    ) -> None:
+    ) -> np.ndarray:
         """Add ``scale`` times the log-loss gradient of the rows from ``start`` up to ``stop``.
 
-        Both matrices have one row per term and one column per model, the models of each sample side by side.
+        Both matrices have one row per term and one column per model, the models of each sample side by side. Returns
+        the rows' scores under the first model.
         """
-        dense = self.dense[start:stop].astype(np.float64, copy=False)
-        width = dense.shape[1]
+        dense = self.dense(slice(start, stop))
         rare = slice(*self.rare_rows.searchsorted((start, stop)))
         rows, terms, values = self.rare_rows[rare] - start, self.rare_terms[rare], self.rare_values[rare, None]
 
-        z = dense @ weights[:width]
+        z = dense @ weights[: self.width]
         if len(rows):
             np.add.at(z, rows, values * weights[terms])
-        # ``z`` turns into the residual in place: the share times the probability, minus the positive share.
-        residual = z.reshape(len(z), self.shares.shape[1], -1)
-        with np.errstate(over="ignore"):
-            np.exp(np.negative(residual, out=residual), out=residual)
-        residual += 1
-        np.divide(self.shares[start:stop, :, None], residual, out=residual)
-        residual -= self.positive_shares[start:stop, :, None]
+        scores = z[:, 0].copy()
+        self.to_residuals(z, slice(start, stop))
 
-        into[:width] += scale * (dense.T @ z)
+        into[: self.width] += scale * (dense.T @ z)
         if len(rows):
             np.add.at(into, terms, scale * values * z[rows])
+        return scores
 
     def gradient(self, weights: np.ndarray) -> np.ndarray:
         """The log-loss gradient of all the block's rows, in the shape of ``weights``."""
+        return self._gradient_and_scores(weights)[0]
+
+    def gradient_and_loss(self, weights: np.ndarray) -> tuple[np.ndarray, float]:
+        """The ``gradient``, and the block's part of the first sample's log loss under the first model."""
+        gradient, z = self._gradient_and_scores(weights)
+        shares, positive = self.shares[:, 0], self.positive_shares[:, 0]
+        on_wrong_side = positive @ np.maximum(-z, 0) + (shares - positive) @ np.maximum(z, 0)
+        return gradient, on_wrong_side + shares @ np.log1p(np.exp(-np.abs(z)))
+
+    def _gradient_and_scores(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         total = np.zeros_like(weights)
-        step = max(256, _CELLS_PER_SLICE // max(weights.shape[1], self.dense.shape[1]))
-        for start in range(0, len(self.dense), step):
-            self.add_gradient(total, weights, start, start + step)
-        return total
-
-    def loss(self, weights: np.ndarray) -> float:
-        """The block's part of the first sample's log loss, under one model's weights."""
-        z = self.dense @ weights[: self.dense.shape[1]]
-        np.add.at(z, self.rare_rows, self.rare_values * weights[self.rare_terms])
-        positive = self.positive_shares[:, 0]
-        return positive @ np.logaddexp(0, -z) + (self.shares[:, 0] - positive) @ np.logaddexp(0, z)
+        step = max(256, _CELLS_PER_SLICE // max(weights.shape[1], self.width))
+        scores = [self.add_gradient(total, weights, start, start + step) for start in range(0, len(self.flags), step)]
+        return total, np.concatenate(scores)
+
+
+def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray] | np.ndarray:
+    """The distinct values and a byte for each element, or the array itself if a byte is not enough."""
+    distinct = np.unique(values)
+    return (distinct, distinct.searchsorted(values).astype(np.uint8)) if len(distinct) <= 256 else values

@@ -56,7 +56,8 @@ def fit_to_convergence(
 
 def _slopes_and_loss(block: Block, weights: np.ndarray) -> np.ndarray:
     """For each of a block's terms, its slope and an equal part of the block's loss."""
-    return np.column_stack([block.gradient(weights), np.full(len(weights), block.loss(weights[:, 0]) / len(weights))])
+    slopes, loss = block.gradient_and_loss(weights)
+    return np.column_stack([slopes, np.full(len(weights), loss / len(weights))])
 
 
 class _VectorsInMatrix:

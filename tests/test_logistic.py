@@ -10,6 +10,7 @@ from labelgrove.errors import InputError, NoModelError, NotConvergedError, NoTra
 from labelgrove.jobs import catalog
 from labelgrove.operators.evaluation import confusion_counts
 from labelgrove.operators.logistic import descent
+from labelgrove.operators.logistic.blocks import Block
 from labelgrove.operators.logistic.descent import Schedule, continue_descent, fit_by_descent
 from labelgrove.operators.logistic.design import WEIGHT_SCHEMA, change_adder, store_blocks
 from labelgrove.operators.logistic.explain import rank_weights
@@ -101,6 +102,23 @@ def test_measures_reach_their_blocks_without_a_shuffle(rows, monkeypatch):
     assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
 
 
+def test_categories_beside_measures_are_stored_as_bits():
+    draw, size = np.random.default_rng(1), 5000
+    categories = 3 + 6 * np.arange(20) + draw.choice(6, (size, 20), p=[0.199] * 5 + [0.005])
+    measures, labels = draw.normal(size=(size, 2)), draw.integers(2, size=(size, 1))
+    positions = np.column_stack([np.tile(range(3), (size, 1)), categories])
+    stored = Block.of(positions, measures, np.full((size, 1), 1 / size), labels / size).to_bytes()
+    assert len(stored) < 40 * size
+
+    design, weights = np.zeros((size, 123)), draw.normal(size=(123, 1))
+    np.put_along_axis(design, positions, 1, axis=1)
+    design[:, 1:3] = measures
+    block, z = Block.from_bytes(stored), design @ weights
+    gradient, loss = block.gradient_and_loss(weights[block.positions])
+    assert gradient == pytest.approx((design.T @ (1 / (1 + np.exp(-z)) - labels))[block.positions] / size, abs=1e-12)
+    assert loss == pytest.approx(np.mean(np.logaddexp(0, z) - labels * z), abs=1e-12)
+
+
 @pytest.mark.parametrize("group_rows", [1000, 100], ids=["all-in-tasks", "two-spread-out"])
 def test_each_group_gets_the_model_of_its_own_rows(rows, sample, configure, group_rows):
     configure({limits.GROUP_ROWS: group_rows})
