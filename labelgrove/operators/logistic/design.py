@@ -31,6 +31,8 @@ BLOCK_SCHEMA = "positions array<bigint>, block binary"
 
 # Maps a block and its terms' weights, one row per term, to amounts with one row per term.
 BlockChange = Callable[[Block, np.ndarray], np.ndarray]
+# Some places in a flattened matrix, and the amounts there.
+_Cells = tuple[np.ndarray, np.ndarray]
 
 # Every pass pays for each task that it starts, so a task gets at least the first of these numbers of rows.
 _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 8_000, 1_000_000
@@ -115,27 +117,47 @@ def change_adder(blocks: DataFrame, change: BlockChange, columns: int) -> Callab
     """A function that sends a matrix of all weights to the blocks, and sums the ``columns`` of their changes.
 
     Each call is one Spark job, over an RDD because planning a query anew would take as long as a small pass. Each task
-    returns one sum; Spark adds those up, four at a time, if they are too large to fetch.
+    returns only the non-zero cells of its sum, which are few where the weights are those of many groups. Spark adds the
+    sums up, four at a time, if they could be too large to fetch.
     """
     stored = blocks.select("block").rdd
     tasks, most_bytes = stored.getNumPartitions(), BROADCAST_BYTES.of(blocks.sparkSession)
 
     def summed_changes(weights: np.ndarray) -> np.ndarray:
-        def add_up(rows: Iterator[Row]) -> Iterator[np.ndarray]:
+        size = len(weights) * columns
+
+        def add_up(rows: Iterator[Row]) -> Iterator[_Cells]:
             settle_imports()
             total = np.zeros((len(weights), columns))
             for block in (Block.from_bytes(row.block) for row in rows):
                 total[block.positions] += change(block, weights[block.positions])
-            yield total
+            yield _non_zero(total.ravel())
+
+        def merge(left: _Cells, right: _Cells) -> _Cells:
+            return _non_zero(_summed([left, right], size))
 
         partials = stored.mapPartitions(add_up)
-        if 8 * len(weights) * columns * tasks <= most_bytes:
-            return sum(partials.collect())
-        return partials.treeReduce(np.add, depth=int(math.log(tasks, 4)) + 1)
+        if 8 * size * tasks <= most_bytes:
+            sums = partials.collect()
+        else:
+            sums = [partials.treeReduce(merge, depth=int(math.log(tasks, 4)) + 1)]
+        return _summed(sums, size).reshape(-1, columns)
 
     return summed_changes
 
 
+def _non_zero(amounts: np.ndarray) -> _Cells:
+    places = np.flatnonzero(amounts)
+    return places.astype(np.min_scalar_type(len(amounts))), amounts[places]
+
+
+def _summed(parts: list[_Cells], size: int) -> np.ndarray:
+    total = np.zeros(size)
+    for places, amounts in parts:
+        total[places] += amounts
+    return total
+
+
 def block_changes(blocks: DataFrame, weights: DataFrame, change: BlockChange) -> DataFrame:
     """Hand each block just its own terms' rows of ``weights`` (``position``, ``weights``), by a join.
 

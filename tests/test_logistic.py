@@ -1,8 +1,10 @@
 import math
+import pickle
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.errors import PySparkException
 
 from labelgrove import Features
@@ -126,6 +128,22 @@ def test_each_group_gets_the_model_of_its_own_rows(rows, sample, configure, grou
     assert_same_rows(fit_per_group(rows, MIXED, "site"), expected, tolerance=1e-12)
 
 
+@pytest.mark.parametrize("most_bytes", [2**20, 2**16], ids=["sums-fetched", "summed-by-spark"])
+def test_a_pass_over_large_groups_fetches_only_the_terms_that_each_group_has(spark, configure, monkeypatch, most_bytes):
+    def measuring(rdd, collect=RDD.collect):
+        fetched.append(len(pickle.dumps(results := collect(rdd))))
+        return results
+
+    fetched = []
+    monkeypatch.setattr(RDD, "collect", measuring)
+    configure({limits.GROUP_ROWS: 5, limits.BROADCAST_BYTES: most_bytes})
+    rows = spark.range(600).selectExpr("id % 30 AS site", "string(id % 150) AS remark", "int(id % 7 = 0) AS label")
+    weights = fit_per_group(rows, Features(("remark",)), "site", Schedule(0.1, 2)).collect()
+    assert len(fetched) == 2 and max(fetched) < 20 * len(weights)
+    models = {site: direct.fit(own, ["remark"], [], 0.1, 2) for site, own in rows.toPandas().groupby("site")}
+    assert_same_rows(weights, [(site, *term, weight) for site in models for term, weight in models[site].items()])
+
+
 def test_further_training_keeps_the_vocabulary_frozen(rows, sample, table):
     start = {("intercept", ""): 0.5, ("kind", "a"): -1000.0, ("kind", "b"): 1000.0}
     start |= {("kind", "gone"): 2.0, ("no such feature", "a"): 3.0}
