@@ -89,10 +89,8 @@ class Block(NamedTuple):
         np.divide(self.shares[rows, :, None], residual, out=residual)
         residual -= self.positive_shares[rows, :, None]
 
-    def add_gradient(
-        self, into: np.ndarray, weights: np.ndarray, start: int, stop: int, scale: float | np.ndarray = 1.0
-    ) -> np.ndarray:
-        """Add ``scale`` times the log-loss gradient of the rows from ``start`` up to ``stop``.
+    def add_gradient(self, into: np.ndarray, weights: np.ndarray, start: int, stop: int) -> np.ndarray:
+        """Add the log-loss gradient of the rows from ``start`` up to ``stop``.
 
         Both matrices have one row per term and one column per model, the models of each sample side by side. Returns
         the rows' scores under the first model.
@@ -107,9 +105,9 @@ class Block(NamedTuple):
         scores = z[:, 0].copy()
         self.to_residuals(z, slice(start, stop))
 
-        into[: self.width] += scale * (dense.T @ z)
+        into[: self.width] += dense.T @ z
         if len(rows):
-            np.add.at(into, terms, scale * values * z[rows])
+            np.add.at(into, terms, values * z[rows])
         return scores
 
     def gradient(self, weights: np.ndarray) -> np.ndarray:

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from labelgrove.functions.arrays import list_column
 from labelgrove.operators.logistic.blocks import Block
-from labelgrove.operators.logistic.design import TERM, BlockChange, Design, block_changes, change_adder
+from labelgrove.operators.logistic.design import TERM, AnyBlock, BlockChange, Design, block_changes, change_adder
 from labelgrove.operators.patterns import Patterns
 from labelgrove.plans.counts import sum_arrays
 from labelgrove.plans.limits import BROADCAST_BYTES
 from labelgrove.plans.lineage import cached, materialize, restage, stage
 
 # Maps a block, its terms' weights with one column per model, and each model's rate to the change of those weights.
-Pass = Callable[[Block, np.ndarray, np.ndarray], np.ndarray]
+# A last column counts the copies of each weight whose changes are to be averaged; it is 0 if they are to be added.
+Pass = Callable[[AnyBlock, np.ndarray, np.ndarray], np.ndarray]
 
 
 class Schedule(NamedTuple):
@@ -52,7 +53,7 @@ def descend(design: Design, schedules: Sequence[Schedule], samples: int, size: i
     """Run every schedule by full-batch descent on every sample of a design that has at most ``size`` rows."""
 
     def step_downhill(block: Block, weights: np.ndarray, rates: np.ndarray) -> np.ndarray:
-        return -rates * block.gradient(weights)
+        return np.column_stack([-rates * block.gradient(weights), np.zeros(len(weights))])
 
     return run_passes(design, design.blocks(size), schedules, samples, step_downhill)
 
@@ -63,7 +64,7 @@ def run_passes(
     schedules: Sequence[Schedule],
     samples: int,
     one_pass: Pass,
-    averaged: bool = False,
+    kind: type[AnyBlock] = Block,
 ) -> DataFrame:
     """After each pass, move every weight by the sum of the changes that its blocks ask for, or by their mean."""
     if any(schedule.passes < 1 for schedule in schedules):
@@ -72,14 +73,13 @@ def run_passes(
     stops = {schedule.passes for schedule in schedules}
     rate_by_model = np.tile(rates, samples)
 
-    def change(block: Block, weights: np.ndarray) -> np.ndarray:
-        """The changes, and a last column whose sum over the blocks is what their sum is divided by, or else 0."""
-        return np.column_stack([one_pass(block, weights, rate_by_model), np.full(len(weights), averaged)])
+    def change(block: AnyBlock, weights: np.ndarray) -> np.ndarray:
+        return one_pass(block, weights, rate_by_model)
 
     fits_broadcast = 8 * design.width * len(rate_by_model) <= BROADCAST_BYTES.of(blocks.sparkSession)
     with cached(blocks):
         passes = _passes_by_broadcast if fits_broadcast else _passes_by_joins
-        snapshots = passes(design, blocks, len(rate_by_model), change, stops)
+        snapshots = passes(design, blocks, len(rate_by_model), change, stops, kind)
 
     def models_at(stop: int) -> DataFrame:
         picks = [
@@ -96,13 +96,13 @@ def run_passes(
 
 
 def _passes_by_broadcast(
-    design: Design, blocks: DataFrame, models: int, change: BlockChange, stops: set[int]
+    design: Design, blocks: DataFrame, models: int, change: BlockChange, stops: set[int], kind: type[AnyBlock]
 ) -> dict[int, DataFrame]:
     weights = np.zeros((design.width, models))
     given = design.terms.where("start != 0").select("position", "start").toArrow()
     weights[given["position"].to_numpy()] = given["start"].to_numpy()[:, None]
 
-    summed_changes, snapshots = change_adder(blocks, change, models + 1), {}
+    summed_changes, snapshots = change_adder(blocks, change, models + 1, kind), {}
     for done in range(1, max(stops) + 1):
         sums = summed_changes(weights)
         weights = weights + sums[:, :-1] / np.maximum(sums[:, -1:], 1)
@@ -113,13 +113,13 @@ def _passes_by_broadcast(
 
 
 def _passes_by_joins(
-    design: Design, blocks: DataFrame, models: int, change: BlockChange, stops: set[int]
+    design: Design, blocks: DataFrame, models: int, change: BlockChange, stops: set[int], kind: type[AnyBlock]
 ) -> dict[int, DataFrame]:
     weights = design.terms.selectExpr("position", f"array_repeat(start, {models}) AS weights")
     moved = f"transform(weights, (weight, model) -> weight + coalesce(sums[model] / greatest(sums[{models}], 1), 0))"
     snapshots = {}
     for done in range(1, max(stops) + 1):
-        changes = block_changes(blocks, weights, change)
+        changes = block_changes(blocks, weights, change, kind)
         sums = changes.groupBy("position").agg(sum_arrays("change", models + 1).alias("sums"))
         following = weights.join(sums, "position", "left").selectExpr("position", f"{moved} AS weights")
         weights = stage(following) if done - 1 in stops else restage(weights, following)

@@ -17,6 +17,7 @@ from labelgrove.functions.arrays import list_column, matrix
 from labelgrove.functions.sql import constant_array
 from labelgrove.operators.encoding import learn_vocabulary, look_up_categories
 from labelgrove.operators.logistic.blocks import Block
+from labelgrove.operators.logistic.stacks import Stack
 from labelgrove.operators.patterns import Patterns
 from labelgrove.plans.joins import lookup
 from labelgrove.plans.limits import BROADCAST_BYTES
@@ -29,8 +30,10 @@ WEIGHT_SCHEMA = "model_id bigint, feature string, category string, weight double
 ROW_COLUMNS = ("positions", MEASURES, "shares", "positive_shares")
 BLOCK_SCHEMA = "positions array<bigint>, block binary"
 
+# The forms in which rows are stored for training.
+AnyBlock = Block | Stack
 # Maps a block and its terms' weights, one row per term, to amounts with one row per term.
-BlockChange = Callable[[Block, np.ndarray], np.ndarray]
+BlockChange = Callable[[AnyBlock, np.ndarray], np.ndarray]
 # Some places in a flattened matrix, and the amounts there.
 _Cells = tuple[np.ndarray, np.ndarray]
 
@@ -99,7 +102,10 @@ class Design:
 
 
 def pack_block(rows: pa.RecordBatch | pa.Table) -> pa.RecordBatch:
-    block = Block.of(*(matrix(rows[name]) for name in ROW_COLUMNS))
+    return block_record(Block.of(*(matrix(rows[name]) for name in ROW_COLUMNS)))
+
+
+def block_record(block: AnyBlock) -> pa.RecordBatch:
     return pa.record_batch({"positions": [block.positions], "block": [block.to_bytes()]})
 
 
@@ -113,7 +119,9 @@ def require_finite_measures(packed: DataFrame, features: Features) -> None:
         raise InputError("a logistic model needs a finite value for every measure; set the other rows aside")
 
 
-def change_adder(blocks: DataFrame, change: BlockChange, columns: int) -> Callable[[np.ndarray], np.ndarray]:
+def change_adder(
+    blocks: DataFrame, change: BlockChange, columns: int, kind: type[AnyBlock] = Block
+) -> Callable[[np.ndarray], np.ndarray]:
     """A function that sends a matrix of all weights to the blocks, and sums the ``columns`` of their changes.
 
     Each call is one Spark job, over an RDD because planning a query anew would take as long as a small pass. Each task
@@ -129,7 +137,7 @@ def change_adder(blocks: DataFrame, change: BlockChange, columns: int) -> Callab
         def add_up(rows: Iterator[Row]) -> Iterator[_Cells]:
             settle_imports()
             total = np.zeros((len(weights), columns))
-            for block in (Block.from_bytes(row.block) for row in rows):
+            for block in (kind.from_bytes(row.block) for row in rows):
                 total[block.positions] += change(block, weights[block.positions])
             yield _non_zero(total.ravel())
 
@@ -158,7 +166,9 @@ def _summed(parts: list[_Cells], size: int) -> np.ndarray:
     return total
 
 
-def block_changes(blocks: DataFrame, weights: DataFrame, change: BlockChange) -> DataFrame:
+def block_changes(
+    blocks: DataFrame, weights: DataFrame, change: BlockChange, kind: type[AnyBlock] = Block
+) -> DataFrame:
     """Hand each block just its own terms' rows of ``weights`` (``position``, ``weights``), by a join.
 
     Returns the ``change`` that each block asks for at each of its positions. Nothing ever holds all the weights, so
@@ -171,7 +181,7 @@ def block_changes(blocks: DataFrame, weights: DataFrame, change: BlockChange) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for stored, own in zip(*batch.columns, strict=True):
-                block = Block.from_bytes(stored.as_py())
+                block = kind.from_bytes(stored.as_py())
                 changes = change(block, own.values.to_numpy().reshape(len(block.positions), -1))
                 yield pa.record_batch({"position": block.positions, "change": list_column(changes)})
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from labelgrove.errors import NoTrainingRowsError
 from labelgrove.features import CATEGORIES, MEASURES, Features
+from labelgrove.functions.arrays import matrix
 from labelgrove.functions.sql import quote
-from labelgrove.operators.logistic.blocks import Block
 from labelgrove.operators.logistic.descent import DEFAULT_SCHEDULE, Schedule, run_passes
 from labelgrove.operators.logistic.design import (
     BLOCK_SCHEMA,
@@ -20,11 +20,12 @@ from labelgrove.operators.logistic.design import (
     ROW_COLUMNS,
     TERM,
     Design,
-    pack_block,
+    block_record,
     store_blocks,
 )
+from labelgrove.operators.logistic.stacks import Stack
 
-_BLOCKS_PER_TASK = 16
+_BLOCKS_PER_STACK = 64
 
 
 def fit_by_sgd(
@@ -63,26 +64,27 @@ def fit_by_sgd(
         known = terms.join(start, list(TERM), "left")
         terms = known.withColumn("start", F.coalesce("weight", "start")).select(terms.columns)
 
-    def train_alone(block: Block, before: np.ndarray, rates: np.ndarray) -> np.ndarray:
-        block, own = block._replace(dense=block.dense.astype(np.float64)), before.copy()
-        for first in range(0, len(block.dense), batch_size):
-            # Dividing by the root makes a batch's step as noisy as that of a single row at the same rate.
-            block.add_gradient(own, own, first, first + batch_size, -rates / math.sqrt(batch_size))
-        return own - before
+    def one_pass(stack: Stack, before: np.ndarray, rates: np.ndarray) -> np.ndarray:
+        # Dividing by the root makes a batch's step as noisy as that of a single row at the same rate.
+        return np.column_stack([stack.train(before, rates / math.sqrt(batch_size)), np.bincount(stack.terms)])
 
-    blocks = _shuffled_blocks(design, n_blocks)
-    fitted = run_passes(replace(design, terms=terms), blocks, schedules, 1, train_alone, averaged=True)
+    stacks = _shuffled_stacks(design, n_blocks, batch_size)
+    fitted = run_passes(replace(design, terms=terms), stacks, schedules, 1, one_pass, Stack)
     if start is None:
         return fitted
     model_ids = F.expr(f"explode(sequence(0L, {len(schedules) - 1}))")
     return fitted.unionByName(start.join(design.terms, list(TERM), "left_anti").withColumn("model_id", model_ids))
 
 
-def _shuffled_blocks(design: Design, n_blocks: int) -> DataFrame:
+def _shuffled_stacks(design: Design, n_blocks: int, batch_size: int) -> DataFrame:
     def pack(rows: pa.Table) -> pa.Table:
-        return pa.table(pack_block(rows.sort_by("turn")))
+        turns = rows["turn"].to_numpy()
+        in_order = np.lexsort((turns, turns % n_blocks))
+        blocks = np.split(in_order, np.flatnonzero(np.diff(turns[in_order] % n_blocks)) + 1)
+        labels = matrix(rows["positive_shares"])[:, 0]
+        stack = Stack.of(blocks, matrix(rows["positions"]), matrix(rows[MEASURES]), labels, batch_size)
+        return pa.table(block_record(stack))
 
-    cores = design.rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, n_blocks), n_blocks // _BLOCKS_PER_TASK)
-    dealt = design.rows.select(*ROW_COLUMNS, "turn", F.pmod("turn", F.lit(n_blocks)).cast("int").alias("number"))
-    return store_blocks(dealt.repartitionById(tasks, "number").groupBy("number").applyInArrow(pack, BLOCK_SCHEMA))
+    stacks = math.ceil(n_blocks / _BLOCKS_PER_STACK)
+    dealt = design.rows.selectExpr(*ROW_COLUMNS, "turn", f"int(pmod(turn, {n_blocks}) % {stacks}) AS stack")
+    return store_blocks(dealt.repartitionById(stacks, "stack").groupBy("stack").applyInArrow(pack, BLOCK_SCHEMA))

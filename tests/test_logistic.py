@@ -11,7 +11,7 @@ from labelgrove import Features
 from labelgrove.errors import InputError, NoModelError, NotConvergedError, NoTrainingRowsError
 from labelgrove.jobs import catalog
 from labelgrove.operators.evaluation import confusion_counts
-from labelgrove.operators.logistic import descent
+from labelgrove.operators.logistic import descent, stochastic
 from labelgrove.operators.logistic.blocks import Block
 from labelgrove.operators.logistic.descent import Schedule, continue_descent, fit_by_descent
 from labelgrove.operators.logistic.design import WEIGHT_SCHEMA, change_adder, store_blocks
@@ -207,6 +207,43 @@ def test_stochastic_descent_depends_on_no_setting_and_on_no_other_schedule(rows,
     assert fit(rows) == pytest.approx(expected, abs=1e-12)
 
 
+def descend_block_by_block(rows, start, n_blocks, batch_size, rate, passes):
+    frame = rows.selectExpr("*", "xxhash64(12345, id) AS turn").toPandas().sort_values("turn")
+    plain = {"intercept": np.ones(len(frame)), "x": frame.x}
+    design = np.column_stack([plain[name] if name in plain else frame[name] == value for name, value in start])
+    blocks = [np.flatnonzero(frame.turn % n_blocks == number) for number in range(n_blocks)]
+    labels, weights = frame.label.to_numpy(), np.array(list(start.values()))
+    for _ in range(passes):
+        copies = np.tile(weights, (n_blocks, 1))
+        for own, block in zip(copies, blocks):
+            for batch in np.split(block, range(batch_size, len(block), batch_size)):
+                residuals = 1 / (1 + np.exp(-design[batch] @ own)) - labels[batch]
+                own -= rate / math.sqrt(batch_size) * residuals @ design[batch]
+        weights = np.average(copies, axis=0, weights=[design[block].any(axis=0) for block in blocks])
+    return dict(zip(start, weights))
+
+
+@pytest.fixture
+def stored_stacks(monkeypatch):
+    """The number of stored stacks of each stochastic fit."""
+
+    def counting(packed):
+        counts.append((stored := store_blocks(packed)).count())
+        return stored
+
+    counts = []
+    monkeypatch.setattr(stochastic, "store_blocks", counting)
+    return counts
+
+
+def test_stacked_blocks_learn_what_each_would_learn_alone(rows, sample, table, stored_stacks):
+    start = fitted(sample, 0.1, 1)
+    model = table([(0, *term, weight) for term, weight in start.items()], WEIGHT_SCHEMA)
+    weights = weights_of(fit_by_sgd(rows, MIXED, "id", [Schedule(0.5, 3)], model, batch_size=3, block_size=8))
+    assert weights == pytest.approx(descend_block_by_block(rows, start, 75, 3, 0.5, 3), abs=1e-12)
+    assert stored_stacks == [2]
+
+
 def test_scoring_is_strict_at_one_half_and_safe_at_extremes(table, either_size):
     weights = [(4, "intercept", "", 0.0), (4, "color", "a", 1000.0), (4, "color", "b", -1000.0), (4, "size", "s", 1.0)]
     rows = [("a", "s", 1.0, 1), ("b", "s", 0.0, 0), ("z", "z", 0.5, 0), (None, "s", 1 / (1 + math.exp(-1)), 1)]
