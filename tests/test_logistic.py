@@ -244,6 +244,19 @@ def test_stacked_blocks_learn_what_each_would_learn_alone(rows, sample, table, s
     assert stored_stacks == [2]
 
 
+def test_a_grid_of_stochastic_candidates_shares_one_stack(rows, sample, table, stored_stacks):
+    start, grid = fitted(sample, 0.1, 1), [Schedule(rate, passes) for rate in (0.01, 0.1, 0.5) for passes in (2, 3)]
+    model = table([(0, *term, weight) for term, weight in start.items()], WEIGHT_SCHEMA)
+    found = {row[:3]: row.weight for row in fit_by_sgd(rows, MIXED, "id", grid, model, block_size=60).collect()}
+    expected = {
+        (index, *term): weight
+        for index, schedule in enumerate(grid)
+        for term, weight in descend_block_by_block(rows, start, 10, 16, *schedule).items()
+    }
+    assert found == pytest.approx(expected, abs=1e-12)
+    assert stored_stacks == [1]
+
+
 def test_scoring_is_strict_at_one_half_and_safe_at_extremes(table, either_size):
     weights = [(4, "intercept", "", 0.0), (4, "color", "a", 1000.0), (4, "color", "b", -1000.0), (4, "size", "s", 1.0)]
     rows = [("a", "s", 1.0, 1), ("b", "s", 0.0, 0), ("z", "z", 0.5, 0), (None, "s", 1 / (1 + math.exp(-1)), 1)]
