@@ -14,18 +14,12 @@ from labelgrove.features import CATEGORIES, MEASURES, Features
 from labelgrove.functions.arrays import matrix
 from labelgrove.functions.sql import quote
 from labelgrove.operators.logistic.descent import DEFAULT_SCHEDULE, Schedule, run_passes
-from labelgrove.operators.logistic.design import (
-    BLOCK_SCHEMA,
-    INTERCEPT,
-    ROW_COLUMNS,
-    TERM,
-    Design,
-    block_record,
-    store_blocks,
-)
+from labelgrove.operators.logistic.design import BLOCK_SCHEMA, INTERCEPT, TERM, Design, block_record, store_blocks
 from labelgrove.operators.logistic.stacks import Stack
 
 _BLOCKS_PER_STACK = 64
+# Spark writes rows straight out for a modest number of receiving tasks; for more, each sender first holds all its rows.
+_TASKS_PER_CORE = 8
 
 
 def fit_by_sgd(
@@ -48,13 +42,8 @@ def fit_by_sgd(
     n_blocks = math.ceil(rows.count() / block_size)
     if not n_blocks:
         raise NoTrainingRowsError
-    examples = features.pack(rows).selectExpr(
-        CATEGORIES,
-        MEASURES,
-        "array(1D) AS shares",
-        "array(double(label)) AS positive_shares",
-        f"xxhash64({seed}, {quote(id_column)}) AS turn",
-    )
+    turn = f"xxhash64({seed}, {quote(id_column)}) AS turn"
+    examples = features.pack(rows).selectExpr(CATEGORIES, MEASURES, "double(label) AS label", turn)
     design = Design.of(examples, features)
 
     uniform = f"pmod(xxhash64({seed}, feature, category), {2**32}) / {2**32}"
@@ -81,10 +70,16 @@ def _shuffled_stacks(design: Design, n_blocks: int, batch_size: int) -> DataFram
         turns = rows["turn"].to_numpy()
         in_order = np.lexsort((turns, turns % n_blocks))
         blocks = np.split(in_order, np.flatnonzero(np.diff(turns[in_order] % n_blocks)) + 1)
-        labels = matrix(rows["positive_shares"])[:, 0]
+        labels = rows["label"].to_numpy()
         stack = Stack.of(blocks, matrix(rows["positions"]), matrix(rows[MEASURES]), labels, batch_size)
         return pa.table(block_record(stack))
 
     stacks = math.ceil(n_blocks / _BLOCKS_PER_STACK)
-    dealt = design.rows.selectExpr(*ROW_COLUMNS, "turn", f"int(pmod(turn, {n_blocks}) % {stacks}) AS stack")
-    return store_blocks(dealt.repartitionById(stacks, "stack").groupBy("stack").applyInArrow(pack, BLOCK_SCHEMA))
+    tasks = min(stacks, _TASKS_PER_CORE * design.rows.sparkSession.sparkContext.defaultParallelism)
+    narrowest = "smallint" if design.width <= 2**15 else "int" if design.width <= 2**31 else "bigint"
+    dealt = design.rows.selectExpr(
+        f"CAST(positions AS array<{narrowest}>) AS positions",
+        *(MEASURES, "label", "turn"),
+        f"int(pmod(turn, {n_blocks}) % {stacks}) AS stack",
+    )
+    return store_blocks(dealt.repartitionById(tasks, "stack").groupBy("stack").applyInArrow(pack, BLOCK_SCHEMA))

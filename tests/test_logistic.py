@@ -257,6 +257,19 @@ def test_a_grid_of_stochastic_candidates_shares_one_stack(rows, sample, table, s
     assert stored_stacks == [1]
 
 
+def test_stochastic_descent_deals_narrow_rows_to_a_bounded_number_of_tasks(spark, monkeypatch):
+    def recording(dealt, tasks, key, repartition=type(spark.range(0)).repartitionById):
+        shuffles.append((tasks, [kind for _, kind in dealt.dtypes if kind.startswith("array")]))
+        return repartition(dealt, tasks, key)
+
+    shuffles = []
+    rows = spark.range(14_000).selectExpr("id", "string(id % 3) AS kind", "int(id % 3 = 0) AS label")
+    monkeypatch.setattr(type(rows), "repartitionById", recording)
+    weights = weights_of(fit_by_sgd(rows, Features(("kind",)), "id", [Schedule(8, 1)], block_size=1))
+    assert shuffles == [(8 * spark.sparkContext.defaultParallelism, ["array<smallint>", "array<double>"])]
+    assert weights["kind", "0"] > 0 > weights["kind", "1"]
+
+
 def test_scoring_is_strict_at_one_half_and_safe_at_extremes(table, either_size):
     weights = [(4, "intercept", "", 0.0), (4, "color", "a", 1000.0), (4, "color", "b", -1000.0), (4, "size", "s", 1.0)]
     rows = [("a", "s", 1.0, 1), ("b", "s", 0.0, 0), ("z", "z", 0.5, 0), (None, "s", 1 / (1 + math.exp(-1)), 1)]
