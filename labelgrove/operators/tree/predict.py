@@ -11,6 +11,7 @@ from labelgrove.features import CATEGORIES, MEASURES, Features
 from labelgrove.functions.sql import array_sql, column, text_sql
 from labelgrove.operators.patterns import for_each_model
 from labelgrove.operators.tree.nodes import NODE, ROOT, branch_sql
+from labelgrove.operators.tree.routing import route_in_tasks
 from labelgrove.plans.codegen import unfused, with_fenced_column
 from labelgrove.plans.joins import lookup
 from labelgrove.plans.limits import collect_if_small, distinct_keys, fits_broadcast
@@ -22,8 +23,8 @@ _LEVELS_PER_REWRITE = 12
 def predict_with_trees(rows: DataFrame, nodes: DataFrame, features: Features) -> DataFrame:
     """Add ``leaf_id`` and ``prediction``. Rows that have no ``model_id`` are repeated for every tree.
 
-    Small trees become a ``CASE`` expression, and the result a plain projection. Large trees are joined level by
-    level. Works on streams too.
+    Small trees become a ``CASE`` expression, and the result a plain projection. Large trees are walked inside
+    tasks. They are joined level by level only for a stream, or if not even their crown can be broadcast.
     """
     rows = features.pack(rows)
     nodes = nodes.withColumn("_index", features.index_of()).selectExpr(
@@ -43,7 +44,9 @@ def predict_with_trees(rows: DataFrame, nodes: DataFrame, features: Features) ->
     if not model_ids:
         raise NoModelError("there is no tree to predict with")
     if collected is None:
-        return _route_by_joins(for_each_model(rows, model_ids).drop("_slot"), nodes, features)
+        paired = for_each_model(rows, model_ids).drop("_slot")
+        routed = None if rows.isStreaming else route_in_tasks(paired, nodes)
+        return _route_by_joins(paired, nodes, features) if routed is None else routed
     return _route_by_case(rows, collected, model_ids, features, dict(nodes.dtypes)["_prediction"])
 
 

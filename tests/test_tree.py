@@ -188,6 +188,26 @@ def test_a_deep_tree_is_followed_to_its_end(tiny, table, configure, inline_rows,
     assert_same_rows(arrivals, [("s", "r" + "0" * depth, 1, 5), ("l", "r1", 0, 3)])
 
 
+@pytest.mark.parametrize(
+    "settings", [{}, {limits.BROADCAST_BYTES: 12_000, limits.GROUP_ROWS: 4}], ids=["whole-trees", "subtrees"]
+)
+def test_large_trees_are_walked_without_a_join_per_level(table, noisy, noisy_rows, configure, monkeypatch, settings):
+    configure({limits.INLINE_ROWS: 2} | settings)
+    monkeypatch.setattr("labelgrove.operators.tree.predict._route_by_joins", lambda *_: pytest.fail("joined by level"))
+    trees = {key: direct.grow(noisy, ["a", "b"], ["x"], name) for key, name in ((1, "entropy"), (10, "gini"))}
+    columns = ["feature", "category", "threshold", "prediction"]
+    schema = "model_id bigint, node_id string, feature string, category string, threshold double, prediction int"
+    nodes = [(key, node_id, *map(node.get, columns)) for key in trees for node_id, node in trees[key].items()]
+    expected = [
+        (key, *row)
+        for key, tree in trees.items()
+        for row in zip(noisy.a, direct.leaves_reached(noisy, tree), direct.tree_predictions(noisy, tree))
+    ]
+    routed = predict_with_trees(noisy_rows.union(noisy_rows), table(nodes, schema), NOISY)
+    assert_same_rows(routed.select("model_id", "a", "leaf_id", "prediction"), 2 * expected)
+    assert predict_with_trees(noisy_rows.limit(0), table(nodes, schema), NOISY).isEmpty()
+
+
 def test_every_leaf_of_a_saved_tree_is_reached_by_the_row_built_for_it(table):
     # A saved tree for fungi: each test with the classes of its two branches.
     tests = {
