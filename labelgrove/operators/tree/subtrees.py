@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from labelgrove.features import CATEGORIES, MEASURES
-from labelgrove.functions.arrays import matrix
+from labelgrove.functions.arrays import list_column, matrix
 from labelgrove.functions.impurity import Impurity
 from labelgrove.operators.tree.gains import GAIN_DECIMALS, array_gains
 from labelgrove.plans.lineage import shuffle_partitions
 
+# Nodes of one depth are searched together while their tests have no more than this many class counts.
+_COUNTS_PER_SEARCH = 2**17
+
 
 def finish_in_tasks(
     rows: DataFrame, open_nodes: DataFrame, criteria: Sequence[Impurity], max_depth: int | None
@@ -32,14 +35,14 @@ def finish_in_tasks(
         tests, codes = _encode(patterns)
         # The last count is that of the pattern itself.
         sample_counts = matrix(patterns["counts"])[:, :-1]
-        descendants = []
+        descendants = [schema.empty_table()]
         for node in nodes.to_pylist():
             sample, criterion = divmod(node["model_id"], len(criteria))
             counts = sample_counts.reshape(len(codes), -1, len(node["counts"]))[:, sample]
             used = counts.any(axis=1)
             grown = _descendants(node["node_id"], tests, codes[used], counts[used], criteria[criterion], max_depth)
-            descendants += [child | {"model_id": node["model_id"]} for child in grown]
-        return pa.Table.from_pylist(descendants, schema)
+            descendants += [level.append_column("model_id", pa.repeat(node["model_id"], len(level))) for level in grown]
+        return pa.concat_tables(descendants, promote_options="permissive").cast(schema).combine_chunks()
 
     # The partition count is explicit because Spark would size partitions by their bytes, not by their work.
     tasks = shuffle_partitions(rows.sparkSession)
@@ -65,30 +68,64 @@ def _encode(patterns: pa.Table) -> tuple[pa.Table, np.ndarray]:
 
 def _descendants(
     root: str, tests: pa.Table, codes: np.ndarray, counts: np.ndarray, impurity: Impurity, max_depth: int | None
-) -> Iterator[dict]:
+) -> Iterator[pa.Table]:
+    """Grow many nodes of one depth at a time, since most are too small to be worth NumPy calls of their own.
+
+    Each node *owns* a run of ``candidates``, the tests that its parent had, and its rows' codes point into that run.
+    """
     features, thresholds = tests["feature_index"].to_numpy(), tests["threshold"].to_numpy()
-    waiting = [(root, np.arange(len(tests)), codes, counts)]
+    tests, width = tests.combine_chunks(), codes.shape[1]
+    waiting = [(np.array([root], object), np.zeros(len(tests), int), np.arange(len(tests)), codes, counts)]
     while waiting:
-        node_id, candidates, codes, counts = waiting.pop()
-        per_class = [np.bincount(codes.ravel(), np.repeat(own, codes.shape[1]), len(candidates)) for own in counts.T]
+        node_ids, owners, candidates, codes, counts = waiting.pop()
+        per_class = [_tally(codes, own, len(candidates)) for own in counts.T]
         occurs = np.any(per_class, axis=0)
-        candidates, codes, equal = candidates[occurs], (occurs.cumsum() - 1)[codes], np.transpose(per_class)[occurs]
+        owners, candidates, equal = owners[occurs], candidates[occurs], np.compress(occurs, per_class, axis=1)
+        is_first = np.diff(owners, prepend=-1) > 0
+        node_ids, owners, firsts = node_ids[owners[is_first]], is_first.cumsum() - 1, np.flatnonzero(is_first)
 
         # Each feature's counts add up to the node's, so one running sum serves the thresholds of all features.
-        whole, is_category = counts.sum(axis=0), np.isnan(thresholds[candidates])
-        at_or_above = (features[candidates, None] + 1) * whole - equal.cumsum(axis=0) + equal
-        true = np.where(is_category[:, None], equal, at_or_above)
-        gains = array_gains(impurity, whole[None], true)
+        wholes, is_category = np.add.reduceat(equal, firsts, axis=1) / width, np.isnan(thresholds[candidates])
+        whole, earlier = wholes.take(owners, axis=1), (width * (wholes.cumsum(axis=1) - wholes)).take(owners, axis=1)
+        at_or_above = earlier + (features[candidates] + 1) * whole - equal.cumsum(axis=1) + equal
+        true = np.where(is_category, equal, at_or_above)
+        gains = array_gains(impurity, whole.T, true.T)
         merits = np.where(np.isinf(thresholds[candidates]) | np.isnan(gains), 0, np.rint(gains * 10**GAIN_DECIMALS))
-        best = merits.argmax()
-        if merits[best] <= 0:
+        strongest = np.flatnonzero(merits == np.maximum.reduceat(merits, firsts)[owners])
+        best = strongest[strongest.searchsorted(firsts)]
+
+        # The children of the true sides come first, then those of the false sides.
+        sides, won = np.repeat([0, 1], len(best)), np.tile(best, 2)
+        child_ids = np.concatenate([node_ids + "0", node_ids + "1"])
+        child_counts = np.hstack([true[:, best], wholes - true[:, best]]).T.astype(np.int64)
+        exists = merits[won] > 0
+        if not exists.any():
             continue
+        chosen = tests.take(candidates[won])
+        children = {"gain": gains[won], "side": sides, "node_id": child_ids, "counts": list_column(child_counts)}
+        yield pa.table(dict(zip(chosen.column_names, chosen.columns, strict=True)) | children).filter(exists)
+        if len(node_ids[0]) == max_depth:
+            continue
+
+        renumbered = occurs.cumsum() - 1
+        row_nodes = owners[renumbered[codes[:, 0]]]
+        row_tests = best[row_nodes]
+        tested = renumbered[codes[np.arange(len(codes)), features[candidates[row_tests]]]]
+        fails = np.where(is_category[row_tests], tested != row_tests, tested < row_tests)
+        is_open = (exists & (np.count_nonzero(child_counts, axis=1) > 1))[row_nodes + fails * len(best)]
+        if equal.size > _COUNTS_PER_SEARCH:
+            for own_ids, members in zip(np.split(child_ids, 2), (is_open & ~fails, is_open & fails), strict=True):
+                if members.any():
+                    waiting.append((own_ids, owners, candidates, renumbered.take(codes[members]), counts[members]))
+        elif is_open.any():
+            moved = renumbered.take(codes[is_open])
+            moved += fails[is_open, None] * len(candidates)
+            both_sides = np.append(owners, owners + len(best)), np.tile(candidates, 2)
+            waiting.append((child_ids, *both_sides, moved, counts[is_open]))
+
 
-        test = tests.slice(candidates[best], 1).to_pylist()[0] | {"gain": gains[best]}
-        tested = codes[:, test["feature_index"]]
-        holds = tested == best if is_category[best] else tested >= best
-        for side, members in enumerate((holds, ~holds)):
-            child_id, child_counts = f"{node_id}{side}", counts[members].sum(axis=0)
-            yield test | {"side": side, "node_id": child_id, "counts": child_counts.tolist()}
-            if np.count_nonzero(child_counts) > 1 and len(node_id) != max_depth:
-                waiting.append((child_id, candidates, codes[members], counts[members]))
+def _tally(codes: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` codes, the summed counts of the rows that hold it."""
+    rows = np.flatnonzero(counts)
+    amounts = np.repeat(counts[rows].astype(np.float64), codes.shape[1])
+    return np.bincount(codes.take(rows, axis=0).ravel(), amounts, size)

@@ -2,17 +2,19 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from labelgrove import Features
 from labelgrove.errors import NoModelError, NoTrainingRowsError
+from labelgrove.features import CATEGORIES, MEASURES
 from labelgrove.functions.impurity import entropy, gini
 from labelgrove.operators.patterns import Patterns, with_label_counts
-from labelgrove.operators.tree import grow
+from labelgrove.operators.tree import grow, subtrees
 from labelgrove.operators.tree import nodes as node_tables
 from labelgrove.operators.tree.explain import leaf_rules, listing
-from labelgrove.operators.tree.gains import category_tests
+from labelgrove.operators.tree.gains import array_gains, category_tests
 from labelgrove.operators.tree.grow import fit_tree, grow_trees
 from labelgrove.operators.tree.many_classes import fit_many_class_tree
 from labelgrove.operators.tree.predict import first_seen_labels, predict_with_trees
@@ -166,6 +168,21 @@ def test_trees_grown_together_equal_trees_grown_alone(noisy, noisy_rows, configu
     assert_same_rows(grow_trees(patterns, [entropy, gini], max_depth).select("model_id", "node_id", *columns), expected)
 
 
+@pytest.mark.parametrize("together", [True, False], ids=["whole-depths", "wide-depths-divided"])
+def test_a_task_searches_the_nodes_of_one_depth_together(noisy, monkeypatch, together):
+    searches = []
+    monkeypatch.setattr(subtrees, "array_gains", lambda *arguments: searches.append(1) or array_gains(*arguments))
+    if not together:
+        monkeypatch.setattr(subtrees, "_COUNTS_PER_SEARCH", 40)
+    measures = [[None if math.isnan(x) else x] for x in noisy.x]
+    tests, codes = subtrees._encode(pa.table({CATEGORIES: noisy[["a", "b"]].to_numpy().tolist(), MEASURES: measures}))
+    grown = list(subtrees._descendants("r", tests, codes, np.eye(2, dtype=int)[noisy.label], entropy, None))
+    tree = direct.grow(noisy, ["a", "b"], ["x"])
+    assert (len(searches) <= max(map(len, tree))) == together
+    expected = [(node_id, node["counts"]) for node_id, node in tree.items() if node_id != "r"]
+    assert_same_rows(pa.concat_tables(grown).select(["node_id", "counts"]), expected)
+
+
 def test_a_tree_is_the_same_when_its_levels_are_too_large_to_broadcast(tiny, tiny_tree, as_if_huge):
     assert_same_rows(fit_tree(tiny, TINY), tiny_tree)
 
