@@ -1,7 +1,7 @@
 """Vocabularies and one-hot encoding. Free text ends up in category columns, so a vocabulary can have any size."""
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from labelgrove.functions.sql import array_sql
 from labelgrove.plans.codegen import with_fenced_column
 from labelgrove.plans.joins import lookup
 from labelgrove.plans.limits import INLINE_ROWS, collect_if_small
-from labelgrove.plans.lineage import materialize
+from labelgrove.plans.lineage import local_table, materialize
 from labelgrove.plans.ranks import numbered
 
 PAIR = ("feature_index", "category")
@@ -33,27 +33,39 @@ def look_up_categories(rows: DataFrame, features: Features, table: DataFrame, va
     """Add the array ``output``: for each categorical feature, the ``value`` of the row's category, or null.
 
     ``table`` has one row per ``feature`` and ``category``. A small one becomes constants, and the result a plain
-    projection. Of a large one only the categories that are commonest in ``rows`` become constants, and just the
-    rows that hold some other category go through joins. Works on streams too.
+    projection, but for a broadcast join per feature that has hundreds of categories. Of a large one only the
+    categories that are commonest in ``rows`` become constants, and just the rows that hold some other category go
+    through joins. Works on streams too.
     """
     rows = features.pack(rows)
     entries = table.select(features.index_of().alias("feature_index"), "category", F.col(value).alias("value"))
     value_type = entries.schema["value"].dataType.simpleString()
 
-    def constants(collected: Iterable[tuple]) -> tuple[str, str]:
+    def constants(collected: Iterable[tuple], joined: Sequence[int] = ()) -> tuple[str, str]:
         """SQL for the array of values, and for the test that all of a row's categories are among the constants."""
         by_feature = _by_feature(collected)
         values, covered = [], ["true"]
         for index in range(len(features.categorical)):
-            keys = array_sql(by_feature[index], "string")
-            items = array_sql(by_feature[index].values(), value_type)
+            if index in joined:
+                values.append(f"_value_{index}")
+                continue
+            # Free text is long and seldom repeats, so it goes last.
+            categories = sorted(by_feature[index], key=lambda category: len(category or ""))
+            keys = array_sql(categories, "string")
+            items = array_sql([by_feature[index][category] for category in categories], value_type)
             values.append(f"map_from_arrays({keys}, {items})[get({CATEGORIES}, {index})]")
             covered.append(f"array_contains({keys}, get({CATEGORIES}, {index}))")
         return f"CAST(array({', '.join(values)}) AS array<{value_type}>)", " AND ".join(covered)
 
     everything = collect_if_small(entries)
-    if everything is not None and all(len(found) <= _INLINE_CATEGORIES for found in _by_feature(everything).values()):
-        return with_fenced_column(rows, output, constants(everything)[0])
+    if everything is not None:
+        listed = _by_feature(everything)
+        wide = [index for index in range(len(features.categorical)) if len(listed[index]) > _INLINE_CATEGORIES]
+        for index in wide:
+            own = local_table(rows.sparkSession, listed[index].items(), f"category string, value {value_type}")
+            rows = _join_feature(rows, index, own, known_small=True)
+        found = with_fenced_column(rows, output, constants(everything, wide)[0])
+        return found.drop(*[f"_value_{index}" for index in wide])
 
     entries = materialize(entries)
     if rows.isStreaming:
@@ -70,10 +82,16 @@ def look_up_categories(rows: DataFrame, features: Features, table: DataFrame, va
 def _look_up_in_stream(rows: DataFrame, width: int, entries: DataFrame, output: str) -> DataFrame:
     """One stream-static join per feature, since a stream cannot be counted beforehand."""
     for index in range(width):
-        own = entries.where(f"feature_index = {index}").selectExpr("category AS _category", f"value AS _value_{index}")
-        rows = lookup(rows.withColumn("_category", F.col(CATEGORIES)[index]), own, ["_category"])
+        rows = _join_feature(rows, index, entries.where(f"feature_index = {index}"))
     values = [f"_value_{index}" for index in range(width)]
-    return rows.withColumn(output, F.array(values)).drop("_category", *values)
+    return rows.withColumn(output, F.array(values)).drop(*values)
+
+
+def _join_feature(rows: DataFrame, index: int, entries: DataFrame, known_small: bool = False) -> DataFrame:
+    """Add the ``value`` that one feature's ``entries`` give each row's category, as ``_value_`` and the index."""
+    own = entries.selectExpr("category AS _category", f"value AS _value_{index}")
+    keyed = rows.withColumn("_category", F.col(CATEGORIES)[index])
+    return lookup(keyed, own, ["_category"], known_small=known_small).drop("_category")
 
 
 def _by_feature(entries: Iterable[tuple]) -> dict[int, dict]:

@@ -39,11 +39,16 @@ class Block(NamedTuple):
         common, flags, numbers, rare = [], [], [np.empty((0, len(positions)))], []
         for place, column in enumerate(map(np.ascontiguousarray, positions.T)):
             used, occurrences = np.unique(column[column >= 0], return_counts=True)
+            first_bit = sum(map(len, common))
             common.append(used[occurrences * _DENSE_ONE_IN > len(column)])
-            flags.append(column == common[-1][:, None])
-            rows = np.flatnonzero((column >= 0) & ~flags[-1].any(axis=0))
+            matches = column == common[-1][:, None]
+            for bit, match in enumerate(matches.view(np.uint8), start=first_bit):
+                if bit % 8 == 0:
+                    flags.append(np.zeros_like(match))
+                flags[-1] |= match * (128 >> bit % 8)
+            rows = np.flatnonzero((column >= 0) & ~matches.any(axis=0))
             if 1 <= place <= measures.shape[1]:
-                numbers.append(flags[-1] * measures[:, place - 1])
+                numbers.append(matches * measures[:, place - 1])
                 rare.append((rows, column[rows], measures[rows, place - 1]))
             else:
                 rare.append((rows, column[rows], np.ones(len(rows))))
@@ -54,7 +59,7 @@ class Block(NamedTuple):
         return cls(
             positions=np.concatenate([*common, used], dtype=np.int64),
             width=width,
-            flags=np.packbits(np.concatenate(flags), axis=0).T.copy(),
+            flags=np.array(flags, np.uint8).reshape(len(flags), len(positions)).T.copy(),
             first_measure=len(common[0]),
             measures=np.concatenate(numbers).T.copy(),
             rare_rows=rows[by_row],
@@ -73,10 +78,10 @@ class Block(NamedTuple):
     def from_bytes(cls, stored: bytes) -> Block:
         return cls(*(np.take(*field) if isinstance(field, tuple) else field for field in pickle.loads(stored)))
 
-    def dense(self, rows: slice) -> np.ndarray:
-        """The common terms of a few rows, as a matrix of numbers."""
+    def dense(self, rows: slice, room: np.ndarray | None = None) -> np.ndarray:
+        """The common terms of a few rows, as a matrix of numbers. It is written into ``room``, if given."""
         flags = self.flags[rows]
-        dense = _BITS.take(flags, axis=0, mode="clip").reshape(len(flags), 8 * flags.shape[1])
+        dense = _BITS.take(flags, axis=0, out=room, mode="clip").reshape(len(flags), 8 * flags.shape[1])
         dense[:, self.first_measure : self.first_measure + self.measures.shape[1]] = self.measures[rows]
         return dense[:, : self.width]
 

@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 
 from labelgrove.functions.arrays import list_column
 from labelgrove.operators.logistic.blocks import Block
-from labelgrove.operators.logistic.design import TERM, AnyBlock, BlockChange, Design, block_changes, change_adder
+from labelgrove.operators.logistic.design import (
+    TERM,
+    AnyBlock,
+    BlockChange,
+    Design,
+    block_changes,
+    change_adder,
+    pickled_blocks,
+)
+from labelgrove.operators.logistic.stacks import Stack
 from labelgrove.operators.patterns import Patterns
 from labelgrove.plans.counts import sum_arrays
 from labelgrove.plans.limits import BROADCAST_BYTES
@@ -76,10 +85,11 @@ def run_passes(
     def change(block: AnyBlock, weights: np.ndarray) -> np.ndarray:
         return one_pass(block, weights, rate_by_model)
 
-    fits_broadcast = 8 * design.width * len(rate_by_model) <= BROADCAST_BYTES.of(blocks.sparkSession)
-    with cached(blocks):
-        passes = _passes_by_broadcast if fits_broadcast else _passes_by_joins
-        snapshots = passes(design, blocks, len(rate_by_model), change, stops, kind)
+    if 8 * design.width * len(rate_by_model) <= BROADCAST_BYTES.of(blocks.sparkSession):
+        snapshots = _passes_by_broadcast(design, blocks, len(rate_by_model), change, stops, kind)
+    else:
+        with cached(blocks):
+            snapshots = _passes_by_joins(design, blocks, len(rate_by_model), change, stops, kind)
 
     def models_at(stop: int) -> DataFrame:
         picks = [
@@ -102,13 +112,15 @@ def _passes_by_broadcast(
     given = design.terms.where("start != 0").select("position", "start").toArrow()
     weights[given["position"].to_numpy()] = given["start"].to_numpy()[:, None]
 
-    summed_changes, snapshots = change_adder(blocks, change, models + 1, kind), {}
-    for done in range(1, max(stops) + 1):
-        sums = summed_changes(weights)
-        weights = weights + sums[:, :-1] / np.maximum(sums[:, -1:], 1)
-        if done in stops:
-            table = pa.table({"position": np.arange(design.width), "weights": list_column(weights)})
-            snapshots[done] = blocks.sparkSession.createDataFrame(table)
+    pickled = pickled_blocks(blocks) if kind is Stack else None
+    with cached(blocks if pickled is None else pickled):
+        summed_changes, snapshots = change_adder(blocks, change, models + 1, kind, pickled), {}
+        for done in range(1, max(stops) + 1):
+            sums = summed_changes(weights)
+            weights = weights + sums[:, :-1] / np.maximum(sums[:, -1:], 1)
+            if done in stops:
+                table = pa.table({"position": np.arange(design.width), "weights": list_column(weights)})
+                snapshots[done] = blocks.sparkSession.createDataFrame(table)
     return snapshots
 
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -54,19 +55,23 @@ class Design:
     width: int
 
     @classmethod
-    def of(cls, rows: DataFrame, features: Features, frozen: DataFrame | None = None) -> Design:
+    def of(
+        cls, rows: DataFrame, features: Features, frozen: DataFrame | None = None, patterns: Patterns | None = None
+    ) -> Design:
         """Number the terms of rows that have their shares. Weights start at 0.
 
-        With ``frozen``, one model's weight table, only its terms are used and they start at its weights.
+        With ``frozen``, one model's weight table, only its terms are used and they start at its weights. With the
+        rows' ``patterns``, the terms are read from those.
         """
         rows = features.pack(rows)
+        merged = rows if patterns is None else patterns.table
         if INTERCEPT in features.names:
             raise InputError(f"a feature cannot be called {INTERCEPT}")
-        require_finite_measures(rows, features)
+        require_finite_measures(merged, features)
 
         plain = (INTERCEPT, *features.numeric)
         leading = [(position, name, "") for position, name in enumerate(plain)]
-        vocabulary = learn_vocabulary(rows, features).selectExpr(f"position + {len(plain)} AS position", *TERM)
+        vocabulary = learn_vocabulary(merged, features).selectExpr(f"position + {len(plain)} AS position", *TERM)
         terms = materialize(local_table(rows.sparkSession, leading, vocabulary.schema).union(vocabulary))
         width = terms.count()
         if frozen is None:
@@ -119,16 +124,24 @@ def require_finite_measures(packed: DataFrame, features: Features) -> None:
         raise InputError("a logistic model needs a finite value for every measure; set the other rows aside")
 
 
+def pickled_blocks(blocks: DataFrame) -> RDD:
+    """The blocks as Python itself pickles them. Once that is cached, a pass hands the bytes straight to the workers.
+
+    A cached table copies and encodes each value on every read, which for a large block takes longer than the pass.
+    """
+    return blocks.select("block").rdd.map(lambda row: Row(block=bytes(row.block)))
+
+
 def change_adder(
-    blocks: DataFrame, change: BlockChange, columns: int, kind: type[AnyBlock] = Block
+    blocks: DataFrame, change: BlockChange, columns: int, kind: type[AnyBlock] = Block, pickled: RDD | None = None
 ) -> Callable[[np.ndarray], np.ndarray]:
     """A function that sends a matrix of all weights to the blocks, and sums the ``columns`` of their changes.
 
     Each call is one Spark job, over an RDD because planning a query anew would take as long as a small pass. Each task
     returns only the non-zero cells of its sum, which are few where the weights are those of many groups. Spark adds the
-    sums up, four at a time, if they could be too large to fetch.
+    sums up, four at a time, if they could be too large to fetch. The blocks are read from ``pickled``, if given.
     """
-    stored = blocks.select("block").rdd
+    stored = blocks.select("block").rdd if pickled is None else pickled
     tasks, most_bytes = stored.getNumPartitions(), BROADCAST_BYTES.of(blocks.sparkSession)
 
     def summed_changes(weights: np.ndarray) -> np.ndarray:

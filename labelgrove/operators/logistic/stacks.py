@@ -2,29 +2,30 @@
 
 from __future__ import annotations
 
+import math
 import pickle
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
 
+from labelgrove.operators.logistic.blocks import Block
+
 
 class Stack(NamedTuple):
     """Blocks that take their steps together, each in a *lane* that has its own copy of the weights of its terms.
 
-    The rows between two ``bounds`` make a step: the next batch of every lane that has one, longest lane first. Short
-    batches are filled up with rows that are not ``real``. A row's ``codes`` plus its lane's ``offsets`` number the
-    copies that it uses, and ``terms`` has each copy's index in ``positions``. Matrices have one column per row or lane.
+    The ``rows`` between two ``bounds`` make a step: the next batch of every lane that has one, longest lane first.
+    Short batches are filled up with rows that have no terms. ``holders`` counts the lanes in which each term occurs.
+    Only those get a copy of a rare term: ``rare_copies`` has each rare entry's copy, and ``copied`` each copy's term.
     """
 
-    positions: np.ndarray
-    terms: np.ndarray
-    offsets: np.ndarray
+    rows: Block
+    batch_size: int
     bounds: np.ndarray
-    codes: np.ndarray
-    measures: np.ndarray
-    labels: np.ndarray
-    real: np.ndarray
+    holders: np.ndarray
+    rare_copies: np.ndarray
+    copied: np.ndarray
 
     @classmethod
     def of(
@@ -32,46 +33,80 @@ class Stack(NamedTuple):
     ) -> Stack:
         """Each block lists its rows in order. A row's ``positions`` are the intercept, measures and categories."""
         blocks = sorted(blocks, key=len, reverse=True)
-        lanes_by_step = sum(np.arange(0, len(blocks[0]), batch_size) < len(rows) for rows in blocks)
+        lanes_by_step = sum(np.arange(0, len(blocks[0]), batch_size) < len(block) for block in blocks)
         bounds = np.append(0, lanes_by_step.cumsum()) * batch_size
-        sources, offsets = np.full(bounds[-1], -1), np.zeros((positions.shape[1], len(blocks)), np.intp)
-        codes = np.zeros((positions.shape[1], bounds[-1]), np.min_scalar_type(len(blocks[0])))
-        copied, n_copies = [], 0
-        for lane, rows in enumerate(blocks):
-            steps, within = np.divmod(np.arange(len(rows)), batch_size)
-            places = bounds[steps] + lane * batch_size + within
-            sources[places] = rows
-            for index, column in enumerate(positions[rows].T):
-                copied.append(used := np.unique(column))
-                codes[index, places], offsets[index, lane] = used.searchsorted(column), n_copies
-                n_copies += len(used)
-
-        used, terms = np.unique(np.concatenate(copied, dtype=np.int64), return_inverse=True)
-        codes, real = codes.astype(np.min_scalar_type(codes.max())), sources >= 0
-        labels = labels.astype(bool) if np.isin(labels, (0, 1)).all() else labels
-        return cls(used, terms, offsets, bounds, codes, measures[sources].T.copy(), labels[sources] * real, real)
+        sources, lanes, places = np.full(bounds[-1], -1), np.zeros(bounds[-1], np.intp), []
+        for lane, block in enumerate(blocks):
+            steps, within = np.divmod(np.arange(len(block)), batch_size)
+            places.append(bounds[steps] + lane * batch_size + within)
+            sources[places[-1]], lanes[places[-1]] = block, lane
+
+        real, positions = sources >= 0, positions.take(sources, axis=0)
+        positions[~real] = -1
+        rows = Block.of(positions, measures[sources], real[:, None] * 1.0, (labels[sources] * real)[:, None])
+        pairs, rare_copies = np.unique(rows.rare_terms * len(blocks) + lanes[rows.rare_rows], return_inverse=True)
+        copied = pairs // len(blocks)
+        held = np.stack([np.bitwise_or.reduce(rows.flags.take(own, axis=0)) for own in places])
+        holders = np.bincount(copied, minlength=len(rows.positions))
+        holders[: rows.width] = np.unpackbits(held, axis=1, count=rows.width).sum(axis=0)
+        rows = rows._replace(rare_rows=_narrowed(rows.rare_rows), rare_terms=_narrowed(rows.rare_terms))
+        return cls(rows, batch_size, bounds, holders, _narrowed(rare_copies), _narrowed(copied))
+
+    @property
+    def positions(self) -> np.ndarray:
+        return self.rows.positions
 
     def to_bytes(self) -> bytes:
-        return pickle.dumps(tuple(self))
+        return pickle.dumps((self.rows.to_bytes(), *self[1:]))
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> Stack:
-        return cls(*pickle.loads(stored))
+        rows, *layout = pickle.loads(stored)
+        return cls(Block.from_bytes(rows), *layout)
 
     def train(self, weights: np.ndarray, rates: np.ndarray) -> np.ndarray:
-        """Let every lane make one pass from ``weights``, one column per model; return the sum of their changes."""
-        offsets = self.offsets.repeat(self.bounds[1] // self.offsets.shape[1], axis=1)
-        before, measured = weights.T[:, self.terms], slice(1, 1 + len(self.measures))
-        copies = before.copy()
+        """Let every lane make one pass from ``weights``, one column per model; return the sum of their changes.
+
+        For the common terms, a step is two matrix products per lane, which serve all models at once.
+        """
+        rows, models, longest = self.rows, len(rates), int(self.bounds[1])
+        room, scores = _aligned(longest, rows.flags.shape[1], 8), _aligned(models, longest)
+        batches = room.reshape(longest // self.batch_size, self.batch_size, -1)
+        by_lane = scores.reshape(models, len(batches), -1).swapaxes(0, 1)
+        common, moves = (_aligned(len(batches), models, batches.shape[2]) for _ in range(2))
+        common[..., : rows.width], labels = weights[: rows.width].T, rows.positive_shares[:, 0]
+        # NumPy's fast ``add.at`` needs the built-in type object, which an unpickled array lacks.
+        rare, rare_values = weights[self.copied].T.astype(np.float64, order="C"), rows.rare_values.astype(np.float64)
+        first_scores, first_copies = (np.arange(models)[:, None] * array.shape[1] for array in (scores, rare))
         with np.errstate(over="ignore"):
-            for start, stop in pairwise(self.bounds.tolist()):
-                used, measures = self.codes[:, start:stop].astype(np.intp), self.measures[:, start:stop]
-                used += offsets[:, : stop - start]
-                real, labels = self.real[start:stop].astype(np.float64), self.labels[start:stop].astype(np.float64)
-                for own, rate in zip(copies, rates, strict=True):
-                    amounts = own.take(used, mode="clip")
-                    amounts[measured] *= measures
-                    amounts[:] = rate * (labels - real / (1 + np.exp(-amounts.sum(axis=0))))
-                    amounts[measured] *= measures
-                    np.add.at(own, used.ravel(), amounts.ravel())
-        return np.column_stack([np.bincount(self.terms, changes) for changes in copies - before])
+            for step, entries in zip(_runs(self.bounds), _runs(rows.rare_rows.searchsorted(self.bounds)), strict=True):
+                size = step.stop - step.start
+                z, lanes, values = scores[:, :size], size // self.batch_size, rare_values[entries]
+                scored = rows.rare_rows[entries].astype(np.intp) + (first_scores - step.start)
+                used = self.rare_copies[entries].astype(np.intp) + first_copies
+                rows.dense(step, room[:size])
+
+                np.matmul(common[:lanes], batches[:lanes].mT, out=by_lane[:lanes])
+                np.add.at(scores.ravel(), scored.ravel(), (values * rare.take(used)).ravel())
+                np.multiply(rates[:, None], labels[step] - 1 / (1 + np.exp(-z)), out=z)
+                common[:lanes] += np.matmul(by_lane[:lanes], batches[:lanes], out=moves[:lanes])
+                np.add.at(rare.ravel(), used.ravel(), (values * scores.take(scored)).ravel())
+
+        changes = np.zeros_like(weights)
+        changes[: rows.width] = (common[..., : rows.width].mT - weights[: rows.width]).sum(axis=0)
+        np.add.at(changes, self.copied, rare.T - weights[self.copied])
+        return changes
+
+
+def _runs(bounds: np.ndarray) -> list[slice]:
+    return list(starmap(slice, pairwise(bounds.tolist())))
+
+
+def _narrowed(indexes: np.ndarray) -> np.ndarray:
+    return indexes.astype(np.min_scalar_type(indexes.max(initial=0)))
+
+
+def _aligned(*shape: int) -> np.ndarray:
+    """An array of zeros that starts on a cache line, so that no vector instruction has to read two of them."""
+    spare = np.zeros(math.prod(shape) + 8)
+    return spare[-spare.ctypes.data % 64 // 8 :][: math.prod(shape)].reshape(shape)

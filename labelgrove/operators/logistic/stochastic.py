@@ -16,6 +16,7 @@ from labelgrove.functions.sql import quote
 from labelgrove.operators.logistic.descent import DEFAULT_SCHEDULE, Schedule, run_passes
 from labelgrove.operators.logistic.design import BLOCK_SCHEMA, INTERCEPT, TERM, Design, block_record, store_blocks
 from labelgrove.operators.logistic.stacks import Stack
+from labelgrove.operators.patterns import Patterns
 
 _BLOCKS_PER_STACK = 64
 # Spark writes rows straight out for a modest number of receiving tasks; for more, each sender first holds all its rows.
@@ -31,6 +32,7 @@ def fit_by_sgd(
     batch_size: int = 16,
     block_size: int = 8192,
     seed: int = 12345,
+    patterns: Patterns | None = None,
 ) -> DataFrame:
     """Fit one model per schedule, all from the same start, and return their weight table.
 
@@ -38,13 +40,15 @@ def fit_by_sgd(
     result depends on neither row order nor any session setting. Every block updates its own copy of the weights after
     each ``batch_size`` rows, and after each pass a weight becomes the mean of its copies. Terms that ``start``, one
     earlier model, lacks begin at random below ``1 / sqrt(terms)``; its terms that these rows lack are kept.
+
+    Given the ``patterns`` of exactly these rows, it takes their number and their terms from there, sparing two scans.
     """
-    n_blocks = math.ceil(rows.count() / block_size)
+    n_blocks = math.ceil((rows.count() if patterns is None else patterns.totals.sum()) / block_size)
     if not n_blocks:
         raise NoTrainingRowsError
     turn = f"xxhash64({seed}, {quote(id_column)}) AS turn"
     examples = features.pack(rows).selectExpr(CATEGORIES, MEASURES, "double(label) AS label", turn)
-    design = Design.of(examples, features)
+    design = Design.of(examples, features, patterns=patterns)
 
     uniform = f"pmod(xxhash64({seed}, feature, category), {2**32}) / {2**32}"
     random_start = F.expr(f"IF(feature = '{INTERCEPT}', 0, {uniform} / sqrt({design.width}))")
@@ -55,7 +59,7 @@ def fit_by_sgd(
 
     def one_pass(stack: Stack, before: np.ndarray, rates: np.ndarray) -> np.ndarray:
         # Dividing by the root makes a batch's step as noisy as that of a single row at the same rate.
-        return np.column_stack([stack.train(before, rates / math.sqrt(batch_size)), np.bincount(stack.terms)])
+        return np.column_stack([stack.train(before, rates / math.sqrt(batch_size)), stack.holders])
 
     stacks = _shuffled_stacks(design, n_blocks, batch_size)
     fitted = run_passes(replace(design, terms=terms), stacks, schedules, 1, one_pass, Stack)

@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -118,9 +119,9 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 @contextmanager
-def cached(table: DataFrame) -> Iterator[DataFrame]:
+def cached[Table: (DataFrame, RDD)](table: Table) -> Iterator[Table]:
     """Keep a table in executor storage while the block runs. Lost partitions are recomputed."""
-    table.persist()
+    table.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield table
     finally:

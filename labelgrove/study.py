@@ -28,7 +28,7 @@ from labelgrove.operators.splits import DEFAULT_SEED, SPLITS, split_sizes, strat
 from labelgrove.operators.tree.explain import BRANCH_CAPTIONS, listing
 from labelgrove.operators.tree.nodes import ROOT
 from labelgrove.plans.concurrency import run_together
-from labelgrove.plans.lineage import local_table, stage
+from labelgrove.plans.lineage import local_table
 from labelgrove.sources.outputs import Outputs
 from labelgrove.sources.tables import read_files
 
@@ -145,8 +145,8 @@ class Study:
         if self.trainer == "converged":
             return try_weights(fit_to_convergence(train).drop("n"), validation, [None])
         if self.trainer == "stochastic":
-            rows = stage(self.split_rows.where((F.col("split") == "train") & all_finite(features)))
-            weights = fit_by_sgd(rows, features, self.dataset.id_column, self.schedules)
+            rows = self.split_rows.where((F.col("split") == "train") & all_finite(features))
+            weights = fit_by_sgd(rows, features, self.dataset.id_column, self.schedules, patterns=train)
             return try_weights(weights, validation, self.schedules)
         return try_schedules(train, validation, self.schedules)
 

@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark import RDD
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from labelgrove import Features
 from labelgrove.errors import InputError, NoModelError, NotConvergedError, NoTrainingRowsError
@@ -19,9 +20,12 @@ from labelgrove.operators.logistic.explain import rank_weights
 from labelgrove.operators.logistic.grouped import fit_per_group
 from labelgrove.operators.logistic.predict import predict_with_weights
 from labelgrove.operators.logistic.solver import fit_to_convergence
+from labelgrove.operators.logistic.stacks import Stack
 from labelgrove.operators.logistic.stochastic import fit_by_sgd
 from labelgrove.operators.patterns import Patterns, with_label_counts
 from labelgrove.plans import limits, lineage
+from labelgrove.sources.outputs import Outputs
+from labelgrove.study import Dataset, Study
 from tests import brute_force as direct
 from tests.helpers import as_tuples, assert_same_rows, physical_plan
 
@@ -270,6 +274,57 @@ def test_stochastic_descent_deals_narrow_rows_to_a_bounded_number_of_tasks(spark
     assert weights["kind", "0"] > 0 > weights["kind", "1"]
 
 
+def test_a_stack_stores_common_categories_as_bits():
+    draw, size = np.random.default_rng(1), 5000
+    categories = 1 + 4 * np.arange(20) + draw.choice(4, (size, 20), p=[0.333] * 3 + [0.001])
+    positions, blocks = np.column_stack([np.zeros(size, int), categories]), np.array_split(np.arange(size), 7)
+    stack = Stack.of(blocks, positions, np.empty((size, 0)), draw.integers(2, size=size) * 1.0, 16)
+    assert len(stack.to_bytes()) < 12 * size
+
+
+@pytest.mark.parametrize("batch_size", [1, 2**14], ids=["single-rows", "batches-of-mostly-filling"])
+def test_stacked_blocks_learn_alike_at_any_batch_size(rows, sample, table, batch_size):
+    start = fitted(sample, 0.1, 1)
+    model = table([(0, *term, weight) for term, weight in start.items()], WEIGHT_SCHEMA)
+    weights = weights_of(fit_by_sgd(rows, MIXED, "id", [Schedule(0.5, 2)], model, batch_size, block_size=200))
+    assert weights == pytest.approx(descend_block_by_block(rows, start, 3, batch_size, 0.5, 2), abs=1e-12)
+
+
+def test_stacks_are_cached_as_workers_read_them_and_survive_their_loss(rows, monkeypatch):
+    def forgetful_adder(*arguments):
+        summed_changes, pickled = change_adder(*arguments), arguments[-1]
+
+        def forgetting(weights):
+            was_cached.append(pickled.is_cached)
+            sums = summed_changes(weights)
+            pickled.unpersist(blocking=True)
+            return sums
+
+        return forgetting
+
+    was_cached, expected = [], weights_of(fit_by_sgd(rows, MIXED, "id", [Schedule(0.5, 2)]))
+    monkeypatch.setattr(descent, "change_adder", forgetful_adder)
+    assert weights_of(fit_by_sgd(rows, MIXED, "id", [Schedule(0.5, 2)])) == pytest.approx(expected, abs=1e-12)
+    assert was_cached == [True, False]
+
+
+def test_a_stochastic_study_trains_on_its_usable_rows_without_copying_them(spark, rows, tmp_path, monkeypatch):
+    def recording(writer, path, write=DataFrameWriter.parquet):
+        written.append(path)
+        write(writer, path)
+
+    written, grid = [], [Schedule(0.1, 2), Schedule(0.5, 1)]
+    with_gaps = rows.selectExpr("id", "kind", "remark", "IF(id < 80, NULL, x) AS x", "label AS target")
+    dataset, outputs = Dataset("id", "target", "1", MIXED), Outputs.at(spark, str(tmp_path))
+    study = Study(with_gaps, dataset, outputs, schedules=grid, trainer="stochastic")
+    study.usable.only("train").require_rows()
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    models = study.logistic_trial.models
+    assert not written
+    train = study.split_rows.where("split = 'train' AND x IS NOT NULL")
+    assert_same_rows(models, fit_by_sgd(train, MIXED, "id", grid), tolerance=1e-12)
+
+
 def test_scoring_is_strict_at_one_half_and_safe_at_extremes(table, either_size):
     weights = [(4, "intercept", "", 0.0), (4, "color", "a", 1000.0), (4, "color", "b", -1000.0), (4, "size", "s", 1.0)]
     rows = [("a", "s", 1.0, 1), ("b", "s", 0.0, 0), ("z", "z", 0.5, 0), (None, "s", 1 / (1 + math.exp(-1)), 1)]
